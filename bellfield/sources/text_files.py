@@ -70,5 +70,6 @@ def list_files(spark: SparkSession, path: str) -> DataFrame:
     """The ``file_name`` of each non-empty file under ``path``, without reading any content."""
     reader = spark.read.format("binaryFile")
     if _is_in_pieces(spark, path):
-        return reader.schema(f"length bigint, {_PIECE_FIELDS}").load(path).select("file_name").distinct()
+        fields = f"path string, modificationTime timestamp, length bigint, content binary, {_PIECE_FIELDS}"
+        return reader.schema(fields).load(path).select("file_name").distinct()
     return reader.load(path).selectExpr(_PLAIN_NAME).distinct()
