@@ -1,10 +1,12 @@
 """Conversion between Arrow columns of feature vectors and NumPy matrices."""
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 import pyarrow as pa
 
-# Sparse vectors are made dense this many values at a time: 8 MB.
-DENSE_VALUES = 1 << 20
+# The kernels see about this many feature values at a time: 2 MB, even if sparse vectors have to be made dense.
+BLOCK_VALUES = 1 << 18
 
 
 def vector_lengths(vectors: pa.Array) -> np.ndarray:
@@ -14,10 +16,22 @@ def vector_lengths(vectors: pa.Array) -> np.ndarray:
     return vectors.value_lengths().fill_null(0).to_numpy()
 
 
-def dense_slices(n_rows: int, dimension: int) -> list[slice]:
-    """Cut rows into runs that are small enough to hold in dense form."""
-    step = max(1, DENSE_VALUES // dimension)
-    return [slice(start, start + step) for start in range(0, max(n_rows, 1), step)]
+def in_blocks[T: (pa.Array, pa.RecordBatch)](batches: Iterable[T], dimension: int) -> Iterator[list[T]]:
+    """Cut and gather batches of vectors into runs of pieces that hold about ``BLOCK_VALUES`` values.
+
+    Gathering pays because the kernels skip more centres when they see more points at once.
+    """
+    block_rows = max(1, BLOCK_VALUES // dimension)
+    pieces, room = [], block_rows
+    for batch in batches:
+        while len(batch):
+            pieces.append(batch[:room])
+            batch, room = batch[room:], room - len(pieces[-1])
+            if not room:
+                yield pieces
+                pieces, room = [], block_rows
+    if pieces:
+        yield pieces
 
 
 def to_points(vectors: pa.Array, dimension: int) -> tuple[np.ndarray, np.ndarray]:

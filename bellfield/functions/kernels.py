@@ -12,7 +12,7 @@ from bellfield.errors import InvalidInput
 
 CELLS = 1 << 15
 LOW_DIMENSION = 8
-FEW_UNITS = 24
+FEW_UNITS_PER_AXIS = 16
 
 UnitFilter = Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
 Tile = tuple[np.ndarray | slice, np.ndarray, np.ndarray]
@@ -24,6 +24,30 @@ def row_slices(n_rows: int, n_columns: int, min_rows: int = 1) -> list[slice]:
     return [slice(start, start + step) for start in range(0, max(n_rows, 1), step)]
 
 
+def common_dimension(points: np.ndarray, centers: np.ndarray) -> int:
+    """The dimension of points and centres, which must agree."""
+    if points.shape[1] != centers.shape[1]:
+        raise InvalidInput(f"centres have {centers.shape[1]} coordinates, but vectors {points.shape[1]}")
+    return points.shape[1]
+
+
+def _scramble(words: np.ndarray) -> np.ndarray:
+    """The SplitMix64 mixing function."""
+    words = words + np.uint64(0x9E3779B97F4A7C15)
+    words = (words ^ (words >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
+    words = (words ^ (words >> 27)) * np.uint64(0x94D049BB133111EB)
+    return words ^ (words >> 31)
+
+
+def point_hashes(points: np.ndarray, seed: int = 0) -> np.ndarray:
+    """A 64-bit hash of each point, the same for numerically equal ones."""
+    hashes = _scramble(np.array([seed % 2**64], np.uint64))
+    for axis in points.T:
+        # Adding zero turns -0.0 into 0.0.
+        hashes = _scramble(hashes ^ (axis + 0.0).view(np.uint64))
+    return hashes
+
+
 def squared_norms(vectors: np.ndarray) -> np.ndarray:
     """Squared Euclidean length along the last axis."""
     return np.einsum("...i,...i->...", vectors, vectors)
@@ -31,9 +55,7 @@ def squared_norms(vectors: np.ndarray) -> np.ndarray:
 
 def squared_distances(points: np.ndarray, centers: np.ndarray) -> np.ndarray:
     """The ``rows x units`` squared distances, accurate however far the data lies from the origin."""
-    if points.shape[1] != centers.shape[1]:
-        raise InvalidInput(f"centres have {centers.shape[1]} coordinates, but vectors {points.shape[1]}")
-    if points.shape[1] > LOW_DIMENSION:
+    if common_dimension(points, centers) > LOW_DIMENSION:
         return _squared_distances_by_product(points, centers)
     total = None
     for point_axis, center_axis in zip(points.T, np.ascontiguousarray(centers.T)):
@@ -44,11 +66,12 @@ def squared_distances(points: np.ndarray, centers: np.ndarray) -> np.ndarray:
 
 
 def _squared_distances_by_product(points: np.ndarray, centers: np.ndarray) -> np.ndarray:
-    """Use one matrix product, then subtract directly wherever it cancels or could decide a near tie."""
+    """Use dot products, then subtract directly wherever they cancel or could decide a near tie."""
     origin = np.median(centers[:: 1 + len(centers) // 16], axis=0)
     moved_points, moved_centers = points - origin, centers - origin
     scale = np.add.outer(squared_norms(moved_points), squared_norms(moved_centers))
-    total = scale - 2.0 * (moved_points @ moved_centers.T)
+    # One product per row gives the same bits wherever the row stands; a single matrix product would not.
+    total = scale - 2.0 * np.matvec(moved_centers, moved_points)
     rows, units = np.nonzero(total <= total.min(axis=1, keepdims=True) + 1e-4 * scale)
     for part in row_slices(len(rows), points.shape[1]):
         total[rows[part], units[part]] = squared_norms(points[rows[part]] - centers[units[part]])
@@ -61,7 +84,7 @@ def gaussian(sq_dist: np.ndarray, sigma: np.ndarray) -> np.ndarray:
     return np.exp(exponent, out=exponent)
 
 
-def distance_tiles(points: np.ndarray, centers: np.ndarray, matters: UnitFilter) -> Iterator[Tile]:
+def distance_tiles(points: np.ndarray, centers: np.ndarray, matters: UnitFilter, min_rows: int = 32) -> Iterator[Tile]:
     """Yield ``(rows, units, squared distances)`` so that each row comes once, with the units that matter.
 
     The points' bounding box is halved again and again. For each box, ``matters(units, near, far)`` picks
@@ -69,8 +92,9 @@ def distance_tiles(points: np.ndarray, centers: np.ndarray, matters: UnitFilter)
     little with few units; there, every unit is measured.
     """
     all_units = np.arange(len(centers))
-    if points.shape[1] > LOW_DIMENSION or len(centers) <= FEW_UNITS or not len(points):
-        for rows in row_slices(len(points), len(centers), min_rows=32):
+    dimension = common_dimension(points, centers)
+    if dimension > LOW_DIMENSION or len(centers) <= FEW_UNITS_PER_AXIS * dimension or not len(points):
+        for rows in row_slices(len(points), len(centers), min_rows):
             yield rows, all_units, squared_distances(points[rows], centers)
         return
 
@@ -87,18 +111,19 @@ def distance_tiles(points: np.ndarray, centers: np.ndarray, matters: UnitFilter)
 
         widest = np.argmax(high - low)
         middle = low[widest] / 2 + high[widest] / 2
-        if len(rows) * len(units) > CELLS and len(units) > 4 and low[widest] <= middle < high[widest]:
+        worth_halving = len(rows) * len(units) > CELLS and len(rows) > min_rows and len(units) > 4
+        if worth_halving and low[widest] <= middle < high[widest]:
             lower = axes[widest] <= middle
             for side in (np.flatnonzero(lower), np.flatnonzero(~lower)):
                 boxes.append((rows.take(side), axes.take(side, axis=1), units))
         else:
-            for part in row_slices(len(rows), len(units)):
+            for part in row_slices(len(rows), len(units), min_rows):
                 yield rows[part], units, squared_distances(axes[:, part].T, centers[units])
 
 
-def tiles_within(points: np.ndarray, centers: np.ndarray, sq_reach: np.ndarray) -> Iterator[Tile]:
+def tiles_within(points: np.ndarray, centers: np.ndarray, sq_reach: np.ndarray, min_rows: int = 32) -> Iterator[Tile]:
     """Tiles that hold, for each row, at least the units whose squared reach covers it."""
-    return distance_tiles(points, centers, lambda units, near, far: near <= sq_reach[units])
+    return distance_tiles(points, centers, lambda units, near, far: near <= sq_reach[units], min_rows)
 
 
 def nearest(points: np.ndarray, centers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -4,29 +4,29 @@ All are row-local Arrow functions that carry the network with them: no join and
 streams. They are null where a vector is null, has another dimension or holds a value that is not finite.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from bellfield.functions.batches import dense_slices, to_lists, to_points, with_nulls
+from bellfield.functions.batches import in_blocks, to_lists, to_points, with_nulls
 from bellfield.functions.kernels import nearest, row_slices, squared_distances
 from bellfield.network import Network
 
 PointFunction = Callable[[np.ndarray], pa.Array]
 
 
-def per_point(features: Column | str, dimension: int, data_type: str, compute: PointFunction) -> Column:
-    """A column computed by ``compute`` from matrices of the usable feature vectors."""
+def per_point(
+    features: Column | str, dimension: int, data_type: str, compute: PointFunction, output_length: int = 1
+) -> Column:
+    """A column of up to ``output_length`` numbers per row, computed from matrices of the usable vectors."""
 
-    def evaluate(vectors: pa.Array) -> pa.Array:
-        results = []
-        for rows in dense_slices(len(vectors), dimension):
-            points, usable = to_points(vectors[rows], dimension)
-            results.append(with_nulls(compute(points), usable))
-        return pa.concat_arrays(results)
+    def evaluate(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for pieces in in_blocks(batches, max(dimension, output_length)):
+            points, usable = to_points(pa.concat_arrays(pieces), dimension)
+            yield with_nulls(compute(points), usable)
 
     return F.arrow_udf(evaluate, data_type)(features)
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from bellfield.functions.batches import to_lists
 from bellfield.functions.columns import constant, feature_vectors, gaussian_activation, squared_distance
-from bellfield.functions.scoring import in_slices, per_point
+from bellfield.functions.scoring import per_point
 from bellfield.network import Network
 from bellfield.operators.clusters import assign
 from bellfield.operators.units import Units
@@ -51,6 +51,5 @@ def design_vectors(rows: DataFrame, centers: np.ndarray, units: Units, features:
         design[:, units.unit_ids] = units.activations(points)
         return to_lists(design)
 
-    vectors = feature_vectors(rows, features)
-    activations = per_point(vectors, centers.shape[1], "array<double>", in_slices(len(centers), compute))
-    return rows.withColumn("activations", activations)
+    vectors, (n_centers, dimension) = feature_vectors(rows, features), centers.shape
+    return rows.withColumn("activations", per_point(vectors, dimension, "array<double>", compute, n_centers))

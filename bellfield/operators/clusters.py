@@ -7,10 +7,11 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bellfield.functions.blocks import Block
 from bellfield.functions.columns import constant, feature_vectors, named, unpacked
 from bellfield.functions.kernels import nearest, squared_norms
 from bellfield.functions.scoring import nearest_center
-from bellfield.operators.samples import Block, Samples, each
+from bellfield.operators.samples import Samples, each
 
 # Per unit: the members' count, mean position and total squared distance to the centre.
 Tally = tuple[np.ndarray, np.ndarray, np.ndarray]
@@ -68,7 +69,7 @@ class Clusters:
     sum_sq_dist: np.ndarray
 
     def __post_init__(self) -> None:
-        self.counts = self.counts.reshape(self.centers.shape[:-1])
+        self.counts = self.counts.astype(np.int64).reshape(self.centers.shape[:-1])
         self.sum_sq_dist = self.sum_sq_dist.reshape(self.counts.shape)
         self.means = np.where(self.counts[..., None] > 0, self.means.reshape(self.centers.shape), self.centers)
 
@@ -91,11 +92,10 @@ class Clusters:
 
 def measure_center_sets(samples: Samples, center_sets: Sequence[np.ndarray]) -> list[Clusters]:
     """Assign all rows under each set of centres, in one pass."""
-    for centers in center_sets:
-        samples.require_dimension(centers)
 
     def summarize(block: Block) -> list[Tally]:
-        return [tally(block.points, *nearest(block.points, centers), len(centers)) for centers in center_sets]
+        points = block.points
+        return [tally(points, *nearest(points, centers), len(centers), block.copies) for centers in center_sets]
 
     size = sum(2 * centers.nbytes for centers in center_sets)
     tallies = samples.reduce(summarize, each(merge_tallies), summary_bytes=size)

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from bellfield.errors import InvalidSettings
 from bellfield.network import Network
 from bellfield.operators.grids import TILE_SIZE, Tile, map_tiles, require_surface
+from bellfield.operators.hot_groups import task_count
 from bellfield.sources.storage import materialize
 
 BLOCK_SIZE = 16
@@ -129,7 +130,10 @@ def _stitch(ends: DataFrame, blocks_across: int, block_size: int) -> DataFrame:
     """The place of each unfinished piece in its whole line, from one shuffle per size of block."""
     larger = [f"int({axis} DIV {block_size:d}) AS {axis}" for axis in ("block_x", "block_y")]
     blocks = ends.selectExpr("grid_id", "level", *larger, "head", "tail", "n_vertices")
-    places = blocks.groupBy("grid_id", "level", "block_x", "block_y").applyInArrow(_join_block, _PLACE_FIELDS)
+    # The ends are so few bytes that adaptive execution would otherwise give all blocks to one task.
+    keys = "grid_id", "level", "block_x", "block_y"
+    spread_out = blocks.repartition(task_count(ends.sparkSession), *keys)
+    places = spread_out.groupBy(*keys).applyInArrow(_join_block, _PLACE_FIELDS)
     if blocks_across <= block_size:
         return places
     places = materialize(places, "contour-blocks")

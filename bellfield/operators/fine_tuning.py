@@ -5,11 +5,12 @@ from dataclasses import dataclass
 
 import numpy as np
 
+from bellfield.functions.blocks import Block
 from bellfield.functions.kernels import gaussian, squared_distances
 from bellfield.network import Network
 from bellfield.operators.least_squares import Designs, sum_products
 from bellfield.operators.refitting import refit_weights
-from bellfield.operators.samples import Block, Samples
+from bellfield.operators.samples import Samples
 
 FIRST_DAMPING = 0.01
 # Each pass tries these multiples of the last damping, so that hardly any pass is lost to a failed step.

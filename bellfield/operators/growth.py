@@ -5,11 +5,12 @@ from dataclasses import dataclass
 
 import numpy as np
 
+from bellfield.functions.blocks import Block
 from bellfield.functions.kernels import nearest
 from bellfield.network import Network
 from bellfield.operators.clusters import measure_center_sets, measure_clusters
 from bellfield.operators.least_squares import Designs, Problem, factorize
-from bellfield.operators.samples import Block, Samples
+from bellfield.operators.samples import Samples
 from bellfield.operators.training import Fit, fit_weights
 from bellfield.operators.units import Units
 

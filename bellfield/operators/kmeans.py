@@ -11,6 +11,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from bellfield.errors import InvalidSettings
+from bellfield.functions.blocks import Block
 from bellfield.functions.kernels import nearest
 from bellfield.network import MAX_COORDINATES, as_centers
 from bellfield.operators.clusters import (
@@ -21,7 +22,7 @@ from bellfield.operators.clusters import (
     merge_tallies,
     tally,
 )
-from bellfield.operators.samples import Block, Samples
+from bellfield.operators.samples import Samples
 from bellfield.operators.seeding import seed_centers
 from bellfield.sources.storage import Journal
 from bellfield.sources.tables import table_of_rows
@@ -118,7 +119,6 @@ def _measure_changes(samples: Samples, centers: np.ndarray, before: np.ndarray |
 
 def cost_trace(samples: Samples, start: np.ndarray, max_iter: int = MAX_ITER, tol: float = TOL) -> DataFrame:
     """One row per iteration, before its centres move: cost, rows that changed unit, and empty centres."""
-    samples.require_dimension(start)
     trace, centers, before = [], start, None
     with samples.cached() as cached:
         for number in range(1, max_iter + 1):

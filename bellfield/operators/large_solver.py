@@ -11,9 +11,10 @@ from dataclasses import dataclass
 import numpy as np
 
 from bellfield.errors import NotConverged
+from bellfield.functions.blocks import Block
 from bellfield.functions.kernels import gaussian, tiles_within
 from bellfield.network import Network
-from bellfield.operators.samples import Block, Samples
+from bellfield.operators.samples import Samples
 
 log = logging.getLogger(__name__)
 
@@ -47,9 +48,10 @@ def _project(
         for rows, units, sq_dist in tiles_within(block.points, network.centers, sq_reach):
             activations = gaussian(sq_dist, network.sigma[units])
             values = np.array(row_values(activations, block.labels[rows], units))
-            totals[:, units] += values @ activations
-            squares += np.square(values).sum(axis=1)
-        return len(block.points), totals, squares
+            counted = values if block.copies is None else values * block.copies[rows]
+            totals[:, units] += counted @ activations
+            squares += (counted * values).sum(axis=1)
+        return block.n_rows, totals, squares
 
     return samples.reduce(summarize, summary_bytes=8 * n_values * network.n_units)
 
@@ -68,7 +70,6 @@ def solve_iteratively(
     Near means that the per-unit totals of activation times residual are at most ``tolerance`` times as long
     as those of activation times label. Steps also go on until the error is below that of ``start``.
     """
-    samples.require_dimension(start.centers)
 
     def opening(activations: np.ndarray, labels: np.ndarray, units: np.ndarray) -> list[np.ndarray]:
         residual = labels - activations @ start.weights[units]

@@ -5,18 +5,19 @@ equations) are cheapest and are used where they are accurate. Ill-conditioned pr
 factorisation (Demmel et al., 2012), which does not square the condition number.
 """
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 from itertools import compress
 from typing import Any, Self
 
 import numpy as np
 
 from bellfield.errors import InvalidSettings
-from bellfield.functions.kernels import gaussian, squared_distances
+from bellfield.functions.blocks import Block
+from bellfield.functions.kernels import gaussian, squared_distances, tiles_within
 from bellfield.network import Network
-from bellfield.operators.samples import Block, Samples, add, each
+from bellfield.operators.samples import Samples, add, each
 from bellfield.operators.units import Units
 
 # A summary of this many units takes 134 MB; larger networks are solved iteratively.
@@ -25,39 +26,76 @@ MAX_DIRECT_UNITS = 4096
 MAX_PRODUCT_CONDITION = 1e8
 # Singular values below this share of the largest count as zero.
 RANK_TOLERANCE = 1e-12
+# From this many units on it pays to skip activations too small to change a well-conditioned solution.
+MANY_UNITS = 400
+NEGLIGIBLE_ACTIVATION = 1e-20
+PRODUCT_TILE_ROWS = 1024
+
+# From some rows' activations, their labels and the ids of the units concerned to how much each row counts.
+Trust = Callable[[np.ndarray, np.ndarray, np.ndarray | slice], np.ndarray]
+# A problem's row count, and a square matrix that sums up its rows.
+Square = tuple[int, np.ndarray]
 
 
 @dataclass
 class Designs:
     """Several problems on the same rows.
 
-    For a block, ``matrices`` gives one matrix per problem: a column per unknown, then the target.
+    For a block, ``matrices`` gives one matrix per problem: a column per unknown, then the target. Optionally,
+    ``products`` gives each matrix's column products in a faster way.
     """
 
     n_unknowns: Sequence[int]
     matrices: Callable[[Block], Iterable[np.ndarray]]
+    products: Callable[[Block], Iterable[np.ndarray]] | None = None
 
     def __post_init__(self) -> None:
         if max(self.n_unknowns) > MAX_DIRECT_UNITS:
             raise InvalidSettings(f"a direct solution takes at most {MAX_DIRECT_UNITS} unknowns")
 
+    @property
+    def summary_bytes(self) -> int:
+        return sum(8 * (n + 1) ** 2 for n in self.n_unknowns)
+
     def only(self, wanted: Sequence[bool]) -> Self:
         matrices = self.matrices
         return type(self)(list(compress(self.n_unknowns, wanted)), lambda block: compress(matrices(block), wanted))
 
 
-def activation_designs(unit_sets: Sequence[Units | Network]) -> Designs:
-    """The problems of fitting the label with each set of units; neighbours on equal centres share distances."""
-    is_new = [True] + [not np.array_equal(a.centers, b.centers) for a, b in zip(unit_sets, unit_sets[1:])]
+def activation_designs(unit_sets: Sequence[Units | Network], trust: Trust | None = None) -> Designs:
+    """The problems of fitting the label with each set of units.
+
+    Among many units a row's products involve only those near it, so their cost stops growing with the unit count.
+    """
+
+    def matrix(rows: Block, sq_dist: np.ndarray, sigma: np.ndarray, ids: np.ndarray | slice) -> np.ndarray:
+        activations = gaussian(sq_dist, sigma[ids])
+        columns = np.column_stack([activations, np.zeros(len(sq_dist)) if rows.labels is None else rows.labels])
+        if rows.copies is not None:
+            columns *= np.sqrt(rows.copies)[:, None]
+        if trust is not None:
+            columns *= np.sqrt(trust(activations, rows.labels, ids))[:, None]
+        return columns
+
+    def whole(block: Block, units: Units | Network) -> np.ndarray:
+        return matrix(block, squared_distances(block.points, units.centers), units.sigma, slice(None))
 
-    def matrices(block: Block) -> Iterator[np.ndarray]:
-        labels = np.zeros(len(block.points)) if block.labels is None else block.labels
-        for units, new_centers in zip(unit_sets, is_new):
-            if new_centers:
-                sq_dist = squared_distances(block.points, units.centers)
-            yield np.column_stack([gaussian(sq_dist, units.sigma), labels])
+    def nearby_products(block: Block, units: Units | Network) -> np.ndarray:
+        total = np.zeros((units.n_units + 1, units.n_units + 1))
+        sq_reach = units.sigma**2 * -np.log(NEGLIGIBLE_ACTIVATION)
+        for rows, ids, sq_dist in tiles_within(block.points, units.centers, sq_reach, PRODUCT_TILE_ROWS):
+            columns, places = matrix(block.take(rows), sq_dist, units.sigma, ids), np.append(ids, units.n_units)
+            total[np.ix_(places, places)] += columns.T @ columns
+        return total
 
-    return Designs([units.n_units for units in unit_sets], matrices)
+    designs = Designs([units.n_units for units in unit_sets], lambda block: map(partial(whole, block), unit_sets))
+    if max(designs.n_unknowns) >= MANY_UNITS:
+        designs.products = lambda block: map(partial(nearby_products, block), unit_sets)
+    return designs
+
+
+def _add_products(total: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    return np.add(total, rows.T @ rows, out=total)
 
 
 def _stack(triangle: np.ndarray, rows: np.ndarray) -> np.ndarray:
@@ -114,43 +152,55 @@ def _fold_designs(
     designs: Designs,
     absorb: Callable[[np.ndarray, np.ndarray], np.ndarray],
     merge: Callable[[np.ndarray, np.ndarray], np.ndarray],
+    min_rows: int,
     allow_empty: bool,
-) -> list[tuple[int, np.ndarray]]:
-    """Per problem, the row count and the square that results from absorbing all its rows."""
-    sides = [n + 1 for n in designs.n_unknowns]
-    min_rows = min(8 * max(sides), 2048)
+) -> list[Square]:
+    """Absorb each problem's rows, at least ``min_rows`` at a time, into a square."""
 
-    def nothing() -> list[tuple[int, np.ndarray]]:
-        return [(0, np.zeros((side, side))) for side in sides]
+    def nothing() -> list[Square]:
+        return [(0, np.zeros((n + 1, n + 1))) for n in designs.n_unknowns]
 
-    def summarize(block: Block) -> list[tuple[int, np.ndarray]]:
+    def summarize(block: Block) -> list[Square]:
         totals = nothing()
-        for part in block.slices(max(sides), min_rows):
+        for part in block.slices(max(designs.n_unknowns), min_rows):
+            merged_away = part.n_rows - len(part.points)
             pairs = zip(totals, designs.matrices(part), strict=True)
-            totals = [(n + len(matrix), absorb(square, matrix)) for (n, square), matrix in pairs]
+            totals = [(n + len(matrix) + merged_away, absorb(square, matrix)) for (n, square), matrix in pairs]
         return totals
 
     return samples.reduce(
         summarize,
         each(lambda a, b: (a[0] + b[0], merge(a[1], b[1]))),
         if_empty=nothing() if allow_empty else None,
-        summary_bytes=sum(8 * side * side for side in sides),
+        summary_bytes=designs.summary_bytes,
     )
 
 
-def sum_products(samples: Samples, designs: Designs, allow_empty: bool = False) -> list[tuple[int, np.ndarray]]:
-    """Per problem, the row count and the totals of all products of two columns, in one pass."""
-    return _fold_designs(samples, designs, lambda total, rows: total + rows.T @ rows, np.add, allow_empty)
+def sum_products(samples: Samples, designs: Designs, allow_empty: bool = False) -> list[Square]:
+    """Per problem, the row count and the totals of all products of two whole columns, in one pass."""
+    return _fold_designs(samples, designs, _add_products, np.add, max(designs.n_unknowns), allow_empty)
 
 
 def factorize(samples: Samples, designs: Designs, allow_empty: bool = False) -> list[Problem]:
     """Shrink problems of any condition by QR, in one pass."""
-    return [Problem(*summary) for summary in _fold_designs(samples, designs, _stack, _stack, allow_empty)]
+    # Each step factorises the triangle again too, so it should take in several times as many rows.
+    min_rows = min(4 * max(designs.n_unknowns), MAX_DIRECT_UNITS)
+    return [Problem(*square) for square in _fold_designs(samples, designs, _stack, _stack, min_rows, allow_empty)]
+
+
+def _fastest_products(samples: Samples, designs: Designs) -> list[Square]:
+    if designs.products is None:
+        return sum_products(samples, designs)
+    return samples.reduce(
+        lambda block: [(block.n_rows, products) for products in designs.products(block)],
+        summary_bytes=designs.summary_bytes,
+    )
 
 
 def _from_products(n_rows: int, products: np.ndarray) -> Problem | None:
+    """The problem, or None if a column is too faint, or too like the others, for products to be accurate."""
     norms = np.sqrt(np.diag(products))
-    if norms.min() < 1e-100:
+    if norms.min() < MAX_PRODUCT_CONDITION**-0.5:
         return None
     balanced = products / np.outer(norms, norms)
     spectrum = np.linalg.eigvalsh(balanced)
@@ -161,7 +211,7 @@ def _from_products(n_rows: int, products: np.ndarray) -> Problem | None:
 
 def shrink(samples: Samples, designs: Designs) -> list[Problem]:
     """Shrink problems in one cheap pass, plus a QR pass for those that turn out ill-conditioned."""
-    problems = [_from_products(*summary) for summary in sum_products(samples, designs)]
+    problems = [_from_products(*square) for square in _fastest_products(samples, designs)]
     if all(problems):
         return problems
     careful = iter(factorize(samples, designs.only([problem is None for problem in problems])))

@@ -1,6 +1,6 @@
 """New output weights for units whose centres and widths stay, and analyses of that weight problem."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -8,15 +8,8 @@ from pyspark.sql import DataFrame
 from bellfield.errors import InvalidSettings
 from bellfield.network import Network
 from bellfield.operators.clusters import measure_clusters
-from bellfield.operators.least_squares import (
-    RANK_TOLERANCE,
-    Designs,
-    activation_designs,
-    factorize,
-    shrink,
-    sum_products,
-)
-from bellfield.operators.samples import Block, Samples
+from bellfield.operators.least_squares import RANK_TOLERANCE, Trust, activation_designs, factorize, shrink, sum_products
+from bellfield.operators.samples import Samples
 from bellfield.operators.units import Units
 from bellfield.sources.tables import table_of_columns, table_of_rows
 
@@ -27,14 +20,11 @@ def refit_weights(samples: Samples, network: Network) -> Network:
     return network.with_weights(problem.weights())
 
 
-def _trusting(previous: Network, threshold: float) -> Designs:
-    def matrices(block: Block) -> Iterator[np.ndarray]:
-        activations = previous.activations(block.points)
-        miss = np.abs(block.labels - activations @ previous.weights)
-        trust = threshold / np.maximum(miss, threshold)
-        yield np.column_stack([activations, block.labels]) * np.sqrt(trust)[:, None]
+def _huber_trust(weights: np.ndarray, threshold: float) -> Trust:
+    def trust(activations: np.ndarray, labels: np.ndarray, unit_ids: np.ndarray | slice) -> np.ndarray:
+        return threshold / np.maximum(np.abs(labels - activations @ weights[unit_ids]), threshold)
 
-    return Designs([previous.n_units], matrices)
+    return trust
 
 
 def refit_robustly(samples: Samples, network: Network, threshold: float, n_fits: int) -> list[Network]:
@@ -48,7 +38,7 @@ def refit_robustly(samples: Samples, network: Network, threshold: float, n_fits:
     with samples.cached() as cached:
         fits = [refit_weights(cached, network)]
         while len(fits) < n_fits:
-            [problem] = shrink(cached, _trusting(fits[-1], threshold))
+            [problem] = shrink(cached, activation_designs([network], _huber_trust(fits[-1].weights, threshold)))
             fits.append(network.with_weights(problem.weights()))
     return fits
 

@@ -8,13 +8,13 @@ from functools import reduce
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
+from bellfield.functions.blocks import Block
 from bellfield.functions.columns import feature_vectors, named, quoted
 from bellfield.functions.kernels import gaussian, squared_distances
 from bellfield.functions.scoring import most_active_unit, prediction, predictions
 from bellfield.network import Network
-from bellfield.operators.samples import Block, Samples, add
+from bellfield.operators.samples import Samples, add
 from bellfield.sources.tables import table_of_columns, table_of_rows
 
 # Far below the rounding of any error measure, yet enough to skip most units of a large network.

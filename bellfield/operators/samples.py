@@ -10,40 +10,22 @@ import pickle
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from functools import cached_property
-from typing import Any, NamedTuple, Self
+from typing import Any, Self
 
-import numpy as np
 import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bellfield.errors import InvalidInput, NoRows
-from bellfield.functions.batches import dense_slices, to_points, vector_lengths
+from bellfield.functions.blocks import Block, enlarged, read_blocks
 from bellfield.functions.columns import feature_vectors, quoted
-from bellfield.functions.kernels import row_slices
 
-BLOCK_VALUES = 1 << 18
-# No task, and not the application either, receives more summaries than this, or about this many bytes.
+# A merging task, or the application at the end, receives about this many summaries or bytes at most.
 MERGE_FAN_IN = 64
 MERGE_BYTES = 256 << 20
 
 
-class Block(NamedTuple):
-    """Some rows of one partition: their vectors, labels and a whole number that the caller attached."""
-
-    points: np.ndarray
-    labels: np.ndarray | None = None
-    tags: np.ndarray | None = None
-
-    def take(self, rows: slice | np.ndarray) -> "Block":
-        return Block(*(None if column is None else column[rows] for column in self))
-
-    def slices(self, n_columns: int, min_rows: int = 1) -> Iterator["Block"]:
-        """Runs of rows for which a matrix with ``n_columns`` columns stays small."""
-        return map(self.take, row_slices(len(self.points), n_columns, min_rows))
-
-
 def add(left: Any, right: Any) -> Any:
     """Add two summaries made of numbers and arrays, nested in lists or tuples."""
     if isinstance(left, (list, tuple)):
@@ -56,48 +38,6 @@ def each(merge: Callable[[Any, Any], Any]) -> Callable[[list, list], list]:
     return lambda left, right: [merge(a, b) for a, b in zip(left, right, strict=True)]
 
 
-def to_block(batch: pa.RecordBatch, dimension: int) -> Block:
-    """Check and convert a batch with a ``features`` column and, optionally, ``label`` and ``tag``."""
-    points, usable = to_points(batch["features"], dimension)
-    if not usable.all():
-        length = vector_lengths(batch["features"])[np.argmin(usable)]
-        if length == 0:
-            raise InvalidInput("a feature vector is null, empty or malformed")
-        if length != dimension:
-            raise InvalidInput(f"feature vectors differ in length: expected {dimension}, found {length}")
-        raise InvalidInput("a feature is null, NaN or infinite")
-    labels, tags = (
-        batch[name].to_numpy(zero_copy_only=False) if name in batch.column_names else None
-        for name in ("label", "tag")
-    )
-    if labels is not None and not np.isfinite(labels).all():
-        raise InvalidInput("a label is null, NaN or infinite")
-    return Block(points, labels, tags)
-
-
-def _read_rows(batches: Iterable[pa.RecordBatch], dimension: int) -> Iterator[Block]:
-    for batch in batches:
-        for rows in dense_slices(batch.num_rows, dimension):
-            yield to_block(batch[rows], dimension)
-
-
-def _enlarged(blocks: Iterable[tuple]) -> Iterator[Block]:
-    """Join small blocks, because the kernels skip more centres when they see more points at once."""
-
-    def joined(parts: list[tuple]) -> Block:
-        return Block(*(None if column[0] is None else np.concatenate(column) for column in zip(*parts)))
-
-    waiting, n_values = [], 0
-    for block in blocks:
-        waiting.append(block)
-        n_values += block[0].size
-        if n_values >= BLOCK_VALUES:
-            yield joined(waiting)
-            waiting, n_values = [], 0
-    if n_values:
-        yield joined(waiting)
-
-
 def _folded(summaries: Iterable[Any], merge: Callable[[Any, Any], Any]) -> Iterator[Any]:
     """The merge of all summaries, or nothing if there are none."""
     total = None
@@ -161,23 +101,34 @@ class Samples:
         self.rows = rows.select(*columns)
         self.dimension = dimension or self._first_length()
         self._blocks: DataFrame | None = None
+        self._condense = False
 
     def _first_length(self) -> int:
-        lengths = vector_lengths(self.rows.limit(1).toArrow()["features"].combine_chunks())
-        if not len(lengths):
+        first = self.rows.first()
+        if first is None:
             raise NoRows
-        if not lengths[0]:
+        if not first.features:
             raise InvalidInput("a feature vector is null, empty or malformed")
-        return int(lengths[0])
+        return len(first.features) if isinstance(first.features, list) else first.features.dim
 
     @cached_property
     def _n_partitions(self) -> int:
         return self.rows.rdd.getNumPartitions()
 
-    def require_dimension(self, centers: np.ndarray) -> None:
-        """Refuse centres that lie in another space than these vectors."""
-        if centers.shape[1] != self.dimension:
-            raise InvalidInput(f"centres have {centers.shape[1]} coordinates, but vectors {self.dimension}")
+    def _reader(self) -> Callable[[Iterator[pa.RecordBatch]], Iterator[Block]]:
+        """What turns a partition into blocks. It is sent to tasks, so it must not hold on to ``self``."""
+        dimension = self.dimension
+        if self._blocks is not None:
+            return lambda batches: enlarged(_unpack(batches))
+        if self._condense:
+            return lambda batches: map(Block.condensed, read_blocks(batches, dimension))
+        return lambda batches: read_blocks(batches, dimension)
+
+    def condensed(self) -> Self:
+        """The same samples with equal vectors merged inside each task, for passes that heed ``copies``."""
+        merged = copy.copy(self)
+        merged._condense = True
+        return merged
 
     @contextmanager
     def cached(self) -> Iterator[Self]:
@@ -189,8 +140,12 @@ class Samples:
         if self._blocks is not None:
             yield self
             return
-        dimension = self.dimension
-        blocks = _pack(self.rows, lambda batches: map(tuple, _read_rows(batches, dimension)))
+        read = self._reader()
+
+        def small_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+            return (tuple(part) for block in read(batches) for part in block.slices(2 + block.points.shape[1]))
+
+        blocks = _pack(self.rows, small_blocks)
         kept = copy.copy(self)
         kept._n_partitions = max(self._n_partitions, self.spark.sparkContext.defaultParallelism)
         if kept._n_partitions > self._n_partitions:
@@ -214,12 +169,8 @@ class Samples:
         Summaries are made of arrays, numbers, lists and tuples. State ``summary_bytes`` if they may be large.
         Without rows the result is ``if_empty``, or an error if that is not given.
         """
-        dimension = self.dimension
-        if self._blocks is None:
-            source, read = self.rows, lambda batches: _read_rows(batches, dimension)
-        else:
-            source, read = self._blocks, _unpack
-        summaries = _pack(source, lambda batches: _folded(map(summarize, _enlarged(read(batches))), merge))
+        source, read = self.rows if self._blocks is None else self._blocks, self._reader()
+        summaries = _pack(source, lambda batches: _folded(map(summarize, read(batches)), merge))
 
         fan_in = max(2, min(MERGE_FAN_IN, MERGE_BYTES // summary_bytes))
         n_summaries = self._n_partitions

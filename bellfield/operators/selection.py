@@ -8,10 +8,11 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from bellfield.errors import InvalidInput, NoRows
+from bellfield.functions.blocks import Block
 from bellfield.functions.kernels import gaussian, nearest, squared_distances
 from bellfield.operators.clusters import measure_clusters
 from bellfield.operators.least_squares import Designs, activation_designs, errors, shrink
-from bellfield.operators.samples import Block, Samples
+from bellfield.operators.samples import Samples
 from bellfield.operators.training import Fit, fit_weights
 from bellfield.operators.units import Units
 from bellfield.sources.tables import table_of_columns, table_of_rows
@@ -69,7 +70,6 @@ def cross_validate(
     Widths, like weights, come from the training folds alone. The lowest mean error wins, then the smallest
     factor.
     """
-    samples.require_dimension(centers)
     with samples.cached() as cached:
         counts, sum_sq_dist = _fold_totals(cached, centers, n_folds)
 

@@ -67,7 +67,7 @@ def unfold_units(models: DataFrame) -> DataFrame:
 def own_prediction(network: str, coordinates: list[str]) -> Column:
     """The prediction of the sound network in a row's struct column at that row's ``coordinates``."""
     model = quoted(network)
-    gaps = [f"({quoted(name)} - c[{axis}]) / {model}.sigma[i]" for axis, name in enumerate(coordinates)]
-    exponent = " + ".join(f"({gap}) * ({gap})" for gap in gaps)
-    terms = f"transform({model}.centers, (c, i) -> {model}.coefficients[i] * exp(-({exponent})))"
+    gaps = [f"({quoted(name)} - c[{axis}])" for axis, name in enumerate(coordinates)]
+    exponent = "(" + " + ".join(f"{gap} * {gap}" for gap in gaps) + f") / {model}.sigma[i] / {model}.sigma[i]"
+    terms = f"transform({model}.centers, (c, i) -> {model}.coefficients[i] * exp(-{exponent}))"
     return F.expr(f"{model}.intercept + aggregate({terms}, 0d, (total, term) -> total + term)")

@@ -72,6 +72,7 @@ def train(samples: Samples, recipes: Sequence[Recipe]) -> list[Fit]:
     Fixed centres need just two passes, which is cheaper than filling a cache.
     """
     fixed = all(recipe.search.start is not None and recipe.search.max_iter == 0 for recipe in recipes)
+    samples = samples.condensed()
     with nullcontext(samples) if fixed else samples.cached() as source:
         found = find_clusters(source, [recipe.search for recipe in recipes])
         unit_sets = [Units.of(clusters, recipe.width_factor) for clusters, recipe in zip(found, recipes)]

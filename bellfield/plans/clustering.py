@@ -97,7 +97,7 @@ FROM {sql.assigned(sql.VECTORS, "vector", VECTOR_DIMENSION)} GROUP BY unit_id"""
 
 
 def cluster_silhouette(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Judge per cluster how well the 'vector' centres separate the feature vectors."""
+    """Measure per cluster how well the 'vector' centres separate the feature vectors."""
     samples = Samples(vectors(spark, sf_dir), dimension=VECTOR_DIMENSION)
     return silhouettes(samples, center_set(spark, sf_dir, "vector"))
 

@@ -27,7 +27,7 @@ def _survey_residuals(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def surface_residuals(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Judge 'terrain' against the check heights that come with the requests."""
+    """Compare 'terrain' with the check heights that come with the requests."""
     checks = measured(spark, sf_dir, "resample_points")
     return residuals.overall_errors(checks, stored_network(spark, sf_dir, "terrain"), "z")
 

@@ -2,7 +2,6 @@
 
 from datetime import date
 
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 from bellfield.jobs.incremental import IncrementalRefit

@@ -62,8 +62,7 @@ def score_sparse_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 SCORE_SPARSE_VECTORS_SQL = f"""
 WITH dense AS (
-    SELECT row_id,
-           list_transform(range({SPARSE_DIMENSION}), lambda i: coalesce(entries[list_position(indices, i)], 0)) AS features
+    SELECT row_id, [coalesce(entries[list_position(indices, i)], 0) FOR i IN range({SPARSE_DIMENSION})] AS features
     FROM (SELECT row_id, features.* FROM sparse_rows)
     WHERE dim = {SPARSE_DIMENSION} AND len(indices) = len(entries) AND {sql.all_finite("entries")}
       AND indices = list_filter(range({SPARSE_DIMENSION}), lambda i: list_contains(indices, i)))

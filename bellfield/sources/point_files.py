@@ -23,15 +23,15 @@ _TYPES_BY_WIDTH = "array('int', 'bigint', 'double', 'string')"
 def _parse(lines: DataFrame, count_ok: str, numbers_ok: str) -> DataFrame:
     """Type the non-empty lines; usable ones keep their numbers, the others their text."""
     others = [name for name in lines.columns if name != "raw_line"]
-    decimals = ", ".join(
-        f"if(get(fields, {i}) RLIKE {_DECIMAL}, double(get(fields, {i})), NULL) AS {name}"
-        for i, name in enumerate(COORDINATES)
-    )
+    # A cast also takes padding, 'NaN', '1d' and more. Spoiling every character that no decimal has makes it
+    # strict, at a fraction of the cost of matching each field against a pattern.
+    fields = "split(regexp_replace(raw_line, '[^0-9+.eE -]', '?'), ' ', 4)"
+    decimals = ", ".join(f"try_cast(get(fields, {i}) AS double) AS {name}" for i, name in enumerate(COORDINATES))
     finite = [f"if(abs({name}) < double('inf'), {name}, NULL) AS {name}" for name in COORDINATES]
     status = f"CASE WHEN NOT ({count_ok}) THEN 'field_count' WHEN {numbers_ok} THEN 'ok' ELSE 'not_numeric' END"
     return (
         lines.where("raw_line != ''")
-        .selectExpr("*", "split(raw_line, ' ', 4) AS fields")
+        .selectExpr("*", f"{fields} AS fields")
         # Behind a generator, the fields are parsed once however often later filters use them.
         .selectExpr(*others, "raw_line", f"inline(array(struct(size(fields) AS n_fields, {decimals})))")
         .selectExpr(*others, "raw_line", "n_fields", *finite)

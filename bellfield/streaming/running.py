@@ -3,11 +3,10 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from bellfield.errors import NoRows
 from bellfield.functions.columns import quoted
 from bellfield.sources.storage import Location
 from bellfield.sources.text_files import export_lines
@@ -59,14 +58,16 @@ def _with_delivery(rows: DataFrame, together: str, n_deliveries: int) -> DataFra
     return rows.withColumn("delivery", F.expr(f"pmod(xxhash64({quoted(together)}), {n_deliveries:d})"))
 
 
-def _deliver(spark: SparkSession, folder: str, job_for: Callable[[str], StreamJob]) -> None:
-    """Move the staged deliveries into the inbox one by one, restarting the job from its checkpoint for each."""
+def _deliver(spark: SparkSession, folder: str, no_rows: DataFrameWriter, job_for: Callable[[str], StreamJob]) -> None:
+    """Move the staged deliveries into the inbox one by one, restarting the job from its checkpoint for each.
+
+    If there are none, ``no_rows`` writes an empty one, so that the job still publishes its empty result.
+    """
     staged, inbox = Location(spark, f"{folder}/staged"), Location(spark, f"{folder}/inbox")
-    deliveries = staged.names("delivery=*")
-    if not deliveries:
-        raise NoRows("there are no rows to replay")
+    if not staged.contains("delivery=*"):
+        no_rows.save(f"{staged.path}/delivery=0")
     job = None
-    for name in deliveries:
+    for name in staged.names("delivery=*"):
         (staged / name).move_to(inbox / name)
         job = job or job_for(inbox.path)
         job.start(f"{folder}/checkpoint").awaitTermination()
@@ -86,7 +87,7 @@ def replay_table(
     spark = rows.sparkSession
     _with_delivery(rows, together, n_deliveries).write.partitionBy("delivery").parquet(f"{folder}/staged")
     reader = spark.readStream.schema(rows.schema).option("recursiveFileLookup", True)
-    _deliver(spark, folder, lambda inbox: build(reader.parquet(inbox)))
+    _deliver(spark, folder, rows.limit(0).write.format("parquet"), lambda inbox: build(reader.parquet(inbox)))
 
 
 def replay_files(
@@ -95,4 +96,5 @@ def replay_files(
     """Backfill a stream job with the text files that a table of lines holds, working in a new ``folder``."""
     spark = lines.sparkSession
     export_lines(_with_delivery(lines, "file_name", n_deliveries), f"{folder}/staged", under=["delivery"])
-    _deliver(spark, folder, lambda inbox: build(watch_lines(spark, inbox)))
+    no_lines = lines.select("raw_line").limit(0).write.format("text")
+    _deliver(spark, folder, no_lines, lambda inbox: build(watch_lines(spark, inbox)))

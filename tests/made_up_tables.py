@@ -24,7 +24,8 @@ ODD_LINES = [
     *("401000 4301000 250", " 401000 4301000 250", "401000  4301000 250", "401000 4301000 250 "),
     *("401000 4301000 NaN", "401000 Inf 250", "401000 1e999 250", "401000 4301000 1d", "٤٠١ 4301000 250"),
     *("+402000. 4.302E+6 .37e3", "402000 4302000 370 1", "402000 4302000 370 ", '"402000" 4302000 370'),
-    *("402000 4302000 -", "9" * 4000 + "x 1 2", "402000 4302000"),
+    *("402000 4302000 -", "9" * 4000 + "x 1 2", "402000 4302000", "402000 . 1", "402000 1e 1", "402000 1.2.3 1"),
+    *("402000 +-1 1", "402000 e5 1", "402000 0x1p3 1", "402000\t 4302000 1", "402000 4302000 1\u2028"),
 ]
 
 
@@ -84,7 +85,9 @@ def survey_points(random, sets):
         add(101, *values)
     rows += rows[::40] + [rows[1502]] * 12
     whole, number, time = pa.int64(), pa.float64(), pa.timestamp("us")
-    return table(rows, point_id=whole, survey_id=whole, x=number, y=number, z=number, measured_at=time, received_at=time)
+    return table(
+        rows, point_id=whole, survey_id=whole, x=number, y=number, z=number, measured_at=time, received_at=time
+    )
 
 
 def resample_points(random):
@@ -192,7 +195,10 @@ def saved_models(random, blobs):
     networks["vector"] = (0.5, units, random.uniform(9, 14, len(units)), random.uniform(5, 30, len(units)))
     networks["sparse"] = (-0.25, random.random((5, 256)) / 5, random.uniform(4, 6, 5), random.normal(3, 4, 5))
 
-    rows = [(name, metadata(name), offset, *(part.tolist() for part in parts)) for name, (offset, *parts) in networks.items()]
+    rows = [
+        (name, metadata(name), intercept, *(values.tolist() for values in lists))
+        for name, (intercept, *lists) in networks.items()
+    ]
     rows += [(f"broken_{i}", metadata(i), *network) for i, network in enumerate(BROKEN_NETWORKS)]
     texts = ['{"class": "Gaussi', "[]", "{}", '{"class": "gaussiannetworkmodel"}', "{'class': 'GaussianNetworkModel'}"]
     texts += ['{"class": "GaussianNetworkModel"} x', '{"class": "GaussianNetworkModel"}']
@@ -205,7 +211,9 @@ def fit_settings():
     settings = [(None, None, None), (24, 3.0, 1995), (24, 3.0, -(2**40)), (8, None, 7), (1, 2.5, None)]
     settings += [(0, 3.0, 1), (16, -3.0, 1), (16, 0.0, None), (8, NAN, 2), (8, INF, 2)]
     rows = [(f"setting {i}", *setting) for i, setting in enumerate(settings)]
-    return table(rows, setting_name=pa.string(), num_gauss=pa.int32(), width_factor=pa.float64(), random_state=pa.int64())
+    return table(
+        rows, setting_name=pa.string(), num_gauss=pa.int32(), width_factor=pa.float64(), random_state=pa.int64()
+    )
 
 
 def embeddings(random):
@@ -216,7 +224,8 @@ def embeddings(random):
 
 
 def lineitem(random):
-    values = [*zip(random.integers(1, 51, 4000) * 1.0, random.integers(0, 11, 4000) / 100, random.uniform(1e3, 9e4, 4000))]
+    quantities, discounts = random.integers(1, 51, 4000) * 1.0, random.integers(0, 11, 4000) / 100
+    values = list(zip(quantities, discounts, random.uniform(1e3, 9e4, 4000)))
     values += [(None, 0.1, 1.0), (1.0, NAN, 1.0), (1.0, 0.1, None)]
     rows, number = [(i // 4, *value) for i, value in enumerate(values)], pa.float64()
     return table(rows, l_orderkey=pa.int64(), l_quantity=number, l_discount=number, l_extendedprice=number)

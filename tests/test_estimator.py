@@ -35,7 +35,7 @@ def model(spark):
 
 
 def anchored(centers=CENTERS, **params):
-    return GaussianNetwork(initialCenters=centers, maxIter=0, **params)
+    return GaussianNetwork(**params).setInitialCenters(centers).setMaxIter(0)
 
 
 def test_known_fits_come_out_of_a_parameter_grid(crosses):

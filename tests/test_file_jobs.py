@@ -62,7 +62,7 @@ def test_a_long_file_is_exported_in_ordered_pieces(spark, tmp_path):
 
 def test_clean_files_are_read_with_names_and_inferred_types(spark, tmp_path):
     write_files(tmp_path, named="z note x\n1.5 a 2\n", three="1 2.5 3\n", two="1 2\n", gap="1  2\n")
-    rows = {name: read_delimited(spark, str(tmp_path / name), name == "named") for name in ("named", "three", "two", "gap")}
+    rows = {file.name: read_delimited(spark, str(file), header=file.name == "named") for file in tmp_path.iterdir()}
     assert rows["named"].dtypes == [("z", "double"), ("note", "string"), ("x", "int")]
     assert rows["three"].dtypes == [("x", "int"), ("y", "double"), ("z", "int")]
     assert rows["two"].columns == ["x", "y"]

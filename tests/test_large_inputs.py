@@ -111,9 +111,31 @@ def test_hot_groups_get_the_same_networks_as_ordinary_ones(spark, monkeypatch):
     assert_same_rows(split, together)
 
 
+@pytest.mark.parametrize("max_iter", [0, 1])
+def test_merging_repeated_points_changes_nothing(spark, max_iter):
+    random = np.random.default_rng(19)
+    distinct, repeated = random.random((500, 2)), random.integers(6, size=(3000, 2)) / 6
+    points = np.vstack([distinct, repeated, np.full((2000, 2), 0.3)])
+    labels = points.sum(axis=1) + random.exponential(size=len(points))
+    parts = (frame(spark, 1, features=points[rows], label=labels[rows]) for rows in (slice(500), slice(500, None)))
+    fitted = GaussianNetwork(initialCenters=distinct[:9], maxIter=max_iter).fit(next(parts).union(next(parts)))
+    centers = brute_force.kmeans_step(points, distinct[:9]).moved if max_iter else distinct[:9]
+    expected = brute_force.fit(points, labels, centers, 1)
+    assert fitted.summary.units.counts.tolist() == expected.counts.tolist()
+    assert fitted.getCoefficients() == close(expected.weights)
+    assert fitted.summary.rmse == close(expected.rmse(points, labels))
+
+
+def test_skipping_remote_units_does_not_change_the_weights(spark):
+    points = np.random.default_rng(20).random((9000, 2)) * [40, 1]
+    labels, centers = np.sin(points[:, 0]), points[:450]
+    fitted = GaussianNetwork(initialCenters=centers, maxIter=0).fit(frame(spark, 1, features=points, label=labels))
+    assert fitted.getCoefficients() == close(brute_force.fit(points, labels, centers, 1).weights)
+
+
 def test_too_many_units_for_a_direct_solution_are_solved_iteratively(spark, monkeypatch):
     monkeypatch.setattr(training, "MAX_DIRECT_UNITS", 10)
-    points = np.random.default_rng(10).random((900, 2))
+    points = np.tile(np.random.default_rng(10).random((300, 2)), (4, 1))
     labels, centers = 2 + points[:, 0], points[:30]
     fitted = GaussianNetwork(initialCenters=centers, maxIter=0).fit(frame(spark, features=points, label=labels))
     assert fitted.summary.rmse == close(brute_force.fit(points, labels, centers, 1).rmse(points, labels), rel=1e-4)
