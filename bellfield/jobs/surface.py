@@ -9,7 +9,7 @@ from bellfield.ml.model import GaussianNetworkModel
 from bellfield.network import Network
 from bellfield.operators.features import with_features
 from bellfield.operators.grids import require_surface
-from bellfield.sources.point_files import parse_samples, parse_targets, read_predictions, write_predictions
+from bellfield.sources.point_files import parse_targets, read_predictions, read_samples, write_predictions
 from bellfield.sources.storage import persisted, quarantine, require_separate
 from bellfield.sources.text_files import read_lines
 
@@ -43,7 +43,7 @@ def train_from_files(
     require_separate(spark, training=training_path, model=model_path, quarantine=quarantine_path)
     estimator = estimator.copy().setParams(featuresCol="features", labelCol="z")
     estimator.recipe()
-    with persisted(parse_samples(read_lines(spark, training_path, skip_header=True))) as parsed:
+    with persisted(read_samples(spark, training_path)) as parsed:
         model = estimator.fit(with_features(quarantine(parsed, quarantine_path), ["x", "y"]))
     save_model(spark, model, model_path)
     return load_model(spark, model_path)

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bellfield.functions.columns import named, quoted
-from bellfield.operators.hot_groups import group_limit
+from bellfield.parallelism import group_limit
 
 # Cut points travel to every task: at most 8 MB.
 MAX_CUTS = 1 << 18

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from bellfield.errors import InvalidSettings
 from bellfield.network import Network
 from bellfield.operators.grids import TILE_SIZE, Tile, map_tiles, require_surface
-from bellfield.operators.hot_groups import task_count
+from bellfield.parallelism import task_count
 from bellfield.sources.storage import materialize
 
 BLOCK_SIZE = 16

@@ -19,7 +19,7 @@ from bellfield.errors import InvalidModel
 from bellfield.functions.columns import finite_sql, named
 from bellfield.functions.kernels import gaussian
 from bellfield.network import Network
-from bellfield.operators.hot_groups import task_count
+from bellfield.parallelism import task_count
 
 TILE_SIZE = 64
 BATCH_BYTES = 4 << 20

@@ -2,29 +2,18 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bellfield.functions.columns import named
+from bellfield.parallelism import group_limit
 from bellfield.sources.storage import materialize
 
-MIN_GROUP_LIMIT = 50_000
-MAX_GROUP_LIMIT = 1_000_000
 # Tables with a key and a few numbers per hot group: some tens of megabytes.
 MAX_BROADCAST_GROUPS = 500_000
 SALTS = 1024
 
 
-def task_count(spark: SparkSession) -> int:
-    """How many tasks a shuffle should have to keep the cluster busy."""
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-
-
-def group_limit(spark: SparkSession, n_rows: int) -> int:
-    """The most rows of one group that a task should get: about an even share, within fixed bounds."""
-    return min(MAX_GROUP_LIMIT, max(MIN_GROUP_LIMIT, n_rows // task_count(spark)))
-
-
 @dataclass
 class HotGroups:
     """The groups with more than ``limit`` rows; ``sizes`` lists their key and ``n_rows``."""

@@ -22,12 +22,13 @@ from bellfield.functions.batches import to_lists, with_nulls
 from bellfield.functions.blocks import Block, to_block
 from bellfield.functions.kernels import gaussian, squared_norms
 from bellfield.operators.clusters import Clusters, Tally, merge_tallies, tally
-from bellfield.operators.hot_groups import HotGroups, find_hot_groups, task_count
+from bellfield.operators.hot_groups import HotGroups, find_hot_groups
 from bellfield.operators.kmeans import CenterSearch
 from bellfield.operators.samples import Samples, add
 from bellfield.operators.seeding import draw, merge_draws
 from bellfield.operators.training import Recipe
 from bellfield.operators.units import usable_radii
+from bellfield.parallelism import task_count
 from bellfield.sources.storage import new_folder
 from bellfield.sources.tables import NETWORK_FIELDS
 

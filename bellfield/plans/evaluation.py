@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from bellfield.operators import residuals
 from bellfield.operators.groups import top_per_group
+from bellfield.operators.leverage import LeveragedFit
 from bellfield.operators.medians import robust_summary
 from bellfield.plans import sql_parts as sql
-from bellfield.plans.inputs import VECTOR_DIMENSION, heights, measured, stored_network, vectors_with_labels
+from bellfield.plans.inputs import VECTOR_DIMENSION, heights, located, measured, stored_network, vectors_with_labels
 from bellfield.sources.catalog import named_models
 from bellfield.sources.tables import read_table
 
@@ -126,3 +127,17 @@ UNIT_IMPORTANCE_SQL = f"""
 SELECT unit_id, count(*) FILTER (sqrt(sq_dist) <= sigma) AS n_active, avg(activation) AS mean_activation,
        sqrt(avg((residual + weight * activation) ** 2)) AS rmse_without, sqrt(avg(residual ** 2)) AS rmse_full
 FROM {sql.activated(sql.residuals("survey_points"), "terrain")} GROUP BY unit_id"""
+
+
+def prediction_standard_errors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Refit the weights of 'terrain', and give each located request its height and that height's standard error."""
+    fit = LeveragedFit.of(heights(spark, sf_dir), stored_network(spark, sf_dir, "terrain"))
+    scored = fit.with_standard_errors(located(spark, sf_dir, "resample_points"))
+    return scored.select("target_id", "prediction", "standard_error")
+
+
+def leave_one_out_residuals(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Refit the weights of 'terrain', and show each sample's error had it been left out: a holdout for free."""
+    fit = LeveragedFit.of(heights(spark, sf_dir), stored_network(spark, sf_dir, "terrain"))
+    scored = fit.with_left_out_residuals(measured(spark, sf_dir, "survey_points"), "z")
+    return scored.select("point_id", "leverage", "residual", "left_out_residual")

@@ -12,11 +12,12 @@ from bellfield.plans.inputs import (
     anchored,
     as_files,
     center_set,
+    measured,
     searching,
     stored_model,
     stored_network,
 )
-from bellfield.sources.point_files import infer_column_types, parse_samples, parse_targets
+from bellfield.sources.point_files import infer_column_types, parse_targets, read_delimited, read_samples, write_samples
 from bellfield.sources.storage import new_folder, overwrite_table, persisted, quarantine
 from bellfield.sources.tables import read_table
 from bellfield.sources.text_files import read_lines
@@ -27,8 +28,7 @@ FILES_IN_FIRST_RUN = 3
 def read_training_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Load the training files into a typed table and a quarantine, and report every line after the headers."""
     folder = new_folder(spark, "read-training-files")
-    lines = read_lines(spark, as_files(spark, sf_dir, "training_lines"), skip_header=True)
-    with persisted(parse_samples(lines)) as parsed:
+    with persisted(read_samples(spark, as_files(spark, sf_dir, "training_lines"))) as parsed:
         samples = overwrite_table(parsed.where("status = 'ok'").drop("raw_line"), f"{folder}/samples")
         rejected = overwrite_table(parsed.where("status != 'ok'"), f"{folder}/quarantine")
     return samples.unionByName(rejected.drop("raw_line"))
@@ -52,6 +52,16 @@ def read_resample_files(spark: SparkSession, sf_dir: str) -> DataFrame:
 READ_RESAMPLE_FILES_SQL = f"SELECT file_name, x, y, z FROM {sql.located(sql.parsed('resample_lines'))}"
 
 
+def export_training_files(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Write the measured survey points as training files, and read them back by header with inferred types."""
+    folder = new_folder(spark, "export-training-files")
+    write_samples(measured(spark, sf_dir, "survey_points"), folder)
+    return read_delimited(spark, folder, header=True)
+
+
+EXPORT_TRAINING_FILES_SQL = f"SELECT x, y, z FROM {sql.measured('survey_points')}"
+
+
 def infer_file_schemas(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Infer each file's column types from all its lines, showing which files would not load as numbers."""
     training = read_table(spark, sf_dir, "training_lines").where("line_no != 1").selectExpr("'training' AS source", "*")

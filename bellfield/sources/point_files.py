@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from bellfield.functions.columns import named
+from bellfield.sources.text_files import read_lines
 
 COORDINATES = ("x", "y", "z")
 PREDICTION_FIELDS = "x double, y double, prediction double"
@@ -20,18 +21,26 @@ _SPECIAL_DOUBLES = "('NaN', 'Inf', '-Inf', 'Infinity', '-Infinity')"
 _TYPES_BY_WIDTH = "array('int', 'bigint', 'double', 'string')"
 
 
-def _parse(lines: DataFrame, count_ok: str, numbers_ok: str) -> DataFrame:
+def _decimal(field: str) -> str:
+    """SQL for a field's value if it is an ASCII decimal.
+
+    A cast alone also takes padding, words, suffixes and hexadecimals. Ruling those out is much cheaper than
+    matching the field against ``_DECIMAL``.
+    """
+    plain = f"{field} >= '+' AND right({field}, 1) BETWEEN '.' AND '9'"
+    hexadecimal = f"contains({field}, 'x') OR contains({field}, 'X')"
+    return f"if({plain} AND NOT ({hexadecimal}), try_cast({field} AS double), NULL)"
+
+
+def _parse(lines: DataFrame, columns: Sequence[str], count_ok: str, numbers_ok: str) -> DataFrame:
     """Type the non-empty lines; usable ones keep their numbers, the others their text."""
     others = [name for name in lines.columns if name != "raw_line"]
-    # A cast also takes padding, 'NaN', '1d' and more. Spoiling every character that no decimal has makes it
-    # strict, at a fraction of the cost of matching each field against a pattern.
-    fields = "split(regexp_replace(raw_line, '[^0-9+.eE -]', '?'), ' ', 4)"
-    decimals = ", ".join(f"try_cast(get(fields, {i}) AS double) AS {name}" for i, name in enumerate(COORDINATES))
+    decimals = ", ".join(f"{_decimal(f'get(fields, {columns.index(name)})')} AS {name}" for name in COORDINATES)
     finite = [f"if(abs({name}) < double('inf'), {name}, NULL) AS {name}" for name in COORDINATES]
     status = f"CASE WHEN NOT ({count_ok}) THEN 'field_count' WHEN {numbers_ok} THEN 'ok' ELSE 'not_numeric' END"
     return (
         lines.where("raw_line != ''")
-        .selectExpr("*", f"{fields} AS fields")
+        .selectExpr("*", f"split(raw_line, ' ', {len(columns) + 1}) AS fields")
         # Behind a generator, the fields are parsed once however often later filters use them.
         .selectExpr(*others, "raw_line", f"inline(array(struct(size(fields) AS n_fields, {decimals})))")
         .selectExpr(*others, "raw_line", "n_fields", *finite)
@@ -45,17 +54,24 @@ def _parse(lines: DataFrame, count_ok: str, numbers_ok: str) -> DataFrame:
     )
 
 
-def parse_samples(lines: DataFrame) -> DataFrame:
-    """Add ``status``, ``x``, ``y`` and ``z`` to training lines, which must be exactly three finite numbers.
+def read_samples(spark: SparkSession, path: str) -> DataFrame:
+    """The non-empty lines of training files, after their headers, with ``status``, ``x``, ``y`` and ``z``.
 
-    The status is 'ok', 'field_count' or 'not_numeric'. Empty lines give no row.
+    The files share one header. If it names x, y and z, they may stand anywhere among other columns; else they
+    are the only three. The status is 'field_count' for a line of another length, 'not_numeric' unless all
+    three are finite numbers, or 'ok'. Only lines that are not 'ok' keep their ``raw_line``.
     """
-    return _parse(lines, "n_fields = 3", "x IS NOT NULL AND y IS NOT NULL AND z IS NOT NULL")
+    lines = read_lines(spark, path, mark_headers=True)
+    header = lines.where("is_header").first()
+    names = header.raw_line.lower().split() if header else []
+    columns = names if set(names) >= set(COORDINATES) else COORDINATES
+    body = lines.where("NOT is_header").drop("is_header")
+    return _parse(body, columns, f"n_fields = {len(columns)}", "x IS NOT NULL AND y IS NOT NULL AND z IS NOT NULL")
 
 
 def parse_targets(lines: DataFrame) -> DataFrame:
-    """Like ``parse_samples``, but only the first two fields must be numbers; ``z`` is null if it is not one."""
-    return _parse(lines, "n_fields >= 2", "x IS NOT NULL AND y IS NOT NULL")
+    """Headerless lines typed as in ``read_samples``, except that only the first two fields must be numbers."""
+    return _parse(lines, COORDINATES, "n_fields >= 2", "x IS NOT NULL AND y IS NOT NULL")
 
 
 def infer_column_types(lines: DataFrame, keys: Sequence[str] = ("file_name",)) -> DataFrame:
@@ -89,6 +105,11 @@ def read_delimited(spark: SparkSession, path: str, header: bool, schema: str | N
     return rows if header else rows.withColumnsRenamed({f"_c{i}": name for i, name in enumerate(COORDINATES)})
 
 
+def write_samples(points: DataFrame, path: str) -> None:
+    """Overwrite a folder with training files of the rows' x, y and z, at full precision."""
+    points.select(*COORDINATES).write.csv(path, mode="overwrite", sep=" ", header=True)
+
+
 def write_predictions(scored: DataFrame, path: str, by_file: bool = False) -> None:
     """Overwrite a folder with headerless ``x y prediction`` lines, at full precision.
 

@@ -11,9 +11,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bellfield.parallelism import task_count
 from bellfield.sources.storage import Location
 
-LINES_PER_PIECE = 250_000
+LINES_PER_PIECE = 100_000
 _PIECE_FIELDS = "file_name string, piece bigint"
 # Spark reports names percent-encoded, and in them a plus is a plus.
 _PLAIN_NAME = "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name"
@@ -28,7 +29,7 @@ def export_lines(
     """
     folders = [*under, "file_name", "piece"]
     pieces = lines.selectExpr("*", f"(line_no - 1) DIV {lines_per_piece:d} AS piece")
-    ordered = pieces.repartition(*folders).sortWithinPartitions(*folders, "line_no")
+    ordered = pieces.repartition(task_count(lines.sparkSession), *folders).sortWithinPartitions(*folders, "line_no")
     ordered.select(*folders, "raw_line").write.partitionBy(*folders).text(folder)
 
 
@@ -53,17 +54,17 @@ def _starts_run(split: Column) -> Column:
     return F.arrow_udf(changes, "boolean").asNondeterministic()(split)
 
 
-def read_lines(spark: SparkSession, path: str, skip_header: bool = False) -> DataFrame:
-    """Every line under ``path``, untrimmed, optionally but for the first of each file. Nothing is shuffled."""
+def read_lines(spark: SparkSession, path: str, mark_headers: bool = False) -> DataFrame:
+    """Every line under ``path``, untrimmed and unshuffled. Optionally, ``is_header`` marks each file's first."""
     if _is_in_pieces(spark, path):
         text, origin = spark.read.schema(f"value string, {_PIECE_FIELDS}").text(path), ["file_name", "piece"]
     else:
         text, origin = spark.read.text(path), [_PLAIN_NAME, "0 AS piece"]
     lines = text.selectExpr(*origin, "value AS raw_line", "_metadata.file_path", "_metadata.file_block_start")
-    if skip_header:
-        marked = lines.withColumn("is_first", _starts_run(F.xxhash64("file_path", "file_block_start")))
-        lines = marked.where("NOT (is_first AND file_block_start = 0 AND piece = 0)")
-    return lines.select("file_name", "raw_line")
+    if not mark_headers:
+        return lines.select("file_name", "raw_line")
+    marked = lines.withColumn("is_first", _starts_run(F.xxhash64("file_path", "file_block_start")))
+    return marked.selectExpr("file_name", "raw_line", "is_first AND file_block_start = 0 AND piece = 0 AS is_header")
 
 
 def list_files(spark: SparkSession, path: str) -> DataFrame:

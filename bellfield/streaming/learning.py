@@ -30,7 +30,7 @@ def unit_widths(vectors: DataFrame, centers: np.ndarray, width_factor: float, ta
         fields = "unit_id int, n_points bigint, mean_sq_dist double, sigma double"
         table.replace(table_of_columns(vectors.sparkSession, fields, **columns, sigma=sigma), batch_id)
 
-    return StreamJob(spread(vectors, centers), publish, "complete")
+    return StreamJob(spread(vectors, centers), publish, "complete", state="small")
 
 
 def refit_weights(labeled: DataFrame, refit: IncrementalRefit) -> StreamJob:

@@ -23,7 +23,7 @@ def daily_errors(points: DataFrame, surface: Network, table: KeyedTable) -> Stre
         .groupBy(*named(measured_day="to_date(measured_at)"))
         .agg(*measures("n", "bias", "rmse", "max_abs_error"))
     )
-    return StreamJob(days, table.upsert, "update")
+    return StreamJob(days, table.upsert, "update", state="small")
 
 
 def survey_alerts(
@@ -41,7 +41,7 @@ def survey_alerts(
         .agg(*named(n_points="count(*)"), *measures("bias"))
         .selectExpr("*", f"n_points >= {min_points:d} AND abs(bias) > {float(max_bias)}d AS alert")
     )
-    return StreamJob(surveys, table.upsert, "update", large_state=True)
+    return StreamJob(surveys, table.upsert, "update", state="large")
 
 
 def _without_local_copies(rows: DataFrame, identity: str) -> DataFrame:

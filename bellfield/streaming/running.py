@@ -1,7 +1,10 @@
 """Starting the stream jobs, and replaying a table through one as a series of deliveries."""
 
-from collections.abc import Callable
+import threading
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
+from typing import Literal
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -12,38 +15,58 @@ from bellfield.sources.storage import Location
 from bellfield.sources.text_files import export_lines
 
 N_DELIVERIES = 3
+# Every state partition costs a commit per batch, which a few thousand keys do not repay.
+SMALL_STATE_PARTITIONS = 2
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_starting = threading.Lock()
+
+
+@contextmanager
+def _overriding(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Change session settings just while a stream starts, which is when it copies them."""
+    with _starting:
+        before = {name: spark.conf.get(name, None) for name in settings}
+        try:
+            for name, value in settings.items():
+                spark.conf.set(name, value)
+            yield
+        finally:
+            for name, value in before.items():
+                if value is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, value)
 
 
 @dataclass
 class StreamJob:
     """A streaming DataFrame and what to do with each of its batches.
 
-    After a stop the last batch may come again, so ``handle`` must not apply a batch id twice. ``large_state``
-    marks jobs whose state grows with the data.
+    After a stop the last batch may come again, so ``handle`` must not apply a batch id twice. ``state`` says
+    whether Spark keeps none for the job, a small one, or a large one that grows with the data.
     """
 
     rows: DataFrame
     handle: Callable[[DataFrame, int], None]
     output_mode: str = "append"
-    large_state: bool = False
+    state: Literal["none", "small", "large"] = "none"
 
     def start(self, checkpoint_path: str, every: str | None = None) -> StreamingQuery:
         """Go on from the checkpoint: at an interval such as '1 minute', or else until the input is used up.
 
         Large state goes to RocksDB rather than the heap, unless the session names a state store itself.
         """
+        spark = self.rows.sparkSession
+        settings = {
+            "none": {},
+            "small": {"spark.sql.shuffle.partitions": str(SMALL_STATE_PARTITIONS)},
+            "large": {_STATE_STORE: spark.conf.get(_STATE_STORE, _ROCKSDB)},
+        }
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.rows.writeStream.outputMode(self.output_mode).foreachBatch(self.handle).trigger(**trigger)
-        settings = self.rows.sparkSession.conf
-        if not self.large_state or settings.get(_STATE_STORE, None):
+        with _overriding(spark, settings[self.state]):
             return writer.start(checkpointLocation=checkpoint_path)
-        settings.set(_STATE_STORE, _ROCKSDB)
-        try:
-            return writer.start(checkpointLocation=checkpoint_path)
-        finally:
-            settings.unset(_STATE_STORE)
 
 
 def watch_lines(spark: SparkSession, folder: str, max_bytes_per_batch: int | None = None) -> DataFrame:

@@ -36,4 +36,4 @@ def upsert_predictions(requests: DataFrame, surface: Network, table: KeyedTable)
         .agg(*named(n_requests="count(*)", latest="max(struct(requested_at, target_id, z))"))
         .selectExpr("latest.target_id AS last_target_id", "x", "y", "n_requests", "latest.z AS last_z")
     )
-    return StreamJob(with_heights(locations, surface), table.upsert, "update", large_state=True)
+    return StreamJob(with_heights(locations, surface), table.upsert, "update", state="large")

@@ -1,5 +1,8 @@
 """Reading and writing point files, and the jobs and commands built on that. All file contents are made up."""
 
+import re
+from itertools import product
+
 import numpy as np
 import pytest
 
@@ -7,7 +10,13 @@ from bellfield import GaussianNetworkModel, Network
 from bellfield.cli import main
 from bellfield.jobs import resumable
 from bellfield.jobs.resumable import read_manifest, resample_pending_files
-from bellfield.sources.point_files import read_delimited, read_predictions, write_predictions
+from bellfield.sources.point_files import (
+    parse_targets,
+    read_delimited,
+    read_predictions,
+    read_samples,
+    write_predictions,
+)
 from bellfield.sources.text_files import export_lines, list_files, read_lines
 from tests import brute_force
 from tests.support import close, frame, plan_of, snapshot
@@ -43,21 +52,36 @@ def tiny_splits(spark):
 
 def test_exactly_the_first_line_of_each_file_is_its_header(spark, tmp_path, tiny_splits, capsys):
     files = {"long": "1\n" * 2500, "a+b c%.txt": "east north up\r\n \r\n\r\nlast", "bare": "x y z\n"}
-    lines = read_lines(spark, write_files(tmp_path, **files), skip_header=True)
+    marked = read_lines(spark, write_files(tmp_path, **files), mark_headers=True)
+    lines = marked.where("NOT is_header").drop("is_header")
     assert "Exchange" not in plan_of(lines, capsys)
     assert sorted(lines.collect()) == [("a+b c%.txt", text) for text in ("", " ", "last")] + [("long", "1")] * 2499
     assert lines.where("raw_line = 'last'").count() == 1
     assert sorted(row.file_name for row in list_files(spark, str(tmp_path)).collect()) == sorted(files)
 
 
+def test_a_header_may_order_the_columns_and_add_others(spark, tmp_path):
+    samples = read_samples(spark, write_files(tmp_path, a="Z note x y\n3 good 1 2\n1 2 3\n"))
+    assert samples.collect() == [("a", "ok", 1, 2, 3, None), ("a", "field_count", None, None, None, "1 2 3")]
+
+
+def test_exactly_the_finite_ascii_decimals_are_numbers(spark):
+    fields = ["".join(parts) for length in range(5) for parts in product("1.e+-\tdx", repeat=length)]
+    fields += ["0x1p3", "0X1P3", "1F", "+NaN", "-inf", "1e999", "1e-999", "1_0", "\x001", "1\x1f", "1/", "１", "1٢1"]
+    parsed = parse_targets(frame(spark, raw_line=[f"0 0 {field}" for field in fields], field=fields))
+    decimals = [field for field in fields if re.fullmatch(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)(e[+-]?[0-9]+)?", field)]
+    expected = {field: float(field) for field in decimals if field != "1e999"}
+    assert dict(parsed.where("z IS NOT NULL").select("field", "z").collect()) == expected
+
+
 def test_a_long_file_is_exported_in_ordered_pieces(spark, tmp_path):
     numbers = np.random.default_rng(14).permutation(25) + 1
     lines = frame(spark, file_name=["01"] * 25, line_no=numbers, raw_line=[f" {number}" for number in numbers])
     export_lines(lines, str(tmp_path / "files"), lines_per_piece=10)
     pieces = [part.read_text().split() for part in sorted((tmp_path / "files").rglob("part-*"))]
     assert pieces == [list(map(str, range(start, min(start + 10, 26)))) for start in (1, 11, 21)]
-    read_back = read_lines(spark, str(tmp_path / "files"), skip_header=True).collect()
-    assert sorted(read_back) == sorted(("01", f" {number}") for number in range(2, 26))
+    read_back = read_lines(spark, str(tmp_path / "files"), mark_headers=True).collect()
+    assert sorted(read_back) == sorted(("01", f" {number}", number == 1) for number in range(1, 26))
 
 
 def test_clean_files_are_read_with_names_and_inferred_types(spark, tmp_path):

@@ -503,6 +503,28 @@ def test_residual_quantiles(run, tables):
         assert errors[lowest - 1] - 1e-9 <= estimate <= errors[highest - 1] + 1e-9
 
 
+def test_prediction_standard_errors(run, tables):
+    result, (points, z) = run(evaluation.prediction_standard_errors, "target_id"), tables.heights()
+    requests = tables.query("FROM resample_points WHERE isfinite(x) AND isfinite(y) ORDER BY target_id")
+    model = tables.model("terrain").refit(points, z)
+    design, at_requests = model.design(points), model.design(stacked(requests, "x", "y"))
+    noise = np.sum((z - model.predict(points)) ** 2) / (len(z) - design.shape[1])
+    variance = noise * np.sum(at_requests @ np.linalg.inv(design.T @ design) * at_requests, axis=1)
+    assert column(result, "prediction") == close(at_requests @ model.weights)
+    assert column(result, "standard_error") == close(np.sqrt(variance))
+
+
+def test_leave_one_out_residuals(run, tables):
+    result, (points, z) = run(evaluation.leave_one_out_residuals, "leverage"), tables.heights()
+    design, point_ids = tables.model("terrain").design(points), tables.measured()["point_id"].to_pylist()
+    assert result.num_rows == len(z) and column(result, "leverage").sum() == close(design.shape[1])
+    for row in result.take([0, len(z) // 2, len(z) - 1]).to_pylist():
+        i = point_ids.index(row["point_id"])
+        assert row["residual"] == close(z[i] - design[i] @ solve(design, z))
+        without = solve(np.delete(design, i, axis=0), np.delete(z, i))
+        assert row["left_out_residual"] == close(z[i] - design[i] @ without)
+
+
 def test_surface_contours(run, tables):
     result = run(grids.surface_contours)
     heights = tables.model("terrain").predict(stacked(result, "x", "y"))
