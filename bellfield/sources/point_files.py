@@ -22,14 +22,8 @@ _TYPES_BY_WIDTH = "array('int', 'bigint', 'double', 'string')"
 
 
 def _decimal(field: str) -> str:
-    """SQL for a field's value if it is an ASCII decimal.
-
-    A cast alone also takes padding, words, suffixes and hexadecimals. Ruling those out is much cheaper than
-    matching the field against ``_DECIMAL``.
-    """
-    plain = f"{field} >= '+' AND right({field}, 1) BETWEEN '.' AND '9'"
-    hexadecimal = f"contains({field}, 'x') OR contains({field}, 'X')"
-    return f"if({plain} AND NOT ({hexadecimal}), try_cast({field} AS double), NULL)"
+    """SQL for a field's value if it is an ASCII decimal; a cast alone also takes padding, words and suffixes."""
+    return f"if({field} RLIKE {_DECIMAL}, double({field}), NULL)"
 
 
 def _parse(lines: DataFrame, columns: Sequence[str], count_ok: str, numbers_ok: str) -> DataFrame:
