@@ -13,7 +13,6 @@ from functools import cached_property
 from typing import Any, Self
 
 import pyarrow as pa
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,6 +23,8 @@ from bellfield.functions.columns import feature_vectors, quoted
 # A merging task, or the application at the end, receives about this many summaries or bytes at most.
 MERGE_FAN_IN = 64
 MERGE_BYTES = 256 << 20
+# Summaries this large take so much work per row that it pays to spread a small input over idle cores first.
+COSTLY_SUMMARY_BYTES = 64 << 10
 
 
 def add(left: Any, right: Any) -> Any:
@@ -130,31 +131,38 @@ class Samples:
         merged._condense = True
         return merged
 
+    def _is_crowded(self) -> bool:
+        return self._blocks is None and self._n_partitions < self.spark.sparkContext.defaultParallelism
+
+    def _packed(self) -> Self:
+        """The same samples as one small block per row, spread over all cores if they would leave some idle."""
+        read, packed = self._reader(), copy.copy(self)
+
+        def small_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+            return (tuple(part) for block in read(batches) for part in block.slices(2 + block.points.shape[1]))
+
+        packed._blocks, packed._n_partitions = _pack(self.rows, small_blocks), self._n_partitions
+        if self._is_crowded():
+            packed._n_partitions = self.spark.sparkContext.defaultParallelism
+            packed._blocks = packed._blocks.repartition(packed._n_partitions)
+        return packed
+
     @contextmanager
     def cached(self) -> Iterator[Self]:
         """The same samples, kept on the executors as packed blocks while the ``with`` statement runs.
 
         A later pass then converts a few large cells instead of every row. The lineage stays, so blocks on a
-        lost executor are rebuilt. Input with fewer partitions than cores is spread over all of them.
+        lost executor are rebuilt.
         """
         if self._blocks is not None:
             yield self
             return
-        read = self._reader()
-
-        def small_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-            return (tuple(part) for block in read(batches) for part in block.slices(2 + block.points.shape[1]))
-
-        blocks = _pack(self.rows, small_blocks)
-        kept = copy.copy(self)
-        kept._n_partitions = max(self._n_partitions, self.spark.sparkContext.defaultParallelism)
-        if kept._n_partitions > self._n_partitions:
-            blocks = blocks.repartition(kept._n_partitions)
-        kept._blocks = blocks.persist(StorageLevel.MEMORY_AND_DISK_DESER)
+        kept = self._packed()
+        kept._blocks.persist()
         try:
             yield kept
         finally:
-            blocks.unpersist()
+            kept._blocks.unpersist()
 
     def reduce(
         self,
@@ -169,6 +177,8 @@ class Samples:
         Summaries are made of arrays, numbers, lists and tuples. State ``summary_bytes`` if they may be large.
         Without rows the result is ``if_empty``, or an error if that is not given.
         """
+        if summary_bytes >= COSTLY_SUMMARY_BYTES and self._is_crowded():
+            return self._packed().reduce(summarize, merge, if_empty=if_empty, summary_bytes=summary_bytes)
         source, read = self.rows if self._blocks is None else self._blocks, self._reader()
         summaries = _pack(source, lambda batches: _folded(map(summarize, read(batches)), merge))
 

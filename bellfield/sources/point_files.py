@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from bellfield.functions.columns import named
-from bellfield.sources.text_files import read_lines
+from bellfield.sources.text_files import read_after_header
 
 COORDINATES = ("x", "y", "z")
 PREDICTION_FIELDS = "x double, y double, prediction double"
@@ -55,11 +55,9 @@ def read_samples(spark: SparkSession, path: str) -> DataFrame:
     are the only three. The status is 'field_count' for a line of another length, 'not_numeric' unless all
     three are finite numbers, or 'ok'. Only lines that are not 'ok' keep their ``raw_line``.
     """
-    lines = read_lines(spark, path, mark_headers=True)
-    header = lines.where("is_header").first()
-    names = header.raw_line.lower().split() if header else []
+    header, body = read_after_header(spark, path)
+    names = header.lower().split()
     columns = names if set(names) >= set(COORDINATES) else COORDINATES
-    body = lines.where("NOT is_header").drop("is_header")
     return _parse(body, columns, f"n_fields = {len(columns)}", "x IS NOT NULL AND y IS NOT NULL AND z IS NOT NULL")
 
 

@@ -54,17 +54,31 @@ def _starts_run(split: Column) -> Column:
     return F.arrow_udf(changes, "boolean").asNondeterministic()(split)
 
 
-def read_lines(spark: SparkSession, path: str, mark_headers: bool = False) -> DataFrame:
-    """Every line under ``path``, untrimmed and unshuffled. Optionally, ``is_header`` marks each file's first."""
+def _scan(spark: SparkSession, path: str) -> DataFrame:
+    """Lines with the ``split`` that they are read from, and whether that split ``opens_file``."""
     if _is_in_pieces(spark, path):
-        text, origin = spark.read.schema(f"value string, {_PIECE_FIELDS}").text(path), ["file_name", "piece"]
+        text, name, piece = spark.read.schema(f"value string, {_PIECE_FIELDS}").text(path), "file_name", "piece"
     else:
-        text, origin = spark.read.text(path), [_PLAIN_NAME, "0 AS piece"]
-    lines = text.selectExpr(*origin, "value AS raw_line", "_metadata.file_path", "_metadata.file_block_start")
-    if not mark_headers:
-        return lines.select("file_name", "raw_line")
-    marked = lines.withColumn("is_first", _starts_run(F.xxhash64("file_path", "file_block_start")))
-    return marked.selectExpr("file_name", "raw_line", "is_first AND file_block_start = 0 AND piece = 0 AS is_header")
+        text, name, piece = spark.read.text(path), _PLAIN_NAME, "0"
+    return text.selectExpr(
+        name,
+        "value AS raw_line",
+        "xxhash64(_metadata.file_path, _metadata.file_block_start) AS split",
+        f"_metadata.file_block_start = 0 AND {piece} = 0 AS opens_file",
+    )
+
+
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Every line under ``path``, untrimmed."""
+    return _scan(spark, path).select("file_name", "raw_line")
+
+
+def read_after_header(spark: SparkSession, path: str) -> tuple[str, DataFrame]:
+    """The first line of one file under ``path``, and every line but each file's first. Nothing is shuffled."""
+    lines = _scan(spark, path)
+    header = lines.where("opens_file").first()
+    body = lines.withColumn("is_first", _starts_run(F.col("split"))).where("NOT (is_first AND opens_file)")
+    return header.raw_line if header else "", body.select("file_name", "raw_line")
 
 
 def list_files(spark: SparkSession, path: str) -> DataFrame:

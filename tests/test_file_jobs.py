@@ -17,7 +17,7 @@ from bellfield.sources.point_files import (
     read_samples,
     write_predictions,
 )
-from bellfield.sources.text_files import export_lines, list_files, read_lines
+from bellfield.sources.text_files import export_lines, list_files, read_after_header
 from tests import brute_force
 from tests.support import close, frame, plan_of, snapshot
 
@@ -52,8 +52,8 @@ def tiny_splits(spark):
 
 def test_exactly_the_first_line_of_each_file_is_its_header(spark, tmp_path, tiny_splits, capsys):
     files = {"long": "1\n" * 2500, "a+b c%.txt": "east north up\r\n \r\n\r\nlast", "bare": "x y z\n"}
-    marked = read_lines(spark, write_files(tmp_path, **files), mark_headers=True)
-    lines = marked.where("NOT is_header").drop("is_header")
+    header, lines = read_after_header(spark, write_files(tmp_path, **files))
+    assert header in ("1", "east north up", "x y z")
     assert "Exchange" not in plan_of(lines, capsys)
     assert sorted(lines.collect()) == [("a+b c%.txt", text) for text in ("", " ", "last")] + [("long", "1")] * 2499
     assert lines.where("raw_line = 'last'").count() == 1
@@ -80,8 +80,8 @@ def test_a_long_file_is_exported_in_ordered_pieces(spark, tmp_path):
     export_lines(lines, str(tmp_path / "files"), lines_per_piece=10)
     pieces = [part.read_text().split() for part in sorted((tmp_path / "files").rglob("part-*"))]
     assert pieces == [list(map(str, range(start, min(start + 10, 26)))) for start in (1, 11, 21)]
-    read_back = read_lines(spark, str(tmp_path / "files"), mark_headers=True).collect()
-    assert sorted(read_back) == sorted(("01", f" {number}", number == 1) for number in range(1, 26))
+    header, body = read_after_header(spark, str(tmp_path / "files"))
+    assert (header, sorted(body.collect())) == (" 1", sorted(("01", f" {number}") for number in range(2, 26)))
 
 
 def test_clean_files_are_read_with_names_and_inferred_types(spark, tmp_path):
