@@ -1,20 +1,32 @@
-"""Supervised adjustment of centres, widths and weights together, by the Levenberg-Marquardt method."""
+"""Supervised adjustment of centres, widths and weights together.
+
+Centres and widths take Levenberg-Marquardt steps. The weights are solved exactly after every step (variable
+projection, Golub and Pereyra, 1973), which needs no extra pass and saves most of the steps.
+"""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import Self
 
 import numpy as np
 
 from bellfield.functions.blocks import Block
 from bellfield.functions.kernels import gaussian, squared_distances
 from bellfield.network import Network
-from bellfield.operators.least_squares import Designs, sum_products
-from bellfield.operators.refitting import refit_weights
+from bellfield.operators.least_squares import (
+    MAX_PRODUCT_CONDITION,
+    Designs,
+    activation_designs,
+    errors,
+    shrink,
+    sum_products,
+)
 from bellfield.operators.samples import Samples
 
 FIRST_DAMPING = 0.01
 # Each pass tries these multiples of the last damping, so that hardly any pass is lost to a failed step.
-DAMPING_TRIALS = (0.1, 1.0, 10.0)
+DAMPING_TRIALS = (0.125, 1.0, 8.0)
+PATIENCE = 3
 
 
 @dataclass(eq=False)
@@ -26,61 +38,79 @@ class Tuned:
     final_rmse: float
 
 
+def _derivatives(network: Network, block: Block) -> np.ndarray:
+    """Activations, their derivatives by log sigma and by each centre coordinate in sigmas, and the residual."""
+    sq_dist = squared_distances(block.points, network.centers)
+    activations = gaussian(sq_dist, network.sigma)
+    pull = activations * (2.0 / network.sigma)
+    by_center = [pull * np.subtract.outer(*axis) for axis in zip(block.points.T, network.centers.T)]
+    residual = block.labels - activations @ network.weights
+    return np.column_stack([activations, pull * sq_dist / network.sigma, *by_center, residual])
+
+
 @dataclass(eq=False)
 class _Linearized:
-    """A network with its error and the products of its derivatives and residuals over all rows."""
+    """A network with its error, and the products of its prediction's derivatives and residual over all rows."""
 
     network: Network
     rmse: float
     products: np.ndarray
 
+    @classmethod
+    def with_best_weights(cls, network: Network, n_rows: int, totals: np.ndarray) -> Self:
+        """From the products of the ``_derivatives`` columns, of which all that is needed is a linear mix."""
+        k = network.n_units
+        change = np.linalg.lstsq(totals[:k, :k], totals[:k, -1], rcond=1 / MAX_PRODUCT_CONDITION)[0]
+        weights = network.weights + change
+        mix = np.diag(np.r_[np.ones(k), np.tile(weights, 1 + network.dimension), 1.0])
+        mix[:k, -1] = -change
+        products = mix.T @ totals @ mix
+        return cls(network.with_weights(weights), float(np.sqrt(max(products[-1, -1], 0.0) / n_rows)), products)
+
     def stepped(self, damping: float) -> Network:
-        curvature, slope = self.products[:-1, :-1], self.products[:-1, -1]
-        scale = np.maximum(np.diag(curvature), 1e-12 * np.trace(curvature) + np.finfo(float).tiny)
-        step = np.linalg.solve(curvature + np.diag(damping * scale), slope).reshape(-1, self.network.n_units)
+        network, curvature, slope = self.network, self.products[:-1, :-1], self.products[:-1, -1]
+        diagonal = np.diag(curvature).reshape(-1, network.n_units)
+        # Moves and stretches are all measured in sigmas, so they are damped alike; weights hardly at all.
+        resistance = np.full_like(diagonal, damping * np.median(diagonal[1:]))
+        resistance[0] = diagonal[0].max() / MAX_PRODUCT_CONDITION
+        step = np.linalg.lstsq(curvature + np.diag(resistance.ravel()), slope)[0].reshape(diagonal.shape)
         # The linearisation says nothing beyond about one sigma.
         reshaping = np.clip(step[1:], -1.0, 1.0)
         return Network(
-            centers=self.network.centers + (reshaping[1:] * self.network.sigma).T,
-            sigma=self.network.sigma * np.exp(reshaping[0]),
-            weights=self.network.weights + step[0],
+            centers=network.centers + (reshaping[1:] * network.sigma).T,
+            sigma=network.sigma * np.exp(reshaping[0]),
+            weights=network.weights + step[0],
         )
 
 
-def _derivatives(network: Network, block: Block) -> np.ndarray:
-    """Derivatives by weight, by log sigma and by each centre coordinate in sigmas; then the residual."""
-    sq_dist = squared_distances(block.points, network.centers)
-    activations = gaussian(sq_dist, network.sigma)
-    pull = activations * (2.0 * network.weights / network.sigma)
-    by_center = [pull * np.subtract.outer(*axis) for axis in zip(block.points.T, network.centers.T)]
-    residual = block.labels - activations @ network.weights
-    return np.column_stack([activations, pull * sq_dist / network.sigma, *by_center, residual])
-
-
 def _linearize(samples: Samples, networks: Sequence[Network]) -> list[_Linearized]:
     designs = Designs(
         [network.n_units * (network.dimension + 2) for network in networks],
         lambda block: (_derivatives(network, block) for network in networks),
     )
-    return [
-        _Linearized(network, float(np.sqrt(products[-1, -1] / n_rows)), products)
-        for network, (n_rows, products) in zip(networks, sum_products(samples, designs))
-    ]
+    squares = sum_products(samples, designs)
+    return [_Linearized.with_best_weights(network, *square) for network, square in zip(networks, squares)]
+
 
+def fine_tune(samples: Samples, network: Network, max_passes: int = 10, min_gain: float = 0.01) -> Tuned:
+    """Lower a small network's error, without an intercept.
 
-def fine_tune(samples: Samples, network: Network, max_passes: int = 20, min_gain: float = 0.005) -> Tuned:
-    """Lower a small network's error until a pass gains less than the share ``min_gain``; no intercept."""
+    Tuning ends early once the last ``PATIENCE`` successful steps together gained less than the share ``min_gain``.
+    """
     with samples.cached() as cached:
-        [best] = _linearize(cached, [refit_weights(cached, network)])
-        start_rmse, damping = best.rmse, FIRST_DAMPING
+        [problem] = shrink(cached, activation_designs([network]))
+        start_weights = problem.weights()
+        [best] = _linearize(cached, [network.with_weights(start_weights)])
+        history, damping = [best.rmse], FIRST_DAMPING
         for _ in range(max_passes):
             trials = _linearize(cached, [best.stepped(damping * factor) for factor in DAMPING_TRIALS])
             factor, trial = min(zip(DAMPING_TRIALS, trials), key=lambda pair: pair[1].rmse)
             if trial.rmse >= best.rmse:
                 damping *= DAMPING_TRIALS[-1] ** len(DAMPING_TRIALS)
                 continue
-            gain, best, damping = 1 - trial.rmse / best.rmse, trial, damping * factor
-            # While the boldest trial wins, a small gain only shows that the damping is still too strong.
-            if gain < min_gain and factor != DAMPING_TRIALS[0]:
+            best, damping = trial, damping * factor
+            history.append(best.rmse)
+            if len(history) > PATIENCE and best.rmse > (1 - min_gain) * history[-1 - PATIENCE]:
                 break
-    return Tuned(best.network, start_rmse, best.rmse)
+        [(_, final_rmse)] = errors(cached, activation_designs([best.network]), [best.network.weights])
+    return Tuned(best.network, problem.rmse(start_weights), final_rmse)

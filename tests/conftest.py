@@ -28,11 +28,11 @@ def pytest_generate_tests(metafunc):
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A small session. It starts outside the repository, so its workers cannot import the package."""
+    """A small session that retries a task once. Started elsewhere, its workers cannot import the package."""
     home = tmp_path_factory.mktemp("spark")
     with contextlib.chdir(home):
         session = (
-            SparkSession.builder.master("local[3]")
+            SparkSession.builder.master("local[3, 2]")
             .config("spark.ui.enabled", "false")
             .config("spark.ui.showConsoleProgress", "false")
             .config("spark.sql.shuffle.partitions", "3")

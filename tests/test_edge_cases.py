@@ -1,15 +1,25 @@
 """Reports on empty, constant and degenerate input."""
 
+from functools import partial
+
 import numpy as np
 import pytest
 
 from bellfield import Network
+from bellfield.functions import scoring
 from bellfield.operators import refitting, residuals
 from bellfield.operators.activations import long_activations
 from bellfield.operators.features import distance_shares, usual_dimension
+from bellfield.operators.fine_tuning import fine_tune
 from bellfield.operators.samples import Samples
 from bellfield.operators.silhouette import silhouettes
 from bellfield.operators.stored_networks import with_load_status
+from bellfield.sources.keyed_table import KeyedTable
+from bellfield.sources.point_files import read_predictions
+from bellfield.sources.tables import table_of_rows
+from bellfield.streaming.learning import unit_widths
+from bellfield.streaming.running import replay_files, replay_table
+from bellfield.streaming.scoring import resample_arriving_lines
 from tests.brute_force import Model
 from tests.support import close, frame
 
@@ -36,6 +46,39 @@ def test_reports_on_no_rows(rows):
     assert products == [(a, b, 0, 0 if a == b else None) for a in range(4) for b in range(a, 4)]
 
 
+def test_scoring_columns_are_null_where_no_vector_is_usable(spark):
+    columns = [
+        scoring.prediction("features", NETWORK, tolerance=0.1),
+        scoring.predictions("features", [NETWORK]),
+        scoring.nearest_center("features", NETWORK.centers),
+        scoring.most_active_unit("features", NETWORK),
+        scoring.gradient("features", NETWORK),
+        scoring.largest_contributions("features", NETWORK, 3, 0.0),
+    ]
+    unusable = frame(spark, 1, features=[None, [1.0], [np.nan, 1.0]])
+    assert unusable.select(*columns).collect() == [(None,) * len(columns)] * 3
+
+
+def test_replaying_no_rows_gives_empty_results(spark, rows, tmp_path):
+    table = KeyedTable(spark, str(tmp_path / "units"), ["unit_id"])
+    job = partial(unit_widths, centers=NETWORK.centers, width_factor=1.0, table=table)
+    replay_table(rows.limit(0), "label", str(tmp_path / "table"), job)
+    assert table.read().collect() == []
+
+    lines = table_of_rows(spark, "file_name string, line_no bigint, raw_line string", [])
+    paths = {"output_path": str(tmp_path / "output"), "quarantine_path": str(tmp_path / "rejects")}
+    replay_files(lines, str(tmp_path / "files"), partial(resample_arriving_lines, surface=NETWORK, **paths))
+    assert read_predictions(spark, paths["output_path"]).collect() == []
+
+
+def test_fine_tuning_recovers_a_known_network_and_tolerates_useless_units(spark):
+    truth = Network([[0.3, 0.25], [0.7, 0.7]], [0.4, 0.6], [2.0, -1.0])
+    samples = Samples(frame(spark, features=POINTS, label=truth.predict(POINTS)), label="label")
+    tuned = fine_tune(samples, Network(NETWORK.centers[1:], NETWORK.sigma[1:], NETWORK.weights[1:]), max_passes=6)
+    assert tuned.final_rmse < 1e-6 * tuned.start_rmse
+    assert tuned.network.centers[:2] == close(truth.centers, rel=1e-5)
+
+
 def test_constant_columns_have_no_correlation_share_or_r2(rows):
     constant = rows.selectExpr("array(0.1d, features[1]) AS features", "0.3d AS label")
     assert residuals.overall_errors(constant, NETWORK, "label").first().r2 is None

@@ -4,10 +4,12 @@ from datetime import datetime, timedelta
 
 import numpy as np
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from bellfield import GaussianNetwork, Network
 from bellfield.errors import InvalidInput, NotConverged
+from bellfield.functions.scoring import prediction
 from bellfield.operators import hot_groups, medians, per_group, samples, training
 from bellfield.operators.as_of import Timeline, join_as_of
 from bellfield.operators.groups import estimate_locations, top_per_group
@@ -25,6 +27,25 @@ def test_summaries_of_many_partitions_are_merged_in_a_tree(spark, monkeypatch):
         Samples(rows.selectExpr("*", "nullif(features[0], 900) AS label"), label="label").reduce(len)
 
 
+def test_tasks_that_fail_halfway_are_redone_without_counting_twice(spark):
+    def fail_once_at_the_end(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError("a made-up failure")
+
+    rows = spark.range(3000, numPartitions=3).selectExpr("array(double(id)) AS features")
+    with Samples(rows.mapInArrow(fail_once_at_the_end, rows.schema), dimension=1).cached() as cached:
+        assert [cached.reduce(lambda block: block.n_rows) for _ in range(2)] == [3000, 3000]
+
+
+def test_predictions_stay_on_their_rows_across_many_blocks(spark):
+    network = Network([[0.0]], [1e5], [2.0], 1.0)
+    rows = spark.range(600_000, numPartitions=1).selectExpr("id", "array(nullif(double(id), 300000)) AS features")
+    scored = rows.withColumn("prediction", prediction("features", network))
+    wrong = scored.where("NOT abs(prediction - 1 - 2 * exp(-pow(id / 1e5, 2))) < 1e-12 OR prediction IS NULL")
+    assert wrong.select("id", "prediction").collect() == [(300_000, None)]
+
+
 def test_the_cache_is_released_after_a_failure(spark):
     source = Samples(spark.range(10).selectExpr("array(double(id)) AS features"))
     with pytest.raises(ZeroDivisionError), source.cached() as cached:
