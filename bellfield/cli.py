@@ -1,6 +1,7 @@
-"""Command line for the jobs on point files."""
+"""Train surfaces on point files, resample them, and run the ready-made queries."""
 
 import argparse
+import inspect
 import sys
 from collections.abc import Callable, Sequence
 
@@ -11,6 +12,7 @@ from bellfield.jobs.resumable import resample_pending_files
 from bellfield.jobs.surface import load_model, predict_files, train_and_resample, train_from_files
 from bellfield.ml.estimator import GaussianNetwork
 from bellfield.network import MAX_COORDINATES, as_centers
+from bellfield.plans import all_queries
 from bellfield.sources.point_files import read_delimited
 from bellfield.sources.storage import require_separate
 from bellfield.sources.tables import collect_at_most
@@ -73,6 +75,15 @@ def _show(spark: SparkSession, args: argparse.Namespace) -> None:
     model.unitTable(spark).show(model.network.n_units, truncate=False)
 
 
+def _query(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run a ready-made query on a folder of tables."""
+    result = all_queries()[args.name](spark, args.tables)
+    if args.result:
+        result.write.parquet(args.result)
+    else:
+        result.show()
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="bellfield", description=__doc__)
     commands = parser.add_subparsers(required=True)
@@ -98,6 +109,12 @@ def _parser() -> argparse.ArgumentParser:
     watch = command("watch", _watch, "model", "targets", "output", "quarantine", "checkpoint")
     watch.add_argument("--every", help="interval such as '1 minute'; without it, stop once no file is left")
     command("show", _show, "model")
+    names = command("query", _query).add_subparsers(dest="name", metavar="NAME", required=True)
+    for name, query in all_queries().items():
+        purpose = inspect.getdoc(query)
+        options = names.add_parser(name, help=purpose.splitlines()[0].replace("%", "%%"), description=purpose)
+        options.add_argument("--tables", required=True, help="folder of Parquet tables")
+        options.add_argument("--result", help="new folder for the result as Parquet; without it, print the first rows")
     return parser
 
 

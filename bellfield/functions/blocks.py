@@ -8,7 +8,7 @@ import pyarrow as pa
 
 from bellfield.errors import InvalidInput
 from bellfield.functions.batches import BLOCK_VALUES, in_blocks, to_points, vector_lengths
-from bellfield.functions.kernels import point_hashes, row_slices
+from bellfield.functions.kernels import row_slices
 
 # Merging equal points is worth its cost once this share of a block's rows repeat another.
 MIN_REPEATS = 0.2
@@ -43,10 +43,11 @@ class Block(NamedTuple):
         The two keep the count, mean and variance of the point's labels, which is all that clustering and
         least squares depend on: one row lies above the mean, and one below stands for all the others.
         """
-        hashes = point_hashes(self.points)
-        if np.count_nonzero(np.diff(np.sort(hashes)) == 0) < MIN_REPEATS * len(hashes):
+        # Sorting along a skew direction brings equal points together, and hardly any others between them.
+        position = np.einsum("ij,j->i", self.points, np.sin(np.arange(1, self.points.shape[1] + 1)))
+        if np.count_nonzero(np.diff(np.sort(position)) == 0) < MIN_REPEATS * len(position):
             return self
-        points, labels, *_ = self.take(np.argsort(hashes))
+        points, labels, *_ = self.take(np.argsort(position))
         starts = np.flatnonzero(np.r_[True, (points[1:] != points[:-1]).any(axis=1)])
         counts = np.diff(starts, append=len(points))
         means = np.add.reduceat(labels, starts) / counts

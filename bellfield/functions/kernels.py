@@ -31,23 +31,6 @@ def common_dimension(points: np.ndarray, centers: np.ndarray) -> int:
     return points.shape[1]
 
 
-def _scramble(words: np.ndarray) -> np.ndarray:
-    """The SplitMix64 mixing function."""
-    words = words + np.uint64(0x9E3779B97F4A7C15)
-    words = (words ^ (words >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
-    words = (words ^ (words >> 27)) * np.uint64(0x94D049BB133111EB)
-    return words ^ (words >> 31)
-
-
-def point_hashes(points: np.ndarray, seed: int = 0) -> np.ndarray:
-    """A 64-bit hash of each point, the same for numerically equal ones."""
-    hashes = _scramble(np.array([seed % 2**64], np.uint64))
-    for axis in points.T:
-        # Adding zero turns -0.0 into 0.0.
-        hashes = _scramble(hashes ^ (axis + 0.0).view(np.uint64))
-    return hashes
-
-
 def squared_norms(vectors: np.ndarray) -> np.ndarray:
     """Squared Euclidean length along the last axis."""
     return np.einsum("...i,...i->...", vectors, vectors)

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 
@@ -9,7 +10,7 @@ from bellfield.functions.blocks import Block
 from bellfield.functions.kernels import nearest
 from bellfield.network import Network
 from bellfield.operators.clusters import measure_center_sets, measure_clusters
-from bellfield.operators.least_squares import Designs, Problem, factorize
+from bellfield.operators.least_squares import Designs, Problem, factorize, sum_products
 from bellfield.operators.samples import Samples
 from bellfield.operators.training import Fit, fit_weights
 from bellfield.operators.units import Units
@@ -21,7 +22,8 @@ Members = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
 def fit_levels(samples: Samples, center_sets: Sequence[np.ndarray], width_factor: float) -> list[Fit]:
     """Fit each set of centres to what the earlier sets left over; a fit's error includes those earlier levels.
 
-    All levels' activations are shrunk into one problem, so any number of levels takes two passes.
+    All levels' activations are summed up jointly, so any number of levels takes two passes, or three if one
+    of them is ill-conditioned.
     """
     levels = [Units.of(clusters, width_factor) for clusters in measure_center_sets(samples, center_sets)]
 
@@ -29,13 +31,19 @@ def fit_levels(samples: Samples, center_sets: Sequence[np.ndarray], width_factor
         yield np.column_stack([*(units.activations(block.points) for units in levels), block.labels])
 
     ends = np.cumsum([units.n_units for units in levels])
-    [joint] = factorize(samples, Designs([int(ends[-1])], matrices))
-    fits, left_over = [], joint.target
-    for units, design in zip(levels, np.hsplit(joint.design, ends[:-1])):
-        problem = Problem(joint.n_rows, np.column_stack([design, left_over]))
+    designs = Designs([int(ends[-1])], matrices)
+    [(n_rows, products)] = sum_products(samples, designs)
+    triangle = cache(lambda: factorize(samples, designs)[0].triangle)
+
+    # A level's activations, and what is left over for it to fit, are mixes of the joint columns.
+    *selections, left_over = np.hsplit(np.eye(len(products)), ends)
+    fits = []
+    for units, selection in zip(levels, selections):
+        mix = np.hstack([selection, left_over])
+        problem = Problem.from_products(n_rows, mix.T @ products @ mix) or Problem(n_rows, triangle() @ mix)
         weights = problem.weights()
         fits.append(Fit(units, units.with_weights(weights), problem.rmse(weights)))
-        left_over = problem.residual(weights)
+        left_over = left_over - selection @ weights[:, None]
     return fits
 
 

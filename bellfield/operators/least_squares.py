@@ -112,6 +112,18 @@ class Problem:
     n_rows: int
     triangle: np.ndarray
 
+    @classmethod
+    def from_products(cls, n_rows: int, products: np.ndarray) -> Self | None:
+        """The problem, or None if a column is too faint, or too like the others, for products to be accurate."""
+        norms = np.sqrt(np.maximum(np.diag(products), 0.0))
+        if norms.min() < MAX_PRODUCT_CONDITION**-0.5:
+            return None
+        balanced = products / np.outer(norms, norms)
+        spectrum = np.linalg.eigvalsh(balanced)
+        if spectrum[0] * MAX_PRODUCT_CONDITION < spectrum[-1]:
+            return None
+        return cls(n_rows, np.linalg.cholesky(balanced, upper=True) * norms)
+
     @property
     def design(self) -> np.ndarray:
         return self.triangle[:, :-1]
@@ -197,21 +209,9 @@ def _fastest_products(samples: Samples, designs: Designs) -> list[Square]:
     )
 
 
-def _from_products(n_rows: int, products: np.ndarray) -> Problem | None:
-    """The problem, or None if a column is too faint, or too like the others, for products to be accurate."""
-    norms = np.sqrt(np.diag(products))
-    if norms.min() < MAX_PRODUCT_CONDITION**-0.5:
-        return None
-    balanced = products / np.outer(norms, norms)
-    spectrum = np.linalg.eigvalsh(balanced)
-    if spectrum[0] * MAX_PRODUCT_CONDITION < spectrum[-1]:
-        return None
-    return Problem(n_rows, np.linalg.cholesky(balanced, upper=True) * norms)
-
-
 def shrink(samples: Samples, designs: Designs) -> list[Problem]:
     """Shrink problems in one cheap pass, plus a QR pass for those that turn out ill-conditioned."""
-    problems = [_from_products(*square) for square in _fastest_products(samples, designs)]
+    problems = [Problem.from_products(*square) for square in _fastest_products(samples, designs)]
     if all(problems):
         return problems
     careful = iter(factorize(samples, designs.only([problem is None for problem in problems])))
@@ -219,7 +219,7 @@ def shrink(samples: Samples, designs: Designs) -> list[Problem]:
 
 
 def errors(samples: Samples, designs: Designs, weights: Sequence[np.ndarray]) -> list[tuple[int, float | None]]:
-    """Per problem, the row count and the RMSE of the given weights (None without rows), in one pass."""
+    """Per problem, the count of the uncondensed rows and the weights' RMSE on them (None if 0), in one pass."""
 
     def squares(part: Block) -> list[tuple[int, float]]:
         return [

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 import numpy as np
 
 from bellfield.functions.blocks import Block
-from bellfield.functions.kernels import nearest, point_hashes, squared_distances
+from bellfield.functions.kernels import nearest, squared_distances
 from bellfield.operators.clusters import Clusters, measure_center_sets, tally
 from bellfield.operators.samples import Samples
 
@@ -23,6 +23,23 @@ SETTLING_STEPS = 30
 Draw = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
+def _scramble(words: np.ndarray) -> np.ndarray:
+    """The SplitMix64 mixing function."""
+    words = words + np.uint64(0x9E3779B97F4A7C15)
+    words = (words ^ (words >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
+    words = (words ^ (words >> 27)) * np.uint64(0x94D049BB133111EB)
+    return words ^ (words >> 31)
+
+
+def _point_hashes(points: np.ndarray, seed: int) -> np.ndarray:
+    """A 64-bit hash of each point, the same for numerically equal ones."""
+    hashes = _scramble(np.array([seed % 2**64], np.uint64))
+    for axis in points.T:
+        # Adding zero turns -0.0 into 0.0.
+        hashes = _scramble(hashes ^ (axis + 0.0).view(np.uint64))
+    return hashes
+
+
 def _lowest(groups: np.ndarray, hashes: np.ndarray, points: np.ndarray, count: int) -> Draw:
     order = np.argsort(hashes)
     order = order[np.argsort(groups[order], kind="stable")]
@@ -36,7 +53,7 @@ def _lowest(groups: np.ndarray, hashes: np.ndarray, points: np.ndarray, count: i
 def draw(points: np.ndarray, count: int, seed: int, groups: np.ndarray | None = None) -> Draw:
     """Draw ``count`` distinct points from each group, or all that it has."""
     groups = np.zeros(len(points), np.int64) if groups is None else groups
-    return _lowest(groups, point_hashes(points, seed), points, count)
+    return _lowest(groups, _point_hashes(points, seed), points, count)
 
 
 def merge_draws(left: Draw, right: Draw, count: int) -> Draw:

@@ -3,3 +3,34 @@
 A query that writes something does so under a new folder of the session's shared storage. Where plain SQL
 can state a result, a ``*_SQL`` constant in DuckDB's dialect follows the query, and the tests compare the two.
 """
+
+import importlib
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+TOPICS = (
+    "files",
+    "preparation",
+    "clustering",
+    "training",
+    "refitting",
+    "tuning",
+    "scoring",
+    "evaluation",
+    "grids",
+    "models",
+    "streams",
+)
+
+
+def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every public function that the topic modules define, by name."""
+    modules = [importlib.import_module(f"{__name__}.{topic}") for topic in TOPICS]
+    return {
+        name: query
+        for module in modules
+        for name, query in vars(module).items()
+        if inspect.isfunction(query) and query.__module__ == module.__name__ and not name.startswith("_")
+    }

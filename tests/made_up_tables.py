@@ -19,9 +19,10 @@ NETWORK_TYPES = {
     "sigma": pa.list_(pa.float64()),
     "coefficients": pa.list_(pa.float64()),
 }
+# Deliberately corrupted lines, made up for the tests.
 ODD_LINES = [
     *("", " ", "  ", "x y z", "# höhe geprüft", "401000,5 4301000,5 250,5", "401000\t4301000\t250", "401000"),
-    *("401000 4301000 250", " 401000 4301000 250", "401000  4301000 250", "401000 4301000 250 "),
+    *("401000\xa04301000\xa0250", " 401000 4301000 250", "401000  4301000 250", "401000 4301000 250 "),
     *("401000 4301000 NaN", "401000 Inf 250", "401000 1e999 250", "401000 4301000 1d", "٤٠١ 4301000 250"),
     *("+402000. 4.302E+6 .37e3", "402000 4302000 370 1", "402000 4302000 370 ", '"402000" 4302000 370'),
     *("402000 4302000 -", "9" * 4000 + "x 1 2", "402000 4302000", "402000 . 1", "402000 1e 1", "402000 1.2.3 1"),

@@ -11,6 +11,7 @@ from bellfield.operators import refitting, residuals
 from bellfield.operators.activations import long_activations
 from bellfield.operators.features import distance_shares, usual_dimension
 from bellfield.operators.fine_tuning import fine_tune
+from bellfield.operators.growth import fit_levels
 from bellfield.operators.samples import Samples
 from bellfield.operators.silhouette import silhouettes
 from bellfield.operators.stored_networks import with_load_status
@@ -20,7 +21,7 @@ from bellfield.sources.tables import table_of_rows
 from bellfield.streaming.learning import unit_widths
 from bellfield.streaming.running import replay_files, replay_table
 from bellfield.streaming.scoring import resample_arriving_lines
-from tests.brute_force import Model
+from tests.brute_force import Model, fit, rmse
 from tests.support import close, frame
 
 POINTS = np.random.default_rng(17).random((60, 2))
@@ -105,6 +106,14 @@ def test_a_hopeless_condition_number_is_not_reported(rows):
     assert (wide.min_singular, wide.condition_number, wide.ill_conditioned) == (None, None, True)
 
 
+def test_an_ill_conditioned_level_is_still_fitted_accurately(rows):
+    left_over = 1 - POINTS[:, 0]
+    center_sets = [POINTS[:2], POINTS[2:14]]
+    for level, centers in zip(fit_levels(Samples(rows, label="label"), center_sets, 20.0), center_sets, strict=True):
+        left_over = left_over - fit(POINTS, left_over, centers, 20.0).predict(POINTS)
+        assert level.rmse == close(rmse(left_over), rel=1e-6, abs=0)
+
+
 def test_a_lone_cluster_has_silhouette_zero(rows):
     assert silhouettes(Samples(rows), NETWORK.centers[[3, 0]]).collect() == [(1, 60, 0, 0)]
 

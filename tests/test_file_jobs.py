@@ -129,6 +129,14 @@ def test_the_commands_train_resample_and_watch(spark, tmp_path, capsys):
     assert "[0.8, 0.8]" in capsys.readouterr().out
 
 
+def test_the_query_command_lists_and_runs_queries(spark, sample_tables, tmp_path, capsys):
+    with pytest.raises(SystemExit):
+        main(["query", "--help"])
+    assert "residual_quantiles" in capsys.readouterr().out
+    assert main(["query", "preview_rows", f"--tables={sample_tables.path}", f"--result={tmp_path}/rows"]) == 0
+    assert spark.read.parquet(f"{tmp_path}/rows").count() == 20
+
+
 @pytest.mark.parametrize(
     ("training", "options", "message"),
     [

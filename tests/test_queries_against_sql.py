@@ -1,25 +1,24 @@
 """Every query that has a plain SQL statement returns what that statement returns."""
 
-import importlib
-import pkgutil
+import inspect
 
 import pytest
 
-from bellfield import plans
+from bellfield.plans import all_queries
+from tests import test_queries_against_brute_force
 from tests.support import assert_same_rows
 
+QUERIES = all_queries()
+STATEMENTS = {name: vars(inspect.getmodule(query)).get(f"{name.upper()}_SQL") for name, query in QUERIES.items()}
 
-def queries_with_sql():
-    for found in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}."):
-        module = importlib.import_module(found.name)
-        for name, statement in vars(module).items():
-            if name.endswith("_SQL") and not name.startswith("_"):
-                query = getattr(module, name.removesuffix("_SQL").lower())
-                yield pytest.param(query, statement, id=query.__name__)
 
-
-@pytest.mark.parametrize(("query", "statement"), list(queries_with_sql()))
-def test_query_matches_sql(spark, tables, query, statement):
-    expected = tables.query(statement)
+@pytest.mark.parametrize("name", [name for name, statement in STATEMENTS.items() if statement])
+def test_query_matches_sql(spark, tables, name):
+    expected = tables.query(STATEMENTS[name])
     assert expected.num_rows > 0
-    assert_same_rows(query(spark, tables.path).toArrow(), expected)
+    assert_same_rows(QUERIES[name](spark, tables.path).toArrow(), expected)
+
+
+def test_every_other_query_has_a_brute_force_test():
+    others = {f"test_{name}" for name, statement in STATEMENTS.items() if not statement}
+    assert others <= vars(test_queries_against_brute_force).keys()
