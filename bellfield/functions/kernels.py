@@ -1,7 +1,7 @@
 """Distances between the points of one batch and a network's centres.
 
 Points are ``rows x dimension`` arrays and centres ``units x dimension``. Work is cut into pieces of about
-``CELLS`` row-unit pairs, so a task's memory depends on neither the batch size nor the unit count.
+``CELLS`` row-unit pairs, so no task ever holds a whole batch's distances.
 """
 
 from collections.abc import Callable, Iterator
@@ -11,6 +11,7 @@ import numpy as np
 from bellfield.errors import InvalidInput
 
 CELLS = 1 << 15
+# Up to this dimension, subtracting axis by axis beats dot products, and bounding boxes are informative.
 LOW_DIMENSION = 8
 FEW_UNITS_PER_AXIS = 16
 
@@ -19,7 +20,7 @@ Tile = tuple[np.ndarray | slice, np.ndarray, np.ndarray]
 
 
 def row_slices(n_rows: int, n_columns: int, min_rows: int = 1) -> list[slice]:
-    """Cut rows into runs whose ``n_columns``-wide matrix fits the processor cache; never no run at all."""
+    """Cut rows into runs whose ``n_columns``-wide matrix fits the processor cache; no rows give one empty run."""
     step = max(min_rows, CELLS // max(n_columns, 1))
     return [slice(start, start + step) for start in range(0, max(n_rows, 1), step)]
 

@@ -83,7 +83,7 @@ class GaussianNetworkModel(Model, NetworkParams, Persistent):
         if self.getPredictionCol() in dataset.columns:
             raise InvalidSettings(f"column {self.getPredictionCol()} already exists; set another predictionCol")
         features = feature_vectors(dataset, self.getFeaturesCol())
-        return dataset.withColumn(self.getPredictionCol(), prediction(features, self.network))
+        return dataset.withColumn(self.getPredictionCol(), prediction(features, self.network, self.getMaxError()))
 
     def _metadata(self) -> dict[str, Any]:
         return super()._metadata() | {"uid": self.storedUid}

@@ -30,10 +30,17 @@ class NetworkParams(HasFeaturesCol, HasLabelCol, HasPredictionCol, HasSeed, HasM
         "centres to start from, in place of numGauss and seed; with maxIter 0 they do not move",
         TypeConverters.toListListFloat,
     )
+    maxError = Param(
+        Params._dummy(),
+        "maxError",
+        "absolute error allowed in a prediction; above 0, remote units are skipped, which large networks need",
+        TypeConverters.toFloat,
+    )
 
     def __init__(self) -> None:
         super().__init__()
         self._setDefault(numGauss=1, widthFactor=1.0, seed=0, maxIter=MAX_ITER, tol=TOL, minGain=MIN_GAIN)
+        self._setDefault(maxError=0.0)
 
     def getNumGauss(self) -> int:
         return self.getOrDefault(self.numGauss)
@@ -47,6 +54,12 @@ class NetworkParams(HasFeaturesCol, HasLabelCol, HasPredictionCol, HasSeed, HasM
     def getInitialCenters(self) -> list[list[float]] | None:
         return self.getOrDefault(self.initialCenters) if self.isDefined(self.initialCenters) else None
 
+    def getMaxError(self) -> float:
+        return self.getOrDefault(self.maxError)
+
+    def setMaxError(self, value: float) -> Self:
+        return self._set(maxError=value)
+
     def setFeaturesCol(self, value: str) -> Self:
         return self._set(featuresCol=value)
 

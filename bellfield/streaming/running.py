@@ -55,6 +55,7 @@ class StreamJob:
     def start(self, checkpoint_path: str, every: str | None = None) -> StreamingQuery:
         """Go on from the checkpoint: at an interval such as '1 minute', or else until the input is used up.
 
+        Batch ids come from the checkpoint, so it belongs to the job's output: keep both or start both anew.
         Large state goes to RocksDB rather than the heap, unless the session names a state store itself.
         """
         spark = self.rows.sparkSession

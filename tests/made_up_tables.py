@@ -108,6 +108,7 @@ def resample_points(random):
 
 def text_files(random, header, sizes):
     files = {"only-odd.txt": ODD_LINES, "007": [""], "_Blank.txt": [" "], "_blank.txt": ["403000 4303000 301"] * 2}
+    files |= {name: ["404000 4304000 302"] for name in ("ölçüm 測点.gz", ".a=b%20[1]{c}* ")}
     formats = ["{:.2f} {:.2f} {:.2f}", "{:.0f} {:.0f} {:.0f}", "{:.8e} {:.8e} {:.4e}", "{:.1f} {:.1f}"]
     for number, (size, layout) in enumerate(zip(sizes, formats)):
         points = scatter(random, size)

@@ -11,7 +11,7 @@ from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from bellfield import FeatureAssembler, FeatureStandardizer, GaussianNetwork, GaussianNetworkModel, Network
 from bellfield.errors import InvalidInput, InvalidModel, InvalidSettings, NoRows
 from tests import brute_force
-from tests.support import close, frame, plan_of
+from tests.support import close, column, frame, plan_of
 
 # Two crosses of four points, around (0, 0) with radius 1 and around (10, 0) with radius 2.
 POINTS = np.array([[-1, 0], [1, 0], [0, -1], [0, 1], [8, 0], [12, 0], [10, -2], [10, 2]], dtype=float)
@@ -208,6 +208,13 @@ def test_scoring_neither_shuffles_nor_blocks_pushdown(spark, sample_tables, mode
     assert "ReadSchema: struct<survey_id:bigint,x:double,y:double>" in plan
 
 
+def test_an_allowed_error_is_used_but_not_exceeded(spark):
+    points = np.random.default_rng(21).random((2000, 2))
+    network = Network(points[:900], np.full(900, 0.05), np.ones(900))
+    scored = GaussianNetworkModel(network).setMaxError(0.01).transform(frame(spark, 1, features=points)).toArrow()
+    assert 1e-9 < np.abs(column(scored, "prediction") - network.predict(column(scored, "features"))).max() <= 0.01
+
+
 def test_a_surface_predicts_held_out_heights(spark, sample_tables):
     (points, z), (checks, check_z) = sample_tables.heights(), sample_tables.heights("resample_points")
     fitted = GaussianNetwork(numGauss=200, widthFactor=3, seed=1995).fit(frame(spark, features=points, label=z))
