@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 
 from bellfield.errors import InvalidInput
-from bellfield.functions.batches import BLOCK_VALUES, in_blocks, to_points, vector_lengths
+from bellfield.functions.batches import in_blocks, to_points, vector_lengths
 from bellfield.functions.kernels import row_slices
 
 # Merging equal points is worth its cost once this share of a block's rows repeat another.
@@ -79,25 +79,5 @@ def to_block(batch: pa.RecordBatch, dimension: int) -> Block:
 
 
 def read_blocks(batches: Iterable[pa.RecordBatch], dimension: int) -> Iterator[Block]:
-    """A partition's batches as checked blocks of about ``BLOCK_VALUES`` values."""
+    """A partition's batches as checked blocks."""
     return (to_block(pa.concat_batches(pieces), dimension) for pieces in in_blocks(batches, dimension))
-
-
-def _joined(parts: list[Block]) -> Block:
-    if any(part.copies is not None for part in parts):
-        ones = (np.ones(len(part.points), np.int64) for part in parts)
-        parts = [part._replace(copies=one) if part.copies is None else part for part, one in zip(parts, ones)]
-    return Block(*(None if column[0] is None else np.concatenate(column) for column in zip(*parts)))
-
-
-def enlarged(blocks: Iterable[tuple]) -> Iterator[Block]:
-    """Join small blocks, given as plain tuples, into ones of about ``BLOCK_VALUES`` values."""
-    waiting, n_values = [], 0
-    for block in map(Block._make, blocks):
-        waiting.append(block)
-        n_values += block.points.size
-        if n_values >= BLOCK_VALUES:
-            yield _joined(waiting)
-            waiting, n_values = [], 0
-    if n_values:
-        yield _joined(waiting)

@@ -28,8 +28,9 @@ class HotGroups:
         """Join rows to a narrow table of the hot groups, without bringing any group's rows together."""
         if self.n_groups <= MAX_BROADCAST_GROUPS:
             return rows.join(F.broadcast(per_group), self.key, how)
-        salted = rows.withColumn("_salt", F.expr(f"pmod(xxhash64(monotonically_increasing_id()), {SALTS})"))
-        copies = per_group.withColumn("_salt", F.expr(f"explode(sequence(0L, {SALTS - 1}L))"))
+        # Unlike a random number, the partition is the same again when a lost task is redone.
+        salted = rows.withColumn("_salt", F.expr(f"pmod(spark_partition_id(), {SALTS})"))
+        copies = per_group.withColumn("_salt", F.expr(f"explode(sequence(0, {SALTS - 1}))"))
         return salted.join(copies.hint("shuffle_hash"), [self.key, "_salt"], how).drop("_salt")
 
     def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bellfield.errors import InvalidInput, NoRows
-from bellfield.functions.blocks import Block, enlarged, read_blocks
+from bellfield.functions.blocks import Block, read_blocks
 from bellfield.functions.columns import feature_vectors, quoted
 
 # A merging task, or the application at the end, receives about this many summaries or bytes at most.
@@ -120,7 +120,7 @@ class Samples:
         """What turns a partition into blocks. It is sent to tasks, so it must not hold on to ``self``."""
         dimension = self.dimension
         if self._blocks is not None:
-            return lambda batches: enlarged(_unpack(batches))
+            return lambda batches: map(Block._make, _unpack(batches))
         if self._condense:
             return lambda batches: map(Block.condensed, read_blocks(batches, dimension))
         return lambda batches: read_blocks(batches, dimension)
@@ -131,21 +131,13 @@ class Samples:
         merged._condense = True
         return merged
 
-    def _is_crowded(self) -> bool:
-        return self._blocks is None and self._n_partitions < self.spark.sparkContext.defaultParallelism
-
-    def _packed(self) -> Self:
-        """The same samples as one small block per row, spread over all cores if they would leave some idle."""
-        read, packed = self._reader(), copy.copy(self)
-
-        def small_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-            return (tuple(part) for block in read(batches) for part in block.slices(2 + block.points.shape[1]))
-
-        packed._blocks, packed._n_partitions = _pack(self.rows, small_blocks), self._n_partitions
-        if self._is_crowded():
-            packed._n_partitions = self.spark.sparkContext.defaultParallelism
-            packed._blocks = packed._blocks.repartition(packed._n_partitions)
-        return packed
+    def _spread(self) -> Self:
+        """The same samples, on all cores even if the input is too small to be split that finely."""
+        spread, n_cores = copy.copy(self), self.spark.sparkContext.defaultParallelism
+        spread._n_partitions = max(self._n_partitions, n_cores)
+        if self._n_partitions < n_cores:
+            spread.rows = self.rows.repartition(n_cores)
+        return spread
 
     @contextmanager
     def cached(self) -> Iterator[Self]:
@@ -157,8 +149,8 @@ class Samples:
         if self._blocks is not None:
             yield self
             return
-        kept = self._packed()
-        kept._blocks.persist()
+        kept, read = self._spread(), self._reader()
+        kept._blocks = _pack(kept.rows, lambda batches: map(tuple, read(batches))).persist()
         try:
             yield kept
         finally:
@@ -177,13 +169,15 @@ class Samples:
         Summaries are made of arrays, numbers, lists and tuples. State ``summary_bytes`` if they may be large.
         Without rows the result is ``if_empty``, or an error if that is not given.
         """
-        if summary_bytes >= COSTLY_SUMMARY_BYTES and self._is_crowded():
-            return self._packed().reduce(summarize, merge, if_empty=if_empty, summary_bytes=summary_bytes)
-        source, read = self.rows if self._blocks is None else self._blocks, self._reader()
+        if self._blocks is not None:
+            source, n_summaries = self._blocks, self._n_partitions
+        else:
+            samples = self._spread() if summary_bytes >= COSTLY_SUMMARY_BYTES else self
+            source, n_summaries = samples.rows, samples._n_partitions
+        read = self._reader()
         summaries = _pack(source, lambda batches: _folded(map(summarize, read(batches)), merge))
 
         fan_in = max(2, min(MERGE_FAN_IN, MERGE_BYTES // summary_bytes))
-        n_summaries = self._n_partitions
         while n_summaries > fan_in:
             n_summaries = math.ceil(n_summaries / fan_in)
             gathered = summaries.repartition(n_summaries)
