@@ -9,8 +9,9 @@ from pyspark.sql import SparkSession
 
 from bellfield.errors import BellfieldError
 from bellfield.jobs.resumable import resample_pending_files
-from bellfield.jobs.surface import load_model, predict_files, train_and_resample, train_from_files
+from bellfield.jobs.surface import predict_files, train_and_resample, train_from_files
 from bellfield.ml.estimator import GaussianNetwork
+from bellfield.ml.model import load_model
 from bellfield.network import MAX_COORDINATES, as_centers
 from bellfield.plans import all_queries
 from bellfield.sources.point_files import read_delimited
@@ -65,7 +66,8 @@ def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
     """Append heights for target files as they appear."""
     require_separate(spark, **{name: getattr(args, name) for name in ("targets", "output", "quarantine", "checkpoint")})
     surface = load_model(spark, args.model).network
-    job = resample_arriving_lines(watch_lines(spark, args.targets), surface, args.output, args.quarantine)
+    lines = watch_lines(spark, args.targets, args.max_batch_bytes)
+    job = resample_arriving_lines(lines, surface, args.output, args.quarantine)
     job.start(args.checkpoint, args.every).awaitTermination()
 
 
@@ -108,6 +110,7 @@ def _parser() -> argparse.ArgumentParser:
     resume.add_argument("--max-files", type=int, help="stop after this many files")
     watch = command("watch", _watch, "model", "targets", "output", "quarantine", "checkpoint")
     watch.add_argument("--every", help="interval such as '1 minute'; without it, stop once no file is left")
+    watch.add_argument("--max-batch-bytes", type=int, help="take about this many bytes of files per batch")
     command("show", _show, "model")
     names = command("query", _query).add_subparsers(dest="name", metavar="NAME", required=True)
     for name, query in all_queries().items():

@@ -6,8 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 from bellfield.errors import InvalidSettings
-from bellfield.jobs.surface import save_model
-from bellfield.ml.model import GaussianNetworkModel
+from bellfield.ml.model import GaussianNetworkModel, save_model
 from bellfield.operators.least_squares import Problem, activation_designs, factorize
 from bellfield.operators.samples import Samples
 from bellfield.sources.storage import Journal

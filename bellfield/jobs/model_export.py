@@ -6,8 +6,7 @@ from urllib.parse import quote
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row
 
-from bellfield.jobs.surface import load_model
-from bellfield.ml.model import GaussianNetworkModel
+from bellfield.ml.model import GaussianNetworkModel, load_model
 from bellfield.operators.stored_networks import with_load_status
 from bellfield.sources.tables import collect_at_most
 

@@ -61,9 +61,8 @@ def resample_pending_files(
     require_separate(spark, targets=targets_path, output=output_path)
     pending = list_files(spark, targets_path).join(read_manifest(spark, output_path), "file_name", "left_anti")
     names = (row.file_name for row in pending.toLocalIterator())
-    lines, n_finished = None, 0
+    lines, n_finished = read_lines(spark, targets_path), 0
     for wave in batched(islice(names, max_files), files_per_wave):
-        lines = lines or read_lines(spark, targets_path)
         _finish_wave(lines, wave, surface, output_path)
         n_finished += len(wave)
     return n_finished

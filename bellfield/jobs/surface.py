@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from bellfield.functions.columns import assemble
 from bellfield.functions.scoring import prediction
 from bellfield.ml.estimator import GaussianNetwork
-from bellfield.ml.model import GaussianNetworkModel
+from bellfield.ml.model import GaussianNetworkModel, load_model, save_model
 from bellfield.network import Network
 from bellfield.operators.features import with_features
 from bellfield.operators.grids import require_surface
@@ -14,16 +14,6 @@ from bellfield.sources.storage import persisted, quarantine, require_separate
 from bellfield.sources.text_files import read_lines
 
 
-def load_model(spark: SparkSession, path: str) -> GaussianNetworkModel:
-    """Load a saved model through the given session, checking its class."""
-    return GaussianNetworkModel.read().session(spark).load(path)
-
-
-def save_model(spark: SparkSession, model: GaussianNetworkModel, path: str) -> None:
-    """Save a model through the given session, replacing an earlier one at that path."""
-    model.write().session(spark).overwrite().save(path)
-
-
 def with_heights(points: DataFrame, surface: Network) -> DataFrame:
     """Add the ``prediction`` at each row's x and y."""
     require_surface(surface)
@@ -41,8 +31,7 @@ def train_from_files(
 ) -> GaussianNetworkModel:
     """Learn z from x and y in files with a header, save the model, and return it as loaded again."""
     require_separate(spark, training=training_path, model=model_path, quarantine=quarantine_path)
-    estimator = estimator.copy().setParams(featuresCol="features", labelCol="z")
-    estimator.recipe()
+    estimator = estimator.copy().setParams(featuresCol="features", labelCol="z").validated()
     with persisted(read_samples(spark, training_path)) as parsed:
         model = estimator.fit(with_features(quarantine(parsed, quarantine_path), ["x", "y"]))
     save_model(spark, model, model_path)

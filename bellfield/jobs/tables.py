@@ -20,8 +20,7 @@ def fit_columns(
 
     The estimator names the label and prediction columns.
     """
-    estimator = estimator.copy().setFeaturesCol(_FEATURES)
-    estimator.recipe()
+    estimator = estimator.copy().setFeaturesCol(_FEATURES).validated()
     checked = rows.withColumn("_status", column_status(feature_columns, estimator.getLabelCol()))
     assembler = FeatureAssembler(inputCols=list(feature_columns), outputCol=_FEATURES)
     return Pipeline(stages=[assembler, estimator]).fit(quarantine(checked, quarantine_path, "_status"))

@@ -65,6 +65,11 @@ class GaussianNetwork(Estimator, NetworkParams, Persistent):
         )
         return Recipe(search, self.getWidthFactor())
 
+    def validated(self) -> Self:
+        """This estimator if its settings are in range, so that a job can refuse them before it writes anything."""
+        self.recipe()
+        return self
+
     def modelOf(self, fit: Fit) -> GaussianNetworkModel:
         """A finished fit as a model that carries this estimator's parameters."""
         return self._copyValues(GaussianNetworkModel(fit.network, fit))

@@ -9,20 +9,7 @@ from pyspark.ml.util import MLReadable, MLReader, MLWritable, MLWriter
 from pyspark.sql import SparkSession
 
 from bellfield.errors import InvalidModel
-from bellfield.sources.storage import Location
-
-
-def _refuse_constant(name: str) -> None:
-    raise ValueError(f"{name} is not JSON")
-
-
-def parse_metadata(text: str | None) -> dict[str, Any] | None:
-    """The metadata as a dict, or None unless the text is exactly one well-formed JSON object."""
-    try:
-        metadata = json.loads(text or "", parse_constant=_refuse_constant)
-    except (ValueError, RecursionError):
-        return None
-    return metadata if isinstance(metadata, dict) else None
+from bellfield.sources.storage import Location, parse_json_object
 
 
 class Persistent(Params, MLReadable, MLWritable):
@@ -45,7 +32,7 @@ class Persistent(Params, MLReadable, MLWritable):
 
     @classmethod
     def _checked_metadata(cls, text: str, origin: str) -> dict[str, Any]:
-        metadata = parse_metadata(text)
+        metadata = parse_json_object(text)
         if metadata is None:
             raise InvalidModel(f"the metadata of {origin} is not a JSON object")
         if metadata.get("class") not in (cls.__name__, f"{cls.__module__}.{cls.__name__}"):

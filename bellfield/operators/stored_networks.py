@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bellfield.functions.columns import all_finite_sql, finite_sql, quoted
-from bellfield.ml.persistence import parse_metadata
+from bellfield.sources.storage import parse_json_object
 
 
 def network_status() -> Column:
@@ -29,7 +29,7 @@ def _metadata_defect(class_name: str) -> Column:
     """Spark's JSON functions forgive trailing text and single quotes, so this asks the loader's own parser."""
 
     def defect(text: str | None) -> str | None:
-        metadata = parse_metadata(text)
+        metadata = parse_json_object(text)
         if metadata is None:
             return "bad_metadata"
         return None if metadata.get("class") == class_name else "wrong_class"

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from bellfield.jobs.resumable import read_manifest, resample_pending_files
-from bellfield.jobs.surface import predict_files, save_model, train_and_resample, train_from_files
+from bellfield.jobs.surface import predict_files, train_and_resample, train_from_files
 from bellfield.ml.estimator import GaussianNetwork
+from bellfield.ml.model import save_model
 from bellfield.plans import sql_parts as sql
 from bellfield.plans.inputs import (
     CENTER_XY,

@@ -4,9 +4,8 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 from bellfield.functions.columns import assemble, is_dense_vector, is_finite
-from bellfield.jobs.surface import save_model
 from bellfield.ml.estimator import GaussianNetwork
-from bellfield.ml.model import GaussianNetworkModel
+from bellfield.ml.model import GaussianNetworkModel, save_model
 from bellfield.network import Network
 from bellfield.operators.samples import Samples
 from bellfield.sources.catalog import named_centers, named_models

@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from bellfield.errors import InvalidSettings
 from bellfield.functions.columns import is_dense_vector, is_finite
 from bellfield.functions.scoring import predictions
-from bellfield.jobs.surface import save_model
 from bellfield.jobs.tables import fit_and_score, fit_columns
 from bellfield.ml.estimator import GaussianNetwork, fit_together
 from bellfield.ml.features import FeatureStandardizer
+from bellfield.ml.model import save_model
 from bellfield.operators.features import column_status, dense_status, sparse_status, with_features
 from bellfield.operators.per_group import fit_per_group
 from bellfield.operators.samples import Samples
@@ -141,10 +141,9 @@ def _requested_estimator(spark: SparkSession, setting: Row, path: str) -> Gaussi
     template = GaussianNetwork(labelCol="z")
     estimator = template.copy({template.getParam(name): value for name, value in given.items() if value is not None})
     try:
-        estimator.recipe()
+        estimator.validated().write().session(spark).save(path)
     except InvalidSettings:
         return None
-    estimator.write().session(spark).save(path)
     return GaussianNetwork.read().session(spark).load(path)
 
 

@@ -5,8 +5,8 @@ from collections.abc import Sequence
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
-from bellfield.jobs.surface import save_model
 from bellfield.ml.estimator import GaussianNetwork, fit_together
+from bellfield.ml.model import save_model
 from bellfield.operators.refitting import conditioning, ridge_path
 from bellfield.operators.samples import Samples
 from bellfield.operators.selection import against_baselines, cross_validate, held_out_rmse

@@ -63,6 +63,19 @@ def quarantine(checked: DataFrame, path: str, status: str = "status") -> DataFra
     return checked.where(f"{status} = 'ok'").drop(status)
 
 
+def _refuse_constant(name: str) -> None:
+    raise ValueError(f"{name} is not JSON")
+
+
+def parse_json_object(text: str | None) -> dict[str, Any] | None:
+    """The text as a dict, or None unless it is exactly one well-formed JSON object."""
+    try:
+        parsed = json.loads(text or "", parse_constant=_refuse_constant)
+    except (ValueError, RecursionError):
+        return None
+    return parsed if isinstance(parsed, dict) else None
+
+
 class Location:
     """A file or folder, reached through the session's own file system settings and credentials."""
 

@@ -122,7 +122,7 @@ def test_the_commands_train_resample_and_watch(spark, tmp_path, capsys):
     assert command("predict", tmp_path, "model", "targets", "output", "quarantine") == 0
     assert command("resume", tmp_path, "model", "targets", output=tmp_path / "resumed") == 0
     watched = {"output": tmp_path / "watched", "quarantine": tmp_path / "watched-quarantine"}
-    assert command("watch", tmp_path, "model", "targets", "checkpoint", **watched) == 0
+    assert command("watch", tmp_path, "model", "targets", "checkpoint", max_batch_bytes=10, **watched) == 0
     for folder in ("output", "resumed/predictions", "watched"):
         assert written_numbers(tmp_path / folder) == close(np.c_[targets, expected.predict(targets)])
     assert command("show", tmp_path, "model") == 0

@@ -8,8 +8,18 @@ import pytest
 from pyspark.ml import PipelineModel
 
 from bellfield import GaussianNetworkModel
-from bellfield.plans import clustering, evaluation, files, grids, preparation, refitting, scoring, streams
-from bellfield.plans import training, tuning
+from bellfield.plans import (
+    clustering,
+    evaluation,
+    files,
+    grids,
+    preparation,
+    refitting,
+    scoring,
+    streams,
+    training,
+    tuning,
+)
 from tests import brute_force
 from tests.brute_force import Model, rmse, solve, sq_dists
 from tests.support import assert_same_rows, close, column, latest_folder, stacked
