@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bellfield.functions.columns import named, quoted
+from bellfield.parallelism import for_sketching
 
 # 2^13 registers give a standard error of about 1%; small sets are kept almost exactly.
 SKETCH_BITS = 13
@@ -38,4 +39,5 @@ def estimate_locations(rows: DataFrame, key: str, coordinates: Sequence[str]) ->
     # Adding zero makes -0.0 and 0.0 the same position.
     position = "xxhash64(" + ", ".join(f"{quoted(name)} + 0d" for name in coordinates) + ")"
     estimate = f"hll_sketch_estimate(hll_sketch_agg({position}, {SKETCH_BITS}))"
-    return rows.groupBy(key).agg(*named(n_rows="count(*)", n_locations=f"greatest(1, least(count(*), {estimate}))"))
+    totals = named(n_rows="count(*)", n_locations=f"greatest(1, least(count(*), {estimate}))")
+    return for_sketching(rows).groupBy(key).agg(*totals)

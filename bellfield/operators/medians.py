@@ -1,8 +1,9 @@
 """Exact medians per group, even where one group holds much of the table.
 
-An ordinary group is sorted in one task. For a hot group, quantile sketches first bracket the middle. Clamping
-every value into that bracket leaves the median as it is, but so few distinct values that Spark's exact median,
-which keeps a count per distinct value, can merge them from all tasks.
+An ordinary group is sorted in one task. For a hot group, samples of a fixed size first bracket the middle.
+Clamping every value into that bracket leaves the median as it is, but so few distinct values that Spark's exact
+median, which keeps a count per distinct value, can merge them from all tasks. The samples only place the
+bracket, and counts over all values confirm it.
 """
 
 import math
@@ -13,9 +14,12 @@ from bellfield.functions.columns import named, quoted
 from bellfield.operators.hot_groups import HotGroups, find_hot_groups
 from bellfield.sources.storage import materialize, persisted
 
-# A sketch returns this many evenly spaced quantiles, and a bracket spans at most five of those steps.
+SAMPLE_SIZE = 250_000
 LADDER_STEPS = 1000
-NARROWING = LADDER_STEPS // 5
+# A sample of m values misplaces a rank by more than MARGIN / sqrt(m) with a chance under exp(-2 * MARGIN^2).
+MARGIN = 4
+# A bracket spans both margins and up to five ladder steps, which is less than this share of the one before.
+NARROWING = 1 / 40
 
 _MOMENTS = {"n": "count(*)", "mean": "avg(value)", "root_mean_square": "sqrt(avg(value * value))"}
 
@@ -35,19 +39,23 @@ def _summarize_ordinary(values: DataFrame) -> DataFrame:
     )
 
 
-def _narrow(values: DataFrame, brackets: DataFrame, hot: HotGroups) -> DataFrame:
-    """Tighten each bracket to the ladder steps around the middle ranks, with one step to spare each way."""
-    ladder = ", ".join(f"{step / LADDER_STEPS}d" for step in range(LADDER_STEPS + 1))
-    inside = "value > low AND value < high"
+def _narrow(values: DataFrame, brackets: DataFrame, hot: HotGroups, n_narrowed: int) -> DataFrame:
+    """Tighten each bracket around the middle ranks, using evenly spaced quantiles of a sample from inside it."""
+    share = f"{SAMPLE_SIZE} / (n_rows * {NARROWING**n_narrowed}d)"
+    marked = hot.join(values, brackets).selectExpr(
+        "*", "value > low AND value < high AS inside", f"rand({n_narrowed << 32}) < {share} AS drawn"
+    )
+    steps = ", ".join(f"{step / LADDER_STEPS}d" for step in range(LADDER_STEPS + 1))
     totals = named(
         n_below="count_if(value <= low)",
-        n_inside=f"greatest(count_if({inside}), 1)",
-        ladder=f"percentile_approx(if({inside}, value, NULL), array({ladder}), {10 * LADDER_STEPS})",
+        n_inside="greatest(count_if(inside), 1)",
+        margin=f"{MARGIN} / sqrt(greatest(count_if(inside AND drawn), 1))",
+        ladder=f"percentile_approx(if(inside AND drawn, value, NULL), array({steps}), {4 * LADDER_STEPS})",
     )
-    first = f"floor(((n_rows - 1) DIV 2 - n_below) / n_inside * {LADDER_STEPS}) - 1"
-    last = f"ceil((n_rows DIV 2 + 1 - n_below) / n_inside * {LADDER_STEPS}) + 1"
-    sketched = hot.join(values, brackets).groupBy("key", "n_rows", "low", "high").agg(*totals)
-    return sketched.selectExpr(
+    first = f"floor((((n_rows - 1) DIV 2 - n_below) / n_inside - margin) * {LADDER_STEPS}) - 1"
+    last = f"ceil(((n_rows DIV 2 + 1 - n_below) / n_inside + margin) * {LADDER_STEPS}) + 1"
+    sampled = marked.groupBy("key", "n_rows", "low", "high").agg(*totals)
+    return sampled.selectExpr(
         "key",
         "n_rows",
         f"coalesce(get(ladder, int(greatest(-1, least({first}, {LADDER_STEPS})))), low) AS low",
@@ -57,10 +65,10 @@ def _narrow(values: DataFrame, brackets: DataFrame, hot: HotGroups) -> DataFrame
 
 def _hot_medians(values: DataFrame, hot: HotGroups) -> DataFrame:
     brackets = hot.sizes.selectExpr("key", "n_rows", "double('-inf') AS low", "double('inf') AS high")
-    for _ in range(math.ceil(math.log(hot.largest / hot.limit, NARROWING))):
-        brackets = materialize(_narrow(values, brackets, hot), "median-brackets")
+    for n_narrowed in range(math.ceil(math.log(hot.limit / hot.largest, NARROWING))):
+        brackets = materialize(_narrow(values, brackets, hot, n_narrowed), "median-brackets")
     median = """if(2 * greatest(count_if(value < low), count_if(value > high)) < count(*),
-        median(greatest(low, least(high, value))), raise_error('a quantile sketch missed the median'))"""
+        median(greatest(low, least(high, value))), raise_error('a bracket missed the median'))"""
     return materialize(hot.join(values, brackets).groupBy("key").agg(*named(**_MOMENTS, median=median)), "medians")
 
 

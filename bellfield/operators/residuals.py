@@ -15,6 +15,7 @@ from bellfield.functions.kernels import gaussian, squared_distances
 from bellfield.functions.scoring import most_active_unit, prediction, predictions
 from bellfield.network import Network
 from bellfield.operators.samples import Samples, add
+from bellfield.parallelism import for_sketching
 from bellfield.sources.tables import table_of_columns, table_of_rows
 
 # Far below the rounding of any error measure, yet enough to skip most units of a large network.
@@ -49,7 +50,7 @@ def overall_errors(rows: DataFrame, network: Network, label: str, features: str
     return with_residuals(rows, network, label, features).agg(*totals)
 
 
-def error_quantiles(scored: DataFrame, probabilities: Sequence[float], accuracy: int = 10_000) -> DataFrame:
+def error_quantiles(scored: DataFrame, probabilities: Sequence[float], accuracy: int = 2500) -> DataFrame:
     """Per probability, the row count and a quantile of the absolute ``residual``, from a mergeable sketch.
 
     A quantile's rank is off by at most the row count divided by ``accuracy``.
@@ -57,7 +58,8 @@ def error_quantiles(scored: DataFrame, probabilities: Sequence[float], accuracy:
     wanted = "array(" + ", ".join(f"{float(probability)}d" for probability in probabilities) + ")"
     sketch = named(n="count(*)", quantiles=f"percentile_approx(abs(residual), {wanted}, {accuracy:d})")
     return (
-        scored.agg(*sketch)
+        for_sketching(scored.select("residual"))
+        .agg(*sketch)
         .selectExpr("*", f"posexplode({wanted}) AS (position, probability)")
         .selectExpr("probability", "n", "quantiles[position] AS abs_error")
     )

@@ -1,9 +1,10 @@
 """How finely to divide work on the session's cluster."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 MIN_GROUP_LIMIT = 50_000
 MAX_GROUP_LIMIT = 1_000_000
+SKETCHES_PER_CORE = 4
 
 
 def task_count(spark: SparkSession) -> int:
@@ -14,3 +15,11 @@ def task_count(spark: SparkSession) -> int:
 def group_limit(spark: SparkSession, n_rows: int) -> int:
     """The most rows of one group that a task should get: about an even share, within fixed bounds."""
     return min(MAX_GROUP_LIMIT, max(MIN_GROUP_LIMIT, n_rows // task_count(spark)))
+
+
+def for_sketching(rows: DataFrame) -> DataFrame:
+    """The rows in at most a few partitions per core, without a shuffle.
+
+    One task merges the sketches of all partitions, so their number must follow the cluster, not the data.
+    """
+    return rows.coalesce(SKETCHES_PER_CORE * task_count(rows.sparkSession))

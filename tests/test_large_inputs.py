@@ -55,6 +55,7 @@ def test_the_cache_is_released_after_a_failure(spark):
 
 @pytest.mark.parametrize(("limit", "broadcast"), [(10, True), (150, False)])
 def test_medians_of_hot_groups_are_exact(spark, monkeypatch, limit, broadcast):
+    monkeypatch.setattr(medians, "SAMPLE_SIZE", 4000)
     if not broadcast:
         monkeypatch.setattr(hot_groups, "MAX_BROADCAST_GROUPS", 0)
     random = np.random.default_rng(7)
