@@ -90,18 +90,25 @@ class Clusters:
         return saving / np.where(self.cost > 0, self.cost, 1.0)
 
 
-def measure_center_sets(samples: Samples, center_sets: Sequence[np.ndarray]) -> list[Clusters]:
+def measure_center_sets(
+    samples: Samples, center_sets: Sequence[np.ndarray], allow_empty: bool = False
+) -> list[Clusters]:
     """Assign all rows under each set of centres, in one pass."""
 
     def summarize(block: Block) -> list[Tally]:
         points = block.points
         return [tally(points, *nearest(points, centers), len(centers), block.copies) for centers in center_sets]
 
-    size = sum(2 * centers.nbytes for centers in center_sets)
-    tallies = samples.reduce(summarize, each(merge_tallies), summary_bytes=size)
+    no_members = [(np.zeros(len(centers)), centers, np.zeros(len(centers))) for centers in center_sets]
+    tallies = samples.reduce(
+        summarize,
+        each(merge_tallies),
+        if_empty=no_members if allow_empty else None,
+        summary_bytes=sum(2 * centers.nbytes for centers in center_sets),
+    )
     return [Clusters(centers, *totals) for centers, totals in zip(center_sets, tallies)]
 
 
-def measure_clusters(samples: Samples, centers: np.ndarray) -> Clusters:
+def measure_clusters(samples: Samples, centers: np.ndarray, allow_empty: bool = False) -> Clusters:
     """Assign all rows to their nearest centre, in one pass."""
-    return measure_center_sets(samples, [centers])[0]
+    return measure_center_sets(samples, [centers], allow_empty)[0]

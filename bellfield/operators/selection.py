@@ -72,12 +72,15 @@ def cross_validate(
     """
     with samples.cached() as cached:
         counts, sum_sq_dist = _fold_totals(cached, centers, n_folds)
+        filled = np.flatnonzero(counts.any(axis=1))
+        if len(filled) < 2:
+            raise InvalidInput("cross-validation needs rows in at least two folds")
 
         def units_without(folds: list[int], factor: float) -> Units:
             totals = (np.delete(values, folds, axis=0).sum(axis=0) for values in (counts, sum_sq_dist))
             return Units.from_totals(centers, *totals, factor)
 
-        cases = list(product(width_factors, np.flatnonzero(counts.any(axis=1))))
+        cases = list(product(width_factors, filled))
         trials = [(fold, units_without([fold], factor)) for factor, fold in cases]
         weights = [problem.weights() for problem in shrink(cached, _fold_designs(centers, trials, False))]
         measured = errors(cached, _fold_designs(centers, trials, True), weights)

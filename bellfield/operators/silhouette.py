@@ -17,7 +17,7 @@ def silhouettes(samples: Samples, centers: np.ndarray) -> DataFrame:
     A row's mean squared distance to a cluster's members is that to their mean plus their variance. So the
     result is exact although no two rows are ever compared.
     """
-    clusters = measure_clusters(samples, centers)
+    clusters = measure_clusters(samples, centers, allow_empty=True)
     counts, means = clusters.counts, clusters.means
     variance = np.maximum(clusters.sum_sq_dist / np.maximum(counts, 1) - squared_norms(means - centers), 0.0)
     variance[counts == 0] = np.inf

@@ -7,7 +7,7 @@ from typing import Self
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
-from bellfield.errors import InvalidInput, InvalidSettings, NoRows
+from bellfield.errors import InvalidInput, InvalidSettings
 from bellfield.functions.kernels import gaussian, squared_distances
 from bellfield.network import Network
 from bellfield.operators.clusters import Clusters
@@ -56,11 +56,9 @@ class Units:
     ) -> Self:
         check_width_factor(width_factor)
         ids = np.flatnonzero(counts)
-        if not len(ids):
-            raise NoRows
         mean_sq_dist = sum_sq_dist[ids] / counts[ids]
         radius, degenerate = usable_radii(centers[ids], mean_sq_dist)
-        if degenerate.all():
+        if len(ids) and degenerate.all():
             raise InvalidInput("every radius vanishes: all rows lie on their centres, so no unit has a width")
         return cls(ids, centers[ids], counts[ids], mean_sq_dist, degenerate, width_factor * radius)
 

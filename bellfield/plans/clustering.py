@@ -102,10 +102,13 @@ def cluster_silhouette(spark: SparkSession, sf_dir: str) -> DataFrame:
     return silhouettes(samples, center_set(spark, sf_dir, "vector"))
 
 
+def _units(samples: Samples, centers: np.ndarray) -> Units:
+    return Units.of(measure_clusters(samples, centers, allow_empty=True), WIDTH_FACTOR)
+
+
 def unit_widths(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Build the unit table of the 'fine' centres: members, spread and sigma of each non-empty one."""
-    clusters = measure_clusters(positions(spark, sf_dir), center_set(spark, sf_dir, "fine"))
-    units = Units.of(clusters, WIDTH_FACTOR).table(spark)
+    units = _units(positions(spark, sf_dir), center_set(spark, sf_dir, "fine")).table(spark)
     return units.selectExpr("unit_id", *CENTER_XY, "n_points", "mean_sq_dist", "degenerate", "sigma")
 
 
@@ -117,7 +120,7 @@ FROM {sql.widths(sql.located("survey_points"), "fine")}"""
 def own_unit_activation(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Show how well each located survey row is covered by the 'medium' unit that it belongs to."""
     centers = center_set(spark, sf_dir, "medium")
-    units = Units.of(measure_clusters(positions(spark, sf_dir), centers), WIDTH_FACTOR)
+    units = _units(positions(spark, sf_dir), centers)
     covered = own_activation(located(spark, sf_dir, "survey_points"), centers, units)
     return covered.select("point_id", "unit_id", "sigma", "activation")
 
@@ -131,7 +134,7 @@ JOIN {sql.widths(sql.located("survey_points"), "medium")} USING (unit_id)"""
 def labeled_design(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Turn each measured survey row into its activations of the 'coarse' units, for any linear learner."""
     centers = center_set(spark, sf_dir, "coarse")
-    units = Units.of(measure_clusters(heights(spark, sf_dir), centers), WIDTH_FACTOR)
+    units = _units(heights(spark, sf_dir), centers)
     design = design_vectors(measured(spark, sf_dir, "survey_points"), centers, units)
     return design.selectExpr("point_id", "z AS label", "activations")
 

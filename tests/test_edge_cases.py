@@ -6,15 +6,19 @@ import numpy as np
 import pytest
 
 from bellfield import Network
+from bellfield.errors import InvalidInput
 from bellfield.functions import scoring
 from bellfield.operators import refitting, residuals
 from bellfield.operators.activations import long_activations
+from bellfield.operators.clusters import measure_clusters
 from bellfield.operators.features import distance_shares, usual_dimension
 from bellfield.operators.fine_tuning import fine_tune
 from bellfield.operators.growth import fit_levels
 from bellfield.operators.samples import Samples
+from bellfield.operators.selection import cross_validate
 from bellfield.operators.silhouette import silhouettes
 from bellfield.operators.stored_networks import with_load_status
+from bellfield.operators.units import Units
 from bellfield.sources.keyed_table import KeyedTable
 from bellfield.sources.point_files import read_predictions
 from bellfield.sources.tables import table_of_rows
@@ -43,6 +47,9 @@ def test_reports_on_no_rows(rows):
     assert residuals.rank_networks(empty, {"a": NETWORK}, "label").collect() == [("a", 4, 0, None, None, 1)]
     assert residuals.errors_by_unit(empty, NETWORK, "label").collect() == [(i, 0, None, None, 0) for i in range(4)]
     assert residuals.unit_importance(nothing, NETWORK).collect() == [(i, 0, None, None, None) for i in range(4)]
+    assert silhouettes(nothing, NETWORK.centers).collect() == []
+    units = Units.of(measure_clusters(nothing, NETWORK.centers, allow_empty=True), 3.0)
+    assert units.table(rows.sparkSession).collect() == []
     products = refitting.normal_equations(nothing, NETWORK).collect()
     assert products == [(a, b, 0, 0 if a == b else None) for a in range(4) for b in range(a, 4)]
 
@@ -114,6 +121,18 @@ def test_an_ill_conditioned_level_is_still_fitted_accurately(rows):
         assert level.rmse == close(rmse(left_over), rel=1e-6, abs=0)
 
 
+def test_cross_validation_skips_empty_folds_but_needs_two(rows):
+    def validate(fold):
+        samples = Samples(rows.selectExpr("*", f"{fold} AS fold"), label="label", tag="fold", dimension=2)
+        return cross_validate(samples, POINTS[:3], [2.0], n_folds=5)
+
+    assert [row.fold for row in validate("if(features[1] < 0.5, 1, 4)").report.collect()] == [1, 4]
+    with pytest.raises(InvalidInput, match="two folds"):
+        validate("3")
+    with pytest.raises(InvalidInput, match="numbered from 0 to 4"):
+        validate("5")
+
+
 def test_a_lone_cluster_has_silhouette_zero(rows):
     assert silhouettes(Samples(rows), NETWORK.centers[[3, 0]]).collect() == [(1, 60, 0, 0)]
 
