@@ -4,9 +4,9 @@ import functools
 import json
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from itertools import permutations
+from itertools import count, permutations
 from typing import Any, Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -48,6 +48,19 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return overwrite_table(rows, new_folder(rows.sparkSession, purpose))
 
 
+@contextmanager
+def scratch_tables(spark: SparkSession, purpose: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Like ``materialize``, for tables that nothing reads after the ``with`` statement.
+
+    The tables lie in a folder made for this one statement, which is removed at its end.
+    """
+    folder, numbers = Location(spark, new_folder(spark, purpose)), count()
+    try:
+        yield lambda rows: overwrite_table(rows, f"{folder.path}/{next(numbers)}")
+    finally:
+        folder._files.delete(folder._hadoop_path, True)
+
+
 @contextmanager
 def persisted(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors for the several actions inside the ``with`` statement."""
