@@ -106,7 +106,8 @@ def round_rates(rates: np.ndarray, sizes: np.ndarray, draws: np.ndarray) -> np.n
     """Round each rate up or down so that the tokens taken stay as near their expectation as whole documents allow.
 
     Documents are offered the extra copy in Pareto order (Rosén, 1997), which given uniform ``draws`` picks each about
-    as often as its rate's fraction says. One that no longer fits is passed over.
+    as often as its rate's fraction says. One that no longer fits is passed over; in the end, the first of
+    those that would overshoot by less than is missing is taken after all.
     """
     copies, fractions = np.divmod(rates, 1.0)
     left = float(fractions @ sizes)
@@ -119,8 +120,7 @@ def round_rates(rates: np.ndarray, sizes: np.ndarray, draws: np.ndarray) -> np.n
             left -= sizes[row]
         else:
             passed.append(row)
-    if passed and sizes[smallest := min(passed, key=sizes.__getitem__)] < 2 * left:
-        copies[smallest] += 1
+    copies[[row for row in passed if sizes[row] < 2 * left][:1]] += 1
     return copies.astype(np.int64)
 
 
