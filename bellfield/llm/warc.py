@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from bellfield.errors import InvalidSettings
 from bellfield.llm.frames import attach, map_rows, shuffles_released, utf8
-from bellfield.llm.shard_files import BUFFER_BYTES, claim_folder, open_shard, write_shard
+from bellfield.llm.shard_files import claim_folder, open_shard, write_shard
 from bellfield.llm.warc_records import BrokenRecord, http_payload, http_response, number_in, parse_records, record_bytes
 from bellfield.parallelism import task_count
 from bellfield.sources.storage import Location, materialize, scratch_tables
@@ -156,7 +156,7 @@ def _decoded(record: Record, block: bytes, with_payload: bool) -> Record:
 def _scan_file(path: str, with_payload: bool) -> Iterator[Record]:
     """A file's whole records decoded, and its segments as they are. Damage ends the file with one status row."""
     with open_shard(path) as raw:
-        stream = io.BufferedReader(gzip.GzipFile(fileobj=raw) if path.endswith(".gz") else raw, BUFFER_BYTES)
+        stream = gzip.GzipFile(fileobj=raw) if path.endswith(".gz") else io.BufferedReader(raw)
         try:
             for fields, block in parse_records(stream):
                 algorithm, _, digest = fields.get("warc-payload-digest", "").lower().partition(":")
