@@ -89,7 +89,7 @@ def _groups_of_copies(digests: DataFrame, fan_in: int, run_size: int) -> DataFra
     return runs.groupBy("lane").applyInArrow(finish, "digest binary, rank long, group_size long")
 
 
-def _require_equal_texts(texts: DataFrame, copies: DataFrame, normalise: Callable[[bytes], bytes]) -> None:
+def require_equal_texts(texts: DataFrame, copies: DataFrame, normalise: Callable[[bytes], bytes]) -> None:
     """Check byte by byte that each group holds a single text. Copies collapse within tasks before they meet."""
     members = attach(texts, copies.select(*ROW, "digest").distinct(), ROW).select("digest", "text")
     members = map_rows(
@@ -134,7 +134,7 @@ def exact_duplicates(
         ranked = digests.select("digest", "witness", ranking("doc_id").alias("rank"))
         groups = materialize(_groups_of_copies(ranked, fan_in, run_size), "copies")
         if compare_texts:
-            _require_equal_texts(texts, digests.join(groups, "digest", "left_semi"), normalise)
+            require_equal_texts(texts, digests.join(groups, "digest", "left_semi"), normalise)
     keep_id = F.coalesce(ranking("rank"), "doc_id")
     return digests.join(groups, "digest", "left").select(
         "doc_id",
