@@ -50,6 +50,9 @@ class GaussianNetwork(Estimator, NetworkParams, Persistent):
     def setMinGain(self, value: float) -> Self:
         return self._set(minGain=value)
 
+    def setWeightTol(self, value: float) -> Self:
+        return self._set(weightTol=value)
+
     def setInitialCenters(self, value: ArrayLike) -> Self:
         return self._set(initialCenters=value)
 
@@ -63,7 +66,7 @@ class GaussianNetwork(Estimator, NetworkParams, Persistent):
             min_gain=self.getMinGain(),
             start=self.getInitialCenters(),
         )
-        return Recipe(search, self.getWidthFactor())
+        return Recipe(search, self.getWidthFactor(), self.getWeightTol())
 
     def validated(self) -> Self:
         """This estimator if its settings are in range, so that a job can refuse them before it writes anything."""

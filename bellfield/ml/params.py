@@ -5,7 +5,8 @@ from typing import Self
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.param.shared import HasFeaturesCol, HasLabelCol, HasMaxIter, HasPredictionCol, HasSeed, HasTol
 
-from bellfield.operators.kmeans import MAX_ITER, MIN_GAIN, TOL
+from bellfield.operators.kmeans import MAX_ITER, TOL
+from bellfield.operators.large_solver import WEIGHT_TOL
 
 
 class NetworkParams(HasFeaturesCol, HasLabelCol, HasPredictionCol, HasSeed, HasMaxIter, HasTol):
@@ -30,6 +31,12 @@ class NetworkParams(HasFeaturesCol, HasLabelCol, HasPredictionCol, HasSeed, HasM
         "centres to start from, in place of numGauss and seed; with maxIter 0 they do not move",
         TypeConverters.toListListFloat,
     )
+    weightTol = Param(
+        Params._dummy(),
+        "weightTol",
+        "how far, relative to the labels, an iteratively solved network may predict from the least squares fit",
+        TypeConverters.toFloat,
+    )
     maxError = Param(
         Params._dummy(),
         "maxError",
@@ -39,8 +46,8 @@ class NetworkParams(HasFeaturesCol, HasLabelCol, HasPredictionCol, HasSeed, HasM
 
     def __init__(self) -> None:
         super().__init__()
-        self._setDefault(numGauss=1, widthFactor=1.0, seed=0, maxIter=MAX_ITER, tol=TOL, minGain=MIN_GAIN)
-        self._setDefault(maxError=0.0)
+        self._setDefault(numGauss=1, widthFactor=1.0, seed=0, maxIter=MAX_ITER, tol=TOL, minGain=0.0)
+        self._setDefault(weightTol=WEIGHT_TOL, maxError=0.0)
 
     def getNumGauss(self) -> int:
         return self.getOrDefault(self.numGauss)
@@ -54,6 +61,9 @@ class NetworkParams(HasFeaturesCol, HasLabelCol, HasPredictionCol, HasSeed, HasM
     def getInitialCenters(self) -> list[list[float]] | None:
         return self.getOrDefault(self.initialCenters) if self.isDefined(self.initialCenters) else None
 
+    def getWeightTol(self) -> float:
+        return self.getOrDefault(self.weightTol)
+
     def getMaxError(self) -> float:
         return self.getOrDefault(self.maxError)
 

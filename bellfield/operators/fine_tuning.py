@@ -4,6 +4,7 @@ Centres and widths take Levenberg-Marquardt steps. The weights are solved exactl
 projection, Golub and Pereyra, 1973), which needs no extra pass and saves most of the steps.
 """
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Self
@@ -23,6 +24,8 @@ from bellfield.operators.least_squares import (
 )
 from bellfield.operators.samples import Samples
 
+log = logging.getLogger(__name__)
+
 FIRST_DAMPING = 0.01
 # Each pass tries these multiples of the last damping, so that hardly any pass is lost to a failed step.
 DAMPING_TRIALS = (0.125, 1.0, 8.0)
@@ -31,11 +34,12 @@ PATIENCE = 3
 
 @dataclass(eq=False)
 class Tuned:
-    """A tuned network, its error, and the lowest error that the untuned units could reach."""
+    """A tuned network, the lowest error of the untuned units, its own error, and whether that had stopped falling."""
 
     network: Network
     start_rmse: float
     final_rmse: float
+    converged: bool
 
 
 def _derivatives(network: Network, block: Block) -> np.ndarray:
@@ -95,13 +99,14 @@ def _linearize(samples: Samples, networks: Sequence[Network]) -> list[_Linearize
 def fine_tune(samples: Samples, network: Network, max_passes: int = 10, min_gain: float = 0.01) -> Tuned:
     """Lower a small network's error, without an intercept.
 
-    Tuning ends early once the last ``PATIENCE`` successful steps together gained less than the share ``min_gain``.
+    Tuning has converged once the last ``PATIENCE`` successful steps together gained less than the share ``min_gain``.
+    If ``max_passes`` ends it before that, a warning is logged and the result is marked as not converged.
     """
     with samples.cached() as cached:
         [problem] = shrink(cached, activation_designs([network]))
         start_weights = problem.weights()
         [best] = _linearize(cached, [network.with_weights(start_weights)])
-        history, damping = [best.rmse], FIRST_DAMPING
+        history, damping, converged = [best.rmse], FIRST_DAMPING, False
         for _ in range(max_passes):
             trials = _linearize(cached, [best.stepped(damping * factor) for factor in DAMPING_TRIALS])
             factor, trial = min(zip(DAMPING_TRIALS, trials), key=lambda pair: pair[1].rmse)
@@ -110,7 +115,9 @@ def fine_tune(samples: Samples, network: Network, max_passes: int = 10, min_gain
                 continue
             best, damping = trial, damping * factor
             history.append(best.rmse)
-            if len(history) > PATIENCE and best.rmse > (1 - min_gain) * history[-1 - PATIENCE]:
+            if converged := len(history) > PATIENCE and best.rmse > (1 - min_gain) * history[-1 - PATIENCE]:
                 break
         [(_, final_rmse)] = errors(cached, activation_designs([best.network]), [best.network.weights])
-    return Tuned(best.network, problem.rmse(start_weights), final_rmse)
+    if not converged:
+        log.warning("fine-tuning used all %d passes without converging; its RMSE is %.6g", max_passes, final_rmse)
+    return Tuned(best.network, problem.rmse(start_weights), final_rmse, converged)

@@ -6,11 +6,12 @@ searches, and its result changes with the partitioning. Training needs all four.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import Self
 
 import numpy as np
 from pyspark.sql import DataFrame
 
-from bellfield.errors import InvalidSettings
+from bellfield.errors import InvalidInput, InvalidSettings
 from bellfield.functions.blocks import Block
 from bellfield.functions.kernels import nearest
 from bellfield.network import MAX_COORDINATES, as_centers
@@ -29,22 +30,21 @@ from bellfield.sources.tables import table_of_rows
 
 MAX_ITER = 20
 TOL = 1e-4
-MIN_GAIN = 0.002
 
 
 @dataclass(frozen=True)
 class CenterSearch:
     """How to find centres: from ``start`` if given, else ``n_centers`` of them by ``seed``.
 
-    Centres move at most ``max_iter`` times. They stop after a move of at most ``tol``, and do not make a move
-    that would lower the total squared distance by less than the share ``min_gain``.
+    Centres move at most ``max_iter`` times. They stop after a move of at most ``tol``. On request, they also stop
+    before a move that would lower the total squared distance by less than the share ``min_gain``.
     """
 
     n_centers: int = 1
     seed: int = 0
     max_iter: int = MAX_ITER
     tol: float = TOL
-    min_gain: float = MIN_GAIN
+    min_gain: float = 0.0
     start: Sequence[Sequence[float]] | None = None
 
     def __post_init__(self) -> None:
@@ -55,13 +55,19 @@ class CenterSearch:
         if self.start is not None:
             object.__setattr__(self, "start", tuple(map(tuple, as_centers(self.start).tolist())))
 
+    def checked_for(self, dimension: int) -> Self:
+        """This search, if it can be run on vectors of that dimension."""
+        if self.start is None and self.n_centers * dimension > MAX_COORDINATES:
+            raise InvalidSettings(f"unit count times dimension must be at most {MAX_COORDINATES}")
+        if self.start is not None and len(self.start[0]) != dimension:
+            raise InvalidInput(f"centres have {len(self.start[0])} coordinates, but vectors {dimension}")
+        return self
+
 
 def find_clusters(samples: Samples, searches: Sequence[CenterSearch]) -> list[Clusters]:
     """Run all searches side by side in the same passes, equal ones only once. Cache the samples first."""
     centers = {search: np.array(search.start) for search in searches if search.start is not None}
-    seeded = [search for search in dict.fromkeys(searches) if search.start is None]
-    if any(search.n_centers * samples.dimension > MAX_COORDINATES for search in seeded):
-        raise InvalidSettings(f"unit count times dimension must be at most {MAX_COORDINATES}")
+    seeded = [search.checked_for(samples.dimension) for search in dict.fromkeys(searches) if search.start is None]
     if seeded:
         starts = seed_centers(samples, [(search.n_centers, search.seed) for search in seeded])
         centers.update(zip(seeded, starts))

@@ -2,10 +2,13 @@
 
 Preconditioned conjugate gradients on the normal equations: one pass per step, with a few numbers per unit as
 its summary. Each row meets only the units near it, so a pass hardly slows down as units are added.
+
+``minimize_error`` reaches the least squares weights or fails. ``solve_iteratively`` only improves given weights to
+a stated gradient, which is cheaper and keeps units that see few rows near their old weights.
 """
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,12 +17,17 @@ from bellfield.errors import NotConverged
 from bellfield.functions.blocks import Block
 from bellfield.functions.kernels import gaussian, tiles_within
 from bellfield.network import Network
+from bellfield.operators.block_products import BlockFactor, BlockLayout
+from bellfield.operators.least_squares import NEGLIGIBLE_ACTIVATION, Trust
 from bellfield.operators.samples import Samples
 
 log = logging.getLogger(__name__)
 
-# Smaller activations are lost in the rounding of the totals.
-NEGLIGIBLE_ACTIVATION = 1e-13
+WEIGHT_TOL = 1e-7
+MAX_STEPS = 500
+PRODUCT_TILE_ROWS = 256
+# The error counts as minimal when this many steps in a row, or a tenth of all, have together gained next to nothing.
+SETTLED_STEPS = 3
 
 # From some rows' activations, their labels and the ids of the units concerned to several values per row.
 RowValues = Callable[[np.ndarray, np.ndarray, np.ndarray], list[np.ndarray]]
@@ -34,28 +42,81 @@ class IterativeFit:
     n_steps: int
 
 
+def _tiles(block: Block, network: Network, trust: Trust | None, min_rows: int = 32) -> Iterator[tuple[np.ndarray, ...]]:
+    """For some rows at a time: activations of the units near them, labels, those units, and how much rows count."""
+    sq_reach = network.sigma**2 * -np.log(NEGLIGIBLE_ACTIVATION)
+    for rows, units, sq_dist in tiles_within(block.points, network.centers, sq_reach, min_rows):
+        activations, labels = gaussian(sq_dist, network.sigma[units]), block.labels[rows]
+        counts = np.ones(len(labels)) if block.copies is None else block.copies[rows]
+        yield activations, labels, units, counts if trust is None else counts * trust(activations, labels, units)
+
+
 def _project(
-    samples: Samples, network: Network, n_values: int, row_values: RowValues
+    samples: Samples, network: Network, n_values: int, row_values: RowValues, trust: Trust | None = None
 ) -> tuple[int, np.ndarray, np.ndarray]:
     """Total each of the ``row_values`` times each unit's activation, in one pass.
 
     Returns the row count, those totals, and the total of each value's squares.
     """
-    sq_reach = network.sigma**2 * -np.log(NEGLIGIBLE_ACTIVATION)
 
     def summarize(block: Block) -> tuple[int, np.ndarray, np.ndarray]:
         totals, squares = np.zeros((n_values, network.n_units)), np.zeros(n_values)
-        for rows, units, sq_dist in tiles_within(block.points, network.centers, sq_reach):
-            activations = gaussian(sq_dist, network.sigma[units])
-            values = np.array(row_values(activations, block.labels[rows], units))
-            counted = values if block.copies is None else values * block.copies[rows]
-            totals[:, units] += counted @ activations
-            squares += (counted * values).sum(axis=1)
+        for activations, labels, units, counts in _tiles(block, network, trust):
+            values = np.array(row_values(activations, labels, units))
+            totals[:, units] += (values * counts) @ activations
+            squares += (values * values) @ counts
         return block.n_rows, totals, squares
 
     return samples.reduce(summarize, summary_bytes=8 * n_values * network.n_units)
 
 
+def _preconditioner(samples: Samples, network: Network, trust: Trust | None) -> BlockFactor:
+    layout = BlockLayout.of(network.centers, network.sigma)
+
+    def summarize(block: Block) -> np.ndarray:
+        products = np.zeros(layout.ends[-1])
+        strips = layout.strips(products)
+        for activations, _, units, counts in _tiles(block, network, trust, PRODUCT_TILE_ROWS):
+            layout.add_products(strips, activations * np.sqrt(counts)[:, None], units)
+        return products
+
+    return BlockFactor(layout, samples.reduce(summarize, summary_bytes=8 * int(layout.ends[-1])))
+
+
+def minimize_error(
+    samples: Samples, units: Network, tolerance: float = WEIGHT_TOL, trust: Trust | None = None
+) -> IterativeFit:
+    """The least squares weights for the units of a network, without an intercept.
+
+    Steps end once the last few together moved the predictions by at most ``tolerance`` times the labels' root mean
+    square, and the next one promises no more. A fit that does not get there raises ``NotConverged``.
+    """
+    weights, direction = np.zeros((2, units.n_units))
+    gains, promise = [], np.inf
+
+    def probe(activations: np.ndarray, labels: np.ndarray, ids: np.ndarray) -> list[np.ndarray]:
+        return [labels - activations @ weights[ids], activations @ direction[ids], labels]
+
+    with samples.cached() as cached:
+        factor = _preconditioner(cached, units, trust)
+        for n_steps in range(MAX_STEPS + 1):
+            n_rows, (slope, bend, _), (error, curvature, label_squares) = _project(cached, units, 3, probe, trust)
+            step = slope @ direction / curvature if curvature else 0.0
+            gains.append(step * step * curvature)
+            weights, slope = weights + step * direction, slope - step * bend
+            guided, last_promise = factor.solve(slope), promise
+            promise = slope @ guided
+            unsettled = promise + sum(gains[-max(SETTLED_STEPS, n_steps // 10) :])
+            if promise <= 0 or unsettled <= tolerance**2 * label_squares:
+                rmse = float(np.sqrt(max(error - gains[-1], 0.0) / n_rows))
+                return IterativeFit(units.with_weights(weights), rmse, n_steps)
+            direction = guided + direction * promise / last_promise
+    raise NotConverged(
+        f"the weights of {units.n_units} units did not converge in {MAX_STEPS} steps: predictions still move by"
+        f" {np.sqrt(unsettled / label_squares):.3g} of the labels' size, but the tolerance is {tolerance}"
+    )
+
+
 def _curvature(samples: Samples, network: Network, direction: np.ndarray) -> tuple[np.ndarray, float]:
     """The normal matrix times ``direction``, and ``direction`` times that."""
     _, totals, squares = _project(samples, network, 1, lambda active, _, units: [active @ direction[units]])

@@ -8,16 +8,19 @@ from pyspark.sql import DataFrame
 from bellfield.errors import InvalidSettings
 from bellfield.network import Network
 from bellfield.operators.clusters import measure_clusters
+from bellfield.operators.large_solver import WEIGHT_TOL
 from bellfield.operators.least_squares import RANK_TOLERANCE, Trust, activation_designs, factorize, shrink, sum_products
 from bellfield.operators.samples import Samples
+from bellfield.operators.training import WeightSolver
 from bellfield.operators.units import Units
 from bellfield.sources.tables import table_of_columns, table_of_rows
 
 
-def refit_weights(samples: Samples, network: Network) -> Network:
-    """The network with least squares weights and no intercept; of several solutions, the shortest."""
-    [problem] = shrink(samples, activation_designs([network]))
-    return network.with_weights(problem.weights())
+def refit_weights(
+    samples: Samples, network: Network, tolerance: float = WEIGHT_TOL, trust: Trust | None = None
+) -> Network:
+    """The network, of any size, with least squares weights and no intercept; of several solutions, the shortest."""
+    return WeightSolver(samples, [network], trust).solve(network, tolerance)[0]
 
 
 def _huber_trust(weights: np.ndarray, threshold: float) -> Trust:
@@ -38,8 +41,7 @@ def refit_robustly(samples: Samples, network: Network, threshold: float, n_fits:
     with samples.cached() as cached:
         fits = [refit_weights(cached, network)]
         while len(fits) < n_fits:
-            [problem] = shrink(cached, activation_designs([network], _huber_trust(fits[-1].weights, threshold)))
-            fits.append(network.with_weights(problem.weights()))
+            fits.append(refit_weights(cached, network, trust=_huber_trust(fits[-1].weights, threshold)))
     return fits
 
 

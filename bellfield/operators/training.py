@@ -1,32 +1,37 @@
 """Hybrid training (Moody and Darken, 1989): centres and widths from the features, weights from the labels."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from contextlib import nullcontext
 from dataclasses import dataclass, replace
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
+from bellfield.errors import BellfieldError, InvalidSettings
 from bellfield.network import Network
 from bellfield.operators.kmeans import CenterSearch, find_clusters
-from bellfield.operators.large_solver import solve_iteratively
-from bellfield.operators.least_squares import MAX_DIRECT_UNITS, activation_designs, shrink
+from bellfield.operators.large_solver import WEIGHT_TOL, minimize_error
+from bellfield.operators.least_squares import MAX_DIRECT_UNITS, Trust, activation_designs, shrink
 from bellfield.operators.samples import Samples
 from bellfield.operators.units import UNIT_FIELDS, Units, check_width_factor
 from bellfield.sources.tables import table_of_columns
 
-LARGE_NETWORK_TOLERANCE = 1e-4
-
 
 @dataclass(frozen=True)
 class Recipe:
-    """All settings of one fit. A unit's sigma is ``width_factor`` times its members' radius."""
+    """All settings of one fit. A unit's sigma is ``width_factor`` times its members' radius.
+
+    ``weight_tol`` is how closely a network too large for a direct solution must reach the least squares fit.
+    """
 
     search: CenterSearch
     width_factor: float = 1.0
+    weight_tol: float = WEIGHT_TOL
 
     def __post_init__(self) -> None:
         check_width_factor(self.width_factor)
+        if not 0 < self.weight_tol < 1:
+            raise InvalidSettings(f"the weight tolerance must lie between 0 and 1, got {self.weight_tol}")
 
 
 @dataclass(eq=False)
@@ -50,33 +55,75 @@ class Fit:
         )
 
 
-def fit_weights(samples: Samples, unit_sets: Sequence[Units]) -> list[Fit]:
-    """Least squares weights for each set of units, without intercept or penalty, from a shared pass."""
-    direct = [units for units in unit_sets if units.n_units <= MAX_DIRECT_UNITS]
-    problems = dict(zip(direct, shrink(samples, activation_designs(direct)))) if direct else {}
+class WeightSolver:
+    """Least squares weights for several sets of units on the same rows, without intercept or penalty.
 
-    def fit(units: Units) -> Fit:
-        if units in problems:
-            weights = problems[units].weights()
-            return Fit(units, units.with_weights(weights), problems[units].rmse(weights))
-        start = units.with_weights(np.zeros(units.n_units))
-        solved = solve_iteratively(samples, start, LARGE_NETWORK_TOLERANCE)
-        return Fit(units, solved.network, solved.rmse)
+    Sets small enough for a direct solution share their passes, as far as their summaries fit into a task together.
+    Larger ones iterate to the same answer.
+    """
 
-    return [fit(units) for units in unit_sets]
+    def __init__(self, samples: Samples, unit_sets: Sequence[Units | Network], trust: Trust | None = None) -> None:
+        self._samples, self._trust, self._solved = samples, trust, {}
+        waiting = [units for units in unit_sets if units.n_units <= MAX_DIRECT_UNITS]
+        while waiting:
+            n_together = np.count_nonzero(np.cumsum([units.n_units**2 for units in waiting]) <= MAX_DIRECT_UNITS**2)
+            together, waiting = waiting[:n_together], waiting[n_together:]
+            for units, problem in zip(together, shrink(samples, activation_designs(together, trust))):
+                weights = problem.weights()
+                self._solved[units] = units.with_weights(weights), problem.rmse(weights)
 
+    def solve(self, units: Units | Network, tolerance: float = WEIGHT_TOL) -> tuple[Network, float]:
+        """The fitted network for one of the sets, and its RMSE."""
+        if units in self._solved:
+            return self._solved[units]
+        fit = minimize_error(self._samples, units.with_weights(np.zeros(units.n_units)), tolerance, self._trust)
+        return fit.network, fit.rmse
+
+    def fit(self, units: Units, tolerance: float = WEIGHT_TOL) -> Fit:
+        return Fit(units, *self.solve(units, tolerance))
+
+
+def fit_weights(samples: Samples, unit_sets: Sequence[Units]) -> list[Fit]:
+    """A fit for each set of units."""
+    return list(map(WeightSolver(samples, unit_sets).fit, unit_sets))
 
-def train(samples: Samples, recipes: Sequence[Recipe]) -> list[Fit]:
-    """Train one network per recipe. All recipes share their passes, and the input is read only once.
 
-    Fixed centres need just two passes, which is cheaper than filling a cache.
+def train_each(samples: Samples, recipes: Sequence[Recipe]) -> list[Fit | BellfieldError]:
+    """For each recipe its fit, or the reason why it has none. Only rows that no recipe could use raise an error.
+
+    All recipes share their passes, and the input is computed once into a cache. The exception is a plain scan with
+    fixed centres, whose two passes are cheaper than filling a cache.
     """
+    failures: dict[Recipe, BellfieldError] = {}
+
+    def surviving[T, U](inputs: dict[Recipe, T], step: Callable[[Recipe, T], U]) -> dict[Recipe, U]:
+        outputs = {}
+        for recipe, value in inputs.items():
+            try:
+                outputs[recipe] = step(recipe, value)
+            except BellfieldError as failure:
+                failures[recipe] = failure
+        return outputs
+
     fixed = all(recipe.search.start is not None and recipe.search.max_iter == 0 for recipe in recipes)
     samples = samples.condensed()
-    with nullcontext(samples) if fixed else samples.cached() as source:
-        found = find_clusters(source, [recipe.search for recipe in recipes])
-        unit_sets = [Units.of(clusters, recipe.width_factor) for clusters, recipe in zip(found, recipes)]
-        return fit_weights(source, unit_sets)
+    with nullcontext(samples) if fixed and samples.is_plain_scan else samples.cached() as source:
+        searches, dimension = {recipe: recipe.search for recipe in recipes}, source.dimension
+        searches = surviving(searches, lambda _, search: search.checked_for(dimension))
+        found = dict(zip(searches, find_clusters(source, list(searches.values()))))
+        unit_sets = surviving(found, lambda recipe, clusters: Units.of(clusters, recipe.width_factor))
+        solver = WeightSolver(source, list(unit_sets.values()))
+        outcomes = surviving(unit_sets, lambda recipe, units: solver.fit(units, recipe.weight_tol)) | failures
+    return [outcomes[recipe] for recipe in recipes]
+
+
+def train(samples: Samples, recipes: Sequence[Recipe]) -> list[Fit]:
+    """Train one network per recipe as ``train_each`` does, but raise the first failure."""
+    outcomes = train_each(samples, recipes)
+    for outcome in outcomes:
+        if isinstance(outcome, BellfieldError):
+            raise outcome
+    return outcomes
 
 
 def train_with_sampled_centers(
@@ -92,4 +139,5 @@ def train_with_sampled_centers(
     with Samples(drawn, dimension=samples.dimension).cached() as sample:
         [rough] = find_clusters(sample, [recipe.search])
     [clusters] = find_clusters(samples, [replace(recipe.search, start=rough.means, min_gain=max_gain)])
-    return fit_weights(samples, [Units.of(clusters, recipe.width_factor)])[0]
+    units = Units.of(clusters, recipe.width_factor)
+    return WeightSolver(samples, [units]).fit(units, recipe.weight_tol)

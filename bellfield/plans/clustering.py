@@ -31,7 +31,7 @@ from bellfield.sources.tables import table_of_columns
 def kmeans_centers(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Choose 200 centres for the survey positions, iterating until they rest or the limit is reached."""
     with positions(spark, sf_dir).cached() as samples:
-        [clusters] = find_clusters(samples, [CenterSearch(SURFACE_UNITS, SEED, min_gain=0.0)])
+        [clusters] = find_clusters(samples, [CenterSearch(SURFACE_UNITS, SEED)])
     kept = np.flatnonzero(clusters.counts)
     return table_of_columns(
         spark,

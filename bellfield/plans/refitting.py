@@ -91,7 +91,7 @@ def incremental_weight_refit(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def warm_start_refit(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Retrain 'terrain_old' in full, starting from its centres, and save the result as a new model."""
-    search = CenterSearch(start=stored_network(spark, sf_dir, "terrain_old").centers, min_gain=0.0)
+    search = CenterSearch(start=stored_network(spark, sf_dir, "terrain_old").centers)
     [fit] = train(heights(spark, sf_dir), [Recipe(search, WIDTH_FACTOR)])
     keep_surface(spark, fit.network, "warm-start-refit")
     return fit.table(spark).selectExpr("unit_id", *CENTER_XY, "n_points", "sigma", "weight")
