@@ -1,6 +1,7 @@
 """Training rows as a task sees them: checked, and in NumPy blocks of a bounded size."""
 
 from collections.abc import Iterable, Iterator
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -60,15 +61,19 @@ class Block(NamedTuple):
         )
 
 
+def require_length(length: int, dimension: int) -> None:
+    """Refuse a vector length other than the dimension; 0 stands for a vector that is unusable altogether."""
+    if length == 0:
+        raise InvalidInput("a feature vector is null, empty or malformed")
+    if length != dimension:
+        raise InvalidInput(f"feature vectors differ in length: expected {dimension}, found {length}")
+
+
 def to_block(batch: pa.RecordBatch, dimension: int) -> Block:
     """Check and convert a batch with a ``features`` column and, optionally, ``label`` and ``tag``."""
     points, usable = to_points(batch["features"], dimension)
     if not usable.all():
-        length = vector_lengths(batch["features"])[np.argmin(usable)]
-        if length == 0:
-            raise InvalidInput("a feature vector is null, empty or malformed")
-        if length != dimension:
-            raise InvalidInput(f"feature vectors differ in length: expected {dimension}, found {length}")
+        require_length(vector_lengths(batch["features"])[np.argmin(usable)], dimension)
         raise InvalidInput("a feature is null, NaN or infinite")
     labels, tags = (
         batch[name].to_numpy(zero_copy_only=False) if name in batch.column_names else None for name in ("label", "tag")
@@ -78,6 +83,10 @@ def to_block(batch: pa.RecordBatch, dimension: int) -> Block:
     return Block(points, labels, tags)
 
 
-def read_blocks(batches: Iterable[pa.RecordBatch], dimension: int) -> Iterator[Block]:
-    """A partition's batches as checked blocks."""
-    return (to_block(pa.concat_batches(pieces), dimension) for pieces in in_blocks(batches, dimension))
+def read_blocks(batches: Iterable[pa.RecordBatch], dimension: int | None) -> Iterator[Block]:
+    """A partition's batches as checked blocks. Without a dimension, that of its first vector holds."""
+    batches = filter(len, batches)
+    if first := next(batches, None):
+        dimension = dimension or max(1, int(vector_lengths(first["features"])[0]))
+        for pieces in in_blocks(chain([first], batches), dimension):
+            yield to_block(pa.concat_batches(pieces), dimension)

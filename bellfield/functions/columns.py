@@ -1,8 +1,6 @@
 """Native column expressions: they stay in the JVM and, where a scan allows it, are pushed into it."""
 
-import json
 from collections.abc import Sequence
-from typing import Any
 
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import VectorUDT
@@ -13,7 +11,6 @@ from pyspark.sql.types import ArrayType, NumericType, StructType
 from bellfield.errors import InvalidInput
 
 SPARSE_FIELDS = ["dim", "indices", "entries"]
-UNROLLED_DIMENSIONS = 32
 
 
 def quoted(name: str) -> str:
@@ -26,11 +23,6 @@ def named(**expressions: str) -> list[Column]:
     return [F.expr(f"{expression} AS {quoted(name)}") for name, expression in expressions.items()]
 
 
-def constant(value: Any, data_type: str) -> Column:
-    """A nested list or dict as one literal, without a call into the JVM for each element."""
-    return F.from_json(F.lit(json.dumps(value)), data_type)
-
-
 def unpacked(struct: Column) -> Column:
     """A struct's fields as columns that are computed once, even if a later filter uses them."""
     return F.inline(F.array(struct))
@@ -103,12 +95,13 @@ def feature_vectors(rows: DataFrame, name: str) -> Column:
     )
 
 
-def squared_distance(left: str, right: str, dimension: int) -> Column:
-    """Squared Euclidean distance between two array columns of the given length."""
-    a, b = quoted(left), quoted(right)
-    if dimension > UNROLLED_DIMENSIONS:
-        return F.expr(f"aggregate(zip_with({a}, {b}, (p, q) -> p - q), 0d, (s, gap) -> s + gap * gap)")
-    return F.expr(" + ".join(f"({a}[{i}] - {b}[{i}]) * ({a}[{i}] - {b}[{i}])" for i in range(dimension)))
+def has_usable_vector(rows: DataFrame, name: str, dimension: int) -> Column:
+    """Whether a features column of any supported form holds exactly ``dimension`` finite numbers."""
+    vectors = feature_vectors(rows, name)
+    if isinstance(rows.select(quoted(name)).schema[0].dataType, StructType):
+        return is_sparse_vector(name, dimension)
+    extremes = (F.array_min(vectors) > float("-inf")) & (F.array_max(vectors) < float("inf"))
+    return (F.size(vectors) == dimension) & F.array_contains(vectors, float("nan")).eqNullSafe(False) & extremes
 
 
 def gaussian_activation(sq_dist: str, sigma: str) -> Column:

@@ -61,14 +61,20 @@ def predictions(features: Column | str, networks: Sequence[Network], tolerance:
     return per_point(features, networks[0].dimension, "array<double>", compute)
 
 
-def nearest_center(features: Column | str, centers: np.ndarray) -> Column:
-    """``(unit_id, sq_dist)`` of the nearest centre; ties go to the lowest id."""
+def nearest_center(features: Column | str, centers: np.ndarray, **per_unit: np.ndarray) -> Column:
+    """``(unit_id, sq_dist)`` of the nearest centre, and its number or vector in each array of ``per_unit``.
+
+    Ties go to the lowest id.
+    """
 
     def compute(points: np.ndarray) -> pa.Array:
         unit_id, sq_dist = nearest(points, centers)
-        return struct_of(unit_id=unit_id.astype(np.int32), sq_dist=sq_dist)
+        own = {name: values[unit_id] for name, values in per_unit.items()}
+        own = {name: to_lists(values) if values.ndim > 1 else values for name, values in own.items()}
+        return struct_of(unit_id=unit_id.astype(np.int32), sq_dist=sq_dist, **own)
 
-    return per_point(features, centers.shape[1], "unit_id int, sq_dist double", compute)
+    extras = [f"{name} {'array<double>' if values.ndim > 1 else 'double'}" for name, values in per_unit.items()]
+    return per_point(features, centers.shape[1], ", ".join(["unit_id int, sq_dist double", *extras]), compute)
 
 
 def most_active_unit(features: Column | str, network: Network) -> Column:

@@ -3,44 +3,42 @@
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from bellfield.functions.batches import to_lists
-from bellfield.functions.columns import constant, feature_vectors, gaussian_activation, squared_distance
-from bellfield.functions.scoring import per_point
+from bellfield.functions.columns import feature_vectors, gaussian_activation, unpacked
+from bellfield.functions.kernels import gaussian, squared_distances
+from bellfield.functions.scoring import nearest_center, per_point, struct_of
 from bellfield.network import Network
-from bellfield.operators.clusters import assign
 from bellfield.operators.units import Units
 
 
 def long_activations(rows: DataFrame, network: Network, features: str = "features") -> DataFrame:
-    """One row per dense input row and unit, with ``unit_id``, ``weight``, ``sq_dist`` and ``activation``.
+    """One row per usable input row and unit, with ``unit_id``, ``weight``, ``sq_dist`` and ``activation``.
 
-    The units are a literal that each row unfolds in generated code, so nothing is joined or shuffled.
+    The network travels with the task and each row unfolds where it lies, so nothing is joined or shuffled.
     """
-    units = [
-        {"unit_id": unit_id, "center": center.tolist(), "sigma": sigma, "weight": weight}
-        for unit_id, (center, sigma, weight) in enumerate(zip(network.centers, network.sigma, network.weights))
-    ]
-    literal = constant(units, "array<struct<unit_id: int, center: array<double>, sigma: double, weight: double>>")
-    return (
-        rows.withColumn(features, feature_vectors(rows, features))
-        .select("*", F.inline(literal))
-        .withColumn("sq_dist", squared_distance(features, "center", network.dimension))
-        .withColumn("activation", gaussian_activation("sq_dist", "sigma"))
-        .drop("center", "sigma")
-    )
+
+    def compute(points: np.ndarray) -> pa.Array:
+        sq_dist = squared_distances(points, network.centers)
+        return struct_of(
+            weight=to_lists(np.broadcast_to(network.weights, sq_dist.shape)),
+            sq_dist=to_lists(sq_dist),
+            activation=to_lists(gaussian(sq_dist, network.sigma)),
+        )
+
+    fields = "weight array<double>, sq_dist array<double>, activation array<double>"
+    units = per_point(feature_vectors(rows, features), network.dimension, fields, compute, network.n_units)
+    unfolded = rows.withColumn("_units", units).selectExpr("*", "posexplode(_units.weight) AS (unit_id, weight)")
+    measures = (f"_units.{name}[unit_id] AS {name}" for name in ("sq_dist", "activation"))
+    return unfolded.selectExpr("* EXCEPT (_units)", *measures)
 
 
 def own_activation(rows: DataFrame, centers: np.ndarray, units: Units, features: str = "features") -> DataFrame:
     """Assign the rows that ``units`` were measured on, adding their own unit's ``sigma`` and ``activation``."""
     sigma = np.zeros(len(centers))
     sigma[units.unit_ids] = units.sigma
-    return (
-        assign(rows, centers, features)
-        .withColumn("sigma", F.get(constant(sigma.tolist(), "array<double>"), "unit_id"))
-        .withColumn("activation", gaussian_activation("sq_dist", "sigma"))
-    )
+    own = nearest_center(feature_vectors(rows, features), centers, sigma=sigma)
+    return rows.select("*", unpacked(own)).withColumn("activation", gaussian_activation("sq_dist", "sigma"))
 
 
 def design_vectors(rows: DataFrame, centers: np.ndarray, units: Units, features: str = "features") -> DataFrame:

@@ -5,10 +5,9 @@ from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from bellfield.functions.blocks import Block
-from bellfield.functions.columns import constant, feature_vectors, named, unpacked
+from bellfield.functions.columns import feature_vectors, named, unpacked
 from bellfield.functions.kernels import nearest, squared_norms
 from bellfield.functions.scoring import nearest_center
 from bellfield.operators.samples import Samples, each
@@ -19,14 +18,14 @@ Tally = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 def assign(rows: DataFrame, centers: np.ndarray, features: str = "features") -> DataFrame:
     """Add ``unit_id``, ``sq_dist`` and ``center`` of each row's nearest centre, without a shuffle."""
-    assigned = rows.select("*", unpacked(nearest_center(feature_vectors(rows, features), centers)))
-    return assigned.withColumn("center", F.get(constant(centers.tolist(), "array<array<double>>"), "unit_id"))
+    return rows.select("*", unpacked(nearest_center(feature_vectors(rows, features), centers, center=centers)))
 
 
 def spread(rows: DataFrame, centers: np.ndarray, features: str = "features") -> DataFrame:
     """Per non-empty unit: member count, and mean and largest squared distance. Also works on a stream."""
     totals = named(n_points="count(*)", mean_sq_dist="avg(sq_dist)", max_sq_dist="max(sq_dist)")
-    return assign(rows, centers, features).groupBy("unit_id").agg(*totals)
+    assigned = rows.select(unpacked(nearest_center(feature_vectors(rows, features), centers)))
+    return assigned.groupBy("unit_id").agg(*totals)
 
 
 def tally(

@@ -6,10 +6,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bellfield.functions.columns import named, quoted
-from bellfield.parallelism import for_sketching
 
 # 2^13 registers give a standard error of about 1%; small sets are kept almost exactly.
 SKETCH_BITS = 13
+# A key's sketches from so many partitions are merged first, so that no task receives one from every partition.
+SKETCH_FAN_IN = 1024
 
 
 def top_per_group(rows: DataFrame, key: str, score: Column, identity: str, count: int) -> DataFrame:
@@ -38,6 +39,10 @@ def estimate_locations(rows: DataFrame, key: str, coordinates: Sequence[str]) ->
     """Per key: the exact ``n_rows`` and ``n_locations``, a HyperLogLog estimate of the distinct positions."""
     # Adding zero makes -0.0 and 0.0 the same position.
     position = "xxhash64(" + ", ".join(f"{quoted(name)} + 0d" for name in coordinates) + ")"
-    estimate = f"hll_sketch_estimate(hll_sketch_agg({position}, {SKETCH_BITS}))"
-    totals = named(n_rows="count(*)", n_locations=f"greatest(1, least(count(*), {estimate}))")
-    return for_sketching(rows).groupBy(key).agg(*totals)
+    sketches = (
+        rows.withColumn("_part", F.expr(f"spark_partition_id() DIV {SKETCH_FAN_IN}"))
+        .groupBy(key, "_part")
+        .agg(*named(_n="count(*)", _sketch=f"hll_sketch_agg({position}, {SKETCH_BITS})"))
+    )
+    estimate = "greatest(1, least(sum(_n), hll_sketch_estimate(hll_union_agg(_sketch))))"
+    return sketches.groupBy(key).agg(*named(n_rows="sum(_n)", n_locations=estimate))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from bellfield.functions.columns import named
 from bellfield.parallelism import group_limit
-from bellfield.sources.storage import materialize
+from bellfield.sources.storage import materialize, persisted
 
 # Tables with a key and a few numbers per hot group: some tens of megabytes.
 MAX_BROADCAST_GROUPS = 500_000
@@ -41,10 +41,10 @@ class HotGroups:
 
 def find_hot_groups(rows: DataFrame, key: str, limit: int | None = None) -> HotGroups | None:
     """Count the rows per non-null key, which shuffles only partial counts; None if no group is hot."""
-    sizes = rows.groupBy(key).agg(*named(n_rows="count(*)"))
-    n_rows, largest = sizes.selectExpr("coalesce(sum(n_rows), 0)", "coalesce(max(n_rows), 0)").first()
-    limit = limit or group_limit(rows.sparkSession, n_rows)
-    if largest <= limit:
-        return None
-    hot_sizes = materialize(sizes.where(f"n_rows > {limit:d}"), "hot-groups")
+    with persisted(rows.groupBy(key).agg(*named(n_rows="count(*)"))) as sizes:
+        n_rows, largest = sizes.selectExpr("coalesce(sum(n_rows), 0)", "coalesce(max(n_rows), 0)").first()
+        limit = limit or group_limit(rows.sparkSession, n_rows)
+        if largest <= limit:
+            return None
+        hot_sizes = materialize(sizes.where(f"n_rows > {limit:d}"), "hot-groups")
     return HotGroups(key, limit, largest, hot_sizes.count(), hot_sizes)

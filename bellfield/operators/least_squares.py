@@ -5,6 +5,7 @@ equations) are cheapest and are used where they are accurate. Ill-conditioned pr
 factorisation (Demmel et al., 2012), which does not square the condition number.
 """
 
+import math
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
@@ -20,7 +21,7 @@ from bellfield.network import Network
 from bellfield.operators.samples import Samples, add, each
 from bellfield.operators.units import Units
 
-# A summary of this many units takes 134 MB; larger networks are solved iteratively.
+# A summary of this many units takes 134 MB in a task; larger networks are solved iteratively.
 MAX_DIRECT_UNITS = 4096
 # Products are trusted while their condition number leaves about eight digits of the weights.
 MAX_PRODUCT_CONDITION = 1e8
@@ -55,7 +56,7 @@ class Designs:
 
     @property
     def summary_bytes(self) -> int:
-        return sum(8 * (n + 1) ** 2 for n in self.n_unknowns)
+        return sum(4 * (n + 1) * (n + 2) for n in self.n_unknowns)
 
     def only(self, wanted: Sequence[bool]) -> Self:
         matrices = self.matrices
@@ -94,6 +95,22 @@ def activation_designs(unit_sets: Sequence[Units | Network], trust: Trust | None
     return designs
 
 
+def _upper(square: np.ndarray) -> np.ndarray:
+    """The upper triangle as a flat array, which is all that tasks send of a symmetric or triangular square."""
+    return square[np.tri(len(square), dtype=bool).T]
+
+
+def _triangular(upper: np.ndarray) -> np.ndarray:
+    square = np.zeros((math.isqrt(2 * len(upper)),) * 2)
+    square[np.tri(len(square), dtype=bool).T] = upper
+    return square
+
+
+def _symmetric(upper: np.ndarray) -> np.ndarray:
+    square = _triangular(upper)
+    return square + np.triu(square, 1).T
+
+
 def _add_products(total: np.ndarray, rows: np.ndarray) -> np.ndarray:
     return np.add(total, rows.T @ rows, out=total)
 
@@ -167,7 +184,7 @@ def _fold_designs(
     min_rows: int,
     allow_empty: bool,
 ) -> list[Square]:
-    """Absorb each problem's rows, at least ``min_rows`` at a time, into a square."""
+    """Absorb each problem's rows, at least ``min_rows`` at a time, into a square, and merge its ``_upper`` part."""
 
     def nothing() -> list[Square]:
         return [(0, np.zeros((n + 1, n + 1))) for n in designs.n_unknowns]
@@ -178,35 +195,42 @@ def _fold_designs(
             merged_away = part.n_rows - len(part.points)
             pairs = zip(totals, designs.matrices(part), strict=True)
             totals = [(n + len(matrix) + merged_away, absorb(square, matrix)) for (n, square), matrix in pairs]
-        return totals
+        return [(n, _upper(square)) for n, square in totals]
 
     return samples.reduce(
         summarize,
         each(lambda a, b: (a[0] + b[0], merge(a[1], b[1]))),
-        if_empty=nothing() if allow_empty else None,
+        if_empty=[(n, _upper(square)) for n, square in nothing()] if allow_empty else None,
         summary_bytes=designs.summary_bytes,
     )
 
 
 def sum_products(samples: Samples, designs: Designs, allow_empty: bool = False) -> list[Square]:
     """Per problem, the row count and the totals of all products of two whole columns, in one pass."""
-    return _fold_designs(samples, designs, _add_products, np.add, max(designs.n_unknowns), allow_empty)
+    totals = _fold_designs(samples, designs, _add_products, np.add, max(designs.n_unknowns), allow_empty)
+    return [(n, _symmetric(upper)) for n, upper in totals]
 
 
 def factorize(samples: Samples, designs: Designs, allow_empty: bool = False) -> list[Problem]:
     """Shrink problems of any condition by QR, in one pass."""
+
+    def merge(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        return _upper(_stack(_triangular(left), _triangular(right)))
+
     # Each step factorises the triangle again too, so it should take in several times as many rows.
     min_rows = min(4 * max(designs.n_unknowns), MAX_DIRECT_UNITS)
-    return [Problem(*square) for square in _fold_designs(samples, designs, _stack, _stack, min_rows, allow_empty)]
+    totals = _fold_designs(samples, designs, _stack, merge, min_rows, allow_empty)
+    return [Problem(n, _triangular(upper)) for n, upper in totals]
 
 
 def _fastest_products(samples: Samples, designs: Designs) -> list[Square]:
     if designs.products is None:
         return sum_products(samples, designs)
-    return samples.reduce(
-        lambda block: [(block.n_rows, products) for products in designs.products(block)],
+    totals = samples.reduce(
+        lambda block: [(block.n_rows, _upper(products)) for products in designs.products(block)],
         summary_bytes=designs.summary_bytes,
     )
+    return [(n, _symmetric(upper)) for n, upper in totals]
 
 
 def shrink(samples: Samples, designs: Designs) -> list[Problem]:

@@ -1,7 +1,7 @@
 """Training passes: each partition sums up its own rows, and Spark merges the summaries in a tree.
 
 Every training step needs only totals whose size depends on the network, never on the rows. So the rows
-stay where they are, and all that is shuffled or returned is one small summary per partition.
+stay where they are, and all that is shuffled or returned is one small summary per task.
 """
 
 import copy
@@ -17,14 +17,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bellfield.errors import InvalidInput, NoRows
-from bellfield.functions.blocks import Block, read_blocks
+from bellfield.functions.blocks import Block, read_blocks, require_length
 from bellfield.functions.columns import feature_vectors, quoted
+from bellfield.parallelism import task_count
 
 # A merging task, or the application at the end, receives about this many summaries or bytes at most.
 MERGE_FAN_IN = 64
 MERGE_BYTES = 256 << 20
 # Summaries this large take so much work per row that it pays to spread a small input over idle cores first.
 COSTLY_SUMMARY_BYTES = 64 << 10
+# Beyond a few tasks per core, a task takes several partitions rather than let a pass's summaries exceed these bytes.
+PASS_BYTES = 1 << 30
+TASKS_PER_CORE = 2
 
 
 def add(left: Any, right: Any) -> Any:
@@ -100,27 +104,43 @@ class Samples:
             columns.append(F.expr(f"bigint({quoted(tag)}) AS tag"))
         self.spark = rows.sparkSession
         self.rows = rows.select(*columns)
-        self.dimension = dimension or self._first_length()
+        self._stated_dimension = dimension
         self._blocks: DataFrame | None = None
         self._condense = False
 
-    def _first_length(self) -> int:
-        first = self.rows.first()
+    @cached_property
+    def dimension(self) -> int:
+        """The length of the vectors. Unless it was stated, it is that of the first, from the cache if there is one."""
+        if self._stated_dimension:
+            return self._stated_dimension
+        first = (self.rows if self._blocks is None else self._blocks).first()
         if first is None:
             raise NoRows
+        if self._blocks is not None:
+            return Block._make(_opened(*first)).points.shape[1]
         if not first.features:
             raise InvalidInput("a feature vector is null, empty or malformed")
         return len(first.features) if isinstance(first.features, list) else first.features.dim
 
     @cached_property
-    def _n_partitions(self) -> int:
-        return self.rows.rdd.getNumPartitions()
+    def is_plain_scan(self) -> bool:
+        """Whether the rows come without a shuffle or join. Only then does counting their partitions run nothing."""
+        return self.rows._jdf.queryExecution().executedPlan().nodeName() != "AdaptiveSparkPlan"
+
+    @cached_property
+    def _n_partitions(self) -> int | None:
+        return self.rows.rdd.getNumPartitions() if self.is_plain_scan else None
 
-    def _reader(self) -> Callable[[Iterator[pa.RecordBatch]], Iterator[Block]]:
+    def _reader(self, dimension: int | None) -> Callable[[Iterator[pa.RecordBatch]], Iterator[Block]]:
         """What turns a partition into blocks. It is sent to tasks, so it must not hold on to ``self``."""
-        dimension = self.dimension
+
+        def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
+            for block in map(Block._make, _unpack(batches)):
+                require_length(block.points.shape[1], dimension)
+                yield block
+
         if self._blocks is not None:
-            return lambda batches: map(Block._make, _unpack(batches))
+            return unpack
         if self._condense:
             return lambda batches: map(Block.condensed, read_blocks(batches, dimension))
         return lambda batches: read_blocks(batches, dimension)
@@ -133,10 +153,10 @@ class Samples:
 
     def _spread(self) -> Self:
         """The same samples, on all cores even if the input is too small to be split that finely."""
-        spread, n_cores = copy.copy(self), self.spark.sparkContext.defaultParallelism
-        spread._n_partitions = max(self._n_partitions, n_cores)
-        if self._n_partitions < n_cores:
-            spread.rows = self.rows.repartition(n_cores)
+        n_cores = self.spark.sparkContext.defaultParallelism
+        too_few, spread = self.is_plain_scan and self._n_partitions < n_cores, copy.copy(self)
+        if too_few:
+            spread.rows, spread._n_partitions = self.rows.repartition(n_cores), n_cores
         return spread
 
     @contextmanager
@@ -149,9 +169,12 @@ class Samples:
         if self._blocks is not None:
             yield self
             return
-        kept, read = self._spread(), self._reader()
+        kept, read = self._spread(), self._reader(self._stated_dimension)
         kept._blocks = _pack(kept.rows, lambda batches: map(tuple, read(batches))).persist()
         try:
+            if not self.is_plain_scan:
+                kept._blocks.count()
+                kept._n_partitions = kept._blocks.select("fault").rdd.getNumPartitions()
             yield kept
         finally:
             kept._blocks.unpersist()
@@ -174,7 +197,11 @@ class Samples:
         else:
             samples = self._spread() if summary_bytes >= COSTLY_SUMMARY_BYTES else self
             source, n_summaries = samples.rows, samples._n_partitions
-        read = self._reader()
+        most_tasks = max(TASKS_PER_CORE * self.spark.sparkContext.defaultParallelism, PASS_BYTES // summary_bytes)
+        if n_summaries is None or n_summaries > most_tasks:
+            n_summaries = min(most_tasks, n_summaries or TASKS_PER_CORE * task_count(self.spark))
+            source = source.coalesce(n_summaries)
+        read = self._reader(self.dimension)
         summaries = _pack(source, lambda batches: _folded(map(summarize, read(batches)), merge))
 
         fan_in = max(2, min(MERGE_FAN_IN, MERGE_BYTES // summary_bytes))

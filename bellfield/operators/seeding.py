@@ -11,13 +11,15 @@ from collections.abc import Sequence
 import numpy as np
 
 from bellfield.functions.blocks import Block
-from bellfield.functions.kernels import nearest, squared_distances
+from bellfield.functions.kernels import nearest
 from bellfield.operators.clusters import Clusters, measure_center_sets, tally
 from bellfield.operators.samples import Samples
 
 CANDIDATES_PER_CENTER = 16
 MAX_SPARE_CANDIDATES = 8192
 SETTLING_STEPS = 30
+# A round of picking adds one centre for so many that are already chosen, so rounds grow with the logarithm of the count.
+CHOSEN_PER_PICK = 32
 
 # Group number, hash and position of the points drawn, sorted by the first two.
 Draw = tuple[np.ndarray, np.ndarray, np.ndarray]
@@ -76,16 +78,23 @@ def weighted_candidates(samples: Samples, requests: Sequence[tuple[int, int]]) -
 
 
 def pick_spread_out(points: np.ndarray, copies: np.ndarray, n_centers: int, seed: int) -> np.ndarray:
-    """Up to ``n_centers`` distinct ones of the weighted candidates, by greedy k-means++."""
-    random = np.random.default_rng(seed % 2**64)
-    chosen, odds, sq_dist = [], copies.astype(float), np.full(len(points), np.inf)
-    while len(chosen) < n_centers and odds.any():
-        trials = random.choice(len(points), 2 + int(math.log(n_centers)), p=odds / odds.sum())
-        outcomes = np.minimum(squared_distances(points[trials], points), sq_dist)
-        best = np.argmin((outcomes * copies).sum(axis=1))
-        chosen.append(trials[best])
-        sq_dist = outcomes[best]
-        odds = copies * sq_dist
+    """Up to ``n_centers`` distinct ones of the weighted candidates, by greedy k-means++ in growing rounds.
+
+    For each place to fill, a few trials are drawn, and the one that brings candidates nearest wins. A candidate
+    counts only for its nearest trial, so the picks of one round keep apart, and remote trials are never measured.
+    """
+    random, n_trials = np.random.default_rng(seed % 2**64), 2 + int(math.log(n_centers))
+    chosen = [random.choice(len(points), p=copies / copies.sum())]
+    _, sq_dist = nearest(points, points[chosen])
+    while len(chosen) < n_centers and (odds := copies * sq_dist).any():
+        n_picks = min(n_centers - len(chosen), 1 + len(chosen) // CHOSEN_PER_PICK)
+        trials = random.choice(len(points), n_picks * n_trials, p=odds / odds.sum())
+        owner, to_trial = nearest(points, points[trials])
+        gains = np.bincount(owner, copies * np.maximum(sq_dist - to_trial, 0.0), len(trials))
+        winners = gains.reshape(n_picks, n_trials).argmax(axis=1) + n_trials * np.arange(n_picks)
+        picks = trials[winners[gains[winners] > 0]]
+        chosen.extend(picks)
+        sq_dist = np.minimum(sq_dist, nearest(points, points[picks])[1])
     return points[chosen]
 
 
