@@ -6,6 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 from bellfield.errors import InvalidSettings
+from bellfield.functions.columns import has_usable_vector, is_finite
 from bellfield.ml.model import GaussianNetworkModel, save_model
 from bellfield.operators.least_squares import Problem, activation_designs, factorize
 from bellfield.operators.samples import Samples
@@ -26,6 +27,7 @@ class IncrementalRefit:
 
     The state under ``path`` is the shrunken problem, whose size depends only on the unit count. Deliveries are
     numbered in ascending order, have the model's features and label columns, and each save a model version.
+    Rows that cannot be trained on are skipped, since one of them would otherwise block all later deliveries.
     """
 
     def __init__(self, spark: SparkSession, model: GaussianNetworkModel, path: str) -> None:
@@ -50,8 +52,9 @@ class IncrementalRefit:
             return False
 
         network = self._model.network
-        columns = self._model.getFeaturesCol(), self._model.getLabelCol()
-        samples = Samples(delivery, *columns, dimension=network.dimension)
+        features, label = self._model.getFeaturesCol(), self._model.getLabelCol()
+        usable = delivery.where(has_usable_vector(delivery, features, network.dimension) & is_finite(label))
+        samples = Samples(usable, features, label, dimension=network.dimension)
         [problem] = factorize(samples, activation_designs([network]), allow_empty=True)
         if state:
             problem = Problem.from_json(state).merged(problem)

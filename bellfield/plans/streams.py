@@ -1,20 +1,17 @@
-"""The stream jobs, backfilled from the tables: rows arrive in several deliveries, with a restart for each."""
+"""The stream jobs, backfilled from the tables: raw rows arrive in several deliveries, with a restart for each."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from bellfield.jobs.incremental import IncrementalRefit
+from bellfield.operators.features import with_features
 from bellfield.plans import sql_parts as sql
 from bellfield.plans.inputs import (
     SEED,
     VECTOR_DIMENSION,
     WIDTH_FACTOR,
     center_set,
-    located,
-    measured,
     stored_model,
     stored_network,
-    vectors,
-    vectors_with_labels,
 )
 from bellfield.sources.keyed_table import KeyedTable
 from bellfield.sources.point_files import read_predictions
@@ -26,6 +23,10 @@ from bellfield.streaming.running import replay_files, replay_table
 from bellfield.streaming.scoring import resample_arriving_lines, upsert_predictions
 
 
+def _survey_points(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return with_features(read_table(spark, sf_dir, "survey_points"), ["x", "y"])
+
+
 def stream_resample_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Append the heights of 'terrain' for target files as they arrive, each line exactly once."""
     folder, surface = new_folder(spark, "stream-resample-files"), stored_network(spark, sf_dir, "terrain")
@@ -43,7 +44,7 @@ def stream_upsert_predictions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Keep a table of each requested location's height, request count and latest request."""
     folder, surface = new_folder(spark, "stream-upsert-predictions"), stored_network(spark, sf_dir, "terrain")
     table = KeyedTable(spark, f"{folder}/locations", ["x", "y"])
-    requests = located(spark, sf_dir, "resample_points").drop("features")
+    requests = read_table(spark, sf_dir, "resample_points")
     replay_table(requests, "requested_at", folder, lambda stream: upsert_predictions(stream, surface, table))
     return table.read()
 
@@ -59,7 +60,7 @@ def stream_daily_errors(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Keep a table of the daily error of 'terrain' on arriving measurements."""
     folder, surface = new_folder(spark, "stream-daily-errors"), stored_network(spark, sf_dir, "terrain")
     table = KeyedTable(spark, f"{folder}/days", ["measured_day"])
-    points = measured(spark, sf_dir, "survey_points").select("features", "z", "measured_at", "received_at")
+    points = _survey_points(spark, sf_dir).select("features", "z", "measured_at", "received_at")
     replay_table(points, "received_at", folder, lambda stream: daily_errors(stream, surface, table))
     return table.read()
 
@@ -74,7 +75,7 @@ def stream_survey_alerts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Keep a table of the surveys' bias against 'terrain', flagging those that are systematically off."""
     folder, surface = new_folder(spark, "stream-survey-alerts"), stored_network(spark, sf_dir, "terrain")
     table = KeyedTable(spark, f"{folder}/surveys", ["survey_id"])
-    points = measured(spark, sf_dir, "survey_points").select("point_id", "survey_id", "features", "z", "received_at")
+    points = _survey_points(spark, sf_dir).select("point_id", "survey_id", "features", "z", "received_at")
     replay_table(points, "received_at", folder, lambda stream: survey_alerts(stream, surface, table))
     return table.read()
 
@@ -88,7 +89,7 @@ def stream_unit_widths(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Keep the member count and width of each 'medium' unit current as samples arrive."""
     folder, centers = new_folder(spark, "stream-unit-widths"), center_set(spark, sf_dir, "medium")
     table = KeyedTable(spark, f"{folder}/units", ["unit_id"])
-    points = located(spark, sf_dir, "survey_points").select("features", "received_at")
+    points = _survey_points(spark, sf_dir).select("features", "received_at")
     replay_table(points, "received_at", folder, lambda stream: unit_widths(stream, centers, WIDTH_FACTOR, table))
     return table.read()
 
@@ -102,7 +103,8 @@ def stream_refit_weights(spark: SparkSession, sf_dir: str) -> DataFrame:
     folder = new_folder(spark, "stream-refit-weights")
     model = stored_model(spark, sf_dir, "vector").setFeaturesCol("features").setLabelCol("label")
     refit = IncrementalRefit(spark, model, folder)
-    replay_table(vectors_with_labels(spark, sf_dir), "row_id", folder, lambda stream: refit_weights(stream, refit))
+    rows = read_table(spark, sf_dir, "feature_rows")
+    replay_table(rows, "row_id", folder, lambda stream: refit_weights(stream, refit))
     [final] = refit.versions(last=1)
     return table_of_columns(
         spark,
@@ -117,5 +119,5 @@ def stream_online_centers(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Learn 16 centres from arriving feature vectors without keeping any of them."""
     folder = new_folder(spark, "stream-online-centers")
     centers = OnlineCenters(spark, f"{folder}/centers", n_centers=16, dimension=VECTOR_DIMENSION, seed=SEED)
-    replay_table(vectors(spark, sf_dir), "row_id", folder, centers.learn_from)
+    replay_table(read_table(spark, sf_dir, "feature_rows"), "row_id", folder, centers.learn_from)
     return centers.table()

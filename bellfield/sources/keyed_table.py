@@ -6,15 +6,18 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from bellfield.sources.storage import Journal
+from bellfield.sources.storage import Journal, Location
+
+# An older part joins a merge only if it is at most this many times as large as the newer ones together.
+TIER_RATIO = 2
 
 
 class KeyedTable:
     """An upsert writes only its own rows, and reading keeps the newest row of each key.
 
-    Once there are ``max_parts`` parts, the next upsert merges them into one. A batch becomes visible all at
-    once. Superseded parts stay on disk, because a reader may still be using them; ``parts`` tells which
-    folders are current.
+    Once there are ``max_parts`` parts, the next upsert merges the newest ones of similar size. So a large part is
+    rewritten only when the changes since have grown to its own order of size. A batch becomes visible all at once.
+    Superseded parts stay on disk, because a reader may still be using them; ``parts`` tells which folders are current.
     """
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], max_parts: int = 16) -> None:
@@ -34,7 +37,7 @@ class KeyedTable:
         _, commit = self._journal.latest()
         if commit is None:
             raise FileNotFoundError(f"no batch has been written to {self._path} yet")
-        rows = self._read_parts(commit)
+        rows = self._read_parts(commit, commit["batches"])
         return (rows if len(commit["batches"]) == 1 else self._newest(rows)).drop("_batch")
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
@@ -54,16 +57,26 @@ class KeyedTable:
         part = rows.withColumn("_batch", F.expr(f"{batch_id:d}L"))
         earlier = commit["batches"] if commit and keep_others else []
         if len(earlier) >= self._max_parts:
-            part, earlier = self._newest(self._read_parts(commit).unionByName(part)), []
+            n_kept = self._count_large_parts(earlier)
+            part = self._newest(self._read_parts(commit, earlier[n_kept:]).unionByName(part))
+            earlier = earlier[:n_kept]
         part.write.parquet(self._part(batch_id), mode="overwrite")
         self._journal.record(batch_id, {"batches": [*earlier, batch_id], "schema": part.schema.jsonValue()})
 
     def _part(self, batch_id: int) -> str:
         return f"{self._path}/parts/{batch_id:012d}"
 
-    def _read_parts(self, commit: dict) -> DataFrame:
+    def _count_large_parts(self, batch_ids: list[int]) -> int:
+        """How many of the oldest parts stay out of a merge. The newest two always join it."""
+        sizes = [Location(self._spark, self._part(batch_id)).size() for batch_id in batch_ids]
+        n_kept = max(len(sizes) - 2, 0)
+        while n_kept and sizes[n_kept - 1] <= TIER_RATIO * sum(sizes[n_kept:]):
+            n_kept -= 1
+        return n_kept
+
+    def _read_parts(self, commit: dict, batch_ids: list[int]) -> DataFrame:
         reader = self._spark.read.schema(StructType.fromJson(commit["schema"]))
-        return reader.parquet(*map(self._part, commit["batches"]))
+        return reader.parquet(*map(self._part, batch_ids))
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         age = F.row_number().over(Window.partitionBy(*self._keys).orderBy(F.desc("_batch")))

@@ -108,6 +108,10 @@ class Location:
     def exists(self) -> bool:
         return self._files.exists(self._hadoop_path)
 
+    def size(self) -> int:
+        """The bytes of this file, or of all files under this folder."""
+        return self._files.getContentSummary(self._hadoop_path).getLength()
+
     def contains(self, pattern: str) -> bool:
         """Whether an entry of this folder matches the glob."""
         return bool(self._files.globStatus((self / pattern)._hadoop_path))

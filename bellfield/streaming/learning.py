@@ -1,9 +1,13 @@
-"""Stream jobs that learn centres, widths or weights. Their state depends on the unit count alone."""
+"""Stream jobs that learn centres, widths or weights. Their state depends on the unit count alone.
+
+They skip rows whose vector is null, of another length or not finite, and rows without a finite label if they need one.
+"""
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 from bellfield.errors import NoRows
+from bellfield.functions.columns import has_usable_vector
 from bellfield.jobs.incremental import IncrementalRefit
 from bellfield.operators.clusters import spread
 from bellfield.operators.samples import Samples
@@ -30,7 +34,8 @@ def unit_widths(vectors: DataFrame, centers: np.ndarray, width_factor: float, ta
         fields = "unit_id int, n_points bigint, mean_sq_dist double, sigma double"
         table.replace(table_of_columns(vectors.sparkSession, fields, **columns, sigma=sigma), batch_id)
 
-    return StreamJob(spread(vectors, centers), publish, "complete", state="small")
+    usable = vectors.where(has_usable_vector(vectors, "features", centers.shape[1]))
+    return StreamJob(spread(usable, centers), publish, "complete", state="small")
 
 
 def refit_weights(labeled: DataFrame, refit: IncrementalRefit) -> StreamJob:
@@ -54,7 +59,7 @@ class OnlineCenters:
         self._seed = seed
 
     def learn_from(self, vectors: DataFrame) -> StreamJob:
-        """The job that absorbs a stream with finite ``features``."""
+        """The job that absorbs a stream with ``features``."""
         return StreamJob(vectors, self.absorb)
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
@@ -62,8 +67,9 @@ class OnlineCenters:
         last_id, centers, counts = self._current()
         if batch_id <= last_id:
             return
+        usable = batch.where(has_usable_vector(batch, "features", self._dimension))
         try:
-            [small] = weighted_candidates(Samples(batch, dimension=self._dimension), [(self._n_centers, self._seed)])
+            [small] = weighted_candidates(Samples(usable, dimension=self._dimension), [(self._n_centers, self._seed)])
         except NoRows:
             return
         points, copies = np.vstack([centers, small.means]), np.concatenate([counts, small.counts])

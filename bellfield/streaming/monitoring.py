@@ -1,6 +1,7 @@
-"""Stream jobs that watch a deployed surface against arriving measurements with finite features and z.
+"""Stream jobs that watch a deployed surface against arriving measurements with ``features`` and ``z``.
 
-They use no watermark, because a measurement must count however late it arrives.
+Rows in which either is not finite are skipped. The jobs use no watermark, because a measurement must count
+however late it arrives.
 """
 
 from collections.abc import Iterator
@@ -9,17 +10,21 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from bellfield.functions.columns import named
+from bellfield.functions.columns import has_usable_vector, is_finite, named
 from bellfield.network import Network
 from bellfield.operators.residuals import measures, with_residuals
 from bellfield.sources.keyed_table import KeyedTable
 from bellfield.streaming.running import StreamJob
 
 
+def _usable(points: DataFrame, surface: Network) -> DataFrame:
+    return points.where(has_usable_vector(points, "features", surface.dimension) & is_finite("z"))
+
+
 def daily_errors(points: DataFrame, surface: Network, table: KeyedTable) -> StreamJob:
     """Keep the errors per ``measured_day`` in a table keyed by it; late rows correct their own day."""
     days = (
-        with_residuals(points.where("measured_at IS NOT NULL"), surface, "z")
+        with_residuals(_usable(points, surface).where("measured_at IS NOT NULL"), surface, "z")
         .groupBy(*named(measured_day="to_date(measured_at)"))
         .agg(*measures("n", "bias", "rmse", "max_abs_error"))
     )
@@ -34,7 +39,8 @@ def survey_alerts(
     A ``point_id`` counts once. For that the state holds every id seen, spread evenly over the executors.
     """
     # Unlike an aggregate, streaming deduplication does not combine rows before its shuffle.
-    distinct = _without_local_copies(points.select("point_id", "survey_id", "features", "z"), "point_id")
+    usable = _usable(points, surface).select("point_id", "survey_id", "features", "z")
+    distinct = _without_local_copies(usable, "point_id")
     surveys = (
         with_residuals(distinct.dropDuplicates(["point_id"]), surface, "z")
         .groupBy("survey_id")

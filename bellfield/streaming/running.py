@@ -8,13 +8,15 @@ from typing import Literal
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
+from pyspark.sql.types import StructType
 
 from bellfield.functions.columns import quoted
 from bellfield.sources.storage import Location
 from bellfield.sources.text_files import export_lines
 
 N_DELIVERIES = 3
+BATCH_BYTES_PER_CORE = 128 << 20
 # Every state partition costs a commit per batch, which a few thousand keys do not repay.
 SMALL_STATE_PARTITIONS = 2
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
@@ -70,12 +72,23 @@ class StreamJob:
             return writer.start(checkpointLocation=checkpoint_path)
 
 
+def _bounded_reader(spark: SparkSession, max_bytes_per_batch: int | None) -> DataStreamReader:
+    """Batches take whole files up to the limit, by default ``BATCH_BYTES_PER_CORE`` for each core."""
+    limit = max_bytes_per_batch or BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    return spark.readStream.options(recursiveFileLookup=True, maxBytesPerTrigger=limit)
+
+
 def watch_lines(spark: SparkSession, folder: str, max_bytes_per_batch: int | None = None) -> DataFrame:
     """A stream of ``file_path`` and ``raw_line`` from the text files that appear anywhere under a folder."""
-    reader = spark.readStream.option("recursiveFileLookup", True)
-    if max_bytes_per_batch:
-        reader = reader.option("maxBytesPerTrigger", max_bytes_per_batch)
-    return reader.text(folder).selectExpr("_metadata.file_path", "value AS raw_line")
+    lines = _bounded_reader(spark, max_bytes_per_batch).text(folder)
+    return lines.selectExpr("_metadata.file_path", "value AS raw_line")
+
+
+def watch_table(
+    spark: SparkSession, folder: str, schema: StructType | str, max_bytes_per_batch: int | None = None
+) -> DataFrame:
+    """A stream of the rows of the Parquet files that appear anywhere under a folder."""
+    return _bounded_reader(spark, max_bytes_per_batch).schema(schema).parquet(folder)
 
 
 def _with_delivery(rows: DataFrame, together: str, n_deliveries: int) -> DataFrame:
@@ -103,15 +116,17 @@ def replay_table(
     folder: str,
     build: Callable[[DataFrame], StreamJob],
     n_deliveries: int = N_DELIVERIES,
+    max_bytes_per_batch: int | None = None,
 ) -> None:
     """Backfill a stream job with all rows of a table, working in a new ``folder``.
 
     Rows that are equal in the column ``together`` arrive in the same delivery; otherwise there is no order.
+    A large delivery is worked off in several batches.
     """
     spark = rows.sparkSession
     _with_delivery(rows, together, n_deliveries).write.partitionBy("delivery").parquet(f"{folder}/staged")
-    reader = spark.readStream.schema(rows.schema).option("recursiveFileLookup", True)
-    _deliver(spark, folder, rows.limit(0).write.format("parquet"), lambda inbox: build(reader.parquet(inbox)))
+    no_rows = rows.limit(0).write.format("parquet")
+    _deliver(spark, folder, no_rows, lambda inbox: build(watch_table(spark, inbox, rows.schema, max_bytes_per_batch)))
 
 
 def replay_files(

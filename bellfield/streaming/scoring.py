@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from bellfield.functions.columns import finite_or_null, named
+from bellfield.functions.columns import finite_or_null, is_finite, named
 from bellfield.jobs.surface import resample_lines, with_heights
 from bellfield.network import Network
 from bellfield.sources.keyed_table import KeyedTable
@@ -25,13 +25,14 @@ def resample_arriving_lines(lines: DataFrame, surface: Network, output_path: str
 
 
 def upsert_predictions(requests: DataFrame, surface: Network, table: KeyedTable) -> StreamJob:
-    """Keep one row per location of a stream of requests with finite x and y, in a table keyed by those two.
+    """Keep one row per location of a stream of requests, in a table keyed by x and y; both must be finite to count.
 
     A row holds the request count, the id and z of the latest request, and the height. There is no watermark:
     a request counts however late it is, but replaces only an earlier one.
     """
     locations = (
-        requests.select(*named(x="x + 0d", y="y + 0d"), finite_or_null("z").alias("z"), "requested_at", "target_id")
+        requests.where(is_finite("x", "y"))
+        .select(*named(x="x + 0d", y="y + 0d"), finite_or_null("z").alias("z"), "requested_at", "target_id")
         .groupBy("x", "y")
         .agg(*named(n_requests="count(*)", latest="max(struct(requested_at, target_id, z))"))
         .selectExpr("latest.target_id AS last_target_id", "x", "y", "n_requests", "latest.z AS last_z")
