@@ -9,9 +9,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from bellfield.functions.columns import named
-from bellfield.sources.text_files import read_after_header
+from bellfield.sources.storage import materialize
+from bellfield.sources.text_files import split_off_headers
 
 COORDINATES = ("x", "y", "z")
+_LAYOUT = ("n_columns", "x_place", "y_place", "z_place")
 PREDICTION_FIELDS = "x double, y double, prediction double"
 
 # SQL literals for whole and decimal ASCII numbers, and the words that a double column also accepts.
@@ -26,15 +28,17 @@ def _decimal(field: str) -> str:
     return f"if({field} RLIKE {_DECIMAL}, double({field}), NULL)"
 
 
-def _parse(lines: DataFrame, columns: Sequence[str], count_ok: str, numbers_ok: str) -> DataFrame:
-    """Type the non-empty lines; usable ones keep their numbers, the others their text."""
+def _parse(lines: DataFrame, places: Sequence[object], n_columns: object, status: str) -> DataFrame:
+    """Type the non-empty lines; usable ones keep their numbers, the others their text.
+
+    ``places`` and ``n_columns`` are numbers or SQL: where x, y and z stand, and how many fields to tell apart.
+    """
     others = [name for name in lines.columns if name != "raw_line"]
-    decimals = ", ".join(f"{_decimal(f'get(fields, {columns.index(name)})')} AS {name}" for name in COORDINATES)
+    decimals = ", ".join(f"{_decimal(f'get(fields, {place})')} AS {name}" for name, place in zip(COORDINATES, places))
     finite = [f"if(abs({name}) < double('inf'), {name}, NULL) AS {name}" for name in COORDINATES]
-    status = f"CASE WHEN NOT ({count_ok}) THEN 'field_count' WHEN {numbers_ok} THEN 'ok' ELSE 'not_numeric' END"
     return (
         lines.where("raw_line != ''")
-        .selectExpr("*", f"split(raw_line, ' ', {len(columns) + 1}) AS fields")
+        .selectExpr("*", f"split(raw_line, ' ', {n_columns} + 1) AS fields")
         # Behind a generator, the fields are parsed once however often later filters use them.
         .selectExpr(*others, "raw_line", f"inline(array(struct(size(fields) AS n_fields, {decimals})))")
         .selectExpr(*others, "raw_line", "n_fields", *finite)
@@ -48,22 +52,43 @@ def _parse(lines: DataFrame, columns: Sequence[str], count_ok: str, numbers_ok:
     )
 
 
+def _layouts(headers: DataFrame) -> DataFrame:
+    """Per file, the ``_LAYOUT`` that its header gives: its column count, and the places of x, y and z."""
+    found = [f"array_position(names, '{name}')" for name in COORDINATES]
+    by_name = " AND ".join(f"size(filter(names, name -> name = '{name}')) = 1" for name in COORDINATES)
+    by_order = " AND ".join(f"{position} IN (0, {usual})" for usual, position in enumerate(found, 1))
+    named_headers = headers.selectExpr("file_name", r"regexp_extract_all(lower(raw_line), r'\S+', 0) AS names")
+    return named_headers.selectExpr(
+        "file_name",
+        f"CASE WHEN {by_name} THEN size(names) WHEN {by_order} THEN {len(COORDINATES)} ELSE 0 END AS n_columns",
+        *(f"int(if({by_name}, {found[usual]} - 1, {usual})) AS {name}" for usual, name in enumerate(_LAYOUT[1:])),
+    )
+
+
 def read_samples(spark: SparkSession, path: str) -> DataFrame:
     """The non-empty lines of training files, after their headers, with ``status``, ``x``, ``y`` and ``z``.
 
-    The files share one header. If it names x, y and z, they may stand anywhere among other columns; else they
-    are the only three. The status is 'field_count' for a line of another length, 'not_numeric' unless all
-    three are finite numbers, or 'ok'. Only lines that are not 'ok' keep their ``raw_line``.
+    Each file is read by its own header. If that names x, y and z once each, they may stand anywhere among other
+    columns; else they are the only three, in this order. The status is 'bad_header' if the header contradicts that
+    order, 'field_count' for a line of another length, 'not_numeric' unless all three are finite numbers, or 'ok'.
+    Only lines that are not 'ok' keep their ``raw_line``. Lines are joined to their headers only if those differ.
     """
-    header, body = read_after_header(spark, path)
-    names = header.lower().split()
-    columns = names if set(names) >= set(COORDINATES) else COORDINATES
-    return _parse(body, columns, f"n_fields = {len(columns)}", "x IS NOT NULL AND y IS NOT NULL AND z IS NOT NULL")
+    headers, body = split_off_headers(spark, path)
+    layouts = _layouts(headers)
+    match layouts.select(*_LAYOUT).distinct().take(2):
+        case [shared]:
+            n_columns, *places = shared
+        case _:
+            body, (n_columns, *places) = body.join(materialize(layouts, "layouts"), "file_name"), _LAYOUT
+    status = f"""CASE WHEN {n_columns} = 0 THEN 'bad_header' WHEN n_fields != {n_columns} THEN 'field_count'
+        WHEN x IS NULL OR y IS NULL OR z IS NULL THEN 'not_numeric' ELSE 'ok' END"""
+    return _parse(body, places, n_columns, status).drop(*_LAYOUT)
 
 
 def parse_targets(lines: DataFrame) -> DataFrame:
     """Headerless lines typed as in ``read_samples``, except that only the first two fields must be numbers."""
-    return _parse(lines, COORDINATES, "n_fields >= 2", "x IS NOT NULL AND y IS NOT NULL")
+    status = "CASE WHEN n_fields < 2 THEN 'field_count' WHEN x IS NULL OR y IS NULL THEN 'not_numeric' ELSE 'ok' END"
+    return _parse(lines, range(len(COORDINATES)), len(COORDINATES), status)
 
 
 def infer_column_types(lines: DataFrame, keys: Sequence[str] = ("file_name",)) -> DataFrame:
@@ -91,9 +116,11 @@ def infer_column_types(lines: DataFrame, keys: Sequence[str] = ("file_name",)) -
 def read_delimited(spark: SparkSession, path: str, header: bool, schema: str | None = None) -> DataFrame:
     """Read clean space-delimited files with any columns, inferring their types unless ``schema`` is given.
 
-    A header names the columns. Without header or schema, the first three are called x, y and z.
+    A header names the columns, and a file with another header fails the read. Without header or schema, the first
+    three are called x, y and z. Subfolders are included.
     """
-    rows = spark.read.csv(path, schema=schema, sep=" ", header=header, inferSchema=schema is None)
+    reader = spark.read.options(sep=" ", enforceSchema=False, recursiveFileLookup=True)
+    rows = reader.csv(path, schema=schema, header=header, inferSchema=schema is None)
     return rows if header else rows.withColumnsRenamed({f"_c{i}": name for i, name in enumerate(COORDINATES)})
 
 

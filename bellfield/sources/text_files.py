@@ -1,9 +1,10 @@
 """Folders of text files as tables of ``file_name`` and ``raw_line``.
 
 A folder holds either plain files, or files in pieces: ``file_name=<name>/piece=<n>/...``. Pieces let many
-tasks write one long file.
+tasks write one long file. Plain files may lie in subfolders, and are named by their path within the folder.
 """
 
+import re
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -16,8 +17,6 @@ from bellfield.sources.storage import Location
 
 LINES_PER_PIECE = 100_000
 _PIECE_FIELDS = "file_name string, piece bigint"
-# Spark reports names percent-encoded, and in them a plus is a plus.
-_PLAIN_NAME = "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name"
 
 
 def export_lines(
@@ -37,6 +36,13 @@ def _is_in_pieces(spark: SparkSession, path: str) -> bool:
     return Location(spark, path).contains("file_name=*")
 
 
+def _plain_name(spark: SparkSession, path: str) -> str:
+    """SQL for a file's ``file_name`` below ``path``. Spark reports paths percent-encoded, with a plus as a plus."""
+    depth = len(re.findall("[^/]+", Location(spark, path).qualified()))
+    below = f"regexp_replace(_metadata.file_path, '^([^/]++/++){{1,{depth}}}', '')"
+    return f"url_decode(replace({below}, '+', '%2B')) AS file_name"
+
+
 def _starts_run(split: Column) -> Column:
     """True where a task's scan moves on to another split.
 
@@ -59,7 +65,7 @@ def _scan(spark: SparkSession, path: str) -> DataFrame:
     if _is_in_pieces(spark, path):
         text, name, piece = spark.read.schema(f"value string, {_PIECE_FIELDS}").text(path), "file_name", "piece"
     else:
-        text, name, piece = spark.read.text(path), _PLAIN_NAME, "0"
+        text, name, piece = spark.read.text(path, recursiveFileLookup=True), _plain_name(spark, path), "0"
     return text.selectExpr(
         name,
         "value AS raw_line",
@@ -73,12 +79,12 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return _scan(spark, path).select("file_name", "raw_line")
 
 
-def read_after_header(spark: SparkSession, path: str) -> tuple[str, DataFrame]:
-    """The first line of one file under ``path``, and every line but each file's first. Nothing is shuffled."""
-    lines = _scan(spark, path)
-    header = lines.where("opens_file").first()
-    body = lines.withColumn("is_first", _starts_run(F.col("split"))).where("NOT (is_first AND opens_file)")
-    return header.raw_line if header else "", body.select("file_name", "raw_line")
+def split_off_headers(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """The first line of each file under ``path``, and all other lines. Nothing is shuffled."""
+    lines, is_first = _scan(spark, path), _starts_run(F.col("split"))
+    headers = lines.where("opens_file").withColumn("is_first", is_first).where("is_first")
+    body = lines.withColumn("is_first", is_first).where("NOT (is_first AND opens_file)")
+    return headers.select("file_name", "raw_line"), body.select("file_name", "raw_line")
 
 
 def list_files(spark: SparkSession, path: str) -> DataFrame:
@@ -87,4 +93,4 @@ def list_files(spark: SparkSession, path: str) -> DataFrame:
     if _is_in_pieces(spark, path):
         fields = f"path string, modificationTime timestamp, length bigint, content binary, {_PIECE_FIELDS}"
         return reader.schema(fields).load(path).select("file_name").distinct()
-    return reader.load(path).selectExpr(_PLAIN_NAME).distinct()
+    return reader.load(path, recursiveFileLookup=True).selectExpr(_plain_name(spark, path)).distinct()

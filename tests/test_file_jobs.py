@@ -17,7 +17,7 @@ from bellfield.sources.point_files import (
     read_samples,
     write_predictions,
 )
-from bellfield.sources.text_files import export_lines, list_files, read_after_header
+from bellfield.sources.text_files import export_lines, list_files, read_lines, split_off_headers
 from tests import brute_force
 from tests.support import close, frame, plan_of, snapshot
 
@@ -52,8 +52,8 @@ def tiny_splits(spark):
 
 def test_exactly_the_first_line_of_each_file_is_its_header(spark, tmp_path, tiny_splits, capsys):
     files = {"long": "1\n" * 2500, "a+b c%.txt": "east north up\r\n \r\n\r\nlast", "bare": "x y z\n"}
-    header, lines = read_after_header(spark, write_files(tmp_path, **files))
-    assert header in ("1", "east north up", "x y z")
+    headers, lines = split_off_headers(spark, write_files(tmp_path, **files))
+    assert sorted(headers.collect()) == sorted((name, text.splitlines()[0]) for name, text in files.items())
     assert "Exchange" not in plan_of(lines, capsys)
     assert sorted(lines.collect()) == [("a+b c%.txt", text) for text in ("", " ", "last")] + [("long", "1")] * 2499
     assert lines.where("raw_line = 'last'").count() == 1
@@ -65,6 +65,29 @@ def test_a_header_may_order_the_columns_and_add_others(spark, tmp_path):
     assert samples.collect() == [("a", "ok", 1, 2, 3, None), ("a", "field_count", None, None, None, "1 2 3")]
 
 
+def test_each_file_is_read_by_its_own_header(spark, tmp_path, tiny_splits):
+    files = {"a": "x y z\n1 2 3\n", "b": "z x y\n" + "3 1 2\n" * 900, "c": "y note z x\n2 hi 3 1\n"}
+    files |= {"d": "east north up\n1 2 3\n", "swapped": "y x height\n2 1 3\n"}
+    samples = read_samples(spark, write_files(tmp_path, **files))
+    expected = [(name, "ok", 1, 2, 3, None) for name in "a" + "b" * 900 + "cd"]
+    assert samples.orderBy("file_name").collect() == [*expected, ("swapped", "bad_header", None, None, None, "2 1 3")]
+
+
+def test_clean_files_with_different_headers_are_refused(spark, tmp_path):
+    folder = write_files(tmp_path, a="x y z\n1 2 3\n", b="z x y\n3 1 2\n")
+    with pytest.raises(Exception, match="header does not conform"):
+        read_delimited(spark, folder, header=True).collect()
+
+
+def test_files_in_subfolders_are_read_under_their_own_names(spark, tmp_path):
+    folder = write_files(tmp_path / "all files", a="x y z\n1 2 3\n")
+    write_files(tmp_path / "all files" / "day=2", a="z y x\n6 5 4\n")
+    samples = read_samples(spark, folder).select("file_name", "x", "y", "z")
+    assert sorted(samples.collect()) == [("a", 1, 2, 3), ("day=2/a", 4, 5, 6)]
+    assert sorted(list_files(spark, f"{folder}/").collect()) == [("a",), ("day=2/a",)]
+    assert read_lines(spark, f"{folder}/day=2/a").first() == ("a", "z y x")
+
+
 def test_exactly_the_finite_ascii_decimals_are_numbers(spark):
     fields = ["".join(parts) for length in range(5) for parts in product("1.e+-\tdx", repeat=length)]
     fields += ["0x1p3", "0X1P3", "1F", "+NaN", "-inf", "1e999", "1e-999", "1_0", "\x001", "1\x1f", "1/", "１", "1٢1"]
@@ -80,8 +103,9 @@ def test_a_long_file_is_exported_in_ordered_pieces(spark, tmp_path):
     export_lines(lines, str(tmp_path / "files"), lines_per_piece=10)
     pieces = [part.read_text().split() for part in sorted((tmp_path / "files").rglob("part-*"))]
     assert pieces == [list(map(str, range(start, min(start + 10, 26)))) for start in (1, 11, 21)]
-    header, body = read_after_header(spark, str(tmp_path / "files"))
-    assert (header, sorted(body.collect())) == (" 1", sorted(("01", f" {number}") for number in range(2, 26)))
+    headers, body = split_off_headers(spark, str(tmp_path / "files"))
+    assert headers.collect() == [("01", " 1")]
+    assert sorted(body.collect()) == sorted(("01", f" {number}") for number in range(2, 26))
 
 
 def test_clean_files_are_read_with_names_and_inferred_types(spark, tmp_path):
