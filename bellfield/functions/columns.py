@@ -74,6 +74,14 @@ def assemble(names: Sequence[str]) -> Column:
     return F.expr("array(" + ", ".join(f"double({quoted(name)})" for name in names) + ")")
 
 
+def numeric_label(rows: DataFrame, name: str) -> Column:
+    """A label column as a double. Text is refused rather than cast, before any row is read."""
+    data_type = rows.select(quoted(name)).schema[0].dataType
+    if not isinstance(data_type, NumericType):
+        raise InvalidInput(f"label column {name} must be numeric, not {data_type.simpleString()}")
+    return F.expr(f"double({quoted(name)})")
+
+
 def feature_vectors(rows: DataFrame, name: str) -> Column:
     """A features column in one of the two forms that the kernels read.
 

@@ -1,33 +1,81 @@
-"""Turning the rows of a table of named networks into model folders."""
+"""Turning the rows of a table of named networks into model folders, and such folders back into tables."""
 
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+from itertools import batched
 from urllib.parse import quote
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 from bellfield.ml.model import GaussianNetworkModel, load_model
 from bellfield.operators.stored_networks import with_load_status
-from bellfield.sources.tables import collect_at_most
+from bellfield.sources.storage import Location, new_folder
+from bellfield.sources.tables import NETWORK_FIELDS, table_of_rows, write_in_waves
 
-MAX_MODELS = 1000
-CONCURRENT_SAVES = 8
+MODELS_PER_WAVE = 16
+# The name is percent-encoded in the folder's name, and Spark encodes the path once more.
+_NAME = "url_decode(url_decode(regexp_extract(_metadata.file_path, '/model-([^/]*)/[^/]+/[^/]+$'))) AS model_name"
 
 
-def export_models(catalog: DataFrame, folder: str, overwrite: bool = False) -> dict[str, GaussianNetworkModel]:
-    """Save each sound row to ``<folder>/model-<name>``, and return the models, by name, as loaded from there.
+def _model_path(folder: str, name: str) -> str:
+    return f"{folder}/model-{quote(name, safe='')}"
 
-    This is for a catalog of named models. Very many networks are better left in their table.
-    """
+
+def _in_waves[T](rows: DataFrame, handle: Callable[[Row], T]) -> Iterator[list[T]]:
+    """Handle rows concurrently, holding only one wave of them and of their results at a time."""
+    handle = inheritable_thread_target(rows.sparkSession)(handle)
+    with ThreadPoolExecutor(MODELS_PER_WAVE) as pool:
+        for wave in batched(rows.toLocalIterator(), MODELS_PER_WAVE):
+            yield list(pool.map(handle, wave))
+
+
+def export_models(catalog: DataFrame, folder: str, overwrite: bool = False, centers: str = "lists") -> int:
+    """Save each sound row to ``<folder>/model-<name>``, with centres as 'lists' or 'vectors'; returns how many."""
     spark = catalog.sparkSession
+
+    def export(row: Row) -> None:
+        writer = GaussianNetworkModel.fromRow(row).write().session(spark).option("centers", centers)
+        (writer.overwrite() if overwrite else writer).save(_model_path(folder, row.model_name))
+
     sound = with_load_status(catalog, GaussianNetworkModel.__name__).where("status = 'ok'")
+    return sum(map(len, _in_waves(sound, export)))
+
+
+def _read_metadata(spark: SparkSession, folder: str) -> DataFrame:
+    if not Location(spark, folder).contains("model-*"):
+        return table_of_rows(spark, "model_name string, metadata string", [])
+    texts = spark.read.text(folder, wholetext=True, recursiveFileLookup=True, pathGlobFilter="part-00000")
+    return texts.selectExpr(_NAME, "value AS metadata")
+
+
+def read_exported_models(spark: SparkSession, folder: str) -> DataFrame:
+    """The catalog again, from an export with centres as lists. Executors read the folders, however many there are.
+
+    A folder of another class or with broken numbers fails the read.
+    """
+    if Location(spark, folder).contains("model-*"):
+        reader = spark.read.schema(NETWORK_FIELDS).options(recursiveFileLookup=True, pathGlobFilter="*.parquet")
+        numbers = reader.parquet(folder).selectExpr(_NAME, "*")
+    else:
+        numbers = table_of_rows(spark, f"model_name string, {NETWORK_FIELDS}", [])
+    models = _read_metadata(spark, folder).join(numbers, "model_name", "full")
+    checked = with_load_status(models, f"{GaussianNetworkModel.__module__}.{GaussianNetworkModel.__name__}")
+    refusal = F.raise_error(F.format_string("model %s cannot be loaded: %s", "model_name", "status"))
+    return checked.where(F.when(F.col("status") == "ok", True).otherwise(refusal)).drop("status")
+
+
+def describe_exported_models(
+    spark: SparkSession, folder: str, describe: Callable[[GaussianNetworkModel], DataFrame], schema: str
+) -> DataFrame:
+    """Load each model of an export, and gather the tables that ``describe`` makes of them, after ``model_name``."""
 
-    @inheritable_thread_target(spark)
-    def export(row: Row) -> tuple[str, GaussianNetworkModel]:
-        path = f"{folder}/model-{quote(row.model_name, safe='')}"
-        writer = GaussianNetworkModel.fromRow(row).write().session(spark)
-        (writer.overwrite() if overwrite else writer).save(path)
-        return row.model_name, load_model(spark, path)
+    def described(row: Row) -> DataFrame:
+        table = describe(load_model(spark, _model_path(folder, row.model_name)))
+        return table.select(F.lit(row.model_name).alias("model_name"), "*")
 
-    with ThreadPoolExecutor(CONCURRENT_SAVES) as pool:
-        return dict(pool.map(export, collect_at_most(sound, MAX_MODELS, "models to export")))
+    waves = _in_waves(_read_metadata(spark, folder).select("model_name"), described)
+    tables = (reduce(DataFrame.union, wave).coalesce(1) for wave in waves)
+    return write_in_waves(spark, tables, f"model_name string, {schema}", new_folder(spark, "described-models"))

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import DataFrame
 
+from bellfield.functions.columns import numeric_label
 from bellfield.ml.estimator import GaussianNetwork
 from bellfield.ml.features import FeatureAssembler
 from bellfield.operators.features import column_status
@@ -21,8 +22,9 @@ def fit_columns(
     The estimator names the label and prediction columns.
     """
     estimator = estimator.copy().setFeaturesCol(_FEATURES).validated()
-    checked = rows.withColumn("_status", column_status(feature_columns, estimator.getLabelCol()))
-    assembler = FeatureAssembler(inputCols=list(feature_columns), outputCol=_FEATURES)
+    label = estimator.getLabelCol()
+    checked = rows.withColumns({label: numeric_label(rows, label), "_status": column_status(feature_columns, label)})
+    assembler = FeatureAssembler().setInputCols(feature_columns).setOutputCol(_FEATURES)
     return Pipeline(stages=[assembler, estimator]).fit(quarantine(checked, quarantine_path, "_status"))
 
 

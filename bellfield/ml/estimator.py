@@ -4,8 +4,8 @@ from collections.abc import Iterator, Sequence
 from typing import Any, Self
 
 from numpy.typing import ArrayLike
-from pyspark.ml import Estimator
 from pyspark.ml.param import Param
+from pyspark.ml.regression import Regressor
 from pyspark.sql import DataFrame
 
 from bellfield.ml.model import GaussianNetworkModel
@@ -16,11 +16,12 @@ from bellfield.operators.samples import Samples
 from bellfield.operators.training import Fit, Recipe, train
 
 
-class GaussianNetwork(Estimator, NetworkParams, Persistent):
+class GaussianNetwork(Regressor, NetworkParams, Persistent):
     """Regression with Gaussian units: k-means centres, widths from cluster radii, least squares weights.
 
     Features may be ML vectors, numeric arrays or ``(dim, indices, entries)`` structs, and are not scaled.
-    Empty clusters give no unit, and no intercept is fitted. Parameters can be passed as keywords::
+    The label must be numeric. Empty clusters give no unit, and no intercept is fitted. Parameters can be passed as
+    keywords::
 
         model = GaussianNetwork(numGauss=200, widthFactor=3, seed=1995, labelCol="z").fit(points)
     """

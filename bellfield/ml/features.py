@@ -1,6 +1,7 @@
 """Pipeline stages that prepare feature vectors with native expressions."""
 
-from typing import Any
+from collections.abc import Sequence
+from typing import Any, Self
 
 from pyspark.ml import Estimator, Model, Transformer
 from pyspark.ml.param import Param, Params, TypeConverters
@@ -26,6 +27,12 @@ class FeatureAssembler(Transformer, HasInputCols, HasOutputCol, Persistent):
         self._setDefault(outputCol="features")
         self._set(**params)
 
+    def setInputCols(self, value: Sequence[str]) -> Self:
+        return self._set(inputCols=list(value))
+
+    def setOutputCol(self, value: str) -> Self:
+        return self._set(outputCol=value)
+
     def _transform(self, dataset: DataFrame) -> DataFrame:
         return with_features(dataset, self.getInputCols(), self.getOutputCol())
 

@@ -4,9 +4,10 @@ from typing import Any, Self
 
 import numpy as np
 from numpy.typing import ArrayLike
-from pyspark.ml import Model
-from pyspark.ml.linalg import Vector, Vectors
+from pyspark.ml.linalg import Vector, Vectors, VectorUDT
+from pyspark.ml.regression import RegressionModel
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql.types import ArrayType, DoubleType, StructType
 
 from bellfield.errors import InvalidInput, InvalidModel, InvalidSettings
 from bellfield.functions.columns import feature_vectors
@@ -17,16 +18,35 @@ from bellfield.network import Network
 from bellfield.operators.training import Fit
 from bellfield.sources.tables import NETWORK_FIELDS, table_of_rows, unit_table
 
+_FIELDS_WITH_VECTORS = (
+    StructType()
+    .add("intercept", DoubleType())
+    .add("centers", ArrayType(VectorUDT()))
+    .add("sigma", ArrayType(DoubleType()))
+    .add("coefficients", ArrayType(DoubleType()))
+)
+
 
 def _network_of(row: Row) -> Network:
-    return Network(row.centers, row.sigma, row.coefficients, row.intercept)
+    centers = [center.toArray() if isinstance(center, Vector) else center for center in row.centers or []]
+    return Network(centers, row.sigma, row.coefficients, row.intercept)
+
 
+def _as_vector(center: np.ndarray) -> Vector:
+    """Sparse if over half of the values are zero. A negative zero is listed, so that its sign survives."""
+    if 2 * np.count_nonzero(center) >= len(center):
+        return Vectors.dense(center)
+    listed = np.flatnonzero((center != 0) | np.signbit(center))
+    return Vectors.sparse(len(center), listed, center[listed])
 
-class GaussianNetworkModel(Model, NetworkParams, Persistent):
+
+class GaussianNetworkModel(RegressionModel, NetworkParams, Persistent):
     """Appends a network's prediction to each row of a table or stream, without a shuffle.
 
     The prediction is null where the vector is null, has another dimension or is not finite. ``summary``
     describes the training run, and is None for a model that was loaded or built by hand.
+
+    Centres are saved as plain lists, or with ``write().option("centers", "vectors")`` as ML vectors. Both load.
     """
 
     def __init__(self, network: Network, summary: Fit | None = None, **params: Any) -> None:
@@ -92,12 +112,21 @@ class GaussianNetworkModel(Model, NetworkParams, Persistent):
         self._has_uid = metadata.get("uid") is not None
         return super()._restore(metadata)
 
-    def _save_data(self, spark: SparkSession, path: str) -> None:
-        table_of_rows(spark, NETWORK_FIELDS, [self.network.fields()]).write.parquet(path, mode="overwrite")
+    def _save_data(self, spark: SparkSession, path: str, options: dict[str, str]) -> None:
+        intercept, _, sigma, weights = fields = self.network.fields()
+        if options.get("centers") == "vectors":
+            typed = intercept, list(map(_as_vector, self.network.centers)), sigma, weights
+            row = spark.createDataFrame(spark.sparkContext.parallelize([typed], 1), _FIELDS_WITH_VECTORS)
+        else:
+            row = table_of_rows(spark, NETWORK_FIELDS, [fields])
+        row.write.parquet(path, mode="overwrite")
 
     @classmethod
     def _load_data(cls, spark: SparkSession, path: str) -> Self:
-        rows = spark.read.schema(NETWORK_FIELDS).parquet(path).take(2)
+        stored = spark.read.parquet(path)
+        if missing := set(_FIELDS_WITH_VECTORS.names) - set(stored.columns):
+            raise InvalidModel(f"{path} lacks the columns {sorted(missing)}")
+        rows = stored.take(2)
         if len(rows) != 1:
             raise InvalidModel(f"{path} must hold exactly one row")
         return cls(_network_of(rows[0]))

@@ -9,7 +9,7 @@ from bellfield.operators.kmeans import MAX_ITER, TOL
 from bellfield.operators.large_solver import WEIGHT_TOL
 
 
-class NetworkParams(HasFeaturesCol, HasLabelCol, HasPredictionCol, HasSeed, HasMaxIter, HasTol):
+class NetworkParams(HasLabelCol, HasFeaturesCol, HasPredictionCol, HasSeed, HasMaxIter, HasTol):
     """Column names and training settings; ``seed``, ``maxIter`` and ``tol`` govern the centre search."""
 
     numGauss = Param(Params._dummy(), "numGauss", "number of centres to look for (>= 1)", TypeConverters.toInt)
@@ -70,11 +70,5 @@ class NetworkParams(HasFeaturesCol, HasLabelCol, HasPredictionCol, HasSeed, HasM
     def setMaxError(self, value: float) -> Self:
         return self._set(maxError=value)
 
-    def setFeaturesCol(self, value: str) -> Self:
-        return self._set(featuresCol=value)
-
     def setLabelCol(self, value: str) -> Self:
         return self._set(labelCol=value)
-
-    def setPredictionCol(self, value: str) -> Self:
-        return self._set(predictionCol=value)

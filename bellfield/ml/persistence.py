@@ -11,6 +11,8 @@ from pyspark.sql import SparkSession
 from bellfield.errors import InvalidModel
 from bellfield.sources.storage import Location, parse_json_object
 
+_UNFINISHED = "unfinished"
+
 
 class Persistent(Params, MLReadable, MLWritable):
     """A stage that keeps class, uid and parameters under ``metadata/`` and any numbers under ``data/``."""
@@ -49,7 +51,7 @@ class Persistent(Params, MLReadable, MLWritable):
             self._set(**{name: stored[name] for name in known if stored.get(name) is not None})
         return self
 
-    def _save_data(self, spark: SparkSession, path: str) -> None:
+    def _save_data(self, spark: SparkSession, path: str, options: dict[str, str]) -> None:
         """Write what the parameters do not hold; by default there is nothing."""
 
     @classmethod
@@ -69,11 +71,13 @@ class _Writer(MLWriter):
         self.saveImpl(path)
 
     def saveImpl(self, path: str) -> None:
-        """Metadata comes last, so a new folder cannot be loaded until it is complete."""
+        """The metadata is voided first and written last, so a save that stops halfway cannot be loaded."""
         spark = self.sparkSession
-        self._stage._save_data(spark, f"{path}/data")
+        metadata = Location(spark, f"{path}/metadata/part-00000")
+        metadata.write_text(_UNFINISHED)
+        self._stage._save_data(spark, f"{path}/data", self.optionMap)
         stamp = {"timestamp": round(time.time() * 1000), "sparkVersion": spark.version}
-        Location(spark, f"{path}/metadata/part-00000").write_text(json.dumps(self._stage._metadata() | stamp))
+        metadata.write_text(json.dumps(self._stage._metadata() | stamp))
 
 
 class _Reader(MLReader):
@@ -86,5 +90,11 @@ class _Reader(MLReader):
         parts = folder.names("part-*")
         if not parts:
             raise InvalidModel(f"nothing is saved at {path}")
-        metadata = self._stage_class._checked_metadata((folder / parts[0]).read_text(), str(path))
-        return self._stage_class._load_data(self.sparkSession, f"{path}/data")._restore(metadata)
+        text = (folder / parts[0]).read_text()
+        if text == _UNFINISHED:
+            raise InvalidModel(f"saving to {path} was interrupted or is still going on")
+        metadata = self._stage_class._checked_metadata(text, str(path))
+        stage = self._stage_class._load_data(self.sparkSession, f"{path}/data")
+        if (folder / parts[0]).read_text() != text:
+            raise InvalidModel(f"{path} was overwritten while it was being loaded")
+        return stage._restore(metadata)

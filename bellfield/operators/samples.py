@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from bellfield.errors import InvalidInput, NoRows
 from bellfield.functions.blocks import Block, read_blocks, require_length
-from bellfield.functions.columns import feature_vectors, quoted
+from bellfield.functions.columns import feature_vectors, numeric_label, quoted
 from bellfield.parallelism import task_count
 
 # A merging task, or the application at the end, receives about this many summaries or bytes at most.
@@ -99,7 +99,7 @@ class Samples:
     ) -> None:
         columns = [feature_vectors(rows, features).alias("features")]
         if label is not None:
-            columns.append(F.expr(f"double({quoted(label)}) AS label"))
+            columns.append(numeric_label(rows, label).alias("label"))
         if tag is not None:
             columns.append(F.expr(f"bigint({quoted(tag)}) AS tag"))
         self.spark = rows.sparkSession

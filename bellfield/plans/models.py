@@ -2,13 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bellfield.jobs.model_export import export_models
+from bellfield.jobs.model_export import describe_exported_models, export_models, read_exported_models
 from bellfield.ml.model import GaussianNetworkModel
 from bellfield.operators.stored_networks import aligned_networks, unfold_units, with_load_status
 from bellfield.plans import sql_parts as sql
 from bellfield.plans.inputs import CENTER_XY
 from bellfield.sources.storage import new_folder
-from bellfield.sources.tables import NETWORK_FIELDS, read_table, table_of_rows
+from bellfield.sources.tables import read_table
 
 _COLUMN_PARAMS = {"features_col": "featuresCol", "label_col": "labelCol", "prediction_col": "predictionCol"}
 
@@ -41,14 +41,11 @@ FROM (SELECT *, CASE
 
 def model_save_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Save each sound named network to its own folder, load it back, and list every number that was loaded."""
-
-    def as_row(name: str, model: GaussianNetworkModel) -> tuple:
-        columns = [model.getOrDefault(param) if model.isSet(param) else None for param in _COLUMN_PARAMS.values()]
-        return name, model.storedUid, *columns, *model.network.fields()
-
-    loaded = export_models(read_table(spark, sf_dir, "saved_models"), new_folder(spark, "model-save-load"))
-    texts = ", ".join(f"{name} string" for name in ("model_name", "uid", *_COLUMN_PARAMS))
-    models = table_of_rows(spark, f"{texts}, {NETWORK_FIELDS}", map(as_row, loaded, loaded.values()))
+    folder = new_folder(spark, "model-save-load")
+    export_models(read_table(spark, sf_dir, "saved_models"), folder)
+    paths = {"uid": "uid"} | {name: f"paramMap.{param}" for name, param in _COLUMN_PARAMS.items()}
+    texts = (f"get_json_object(metadata, '$.{path}') AS {name}" for name, path in paths.items())
+    models = read_exported_models(spark, folder).selectExpr("* EXCEPT (metadata)", *texts)
     coordinates = "posexplode(center) AS (coordinate, center_value)"
     return unfold_units(models).selectExpr(
         "model_name", "unit_id", coordinates, "sigma", "weight", "intercept", "uid", *_COLUMN_PARAMS
@@ -64,6 +61,30 @@ FROM (SELECT model_name, metadata, intercept, (generate_subscripts(centers, 1) -
       FROM saved_models JOIN ({VALIDATE_SAVED_MODELS_SQL}) USING (model_name) WHERE status = 'ok')"""
 
 
+def import_vector_models(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Save the sound named networks with ML vectors as centres, load them, and predict at each of their centres."""
+
+    def describe(model: GaussianNetworkModel) -> DataFrame:
+        units = model.unitTable(spark).selectExpr("*", f"{model.numFeatures:d} AS n_features")
+        return model.setFeaturesCol("center").setPredictionCol("prediction").setMaxError(0.0).transform(units)
+
+    folder = new_folder(spark, "import-vector-models")
+    export_models(read_table(spark, sf_dir, "saved_models"), folder, centers="vectors")
+    fields = "unit_id int, center array<double>, sigma double, weight double, intercept double, n_features int"
+    return describe_exported_models(spark, folder, describe, f"{fields}, prediction double")
+
+
+IMPORT_VECTOR_MODELS_SQL = f"""
+WITH units AS (
+    SELECT model_name, (generate_subscripts(centers, 1) - 1)::INT AS unit_id, unnest(centers) AS center,
+           unnest(sigma) AS sigma, unnest(coefficients) AS weight, intercept, len(centers[1])::INT AS n_features
+    FROM saved_models JOIN ({VALIDATE_SAVED_MODELS_SQL}) USING (model_name) WHERE status = 'ok'),
+sums AS (
+    SELECT model_name, a.unit_id, sum(b.weight * exp(-pow(list_distance(a.center, b.center) / b.sigma, 2))) AS total
+    FROM units a JOIN units b USING (model_name) GROUP BY model_name, a.unit_id)
+SELECT units.*, intercept + total AS prediction FROM units JOIN sums USING (model_name, unit_id)"""
+
+
 def model_table(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Unfold all versions of the per-survey networks into one row per unit, so that they can be queried."""
     units = unfold_units(aligned_networks(read_table(spark, sf_dir, "survey_models"), dimension=2))

@@ -2,11 +2,11 @@
 
 import numpy as np
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from bellfield.errors import InvalidSettings
 from bellfield.functions.columns import is_dense_vector, is_finite
 from bellfield.functions.scoring import predictions
+from bellfield.jobs.requested_fits import fit_requested
 from bellfield.jobs.tables import fit_and_score, fit_columns
 from bellfield.ml.estimator import GaussianNetwork, fit_together
 from bellfield.ml.features import FeatureStandardizer
@@ -30,10 +30,9 @@ from bellfield.plans.inputs import (
     vectors_with_labels,
 )
 from bellfield.sources.storage import new_folder, overwrite_table, quarantine
-from bellfield.sources.tables import collect_at_most, read_table, table_of_rows
+from bellfield.sources.tables import read_table
 
 EMBEDDING_DIMENSION = 64
-MAX_SETTINGS = 1000
 
 
 def _fit_and_save(checked: DataFrame, estimator: GaussianNetwork, purpose: str) -> DataFrame:
@@ -135,48 +134,21 @@ def resample_table(spark: SparkSession, sf_dir: str) -> DataFrame:
     return scored.select("target_id", "survey_id", "x", "y", "z", "height")
 
 
-def _requested_estimator(spark: SparkSession, setting: Row, path: str) -> GaussianNetwork | None:
-    """The estimator that a row of settings asks for, as stored at ``path``; None if the row is invalid."""
-    given = {"numGauss": setting.num_gauss, "widthFactor": setting.width_factor, "seed": setting.random_state}
-    template = GaussianNetwork(labelCol="z")
-    estimator = template.copy({template.getParam(name): value for name, value in given.items() if value is not None})
-    try:
-        estimator.validated().write().session(spark).save(path)
-    except InvalidSettings:
-        return None
-    return GaussianNetwork.read().session(spark).load(path)
-
-
 def fit_with_settings(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Run one fit per row of settings, all in shared passes. Nulls take defaults; invalid rows are reported."""
+    """Run one fit per row of settings, in shared passes. Nulls take defaults; no row can stop the others."""
+    settings, points = read_table(spark, sf_dir, "fit_settings"), measured(spark, sf_dir, "survey_points")
     folder = new_folder(spark, "fit-with-settings")
-    settings = collect_at_most(read_table(spark, sf_dir, "fit_settings"), MAX_SETTINGS, "settings")
-    requested = {row.setting_name: _requested_estimator(spark, row, f"{folder}/{i}") for i, row in enumerate(settings)}
-    valid = {name: estimator for name, estimator in requested.items() if estimator}
-    models = dict(zip(valid, fit_together(list(valid.values()), measured(spark, sf_dir, "survey_points"))))
-
-    def outcome(name: str) -> tuple:
-        if name not in models:
-            return name, "invalid", *[None] * 7
-        model = models[name]
-        used = model.getNumGauss(), model.getWidthFactor(), model.getSeed()
-        learned = model.network.centers.tolist(), model.getSigma(), model.getCoefficients()
-        return name, "fitted", *used, *learned, model.summary.rmse
-
-    return table_of_rows(
-        spark,
-        "setting_name string, status string, num_gauss int, width_factor double, random_state bigint,"
-        " centers array<array<double>>, sigma array<double>, weights array<double>, train_rmse double",
-        map(outcome, requested),
-    )
+    return fit_requested(settings, points, GaussianNetwork(labelCol="z"), folder).drop("reason")
 
 
 def fit_per_survey(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Train four units for every survey with at least 20 distinct locations, and store them in one table."""
     points = measured(spark, sf_dir, "survey_points")
     networks = fit_per_group(points, "survey_id", searching(4).recipe(), min_locations=20, label="z", dimension=2)
-    stored = overwrite_table(networks, f"{new_folder(spark, 'fit-per-survey')}/networks")
-    return stored.selectExpr(
+    folder = new_folder(spark, "fit-per-survey")
+    report = overwrite_table(networks, f"{folder}/report")
+    report.where("status = 'fitted'").drop("n_points", "status", "train_rmse").write.parquet(f"{folder}/networks")
+    return report.selectExpr(
         "survey_id", "n_points", "status", "centers", "sigma", "coefficients AS weights", "train_rmse"
     )
 

@@ -71,6 +71,15 @@ def table_of_rows(spark: SparkSession, schema: str, rows: Iterable[Sequence[Any]
     return table_of_columns(spark, schema, **{name: [row[i] for row in rows] for i, name in enumerate(names)})
 
 
+def write_in_waves(spark: SparkSession, waves: Iterable[DataFrame], schema: str, path: str) -> DataFrame:
+    """Append each wave of results to a new table before the next is made, and return the table of them all."""
+    written = False
+    for wave in waves:
+        wave.write.parquet(path, mode="append")
+        written = True
+    return spark.read.schema(schema).parquet(path) if written else table_of_rows(spark, schema, [])
+
+
 def unit_table(spark: SparkSession, network: Network, **extra: float | np.ndarray) -> DataFrame:
     """One row per unit, in order: ``unit_id``, ``center``, ``sigma``, ``weight``, ``intercept`` and extras."""
     numbers = {"sigma": network.sigma, "weight": network.weights, "intercept": network.intercept} | extra
