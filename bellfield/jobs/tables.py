@@ -2,18 +2,27 @@
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import DataFrame
 
+from bellfield.errors import InvalidSettings
 from bellfield.functions.columns import numeric_label
 from bellfield.ml.estimator import GaussianNetwork
 from bellfield.ml.features import FeatureAssembler
-from bellfield.operators.features import column_status
+from bellfield.operators.elimination import eliminate_features
+from bellfield.operators.features import column_status, with_features
+from bellfield.operators.samples import Samples
 from bellfield.sources.storage import overwrite_table, quarantine, require_separate
 
 _FEATURES = "_assembled_features"
 
 
+def _chain(feature_columns: Sequence[str], estimator: GaussianNetwork) -> Pipeline:
+    assembler = FeatureAssembler().setInputCols(feature_columns).setOutputCol(_FEATURES)
+    return Pipeline(stages=[assembler, estimator.copy().setFeaturesCol(_FEATURES).validated()])
+
+
 def fit_columns(
     rows: DataFrame, feature_columns: Sequence[str], estimator: GaussianNetwork, quarantine_path: str
 ) -> PipelineModel:
@@ -21,11 +30,9 @@ def fit_columns(
 
     The estimator names the label and prediction columns.
     """
-    estimator = estimator.copy().setFeaturesCol(_FEATURES).validated()
-    label = estimator.getLabelCol()
+    chain, label = _chain(feature_columns, estimator), estimator.getLabelCol()
     checked = rows.withColumns({label: numeric_label(rows, label), "_status": column_status(feature_columns, label)})
-    assembler = FeatureAssembler().setInputCols(feature_columns).setOutputCol(_FEATURES)
-    return Pipeline(stages=[assembler, estimator]).fit(quarantine(checked, quarantine_path, "_status"))
+    return chain.fit(quarantine(checked, quarantine_path, "_status"))
 
 
 def fit_and_score(
@@ -44,3 +51,25 @@ def fit_and_score(
     chain.write().session(spark).overwrite().save(model_path)
     reloaded = PipelineModel.read().session(spark).load(model_path)
     return overwrite_table(reloaded.transform(targets).drop(_FEATURES), output_path)
+
+
+def select_columns(
+    training: DataFrame, test: DataFrame, feature_columns: Sequence[str], estimator: GaussianNetwork, model_path: str
+) -> DataFrame:
+    """Eliminate columns of finite rows one by one, save the chain with the lowest test error, and report each round.
+
+    The estimator must have fixed centres with one coordinate per column.
+    """
+    search = estimator.recipe().search
+    if search.start is None or search.max_iter > 0:
+        raise InvalidSettings("selecting columns needs fixed centres: set initialCenters, and maxIter to 0")
+    centers = np.array(search.checked_for(len(feature_columns)).start)
+    samples = (
+        Samples(with_features(rows, feature_columns, _FEATURES), _FEATURES, estimator.getLabelCol())
+        for rows in (training, test)
+    )
+    found = eliminate_features(*samples, centers, estimator.getWidthFactor())
+    narrowed = estimator.copy().setInitialCenters(centers[:, found.best])
+    chain = _chain([feature_columns[position] for position in found.best], narrowed).fit(training)
+    chain.write().session(training.sparkSession).overwrite().save(model_path)
+    return found.report

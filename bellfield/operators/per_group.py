@@ -7,8 +7,7 @@ pass is a distributed reduction. Both ways give the same networks.
 
 import math
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from itertools import combinations_with_replacement
 from typing import Any
 
@@ -27,7 +26,7 @@ from bellfield.operators.kmeans import CenterSearch
 from bellfield.operators.samples import Samples, add
 from bellfield.operators.seeding import draw, merge_draws
 from bellfield.operators.training import Recipe
-from bellfield.operators.units import usable_radii
+from bellfield.operators.units import check_width_factor, usable_radii
 from bellfield.parallelism import task_count
 from bellfield.sources.storage import new_folder
 from bellfield.sources.tables import NETWORK_FIELDS
@@ -35,10 +34,13 @@ from bellfield.sources.tables import NETWORK_FIELDS
 CANDIDATES_PER_CENTER = 5
 # Hot groups are trained about this many at a time, which bounds what a pass sends and returns.
 GROUPS_PER_WAVE = 4096
+ROWS_PER_STEP = 1 << 16
 _SCHEMA = f"tag bigint, n_points bigint, status string, {NETWORK_FIELDS}, train_rmse double"
 
 # Called with ``(summarize, merge)``, it sums up all rows; their tags number the groups from 0.
 Pass = Callable[[Callable[[Block], Any], Callable[[Any, Any], Any]], Any]
+# From some groups' keys and a pass over their rows to one row of ``_SCHEMA`` per group.
+Trainer = Callable[[np.ndarray, Pass], pa.RecordBatch]
 
 
 def _own_distances(centers: np.ndarray, block: Block) -> np.ndarray:
@@ -76,64 +78,54 @@ def _cluster(run: Pass, centers: np.ndarray, wanted: np.ndarray, search: CenterS
         moves_left = np.where(moving & (clusters.shift > search.tol), moves_left - 1, 0)
 
 
-def _products(clusters: Clusters, sigma: np.ndarray, weights: np.ndarray, block: Block) -> np.ndarray:
+def _products(
+    clusters: Clusters, sigma: np.ndarray, intercepts: np.ndarray, weights: np.ndarray, block: Block
+) -> np.ndarray:
     """Per group, the totals of all products among its units' activations and its residual."""
     groups = block.tags
     activations = gaussian(_own_distances(clusters.centers, block), sigma[groups]) * (clusters.counts > 0)[groups]
-    columns = [*activations.T, block.labels - np.einsum("ij,ij->i", activations, weights[groups])]
+    residual = block.labels - intercepts[groups] - np.einsum("ij,ij->i", activations, weights[groups])
+    columns = [*np.ascontiguousarray(activations.T), residual]
     totals = np.empty((len(sigma), len(columns), len(columns)))
     for a, b in combinations_with_replacement(range(len(columns)), 2):
         totals[:, a, b] = totals[:, b, a] = np.bincount(groups, columns[a] * columns[b], len(sigma))
     return totals
 
 
-def _solve(run: Pass, clusters: Clusters, sigma: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _solve(run: Pass, clusters: Clusters, sigma: np.ndarray, intercepts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Weights and total squared error per group. Fitting the residual again removes rounding errors."""
     weights = np.zeros_like(sigma)
     for _ in range(2):
-        totals = run(partial(_products, clusters, sigma, weights), add)
+        totals = run(partial(_products, clusters, sigma, intercepts, weights), add)
         moments = totals[:, :-1, -1]
         step = np.einsum("gij,gj->gi", np.linalg.pinv(totals[:, :-1, :-1], hermitian=True), moments)
         weights = weights + step
     return weights, np.maximum(totals[:, -1, -1] - (step * moments).sum(axis=1), 0.0)
 
 
-@dataclass
-class _Trainer:
-    recipe: Recipe
-    min_locations: int
-
-    def train(self, keys: np.ndarray, run: Pass) -> pa.RecordBatch:
-        """One row of ``_SCHEMA`` per group."""
-        search = self.recipe.search
-        # The draw holds distinct points, so it also tells exactly which groups have too few.
-        size = max(self.min_locations, CANDIDATES_PER_CENTER * search.n_centers)
-        groups, _, candidates = run(
-            lambda block: draw(block.points, size, search.seed, block.tags), partial(merge_draws, count=size)
-        )
-        n_drawn = np.bincount(groups, minlength=len(keys))
-        enough = n_drawn >= self.min_locations
-        clusters = _cluster(run, _farthest_first(candidates, n_drawn, search.n_centers), enough, search)
-
-        radius, vanishing = usable_radii(clusters.centers, clusters.sum_sq_dist / np.maximum(clusters.counts, 1))
-        fitted = enough & ~vanishing.all(axis=1)
-        sigma = np.where(fitted[:, None], self.recipe.width_factor * radius, 1.0)
-        weights, error = _solve(run, clusters, sigma)
-
-        n_points, occupied = clusters.counts.sum(axis=1), clusters.counts[fitted] > 0
-        widths = to_lists(sigma[fitted], occupied)
-        networks = {
-            "intercept": pa.array(np.zeros(len(occupied))),
-            "centers": pa.ListArray.from_arrays(widths.offsets, to_lists(clusters.centers[fitted][occupied])),
-            "sigma": widths,
-            "coefficients": to_lists(weights[fitted], occupied),
-            "train_rmse": pa.array(np.sqrt(error / n_points)[fitted]),
-        }
-        status = np.select([fitted, enough], ["fitted", "no_width"], "too_few")
-        return pa.record_batch(
-            {"tag": keys, "n_points": n_points, "status": status}
-            | {name: with_nulls(values, fitted) for name, values in networks.items()}
-        )
+def _networks(
+    keys: np.ndarray, run: Pass, clusters: Clusters, enough: np.ndarray, width_factor: float, intercepts: np.ndarray
+) -> pa.RecordBatch:
+    """One row of ``_SCHEMA`` per group, with widths and weights for the clusters of those that have ``enough``."""
+    radius, vanishing = usable_radii(clusters.centers, clusters.sum_sq_dist / np.maximum(clusters.counts, 1))
+    fitted = enough & ~vanishing.all(axis=1)
+    sigma = np.where(fitted[:, None], width_factor * radius, 1.0)
+    weights, error = _solve(run, clusters, sigma, intercepts)
+
+    n_points, occupied = clusters.counts.sum(axis=1), clusters.counts[fitted] > 0
+    widths = to_lists(sigma[fitted], occupied)
+    networks = {
+        "intercept": pa.array(intercepts[fitted]),
+        "centers": pa.ListArray.from_arrays(widths.offsets, to_lists(clusters.centers[fitted][occupied])),
+        "sigma": widths,
+        "coefficients": to_lists(weights[fitted], occupied),
+        "train_rmse": pa.array(np.sqrt(error / n_points)[fitted]),
+    }
+    status = np.select([fitted, enough], ["fitted", "no_width"], "too_few")
+    return pa.record_batch(
+        {"tag": keys, "n_points": n_points, "status": status}
+        | {name: with_nulls(values, fitted) for name, values in networks.items()}
+    )
 
 
 def _numbered(block: Block, keys: np.ndarray) -> Block:
@@ -157,25 +149,25 @@ def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.concat_batches(unfinished)
 
 
-def _fit_ordinary(rows: DataFrame, dimension: int, trainer: _Trainer) -> DataFrame:
+def _fit_ordinary(rows: DataFrame, dimension: int, trainer: Trainer) -> DataFrame:
     def fit_batch(batch: pa.RecordBatch) -> pa.RecordBatch:
         keys = np.unique(batch["tag"])
-        block = _numbered(to_block(batch, dimension), keys)
-        return trainer.train(keys, lambda summarize, merge: summarize(block))
+        blocks = list(_numbered(to_block(batch, dimension), keys).slices(dimension, ROWS_PER_STEP))
+        return trainer(keys, lambda summarize, merge: reduce(merge, map(summarize, blocks)))
 
     together = rows.repartition(task_count(rows.sparkSession), "tag").sortWithinPartitions("tag")
     return together.mapInArrow(lambda batches: map(fit_batch, _whole_groups(batches)), _SCHEMA)
 
 
-def _fit_wave(rows: DataFrame, keys: np.ndarray, dimension: int, trainer: _Trainer) -> DataFrame:
+def _fit_wave(rows: DataFrame, keys: np.ndarray, dimension: int, trainer: Trainer) -> DataFrame:
     with Samples(rows, label="label", tag="tag", dimension=dimension).cached() as samples:
-        networks = trainer.train(
+        networks = trainer(
             keys, lambda summarize, merge: samples.reduce(lambda block: summarize(_numbered(block, keys)), merge)
         )
     return rows.sparkSession.createDataFrame(pa.table(networks), _SCHEMA)
 
 
-def _fit_hot(rows: DataFrame, hot: HotGroups, dimension: int, trainer: _Trainer) -> DataFrame:
+def _fit_hot(rows: DataFrame, hot: HotGroups, dimension: int, trainer: Trainer) -> DataFrame:
     spark = rows.sparkSession
     folder = new_folder(spark, "hot-group-networks")
     n_waves = math.ceil(hot.n_groups / GROUPS_PER_WAVE)
@@ -192,6 +184,41 @@ def _fit_hot(rows: DataFrame, hot: HotGroups, dimension: int, trainer: _Trainer)
     return spark.read.schema(_SCHEMA).parquet(f"{folder}/networks")
 
 
+def _fit_groups(samples: Samples, trainer: Trainer, limit: int | None) -> DataFrame:
+    keyed = samples.rows.where("tag IS NOT NULL")
+    if (hot := find_hot_groups(keyed, "tag", limit)) is None:
+        return _fit_ordinary(keyed, samples.dimension, trainer)
+    ordinary, large = hot.split(keyed)
+    networks = _fit_ordinary(ordinary, samples.dimension, trainer)
+    return networks.unionByName(_fit_hot(large, hot, samples.dimension, trainer))
+
+
+def fit_around_centers(
+    rows: DataFrame,
+    key: str,
+    centers_of: Callable[[np.ndarray], np.ndarray],
+    width_factor: float,
+    min_points: int,
+    dimension: int,
+    limit: int | None = None,
+) -> DataFrame:
+    """Like ``fit_per_group``, but with the fixed ``groups x units x dimension`` centres that the keys determine.
+
+    A group needs ``min_points`` rows of ``features`` and ``label``, and its mean label is its intercept.
+    """
+    check_width_factor(width_factor)
+
+    def train(keys: np.ndarray, run: Pass) -> pa.RecordBatch:
+        centers = centers_of(keys)
+        clusters = Clusters(centers, *run(partial(_tally_groups, centers), merge_tallies))
+        n_points = clusters.counts.sum(axis=1)
+        means = run(lambda block: np.bincount(block.tags, block.labels, len(keys)), add) / n_points
+        return _networks(keys, run, clusters, n_points >= min_points, width_factor, means)
+
+    samples = Samples(rows, label="label", tag=key, dimension=dimension)
+    return _fit_groups(samples, train, limit).withColumnRenamed("tag", key)
+
+
 def fit_per_group(
     rows: DataFrame,
     key: str,
@@ -210,13 +237,18 @@ def fit_per_group(
     """
     if recipe.search.start is not None:
         raise InvalidSettings("each group finds its own centres, so none can be supplied")
+    search = recipe.search
+
+    def train(keys: np.ndarray, run: Pass) -> pa.RecordBatch:
+        # The draw holds distinct points, so it also tells exactly which groups have too few.
+        size = max(min_locations, CANDIDATES_PER_CENTER * search.n_centers)
+        groups, _, candidates = run(
+            lambda block: draw(block.points, size, search.seed, block.tags), partial(merge_draws, count=size)
+        )
+        n_drawn = np.bincount(groups, minlength=len(keys))
+        enough = n_drawn >= min_locations
+        clusters = _cluster(run, _farthest_first(candidates, n_drawn, search.n_centers), enough, search)
+        return _networks(keys, run, clusters, enough, recipe.width_factor, np.zeros(len(keys)))
+
     samples = Samples(rows, features, label, tag=key, dimension=dimension)
-    keyed, trainer = samples.rows.where("tag IS NOT NULL"), _Trainer(recipe, min_locations)
-    hot = find_hot_groups(keyed, "tag", limit)
-    if hot is None:
-        networks = _fit_ordinary(keyed, samples.dimension, trainer)
-    else:
-        ordinary, large = hot.split(keyed)
-        networks = _fit_ordinary(ordinary, samples.dimension, trainer)
-        networks = networks.unionByName(_fit_hot(large, hot, samples.dimension, trainer))
-    return networks.withColumnRenamed("tag", key)
+    return _fit_groups(samples, train, limit).withColumnRenamed("tag", key)

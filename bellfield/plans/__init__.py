@@ -17,6 +17,7 @@ TOPICS = (
     "training",
     "refitting",
     "tuning",
+    "surveys",
     "scoring",
     "evaluation",
     "grids",

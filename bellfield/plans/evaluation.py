@@ -7,8 +7,18 @@ from bellfield.operators import residuals
 from bellfield.operators.groups import top_per_group
 from bellfield.operators.leverage import LeveragedFit
 from bellfield.operators.medians import robust_summary
+from bellfield.operators.response_curves import response_curves
+from bellfield.operators.samples import Samples
 from bellfield.plans import sql_parts as sql
-from bellfield.plans.inputs import VECTOR_DIMENSION, heights, located, measured, stored_network, vectors_with_labels
+from bellfield.plans.inputs import (
+    VECTOR_DIMENSION,
+    heights,
+    located,
+    measured,
+    stored_network,
+    vectors,
+    vectors_with_labels,
+)
 from bellfield.sources.catalog import named_models
 from bellfield.sources.tables import read_table
 
@@ -141,3 +151,9 @@ def leave_one_out_residuals(spark: SparkSession, sf_dir: str) -> DataFrame:
     fit = LeveragedFit.of(heights(spark, sf_dir), stored_network(spark, sf_dir, "terrain"))
     scored = fit.with_left_out_residuals(measured(spark, sf_dir, "survey_points"), "z")
     return scored.select("point_id", "leverage", "residual", "left_out_residual")
+
+
+def feature_response_curves(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Trace the mean prediction of 'vector' and its deviation as each feature in turn runs through its range."""
+    samples = Samples(vectors(spark, sf_dir), dimension=VECTOR_DIMENSION)
+    return response_curves(samples, stored_network(spark, sf_dir, "vector"), n_steps=20)

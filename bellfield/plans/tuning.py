@@ -1,10 +1,11 @@
-"""Choosing the unit count, the width factor and a penalty."""
+"""Choosing the unit count, the width factor, a penalty and the features."""
 
 from collections.abc import Sequence
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
+from bellfield.jobs.tables import select_columns
 from bellfield.ml.estimator import GaussianNetwork, fit_together
 from bellfield.ml.model import save_model
 from bellfield.operators.refitting import conditioning, ridge_path
@@ -86,3 +87,12 @@ def ridge_weight_path(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Show how penalties trade error for smaller weights when the 'medium' units are ten radii wide."""
     centers = center_set(spark, sf_dir, "medium")
     return ridge_path(heights(spark, sf_dir), centers, width_factor=10.0, penalties=(1e-8, 1e-6, 1e-4, 1e-2))
+
+
+def select_feature_columns(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Drop features one by one by their held-out error on the 'vector' centres, and save the best chain."""
+    columns = [f"feature_{position}" for position in range(VECTOR_DIMENSION)]
+    named = (f"features[{position}] AS {name}" for position, name in enumerate(columns))
+    rows = vectors_with_labels(spark, sf_dir).selectExpr("row_id % 5 = 0 AS is_test", "label", *named)
+    estimator, folder = anchored(center_set(spark, sf_dir, "vector")), new_folder(spark, "select-feature-columns")
+    return select_columns(rows.where("NOT is_test"), rows.where("is_test"), columns, estimator, f"{folder}/chain")
