@@ -1,31 +1,34 @@
 """Format conversations for training: a state machine checks the order of roles, and a template marks the turns.
 
-Turns stream through a task in order, one at a time, so a conversation of any length needs no more memory than its
-longest turn.
+A conversation is shuffled in blocks of consecutive turn numbers, so a huge one spreads over many tasks. The state in
+which each block begins is worked out beforehand from the roles alone. Within a task, turns stream by one at a time.
 """
 
 import hashlib
 import re
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass, field
 from itertools import groupby
 from operator import itemgetter
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bellfield.errors import InvalidInput, InvalidSettings
 from bellfield.llm.frames import map_rows
+from bellfield.sources.storage import materialize
 
 START = "start"
 _TURNS = (
     "conv_id long, position long, role string, in_order boolean, text string,"
-    " segments array<struct<text: string, loss: boolean>>"
+    " segments array<struct<text: string, loss: boolean>>, divided boolean"
 )
 _AUDIT = (
     "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long,"
     " n_out_of_order long, finished boolean"
 )
+_READINGS = "position long, parsed string, learned string, n_chars long, in_order boolean, final boolean"
 
 
 @dataclass(frozen=True)
@@ -113,9 +116,26 @@ class ChatTemplate:
             at = close + len(ending)
 
 
+def _block_entries(turns: DataFrame, template: ChatTemplate) -> DataFrame:
+    """For each block of a conversation that has several: the ``position`` and the ``state`` at which it begins."""
+    last_role = F.max(F.when(F.col("role").isin(*template.roles), F.struct("turn", "role")))["role"]
+    blocks = turns.groupBy("conv_id", "block").agg(F.count("*").alias("n_turns"), last_role.alias("last_role"))
+    conversation = Window.partitionBy("conv_id")
+    earlier = conversation.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    entries = blocks.select(
+        "conv_id",
+        "block",
+        F.coalesce(F.sum("n_turns").over(earlier), F.lit(0)).alias("position"),
+        F.coalesce(F.last("last_role", ignorenulls=True).over(earlier), F.lit(START)).alias("state"),
+        F.count("*").over(conversation).alias("n_blocks"),
+    )
+    return entries.where("n_blocks > 1").drop("n_blocks")
+
+
 def format_conversations(
     turns: DataFrame,
     template: ChatTemplate = ChatTemplate(),
+    block_turns: int = 256,
     id_col: str = "conv_id",
     order_col: str = "turn",
     role_col: str = "role",
@@ -123,28 +143,73 @@ def format_conversations(
 ) -> DataFrame:
     """Per turn: ``conv_id``, ``position``, ``role``, ``in_order``, the formatted ``text`` and its ``segments``.
 
-    Each conversation's rows come together and in order. A turn that the state machine does not allow is formatted
-    all the same, with ``in_order`` false. Null texts and roles are empty, and bytes that are not UTF-8 become U+FFFD.
-    Turns without a number come last; ties are ordered by role and text, and repeated rows each count. Rows without
-    a conversation id form one conversation. An empty table gives no rows.
+    A conversation's rows come together and in order, unless it is ``divided`` into blocks of ``block_turns`` numbers.
+    A turn that the state machine does not allow is formatted all the same, with ``in_order`` false.
+
+    Null texts and roles are empty, and bytes that are not UTF-8 become U+FFFD. Turns without a number come last; ties
+    are ordered by role and text, and repeated rows each count. Rows without a conversation id form one conversation.
+    An empty table gives no rows.
     """
+    if block_turns < 1:
+        raise InvalidSettings("a block must hold at least one turn")
 
     def render(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for conv_id, conversation in groupby(rows, itemgetter(0)):
-            state = START
-            for position, (_, role, text) in enumerate(conversation):
+        for (conv_id, _), block in groupby(rows, itemgetter(0, 1)):
+            position, state, divided = 0, START, False
+            for _, _, role, text, *entry in block:
+                if role is None:
+                    position, state, divided = *entry, True
+                    continue
                 state, in_order = template.step(state, role)
                 segments = template.render(role, text)
-                yield conv_id, position, role, in_order, "".join(part for part, _ in segments), segments
+                yield conv_id, position, role, in_order, "".join(part for part, _ in segments), segments, divided
+                position += 1
 
-    ordered = turns.select(
+    number = F.col(order_col).cast("long")
+    turns = turns.select(
         F.col(id_col).cast("long").alias("conv_id"),
-        F.col(order_col).alias("turn"),
+        F.coalesce(F.floor(number / block_turns), F.lit(float("inf"))).alias("block"),
+        number.alias("turn"),
         F.make_valid_utf8(F.coalesce(F.col(role_col), F.lit(""))).alias("role"),
         F.make_valid_utf8(F.coalesce(F.col(text_col), F.lit(""))).alias("text"),
     )
-    ordered = ordered.repartition("conv_id").sortWithinPartitions("conv_id", F.asc_nulls_last("turn"), "role", "text")
-    return map_rows(ordered.drop("turn"), render, _TURNS)
+    blocks = turns.unionByName(_block_entries(turns, template), allowMissingColumns=True)
+    order = "conv_id", "block", F.asc_nulls_last("position"), "turn", "role", "text"
+    return map_rows(blocks.repartition("conv_id", "block").sortWithinPartitions(*order).drop("turn"), render, _TURNS)
+
+
+class _Reading(NamedTuple):
+    """What one formatted turn says when it is read back."""
+
+    position: int
+    parsed: str
+    learned: str
+    n_chars: int
+    in_order: bool
+    final: bool
+
+
+def _read_back(template: ChatTemplate, position: int, in_order: bool, segments: list[dict]) -> _Reading:
+    text = "".join(segment["text"] for segment in segments)
+    [(role, original)] = template.parse(text)
+    learned = template.unescaped("".join(segment["text"] for segment in segments if segment["loss"]))
+    final = role in template.roles and template.roles[role].final
+    return _Reading(position, f"{role}\n{original}\n", learned, len(text), in_order, final)
+
+
+def _summary(conv_id: int | None, readings: Iterable[_Reading]) -> tuple:
+    parsed, learned = hashlib.sha256(), hashlib.sha256()
+    n_turns = loss_chars = n_chars = n_out_of_order = 0
+    for reading in readings:
+        if reading.position != n_turns:
+            raise InvalidInput(f"the turns of conversation {conv_id} are not together and in order")
+        parsed.update(reading.parsed.encode())
+        learned.update(reading.learned.encode())
+        n_turns += 1
+        loss_chars += len(reading.learned)
+        n_chars += reading.n_chars
+        n_out_of_order += not reading.in_order
+    return conv_id, n_turns, parsed.hexdigest(), loss_chars, learned.hexdigest(), n_chars, n_out_of_order, reading.final
 
 
 def audit_conversations(formatted: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
@@ -152,28 +217,26 @@ def audit_conversations(formatted: DataFrame, template: ChatTemplate = ChatTempl
 
     Returns ``conv_id``, ``n_turns``, ``turns_sha256`` (of role, newline, text, newline per parsed turn),
     ``loss_chars`` and ``loss_sha256`` (of the unescaped segments under the loss mask), ``formatted_chars``,
-    ``n_out_of_order`` and whether the last role may end it, ``finished``. Nothing is shuffled, so the rows must still
-    be together and in order; if they are not, the job fails.
+    ``n_out_of_order`` and whether the last role may end it, ``finished``.
+
+    Turns are parsed where they lie, so they must still be in the formatter's order, or the job fails. Only divided
+    conversations are shuffled again, to stream through the one step that cannot be divided: the hash.
     """
 
-    def audit(rows: Iterator[tuple]) -> Iterator[tuple]:
+    def read_in_place(rows: Iterator[tuple]) -> Iterator[tuple]:
+        for (conv_id, divided), conversation in groupby(rows, itemgetter(0, 1)):
+            readings = (_read_back(template, *row[2:]) for row in conversation)
+            if divided:
+                yield from ((None, conv_id, *reading) for reading in readings)
+            else:
+                yield _summary(conv_id, readings), conv_id, *[None] * len(_Reading._fields)
+
+    def unite(rows: Iterator[tuple]) -> Iterator[tuple]:
         for conv_id, conversation in groupby(rows, itemgetter(0)):
-            turns, learned = hashlib.sha256(), hashlib.sha256()
-            n_turns = loss_chars = formatted_chars = n_out_of_order = 0
-            for expected, (_, position, in_order, segments) in enumerate(conversation):
-                if position != expected:
-                    raise InvalidInput(f"the turns of conversation {conv_id} are not together and in order")
-                text = "".join(segment["text"] for segment in segments)
-                for role, original in template.parse(text):
-                    turns.update(f"{role}\n{original}\n".encode())
-                    n_turns += 1
-                masked = template.unescaped("".join(segment["text"] for segment in segments if segment["loss"]))
-                learned.update(masked.encode())
-                loss_chars += len(masked)
-                formatted_chars += len(text)
-                n_out_of_order += not in_order
-            digests = turns.hexdigest(), loss_chars, learned.hexdigest()
-            finished = role in template.roles and template.roles[role].final
-            yield conv_id, n_turns, *digests, formatted_chars, n_out_of_order, finished
-
-    return map_rows(formatted.select("conv_id", "position", "in_order", "segments"), audit, _AUDIT)
+            yield _summary(conv_id, (_Reading(*row[1:]) for row in conversation))
+
+    turns = formatted.select("conv_id", "divided", "position", "in_order", "segments")
+    read = materialize(map_rows(turns, read_in_place, f"summary struct<{_AUDIT}>, conv_id long, {_READINGS}"), "audit")
+    divided = read.where("summary IS NULL").drop("summary").repartition("conv_id")
+    united = map_rows(divided.sortWithinPartitions("conv_id", "position"), unite, _AUDIT)
+    return read.where("summary IS NOT NULL").select("summary.*").union(united)
