@@ -55,6 +55,7 @@ DEFAULT_BIAS = -4.0
 
 _PLAIN = {ord(char): letter for table in (HOMOGLYPHS, SUBSTITUTES) for letter, chars in table.items() for char in chars}
 _LONE_NUMBER = re.compile(r"[0-9@$](?<![\w@$].)[0-9@$]*+(?!\w)")
+_SPACES = re.compile("  +")
 
 
 def _fold_character(char: str) -> str:
@@ -74,17 +75,17 @@ class _Folding(dict):
 _FOLDING = _Folding()
 
 
-def folded_words(text: str) -> list[str]:
-    """The words of a text without case, accents, invisible characters, homoglyphs and substituted digits.
+def fold(text: str) -> str:
+    """A text's words, one space apart, without case, accents, invisible characters, homoglyphs and digits for letters.
 
     A number that stands alone spells nothing, and becomes the word "2", whose digit stands for no letter.
     """
-    return _LONE_NUMBER.sub("2", text).translate(_FOLDING).split()
+    return _SPACES.sub(" ", _LONE_NUMBER.sub("2", text).translate(_FOLDING)).strip()
 
 
 def _pattern(entry: str) -> str:
     """What an entry looks like among space-separated words. A final ``*`` lets its last word go on."""
-    return " " + " ".join(folded_words(entry)) + ("" if entry.endswith("*") else " ")
+    return " " + fold(entry) + ("" if entry.endswith("*") else " ")
 
 
 class Matcher:
@@ -99,9 +100,9 @@ class Matcher:
                 self._automaton.add_word(pattern, (len(pattern), number))
         self._automaton.make_automaton()
 
-    def find(self, words: list[str]) -> list[int]:
+    def find(self, folded: str) -> list[int]:
         """The term number of each occurrence that does not lie inside an exception phrase."""
-        matches = list(self._automaton.iter(f" {' '.join(words)} ")) if len(self._automaton) else []
+        matches = list(self._automaton.iter(f" {folded} ")) if len(self._automaton) else []
         excused = [(end - length, end) for end, (length, number) in matches if number is None]
         ends = [end for _, end in excused]
         earliest = [*accumulate((start for start, _ in reversed(excused)), min, initial=math.inf)][::-1]
@@ -112,9 +113,9 @@ class Matcher:
         ]
 
 
-def length_factor(n_words: int, pivot: float) -> float:
+def length_factor(folded: str, pivot: float) -> float:
     """What one occurrence counts for: nearly 1 in a short text, and half in a text of ``pivot`` words."""
-    return pivot / (n_words + pivot)
+    return pivot / (folded.count(" ") + 1 + pivot)
 
 
 @dataclass(frozen=True)

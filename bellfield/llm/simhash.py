@@ -1,7 +1,8 @@
 """Near-duplicate documents by SimHash fingerprints, matched through Golay-code keys."""
 
-from collections.abc import Callable, Iterator
-from itertools import islice, repeat
+import re
+from collections.abc import Callable, Iterable, Iterator
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -17,24 +18,34 @@ from bellfield.llm.frames import id_and_text, map_rows, shuffles_released, sprea
 from bellfield.parallelism import task_count
 from bellfield.sources.storage import materialize, scratch_tables
 
-SHINGLES_PER_STEP = 1 << 15
 KEYS_PER_BLOCK = 1 << 16
 LINKS_HELD = 1 << 20
 EXPECTED_IN_SAMPLE = 32
+# Whole words of about 64 KB, which are too few to overflow a 16-bit count of votes.
+_STRETCH = re.compile(rb".{1,65536}\S*", re.DOTALL)
+
+
+def _shingles(text: bytes, length: int) -> Iterator[Iterable[bytes]]:
+    """All shingles of a text, a bounded stretch at a time. A text shorter than a shingle is one shingle."""
+    words, n_words = [], 0
+    for stretch in _STRETCH.finditer(text):
+        fresh = stretch[0].lower().split()
+        words, n_words = words[max(len(words) - length + 1, 0) :] + fresh, n_words + len(fresh)
+        yield map(b" ".join, zip(*(words[skip:] for skip in range(length))))
+    if 0 < n_words < length:
+        yield [b" ".join(words)]
 
 
 def fingerprint(text: bytes, shingle: int, seed: int) -> int:
     """The signed 64-bit number whose bits are those set in the XXH64 of over half the text's shingles.
 
-    Words are split at ASCII white space and lower-cased in A-Z. A text shorter than a shingle is one shingle.
+    Words are split at ASCII white space and lower-cased in A-Z.
     """
-    words = text.lower().split()
-    shingles = map(b" ".join, zip(*(islice(words, skip, None) for skip in range(min(shingle, len(words))))))
-    hashes = map(xxhash.xxh64_intdigest, shingles, repeat(seed))
     votes, n_shingles = np.zeros(64, dtype=np.int64), 0
-    while len(some := np.fromiter(islice(hashes, SHINGLES_PER_STEP), "<u8")):
-        votes += np.unpackbits(some.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.uint16)
-        n_shingles += len(some)
+    for shingles in _shingles(text, shingle):
+        hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(seed)), "<u8")
+        votes += np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.uint16)
+        n_shingles += len(hashes)
     return int.from_bytes(np.packbits(2 * votes > n_shingles), "little", signed=True)
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bellfield.llm.frames import map_rows, spread, utf8
-from bellfield.llm.lexicon import Lexicon, Matcher, folded_words, length_factor
+from bellfield.llm.lexicon import Lexicon, Matcher, fold, length_factor
 from bellfield.sources.storage import scratch_tables
 
 STEM_LENGTHS = (4, 5, 6, 7, 8)
@@ -36,8 +36,8 @@ def toxicity(text_col: str, lexicon: Lexicon = Lexicon()) -> Column:
         matcher, weights = Matcher(lexicon.weights, lexicon.exceptions), list(lexicon.weights.values())
 
         def evidence(text: pa.Scalar) -> float:
-            words = folded_words(text.as_py().decode(errors="replace"))
-            return sum(weights[term] for term in matcher.find(words)) * length_factor(len(words), lexicon.pivot)
+            folded = fold(text.as_py().decode(errors="replace"))
+            return sum(weights[term] for term in matcher.find(folded)) * length_factor(folded, lexicon.pivot)
 
         for texts in batches:
             yield pa.array(_sigmoid(lexicon.bias + np.fromiter(map(evidence, texts), float)))
@@ -92,8 +92,7 @@ def _matches(examples: DataFrame, lexicon: Lexicon) -> pa.Table:
     def match(rows: Iterator[tuple]) -> Iterator[tuple]:
         matcher = Matcher(lexicon.weights, lexicon.exceptions)
         for key, toxic, weight, words in rows:
-            words = words.split()
-            counts, factor = Counter(matcher.find(words)), length_factor(len(words), lexicon.pivot)
+            counts, factor = Counter(matcher.find(words)), length_factor(words, lexicon.pivot)
             yield key, toxic, weight, list(counts), [count * factor for count in counts.values()]
 
     keyed = spread(examples.select(F.xxhash64("toxic", "words"), "toxic", "weight", "words"))
@@ -148,15 +147,15 @@ def fit_lexicon(
     if (sample := _sample_labels(labels, max_examples // 2)) is None:
         return prior
 
-    def fold(rows: Iterator[tuple]) -> Iterator[tuple]:
+    def prepare(rows: Iterator[tuple]) -> Iterator[tuple]:
         for text, toxic, weight in rows:
-            words = folded_words(text.decode(errors="replace"))
-            yield toxic, weight, " ".join(words), len(set(words))
+            words = fold(text.decode(errors="replace"))
+            yield toxic, weight, words, len(set(words.split()))
 
     texts = spread(documents.select(F.col(id_col).alias("doc_id"), utf8(text_col).alias("text")))
     labelled = texts.join(F.broadcast(sample), "doc_id").drop("doc_id")
     with scratch_tables(documents.sparkSession, "lexicon") as keep:
-        examples = map_rows(labelled, fold, "toxic boolean, weight double, words string, n_distinct long")
+        examples = map_rows(labelled, prepare, "toxic boolean, weight double, words string, n_distinct long")
         examples = keep(examples.distinct())
         if examples.isEmpty():
             return prior
