@@ -8,6 +8,7 @@ a table, and meet the points by a join on the tile's key.
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import product
 
 import numpy as np
@@ -24,6 +25,14 @@ _KEY_BASE = 1 << 32
 _MAX_STEPS = (1 << 31) - 2
 
 
+def _centers(spacing: float, units_per_side: int, tiles: np.ndarray) -> np.ndarray:
+    """The ``tiles x units x 2`` centres of the tiles with these keys, ordered by x and then y."""
+    columns = (tiles + _KEY_BASE // 2) // _KEY_BASE
+    midpoints = spacing * np.column_stack([columns, tiles - columns * _KEY_BASE])
+    steps = np.indices((units_per_side, units_per_side)).reshape(2, -1).T
+    return midpoints[:, None, :] + spacing * ((2 * steps + 1) / units_per_side - 1)
+
+
 @dataclass(frozen=True)
 class Tiling:
     """Midpoints ``spacing`` apart. A tile spans twice that, with ``units_per_side`` evenly placed centres each way."""
@@ -51,13 +60,6 @@ class Tiling:
         in_range = (F.abs("x") < _MAX_STEPS * self.spacing) & (F.abs("y") < _MAX_STEPS * self.spacing)
         return F.when(in_range, F.filter(F.array(*corners), lambda corner: corner["share"] > 0))
 
-    def centers(self, tiles: np.ndarray) -> np.ndarray:
-        """The ``tiles x units x 2`` centres of the tiles with these keys, ordered by x and then y."""
-        columns = (tiles + _KEY_BASE // 2) // _KEY_BASE
-        midpoints = self.spacing * np.column_stack([columns, tiles - columns * _KEY_BASE])
-        steps = np.indices((self.units_per_side,) * 2).reshape(2, -1).T
-        return midpoints[:, None, :] + self.spacing * ((2 * steps + 1) / self.units_per_side - 1)
-
     def fit(self, samples: DataFrame, limit: int | None = None) -> DataFrame:
         """From rows of x, y and z: ``tile``, ``midpoint`` and the network's fields for each tile that can be fitted.
 
@@ -67,7 +69,8 @@ class Tiling:
         members = samples.where(is_finite("x", "y", "z")).select(
             F.inline(self.shares()), assemble(["x", "y"]).alias("features"), F.col("z").alias("label")
         )
-        networks = fit_around_centers(members, "tile", self.centers, self.width_factor, self.min_points, 2, limit)
+        centers_of = partial(_centers, self.spacing, self.units_per_side)
+        networks = fit_around_centers(members, "tile", centers_of, self.width_factor, self.min_points, 2, limit)
         column = f"shiftright(tile + {_KEY_BASE // 2}L, 32)"
         midpoint = ", ".join(f"{float(self.spacing)!r}d * ({n})" for n in (column, f"tile - {column} * {_KEY_BASE}L"))
         return networks.where("status = 'fitted'").selectExpr(
