@@ -80,3 +80,11 @@ def gain_of_moving(points, centers):
     """The share of the total squared distance that moving centres to their members' means removes."""
     step = kmeans_step(points, centers)
     return 1 - ((points - step.moved[step.owner]) ** 2).sum() / step.cost
+
+
+def group_offsets(design, labels, owner):
+    """Each group's offset and the RMSE, from one indicator column for every group but the first of the largest."""
+    counts = np.bincount(owner)
+    joint = np.hstack([design, np.eye(len(counts))[owner] * (np.arange(len(counts)) != counts.argmax())])
+    solution = solve(joint, labels)
+    return solution[design.shape[1] :], rmse(labels - joint @ solution)

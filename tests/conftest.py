@@ -54,13 +54,19 @@ def made_up_tables(tmp_path_factory):
     return Tables(folder)
 
 
+def given_tables(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR names no folder of sample tables")
+    return Tables(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
 @pytest.fixture(scope="session")
 def sample_tables():
-    return Tables(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return given_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def tables(request):
     if request.param == MADE_UP:
         return request.getfixturevalue("made_up_tables")
-    return Tables(Path(os.environ["TEST_DATA_DIR"]) / request.param)
+    return given_tables(request.param)

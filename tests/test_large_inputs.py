@@ -1,6 +1,7 @@
 """The routes that only large or skewed input takes, forced by low limits, give the same exact results."""
 
 from datetime import datetime, timedelta
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -10,11 +11,24 @@ from pyspark.sql import functions as F
 from bellfield import GaussianNetwork, Network
 from bellfield.errors import InvalidInput, NotConverged
 from bellfield.functions.scoring import prediction
-from bellfield.operators import hot_groups, medians, per_group, samples, training
+from bellfield.operators import (
+    block_products,
+    group_offsets,
+    hot_groups,
+    large_solver,
+    medians,
+    per_group,
+    samples,
+    seeding,
+    training,
+)
 from bellfield.operators.as_of import Timeline, join_as_of
+from bellfield.operators.fine_tuning import fine_tune
 from bellfield.operators.groups import estimate_locations, top_per_group
 from bellfield.operators.large_solver import solve_iteratively
+from bellfield.operators.refitting import refit_robustly
 from bellfield.operators.samples import Samples
+from bellfield.operators.tiles import Tiling
 from tests import brute_force
 from tests.support import assert_same_rows, close, frame, plan_of
 
@@ -155,12 +169,105 @@ def test_skipping_remote_units_does_not_change_the_weights(spark):
     assert fitted.getCoefficients() == close(brute_force.fit(points, labels, centers, 1).weights)
 
 
-def test_too_many_units_for_a_direct_solution_are_solved_iteratively(spark, monkeypatch):
+def rough_surface(n_centers):
+    random = np.random.default_rng(10)
+    points = np.tile(random.random((1500, 2)) * [8, 1], (2, 1))
+    labels = 300 + 40 * np.sin(3 * points).sum(axis=1) + random.normal(0, 5, len(points))
+    return points, labels, brute_force.kmeans_steps(points, points[:n_centers], 3)[-1].moved
+
+
+@pytest.mark.parametrize("width_factor", [1, 3, 5])
+def test_too_many_units_for_a_direct_solution_still_get_least_squares(spark, monkeypatch, width_factor):
+    monkeypatch.setattr(training, "MAX_DIRECT_UNITS", 10)
+    monkeypatch.setattr(block_products, "GROUP_SIZE", 16)
+    points, labels, centers = rough_surface(200)
+    estimator = GaussianNetwork(initialCenters=centers, maxIter=0, widthFactor=width_factor)
+    fitted = estimator.fit(frame(spark, 1, features=points, label=labels))
+    expected = brute_force.fit(points, labels, centers, width_factor)
+    assert fitted.getWeightTol() == 1e-7
+    assert fitted.summary.rmse == close(expected.rmse(points, labels), rel=1e-9)
+    assert fitted.network.predict(points + 0.01) == close(expected.predict(points + 0.01), abs=1e-4)
+    assert np.linalg.norm(fitted.network.weights - expected.weights) < 1e-6 * np.linalg.norm(expected.weights)
+
+
+def test_a_network_beyond_the_room_for_its_products_converges_or_says_so(spark, monkeypatch):
+    monkeypatch.setattr(block_products, "MAX_BYTES", 25_000)
+    points, labels, centers = rough_surface(100)
+    source = Samples(frame(spark, features=points, label=labels), label="label")
+    narrow, wide = (brute_force.fit(points, labels, centers, width_factor) for width_factor in (1.2, 5))
+    fit = large_solver.minimize_error(source, Network(*narrow[:3]))
+    assert fit.n_steps > 5 and fit.network.predict(points) == close(narrow.predict(points), abs=1e-4)
+    monkeypatch.setattr(large_solver, "MAX_STEPS", 5)
+    with pytest.raises(NotConverged, match="did not converge in 5 steps"):
+        large_solver.minimize_error(source, Network(*wide[:3]))
+
+
+def test_large_robust_refits_equal_direct_ones_even_with_twin_and_unreached_units(spark, monkeypatch):
+    points, labels, centers = rough_surface(40)
+    network = Network([*centers, centers[0], [1e3, 1e3]], np.full(42, 0.5), np.zeros(42))
+    source = Samples(frame(spark, features=points, label=labels), label="label")
+    direct = refit_robustly(source, network, threshold=3.0, n_fits=2)
     monkeypatch.setattr(training, "MAX_DIRECT_UNITS", 10)
-    points = np.tile(np.random.default_rng(10).random((300, 2)), (4, 1))
-    labels, centers = 2 + points[:, 0], points[:30]
-    fitted = GaussianNetwork(initialCenters=centers, maxIter=0).fit(frame(spark, features=points, label=labels))
-    assert fitted.summary.rmse == close(brute_force.fit(points, labels, centers, 1).rmse(points, labels), rel=1e-4)
+    for large, expected in zip(refit_robustly(source, network, threshold=3.0, n_fits=2), direct, strict=True):
+        assert large.predict(points) == close(expected.predict(points))
+        assert large.weights == close(expected.weights, rel=1e-2, abs=1e-6)
+
+
+@pytest.mark.parametrize("settings", [{"numGauss": 3, "maxIter": 2}, {"initialCenters": [[1.0], [9.0]], "maxIter": 0}])
+def test_a_fit_computes_a_shuffled_input_once(spark, settings):
+    n_computed = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            n_computed.add(len(batch))
+            yield batch
+
+    rows = spark.range(500).selectExpr("array(double(id)) AS features", "id AS label")
+    shuffled = rows.mapInArrow(count, rows.schema).repartition(2, "label").mapInArrow(count, rows.schema)
+    GaussianNetwork(**settings).fit(shuffled)
+    assert n_computed.value == 2 * 500
+
+
+def test_large_summaries_do_not_number_one_per_partition(spark):
+    source = Samples(spark.range(1000, numPartitions=40).selectExpr("array(double(id)) AS features"))
+    tasks = source.reduce(lambda block: {TaskContext.get().partitionId()}, set.union, summary_bytes=200 << 20)
+    assert len(tasks) == samples.TASKS_PER_CORE * spark.sparkContext.defaultParallelism
+
+
+def test_thousands_of_centres_are_picked_in_few_rounds(monkeypatch):
+    searches = Mock(wraps=seeding.nearest)
+    monkeypatch.setattr(seeding, "nearest", searches)
+    points = np.random.default_rng(21).random((9000, 2))
+    assert len(np.unique(seeding.pick_spread_out(points, np.ones(9000), 4000, 0), axis=0)) == 4000
+    assert searches.call_count < 400
+    assert len(seeding.pick_spread_out(np.tile(points[:70], (3, 1)), np.ones(210), 4000, 0)) == 70
+
+
+@pytest.mark.parametrize("limit", [None, 100])
+def test_offsets_are_exact_for_groups_summed_up_in_parts(spark, monkeypatch, limit):
+    monkeypatch.setattr(group_offsets, "ROWS_PER_STEP", 250)
+    points, labels, centers = rough_surface(20)
+    owner = np.repeat([0, 1, 2, 3, 4], [1, 1200, 1200, 590, 9])
+    units, labels = brute_force.fit(points, labels, centers), labels + 25 * owner
+    rows = frame(spark, k=owner - 2, features=points, label=labels)
+    fit = group_offsets.fit_group_offsets(rows, "k", Network(*units[:3]), limit=limit)
+    offsets, error = brute_force.group_offsets(units.design(points), labels, owner)
+    assert [row.offset for row in sorted(fit.offsets.collect())] == close(offsets) and fit.rmse == close(error)
+
+
+def test_hot_tiles_around_the_origin_equal_ordinary_ones(spark):
+    x, y = np.vstack([np.random.default_rng(22).uniform(-2, 2, (1500, 2)), np.full((60, 2), 21.0)]).T
+    rows, tiling = frame(spark, x=x, y=y, z=x * y), Tiling(spacing=2.0, units_per_side=2)
+    together, split = (tiling.fit(rows, limit).toArrow() for limit in (None, 500))
+    assert sorted(together["midpoint"].to_pylist()) == [[i, j] for i in (-2, 0, 2) for j in (-2, 0, 2)]
+    assert_same_rows(split, together)
+
+
+def test_fine_tuning_says_when_its_passes_ran_out(spark, caplog):
+    points, labels, centers = rough_surface(5)
+    source = Samples(frame(spark, features=points, label=labels), label="label")
+    assert not fine_tune(source, Network(centers, np.ones(5), np.zeros(5)), max_passes=1).converged
+    assert "without converging" in caplog.text
 
 
 def test_a_solver_that_runs_out_of_steps_says_so(spark):

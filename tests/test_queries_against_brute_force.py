@@ -1,7 +1,8 @@
 """The queries that SQL cannot state, checked against plain NumPy or against the laws they must obey."""
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
+from itertools import product
 
 import numpy as np
 import pytest
@@ -17,6 +18,7 @@ from bellfield.plans import (
     refitting,
     scoring,
     streams,
+    surveys,
     training,
     tuning,
 )
@@ -38,6 +40,24 @@ def saved_model(spark, purpose, name="model"):
     return GaussianNetworkModel.load(str(latest_folder(spark, purpose) / name))
 
 
+def written(spark, purpose, name):
+    return spark.read.parquet(str(latest_folder(spark, purpose) / name)).toArrow()
+
+
+def assert_saved(spark, purpose, expected):
+    network = saved_model(spark, purpose).network
+    assert network.centers == close(expected.centers) and network.sigma == close(expected.sigma)
+    assert_weights(network.weights, expected.weights)
+    assert network.intercept == 0
+
+
+def assert_unusable_points_set_aside(spark, tables, purpose):
+    expected = tables.query("""SELECT point_id, if(isfinite(x) AND isfinite(y), 'bad_label', 'bad_feature') AS status
+        FROM survey_points WHERE (isfinite(x) AND isfinite(y) AND isfinite(z)) IS NOT TRUE""")
+    set_aside = written(spark, purpose, "quarantine")
+    assert_same_rows(set_aside.select([0, set_aside.num_columns - 1]).rename_columns(expected.column_names), expected)
+
+
 def assert_weights(actual, expected):
     assert np.asarray(actual) == close(expected, rel=1e-6, abs=1e-8 * np.abs(expected).max())
 
@@ -219,9 +239,10 @@ def test_fit_given_centers(spark, run, tables):
     assert result["slot"].to_pylist() == list(range(result.num_rows))
     assert np.array_equal(stacked(result, "center_x", "center_y"), expected.centers)
     assert np.array_equal(saved_model(spark, "fit-given-centers").network.centers, expected.centers)
+    assert_unusable_points_set_aside(spark, tables, "fit-given-centers")
 
 
-def test_fit_sparse_vectors(run, tables):
+def test_fit_sparse_vectors(spark, run, tables):
     def dense(vector):
         if not vector or vector["dim"] != 256 or vector["indices"] is None or vector["entries"] is None:
             return None
@@ -235,6 +256,10 @@ def test_fit_sparse_vectors(run, tables):
     values = values[np.isfinite(values).all(axis=1)]
     expected = brute_force.fit(values[:, :-1], values[:, -1], tables.centers("sparse"))
     assert_units(run(training.fit_sparse_vectors, "unit_id"), expected)
+    assert_saved(spark, "fit-sparse-vectors", expected)
+    statuses = written(spark, "fit-sparse-vectors", "quarantine")["status"].to_pylist()
+    assert len(statuses) == len(rows) - len(values)
+    assert statuses.count("malformed_vector") == sum(point is None or not np.isfinite(point).all() for point, _ in rows)
 
 
 def test_fit_standardized_features(run, tables):
@@ -257,6 +282,7 @@ def test_resample_table(spark, run, tables):
     assert column(result, "height")[located] == close(expected, abs=1e-6)
     misses = column(result, "z") - column(result, "height")
     assert rmse(misses[np.isfinite(misses)]) < z.std() / 2
+    assert_unusable_points_set_aside(spark, tables, "resample-table")
 
 
 def test_fit_with_settings(run, tables):
@@ -280,12 +306,15 @@ def test_fit_with_settings(run, tables):
     assert len(set(searches)) == len(searches)
 
 
-def test_fit_per_survey(run, tables):
+def test_fit_per_survey(spark, run, tables):
     result, (all_points, all_z) = run(training.fit_per_survey), tables.heights()
-    surveys = tables.measured()["survey_id"].to_numpy()
-    assert dict(zip(result["survey_id"].to_pylist(), result["n_points"].to_pylist())) == Counter(surveys.tolist())
+    keys = tables.measured()["survey_id"].to_numpy()
+    assert dict(zip(result["survey_id"].to_pylist(), result["n_points"].to_pylist())) == Counter(keys.tolist())
+    fitted = result.filter(result["centers"].is_valid()).select(["survey_id", "centers", "sigma", "weights"])
+    stored = written(spark, "fit-per-survey", "networks").drop_columns("intercept")
+    assert_same_rows(stored, fitted.rename_columns({"weights": "coefficients"}))
     for row in result.to_pylist():
-        points, z = all_points[surveys == row["survey_id"]], all_z[surveys == row["survey_id"]]
+        points, z = all_points[keys == row["survey_id"]], all_z[keys == row["survey_id"]]
         if len(np.unique(points, axis=0)) < 20:
             assert list(row.values())[2:] == ["too_few", None, None, None, None]
             continue
@@ -354,12 +383,13 @@ def test_incremental_weight_refit(spark, run, tables):
         assert model.getCoefficients() == version["weight"].to_pylist()
 
 
-def test_warm_start_refit(run, tables):
+def test_warm_start_refit(spark, run, tables):
     result, (points, z) = run(refitting.warm_start_refit, "unit_id"), tables.heights()
     centers = brute_force.kmeans_steps(points, tables.model("terrain_old").centers)[-1].moved
     expected = brute_force.fit(points, z, centers)
     assert_units(result, expected)
     assert stacked(result, "center_x", "center_y") == close(expected.centers, rel=1e-12)
+    assert_saved(spark, "warm-start-refit", expected)
 
 
 def test_select_units_greedily(run, tables):
@@ -405,7 +435,7 @@ def test_grow_network_adaptively(run, tables):
         centers = np.vstack([centers, points[farthest]])
 
 
-def test_fine_tune_network(run, tables):
+def test_fine_tune_network(spark, run, tables):
     result, (points, z) = run(refitting.fine_tune_network, "unit_id"), tables.heights()
     tuned = Model(stacked(result, "center_x", "center_y"), column(result, "sigma"), column(result, "weight"))
     start_rmse = tables.model("terrain_small").refit(points, z).rmse(points, z)
@@ -413,6 +443,7 @@ def test_fine_tune_network(run, tables):
     assert column(result, "start_rmse") == close(start_rmse)
     assert column(result, "final_rmse") == close(tuned.rmse(points, z))
     assert tuned.rmse(points, z) <= 0.9 * start_rmse
+    assert_saved(spark, "fine-tune-network", tuned)
 
 
 def test_width_factor_sweep(spark, run, tables):
@@ -559,3 +590,106 @@ def test_stream_online_centers(run, tables):
     assert counts.min() > 0 and counts.sum() == len(points)
     assert counts @ centers / len(points) == close(points.mean(axis=0), rel=1e-11)
     assert sq_dists(points, centers).min(axis=1).mean() < 0.3 * points.var(axis=0).sum()
+
+
+def test_survey_height_offsets(spark, run, tables):
+    result, (points, z) = run(surveys.survey_height_offsets, "survey_id"), tables.heights()
+    keys, owner, counts = np.unique(tables.measured()["survey_id"], return_inverse=True, return_counts=True)
+    offsets, error = brute_force.group_offsets(tables.model("terrain").design(points), z, owner)
+    assert (result["survey_id"].to_pylist(), result["n_points"].to_pylist()) == (keys.tolist(), counts.tolist())
+    assert np.flatnonzero(result["is_anchor"]).tolist() == [counts.argmax()]
+    assert column(result, "height_offset") == close(offsets, abs=1e-6)
+    assert column(result, "train_rmse") == close(error)
+    corrected = written(spark, "survey-height-offsets", "corrected")
+    assert np.sort(column(corrected, "corrected_z")) == close(np.sort(z - offsets[owner]))
+
+
+def test_repair_survey_heights(spark, run, tables):
+    result, units = run(surveys.repair_survey_heights), tables.model("terrain")
+    distinct = tables.query("SELECT DISTINCT point_id, survey_id, x, y, z FROM survey_points")
+    assert_same_rows(result.select(distinct.column_names), distinct)
+    points, z = stacked(result, "x", "y"), column(result, "z")
+    covered = (sq_dists(points, units.centers) <= units.sigma**2).any(axis=1)
+    usable = covered & np.isfinite(z)
+    misses = np.abs(z - units.refit(points[usable], z[usable]).predict(points))
+    kept = usable & (misses <= 3 * rmse(misses[usable]))
+    reasons = {"no_position": ~np.isfinite(points).all(axis=1), "uncovered": ~covered, "filled": ~usable, "spike": ~kept}
+    assert result["status"].to_pylist() == np.select(list(reasons.values()), list(reasons), "kept").tolist()
+    heights = np.select([kept, covered], [z, units.refit(points[kept], z[kept]).predict(points)], np.nan)
+    assert column(result, "height") == close(heights)
+    assert_same_rows(written(spark, "repair-survey-heights", "repaired"), result.filter(covered))
+    assert_same_rows(written(spark, "repair-survey-heights", "quarantine"), result.filter(~covered))
+
+
+def test_resample_tiled_surface(spark, run, tables):
+    def shares(point):
+        for step in product((0, 1), repeat=2) if np.isfinite(point).all() else ():
+            midpoint = 2000 * (np.floor(point / 2000) + step)
+            if share := np.maximum(0, 1 - np.abs(point - midpoint) / 2000).prod():
+                yield tuple(midpoint), share
+
+    result, (points, z) = run(surveys.resample_tiled_surface, "target_id"), tables.heights()
+    members, tiles = defaultdict(list), {}
+    for row, point in enumerate(points):
+        for midpoint, _ in shares(point):
+            members[midpoint].append(row)
+    for midpoint, rows in members.items():
+        if len(rows) >= 50:
+            centers, mean = np.array(list(product((-1500, -500, 500, 1500), repeat=2))) + midpoint, z[rows].mean()
+            tiles[midpoint] = brute_force.fit(points[rows], z[rows] - mean, centers)._replace(intercept=mean)
+
+    targets = tables.query("FROM resample_points ORDER BY target_id")
+    for row, point in zip(result.to_pylist(), stacked(targets, "x", "y"), strict=True):
+        parts = np.array([(tiles[tile].predict(point[None])[0], share) for tile, share in shares(point) if tile in tiles])
+        assert row["n_tiles"] == len(parts)
+        assert row["prediction"] == (close(np.average(parts[:, 0], weights=parts[:, 1])) if len(parts) else None)
+    assert set(map(tuple, written(spark, "resample-tiled-surface", "tiles")["midpoint"].to_pylist())) == set(tiles)
+    assert_same_rows(written(spark, "resample-tiled-surface", "scored"), result)
+
+
+def test_select_feature_columns(spark, run, tables):
+    result, (points, labels, rows) = run(tuning.select_feature_columns, "round_no", "feature_no"), tables.vectors()
+    test, tried = rows["row_id"].to_numpy() % 5 == 0, {}
+
+    def error(chosen):
+        model = brute_force.fit(points[~test][:, chosen], labels[~test], tables.centers("vector")[:, chosen])
+        return tried.setdefault(tuple(chosen), (model.rmse(points[test][:, chosen], labels[test]), model))[0]
+
+    remaining, expected = list(range(8)), []
+    for round_no in range(1, 8):
+        without = {feature: error([other for other in remaining if other != feature]) for feature in remaining}
+        loser, before = min(without, key=without.get), error(remaining)
+        expected += [[round_no, no, close(before), close(after), no == loser] for no, after in without.items()]
+        remaining.remove(loser)
+    assert [list(row.values()) for row in result.to_pylist()] == expected
+    best = min(tried, key=lambda chosen: tried[chosen][0])
+    assembler, model = PipelineModel.load(str(latest_folder(spark, "select-feature-columns") / "chain")).stages
+    assert assembler.getInputCols() == [f"feature_{position}" for position in best]
+    assert_weights(model.getCoefficients(), tried[best][1].weights)
+
+
+def test_feature_response_curves(run, tables):
+    result, (points, *_) = run(evaluation.feature_response_curves, "feature_no", "step_no"), tables.vectors(labeled=False)
+    model, expected = tables.model("vector"), []
+    for feature, step in product(range(8), range(21)):
+        value = points[:, feature].min() + step * np.ptp(points[:, feature]) / 20
+        predictions = model.predict(np.where(np.arange(8) == feature, value, points))
+        expected.append([feature, step, value, predictions.mean(), predictions.std()])
+    assert stacked(result, *result.column_names) == close(np.array(expected))
+
+
+def test_resample_grids_sets_invalid_requests_aside(spark, run, tables):
+    scored = set(run(grids.resample_grids)["grid_id"].to_pylist())
+    invalid = tables.query("""FROM grid_requests
+        WHERE (isfinite(x0) AND isfinite(y0) AND isfinite(spacing) AND spacing > 0 AND nx > 0 AND ny > 0) IS NOT TRUE""")
+    set_aside = written(spark, "resample-grids", "quarantine")
+    assert_same_rows(set_aside.drop_columns("status"), invalid)
+    assert "ok" not in set_aside["status"].to_pylist() and scored.isdisjoint(invalid["grid_id"].to_pylist())
+
+
+def test_read_resample_files_sets_unusable_lines_aside(spark, run, tables):
+    run(files.read_resample_files)
+    lines = tables.query("SELECT file_name, raw_line FROM resample_lines WHERE raw_line != ''")
+    usable = [np.isfinite(numbers_in(line)[:2]).sum() == 2 for line in lines["raw_line"].to_pylist()]
+    set_aside = written(spark, "read-resample-files", "quarantine")
+    assert_same_rows(set_aside.select(lines.column_names), lines.filter(~np.array(usable)))

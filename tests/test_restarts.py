@@ -1,7 +1,7 @@
 """Jobs with stored state give the same result after a stop, a replayed batch or a repeated delivery."""
 
 from dataclasses import replace
-from datetime import datetime
+from datetime import date, datetime
 from types import SimpleNamespace
 
 import numpy as np
@@ -16,9 +16,9 @@ from bellfield.operators.samples import Samples
 from bellfield.sources.keyed_table import KeyedTable
 from bellfield.sources.point_files import read_predictions
 from bellfield.sources.storage import Journal, new_folder, shared_root
-from bellfield.streaming.learning import OnlineCenters, unit_widths
-from bellfield.streaming.monitoring import survey_alerts
-from bellfield.streaming.running import watch_lines
+from bellfield.streaming.learning import OnlineCenters, refit_weights, unit_widths
+from bellfield.streaming.monitoring import daily_errors, survey_alerts
+from bellfield.streaming.running import StreamJob, watch_lines, watch_table
 from bellfield.streaming.scoring import resample_arriving_lines, upsert_predictions
 from tests import brute_force
 from tests.support import close, frame, snapshot
@@ -157,3 +157,67 @@ def test_online_centres_follow_rows_into_new_regions(spark, tmp_path):
         OnlineCenters(spark, str(tmp_path), n_centers=3, dimension=2).absorb(batch, batch_id)
     learned = OnlineCenters(spark, str(tmp_path), n_centers=3, dimension=2).table().select("center", "n_absorbed")
     assert sorted(learned.collect()) == [(close(POINTS.mean(axis=0) + offset), 600) for offset in (0, 100, 200)]
+
+
+def test_small_upserts_leave_a_large_table_unwritten(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["id"])
+    table.upsert(spark.range(100_000).selectExpr("id", "xxhash64(id) AS v"), 0)
+    [base] = table.parts()
+    for batch_id in range(1, 51):
+        table.upsert(spark.sql(f"SELECT {batch_id % 20}L AS id, {batch_id}L AS v"), batch_id)
+    assert table.parts()[0] == base and len(table.parts()) <= 16
+    assert sorted(table.read().where("id < 20").collect()) == sorted((n % 20, n) for n in range(31, 51))
+    assert table.read().count() == 100_000
+
+
+def test_a_backlog_is_worked_off_in_batches_of_bounded_bytes(spark, tmp_path):
+    spark.range(300, numPartitions=3).write.parquet(str(tmp_path / "inbox"))
+    sizes, stream = [], watch_table(spark, str(tmp_path / "inbox"), "id long", max_bytes_per_batch=1000)
+    StreamJob(stream, lambda batch, _: sizes.append(batch.count())).start(str(tmp_path / "state")).awaitTermination()
+    assert sizes == [100, 100, 100]
+
+
+@pytest.fixture
+def run_on_dirty_rows(spark, tmp_path):
+    """Runs a job on a delivery of only unusable rows, and after a restart on those again with two sound rows."""
+
+    def run(build, labels_matter=False):
+        bad = [None, np.nan, np.inf, -np.inf]
+        dirty = [(None, features, 7.0) for features in (None, [], [1.0], [1.0, 2.0, 3.0])]
+        dirty += [(value, [value, 0.0], 7.0) for value in bad] + [(1.0, [1.0, 0.0], z) for z in bad if labels_matter]
+        for rows in (dirty, [*dirty, (0.0, [0.0, 0.0], 103.0), (0.0, [2.0, 0.0], 103.0)]):
+            x, features, z = map(list, zip(*rows))
+            ids, ones, times = np.arange(len(rows)), np.ones(len(rows), int), [datetime(2025, 3, 1)] * len(rows)
+            columns = {"point_id": ids, "target_id": ids, "survey_id": ones, "measured_at": times, "requested_at": times}
+            stream = deliver(spark, tmp_path, x=x, y=ones * 1.0, features=features, z=z, **columns)
+            build(stream).start(str(tmp_path / "checkpoint")).awaitTermination()
+
+    return run
+
+
+@pytest.mark.parametrize(
+    ("job", "arguments", "keys", "expected"),
+    [
+        (daily_errors, [FLAT], ["measured_day"], (date(2025, 3, 1), 2, 3, 3, 3)),
+        (survey_alerts, [FLAT], ["survey_id"], (1, 2, 3, False)),
+        (upsert_predictions, [FLAT], ["x", "y"], (9, 0, 1, 2, 103, 100)),
+        (unit_widths, [np.array([[1.0, 0.0]]), 3], ["unit_id"], (0, 2, 1, 3)),
+    ],
+)
+def test_tables_are_kept_from_usable_rows_only(spark, tmp_path, run_on_dirty_rows, job, arguments, keys, expected):
+    table = KeyedTable(spark, str(tmp_path / "table"), keys)
+    run_on_dirty_rows(lambda stream: job(stream, *arguments, table), job in (daily_errors, survey_alerts))
+    assert table.read().collect() == [expected]
+
+
+def test_weights_are_learned_from_usable_rows_only(spark, tmp_path, run_on_dirty_rows):
+    refit = IncrementalRefit(spark, GaussianNetworkModel(FLAT, labelCol="z"), str(tmp_path / "refit"))
+    run_on_dirty_rows(lambda stream: refit_weights(stream, refit), labels_matter=True)
+    [last] = refit.versions(last=1)
+    assert (last.n_rows, last.weights) == (2, close(brute_force.solve(np.exp([[0.0], [-4.0]]), [103, 103])))
+
+
+def test_centres_are_learned_from_usable_rows_only(spark, tmp_path, run_on_dirty_rows):
+    centers = OnlineCenters(spark, str(tmp_path / "centers"), n_centers=1, dimension=2)
+    run_on_dirty_rows(centers.learn_from)
+    assert centers.table().collect() == [(0, [1, 0], 2)]
