@@ -7,6 +7,7 @@ Each Newton step on it is one Spark aggregation, and the driver holds a few numb
 
 import math
 from collections.abc import Callable, Iterator, Mapping, Sequence
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +24,9 @@ from bellfield.sources.tables import collect_at_most, table_of_columns
 MAX_SOURCES = 1_000_000
 MAX_STEPS = 200
 BATCH_BYTES = 1 << 20
+# Rounding tries so many alternatives while it misses a stratum's tokens by more than this share.
+SECOND_CHANCES = 8
+CLOSE_ENOUGH = 1e-3
 
 type Weights = Mapping[str | None, float] | Callable[[list[str | None]], Sequence[float]]
 
@@ -103,24 +107,30 @@ def _with_source_facts(rows: DataFrame, facts: DataFrame) -> DataFrame:
 
 
 def round_rates(rates: np.ndarray, sizes: np.ndarray, draws: np.ndarray) -> np.ndarray:
-    """Round each rate up or down so that the tokens taken stay as near their expectation as whole documents allow.
+    """Round each rate up or down so that the tokens taken stay near their expectation.
 
     Documents are offered the extra copy in Pareto order (Rosén, 1997), which given uniform ``draws`` picks each about
-    as often as its rate's fraction says. One that no longer fits is passed over; in the end, the first of
-    those that would overshoot by less than is missing is taken after all.
+    as often as its rate's fraction says. One that no longer fits is passed over. That may leave a gap which only a
+    large document can close, so the first few that were passed over are each tried at the head of the queue too.
     """
     copies, fractions = np.divmod(rates, 1.0)
-    left = float(fractions @ sizes)
     open_rows = np.flatnonzero(fractions > 0)
     odds = np.log(draws / (1 - draws))[open_rows] - np.log(fractions[open_rows]) + np.log1p(-fractions[open_rows])
-    passed = []
-    for row in open_rows[np.argsort(odds, kind="stable")].tolist():
-        if sizes[row] <= left:
-            copies[row] += 1
-            left -= sizes[row]
-        else:
-            passed.append(row)
-    copies[[row for row in passed if sizes[row] < 2 * left][:1]] += 1
+    queue, size_of = open_rows[np.argsort(odds, kind="stable")].tolist(), sizes.tolist()
+
+    def fill(taken: set[int]) -> tuple[float, set[int]]:
+        left = float(fractions @ sizes) - sum(size_of[row] for row in taken)
+        for row in queue:
+            if size_of[row] <= left and row not in taken:
+                taken.add(row)
+                left -= size_of[row]
+        return abs(left), taken
+
+    gap, taken = fill(set())
+    for passed_over in [row for row in queue if row not in taken][:SECOND_CHANCES]:
+        if gap > CLOSE_ENOUGH * (rates @ sizes):
+            gap, taken = min((gap, taken), fill({passed_over}), key=itemgetter(0))
+    copies[list(taken)] += 1
     return copies.astype(np.int64)
 
 

@@ -61,3 +61,8 @@ def test_an_empty_table_and_a_negative_weight(spark):
     assert mix_sources(table(spark, [], SIZED), {}, size=F.col("tokens")).collect() == []
     with pytest.raises(InvalidSettings):
         mix_sources(table(spark, [(1, "a", None)], SIZED), {"a": -1}, size=F.col("tokens"))
+
+
+def test_small_documents_make_room_for_a_large_one_that_the_target_needs():
+    rates, sizes = np.array([0.9, 0.5, 0.5, 0.5, 0.5]), np.array([1000, 100, 100, 100, 100])
+    assert round_rates(rates, sizes, np.array([0.99, 0.1, 0.2, 0.3, 0.4])) @ sizes == 1100
