@@ -8,6 +8,7 @@ a stated gradient, which is cheaper and keeps units that see few rows near their
 """
 
 import logging
+from collections import deque
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -24,7 +25,9 @@ from bellfield.operators.samples import Samples
 log = logging.getLogger(__name__)
 
 WEIGHT_TOL = 1e-7
-MAX_STEPS = 500
+MAX_STEPS = 300
+# Rounding lets directions lose their conjugacy, so each is cleared of as many earlier ones as fit in these bytes.
+HISTORY_BYTES = 128 << 20
 PRODUCT_TILE_ROWS = 256
 # The error counts as minimal when this many steps in a row, or a tenth of all, have together gained next to nothing.
 SETTLED_STEPS = 3
@@ -92,7 +95,7 @@ def minimize_error(
     square, and the next one promises no more. A fit that does not get there raises ``NotConverged``.
     """
     weights, direction = np.zeros((2, units.n_units))
-    gains, promise = [], np.inf
+    gains, history = [], deque(maxlen=1 + HISTORY_BYTES // (2 * weights.nbytes))
 
     def probe(activations: np.ndarray, labels: np.ndarray, ids: np.ndarray) -> list[np.ndarray]:
         return [labels - activations @ weights[ids], activations @ direction[ids], labels]
@@ -104,13 +107,15 @@ def minimize_error(
             step = slope @ direction / curvature if curvature else 0.0
             gains.append(step * step * curvature)
             weights, slope = weights + step * direction, slope - step * bend
-            guided, last_promise = factor.solve(slope), promise
-            promise = slope @ guided
+            history.append((direction, bend / (curvature or 1.0)))
+            direction = factor.solve(slope)
+            promise = slope @ direction
             unsettled = promise + sum(gains[-max(SETTLED_STEPS, n_steps // 10) :])
             if promise <= 0 or unsettled <= tolerance**2 * label_squares:
                 rmse = float(np.sqrt(max(error - gains[-1], 0.0) / n_rows))
                 return IterativeFit(units.with_weights(weights), rmse, n_steps)
-            direction = guided + direction * promise / last_promise
+            for earlier, scaled_bend in history:
+                direction = direction - earlier * (direction @ scaled_bend)
     raise NotConverged(
         f"the weights of {units.n_units} units did not converge in {MAX_STEPS} steps: predictions still move by"
         f" {np.sqrt(unsettled / label_squares):.3g} of the labels' size, but the tolerance is {tolerance}"
