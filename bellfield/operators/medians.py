@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 
 from bellfield.functions.columns import named, quoted
 from bellfield.operators.hot_groups import HotGroups, find_hot_groups
-from bellfield.sources.storage import materialize, persisted
+from bellfield.sources.storage import materialize, persisted, scratch_tables
 
 SAMPLE_SIZE = 250_000
 LADDER_STEPS = 1000
@@ -65,11 +65,12 @@ def _narrow(values: DataFrame, brackets: DataFrame, hot: HotGroups, n_narrowed:
 
 def _hot_medians(values: DataFrame, hot: HotGroups) -> DataFrame:
     brackets = hot.sizes.selectExpr("key", "n_rows", "double('-inf') AS low", "double('inf') AS high")
-    for n_narrowed in range(math.ceil(math.log(hot.limit / hot.largest, NARROWING))):
-        brackets = materialize(_narrow(values, brackets, hot, n_narrowed), "median-brackets")
     median = """if(2 * greatest(count_if(value < low), count_if(value > high)) < count(*),
         median(greatest(low, least(high, value))), raise_error('a bracket missed the median'))"""
-    return materialize(hot.join(values, brackets).groupBy("key").agg(*named(**_MOMENTS, median=median)), "medians")
+    with scratch_tables(values.sparkSession, "median-brackets") as keep:
+        for n_narrowed in range(math.ceil(math.log(hot.limit / hot.largest, NARROWING))):
+            brackets = keep(_narrow(values, brackets, hot, n_narrowed))
+        return materialize(hot.join(values, brackets).groupBy("key").agg(*named(**_MOMENTS, median=median)), "medians")
 
 
 def _summarize_hot(values: DataFrame, hot: HotGroups) -> DataFrame:

@@ -32,7 +32,7 @@ def stream_resample_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     folder, surface = new_folder(spark, "stream-resample-files"), stored_network(spark, sf_dir, "terrain")
     output, rejects = f"{folder}/predictions", f"{folder}/quarantine"
     lines = read_table(spark, sf_dir, "resample_lines")
-    replay_files(lines, folder, lambda stream: resample_arriving_lines(stream, surface, output, rejects))
+    replay_files(lines, lambda stream: resample_arriving_lines(stream, surface, output, rejects))
     return read_predictions(spark, output)
 
 
@@ -45,7 +45,7 @@ def stream_upsert_predictions(spark: SparkSession, sf_dir: str) -> DataFrame:
     folder, surface = new_folder(spark, "stream-upsert-predictions"), stored_network(spark, sf_dir, "terrain")
     table = KeyedTable(spark, f"{folder}/locations", ["x", "y"])
     requests = read_table(spark, sf_dir, "resample_points")
-    replay_table(requests, "requested_at", folder, lambda stream: upsert_predictions(stream, surface, table))
+    replay_table(requests, "requested_at", lambda stream: upsert_predictions(stream, surface, table))
     return table.read()
 
 
@@ -61,7 +61,7 @@ def stream_daily_errors(spark: SparkSession, sf_dir: str) -> DataFrame:
     folder, surface = new_folder(spark, "stream-daily-errors"), stored_network(spark, sf_dir, "terrain")
     table = KeyedTable(spark, f"{folder}/days", ["measured_day"])
     points = _survey_points(spark, sf_dir).select("features", "z", "measured_at", "received_at")
-    replay_table(points, "received_at", folder, lambda stream: daily_errors(stream, surface, table))
+    replay_table(points, "received_at", lambda stream: daily_errors(stream, surface, table))
     return table.read()
 
 
@@ -76,7 +76,7 @@ def stream_survey_alerts(spark: SparkSession, sf_dir: str) -> DataFrame:
     folder, surface = new_folder(spark, "stream-survey-alerts"), stored_network(spark, sf_dir, "terrain")
     table = KeyedTable(spark, f"{folder}/surveys", ["survey_id"])
     points = _survey_points(spark, sf_dir).select("point_id", "survey_id", "features", "z", "received_at")
-    replay_table(points, "received_at", folder, lambda stream: survey_alerts(stream, surface, table))
+    replay_table(points, "received_at", lambda stream: survey_alerts(stream, surface, table))
     return table.read()
 
 
@@ -90,7 +90,7 @@ def stream_unit_widths(spark: SparkSession, sf_dir: str) -> DataFrame:
     folder, centers = new_folder(spark, "stream-unit-widths"), center_set(spark, sf_dir, "medium")
     table = KeyedTable(spark, f"{folder}/units", ["unit_id"])
     points = _survey_points(spark, sf_dir).select("features", "received_at")
-    replay_table(points, "received_at", folder, lambda stream: unit_widths(stream, centers, WIDTH_FACTOR, table))
+    replay_table(points, "received_at", lambda stream: unit_widths(stream, centers, WIDTH_FACTOR, table))
     return table.read()
 
 
@@ -104,7 +104,7 @@ def stream_refit_weights(spark: SparkSession, sf_dir: str) -> DataFrame:
     model = stored_model(spark, sf_dir, "vector").setFeaturesCol("features").setLabelCol("label")
     refit = IncrementalRefit(spark, model, folder)
     rows = read_table(spark, sf_dir, "feature_rows")
-    replay_table(rows, "row_id", folder, lambda stream: refit_weights(stream, refit))
+    replay_table(rows, "row_id", lambda stream: refit_weights(stream, refit))
     [final] = refit.versions(last=1)
     return table_of_columns(
         spark,
@@ -119,5 +119,5 @@ def stream_online_centers(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Learn 16 centres from arriving feature vectors without keeping any of them."""
     folder = new_folder(spark, "stream-online-centers")
     centers = OnlineCenters(spark, f"{folder}/centers", n_centers=16, dimension=VECTOR_DIMENSION, seed=SEED)
-    replay_table(read_table(spark, sf_dir, "feature_rows"), "row_id", folder, centers.learn_from)
+    replay_table(read_table(spark, sf_dir, "feature_rows"), "row_id", centers.learn_from)
     return centers.table()

@@ -49,18 +49,23 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
 
 
 @contextmanager
-def scratch_tables(spark: SparkSession, purpose: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """Like ``materialize``, for tables that nothing reads after the ``with`` statement.
-
-    The tables lie in a folder made for this one statement, which is removed at its end.
-    """
-    folder, numbers = Location(spark, new_folder(spark, purpose)), count()
+def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A folder in shared storage that is made for one ``with`` statement, and removed at its end."""
+    folder = Location(spark, new_folder(spark, purpose))
     try:
-        yield lambda rows: overwrite_table(rows, f"{folder.path}/{next(numbers)}")
+        yield folder.path
     finally:
         folder._files.delete(folder._hadoop_path, True)
 
 
+@contextmanager
+def scratch_tables(spark: SparkSession, purpose: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Like ``materialize``, for tables that nothing reads after the ``with`` statement."""
+    with scratch_folder(spark, purpose) as folder:
+        numbers = count()
+        yield lambda rows: overwrite_table(rows, f"{folder}/{next(numbers)}")
+
+
 @contextmanager
 def persisted(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors for the several actions inside the ``with`` statement."""

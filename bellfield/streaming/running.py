@@ -12,7 +12,7 @@ from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from pyspark.sql.types import StructType
 
 from bellfield.functions.columns import quoted
-from bellfield.sources.storage import Location
+from bellfield.sources.storage import Location, scratch_folder
 from bellfield.sources.text_files import export_lines
 
 N_DELIVERIES = 3
@@ -113,27 +113,28 @@ def _deliver(spark: SparkSession, folder: str, no_rows: DataFrameWriter, job_for
 def replay_table(
     rows: DataFrame,
     together: str,
-    folder: str,
     build: Callable[[DataFrame], StreamJob],
     n_deliveries: int = N_DELIVERIES,
     max_bytes_per_batch: int | None = None,
 ) -> None:
-    """Backfill a stream job with all rows of a table, working in a new ``folder``.
+    """Backfill a stream job with all rows of a table. The deliveries and their checkpoint are removed afterwards.
 
     Rows that are equal in the column ``together`` arrive in the same delivery; otherwise there is no order.
     A large delivery is worked off in several batches.
     """
     spark = rows.sparkSession
-    _with_delivery(rows, together, n_deliveries).write.partitionBy("delivery").parquet(f"{folder}/staged")
-    no_rows = rows.limit(0).write.format("parquet")
-    _deliver(spark, folder, no_rows, lambda inbox: build(watch_table(spark, inbox, rows.schema, max_bytes_per_batch)))
 
+    def job_for(inbox: str) -> StreamJob:
+        return build(watch_table(spark, inbox, rows.schema, max_bytes_per_batch))
 
-def replay_files(
-    lines: DataFrame, folder: str, build: Callable[[DataFrame], StreamJob], n_deliveries: int = N_DELIVERIES
-) -> None:
-    """Backfill a stream job with the text files that a table of lines holds, working in a new ``folder``."""
-    spark = lines.sparkSession
-    export_lines(_with_delivery(lines, "file_name", n_deliveries), f"{folder}/staged", under=["delivery"])
-    no_lines = lines.select("raw_line").limit(0).write.format("text")
-    _deliver(spark, folder, no_lines, lambda inbox: build(watch_lines(spark, inbox)))
+    with scratch_folder(spark, "replay") as folder:
+        _with_delivery(rows, together, n_deliveries).write.partitionBy("delivery").parquet(f"{folder}/staged")
+        _deliver(spark, folder, rows.limit(0).write.format("parquet"), job_for)
+
+
+def replay_files(lines: DataFrame, build: Callable[[DataFrame], StreamJob], n_deliveries: int = N_DELIVERIES) -> None:
+    """Backfill a stream job in the same way with the text files that a table of lines holds."""
+    spark, no_lines = lines.sparkSession, lines.select("raw_line").limit(0).write.format("text")
+    with scratch_folder(spark, "replay") as folder:
+        export_lines(_with_delivery(lines, "file_name", n_deliveries), f"{folder}/staged", under=["delivery"])
+        _deliver(spark, folder, no_lines, lambda inbox: build(watch_lines(spark, inbox)))

@@ -70,12 +70,12 @@ def test_scoring_columns_are_null_where_no_vector_is_usable(spark):
 def test_replaying_no_rows_gives_empty_results(spark, rows, tmp_path):
     table = KeyedTable(spark, str(tmp_path / "units"), ["unit_id"])
     job = partial(unit_widths, centers=NETWORK.centers, width_factor=1.0, table=table)
-    replay_table(rows.limit(0), "label", str(tmp_path / "table"), job)
+    replay_table(rows.limit(0), "label", job)
     assert table.read().collect() == []
 
     lines = table_of_rows(spark, "file_name string, line_no bigint, raw_line string", [])
     paths = {"output_path": str(tmp_path / "output"), "quarantine_path": str(tmp_path / "rejects")}
-    replay_files(lines, str(tmp_path / "files"), partial(resample_arriving_lines, surface=NETWORK, **paths))
+    replay_files(lines, partial(resample_arriving_lines, surface=NETWORK, **paths))
     assert read_predictions(spark, paths["output_path"]).collect() == []
 
 

@@ -2,6 +2,7 @@
 
 from dataclasses import replace
 from datetime import date, datetime
+from pathlib import Path
 from types import SimpleNamespace
 
 import numpy as np
@@ -15,7 +16,7 @@ from bellfield.operators.kmeans import refine_resumably
 from bellfield.operators.samples import Samples
 from bellfield.sources.keyed_table import KeyedTable
 from bellfield.sources.point_files import read_predictions
-from bellfield.sources.storage import Journal, new_folder, shared_root
+from bellfield.sources.storage import Journal, new_folder, scratch_tables, shared_root
 from bellfield.streaming.learning import OnlineCenters, refit_weights, unit_widths
 from bellfield.streaming.monitoring import daily_errors, survey_alerts
 from bellfield.streaming.running import StreamJob, watch_lines, watch_table
@@ -50,6 +51,13 @@ def test_shared_storage_is_the_sessions_checkpoint_folder(spark):
     assert new_folder(spark, "job") != new_folder(spark, "job")
 
 
+def test_scratch_tables_last_only_for_their_statement(spark):
+    root = Path(shared_root(spark))
+    with scratch_tables(spark, "brief") as keep:
+        assert keep(spark.range(3)).count() == 3 and list(root.glob("bellfield/brief-*"))
+    assert not list(root.glob("bellfield/brief-*"))
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_never_falls_back_to_a_local_folder(master):
     session = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
