@@ -6,6 +6,7 @@ from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,9 +20,12 @@ WORDS_HELD = 1 << 18
 # A term needs so many toxic texts, and must be so many times more common in them than in clean ones.
 MIN_SUPPORT = 3
 MIN_LIFT = 12.0
+SKETCH_SIZE = 4
+SKETCH_SHINGLE = 5
 GRADIENT_STEPS = 600
 RIDGE = 0.002
 LASSO = 0.02
+_EXAMPLES = "toxic boolean, weight double, words string, n_distinct long, sketch array<long>"
 
 
 def _sigmoid(log_odds: np.ndarray) -> np.ndarray:
@@ -61,6 +65,24 @@ def _sample_labels(labels: DataFrame, per_class: int) -> DataFrame | None:
     return clean.union(toxic)
 
 
+def _sketch(words: list[bytes]) -> list[int]:
+    """A few MinHash values of a text's shingles, from one hash function cut into that many ranges."""
+    shingles = map(b" ".join, zip(*(words[skip:] for skip in range(min(SKETCH_SHINGLE, len(words))))))
+    hashes = np.sort(np.fromiter(map(xxhash.xxh3_64_intdigest, shingles), np.uint64).view(np.int64))
+    return hashes[np.unique(hashes % SKETCH_SIZE, return_index=True)[1]].tolist() or [0]
+
+
+def _without_near_copies(examples: DataFrame) -> DataFrame:
+    """The examples that have the smallest key of their class under each of their sketch's values.
+
+    Otherwise every word of one toxic text with many variants would look toxic, and crowd out the real terms.
+    """
+    values = examples.select("key", "toxic", F.size("sketch").alias("n_values"), F.explode("sketch").alias("value"))
+    winners = values.groupBy("toxic", "value").agg(F.min(F.struct("key", "n_values")).alias("winner"))
+    unbeaten = winners.groupBy("winner").count().where("count = winner.n_values").select("winner.key")
+    return examples.join(F.broadcast(unbeaten), "key", "left_semi").drop("sketch")
+
+
 def _telling_terms(examples: DataFrame, max_terms: int) -> list[str]:
     """The words and stems that most clearly belong to the toxic examples."""
 
@@ -95,7 +117,7 @@ def _matches(examples: DataFrame, lexicon: Lexicon) -> pa.Table:
             counts, factor = Counter(matcher.find(words)), length_factor(words, lexicon.pivot)
             yield key, toxic, weight, list(counts), [count * factor for count in counts.values()]
 
-    keyed = spread(examples.select(F.xxhash64("toxic", "words"), "toxic", "weight", "words"))
+    keyed = spread(examples.select("key", "toxic", "weight", "words"))
     schema = "key long, toxic boolean, weight double, terms array<int>, amounts array<double>"
     return map_rows(keyed, match, schema).toArrow().sort_by("key")
 
@@ -139,8 +161,8 @@ def fit_lexicon(
 ) -> Lexicon:
     """Extend ``prior`` by up to ``max_terms`` words and stems that mark toxic texts, and fit all weights.
 
-    The fit uses at most ``max_examples`` labelled rows, half of that per class; only their matches reach the driver.
-    Texts that are equal after folding count once per label. Null labels and ids are ignored, and a null text is empty.
+    The fit uses at most ``max_examples`` labelled rows, half of that per class; only their matches leave the executors.
+    Copies and near copies count once per label. Null labels and ids are ignored, and a null text is empty.
     Without labels of both classes, or without their documents, the prior is returned.
     """
     labels = labels.select(F.col(id_col).alias("doc_id"), F.col(label_col).cast("boolean").alias("toxic")).dropna()
@@ -149,14 +171,15 @@ def fit_lexicon(
 
     def prepare(rows: Iterator[tuple]) -> Iterator[tuple]:
         for text, toxic, weight in rows:
-            words = fold(text.decode(errors="replace"))
-            yield toxic, weight, words, len(set(words.split()))
+            folded = fold(text.decode(errors="replace"))
+            words = folded.encode().split()
+            yield toxic, weight, folded, len(set(words)), _sketch(words)
 
     texts = spread(documents.select(F.col(id_col).alias("doc_id"), utf8(text_col).alias("text")))
     labelled = texts.join(F.broadcast(sample), "doc_id").drop("doc_id")
     with scratch_tables(documents.sparkSession, "lexicon") as keep:
-        examples = map_rows(labelled, prepare, "toxic boolean, weight double, words string, n_distinct long")
-        examples = keep(examples.distinct())
+        examples = map_rows(labelled, prepare, _EXAMPLES).distinct().withColumn("key", F.xxhash64("toxic", "words"))
+        examples = keep(_without_near_copies(keep(examples)))
         if examples.isEmpty():
             return prior
         prior = replace(prior, weights=dict.fromkeys(_telling_terms(examples, max_terms), 0.0) | dict(prior.weights))
