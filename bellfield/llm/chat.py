@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bellfield.errors import InvalidInput, InvalidSettings
-from bellfield.llm.frames import map_rows
+from bellfield.llm.frames import map_rows, utf8
 from bellfield.sources.storage import materialize
 
 START = "start"
@@ -170,8 +170,8 @@ def format_conversations(
         F.col(id_col).cast("long").alias("conv_id"),
         F.coalesce(F.floor(number / block_turns), F.lit(float("inf"))).alias("block"),
         number.alias("turn"),
-        F.make_valid_utf8(F.coalesce(F.col(role_col), F.lit(""))).alias("role"),
-        F.make_valid_utf8(F.coalesce(F.col(text_col), F.lit(""))).alias("text"),
+        F.make_valid_utf8(utf8(role_col).cast("string")).alias("role"),
+        F.make_valid_utf8(utf8(text_col).cast("string")).alias("text"),
     )
     blocks = turns.unionByName(_block_entries(turns, template), allowMissingColumns=True)
     order = "conv_id", "block", F.asc_nulls_last("position"), "turn", "role", "text"

@@ -17,7 +17,7 @@ _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 def utf8(column: str) -> Column:
     """A text column as bytes, with null as the empty text."""
-    return F.coalesce(F.col(column).cast("binary"), F.lit(b""))
+    return F.coalesce(F.col(column).cast("string").cast("binary"), F.lit(b""))
 
 
 def id_and_text(documents: DataFrame, id_col: str, text_col: str) -> DataFrame:

@@ -2,11 +2,11 @@
 
 Of all sampling rates that give each source its target number of tokens, those closest to "every document once" in
 relative entropy are ``min(max_copies, exp(tilt * size))``, with one tilt per source. The tilts minimise a convex dual.
-Each Newton step on it is one Spark aggregation, and the driver holds a few numbers per source.
+Each Newton step on it is one Spark aggregation, and the application holds a few numbers per source.
 """
 
 import math
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from operator import itemgetter
 
 import numpy as np

@@ -17,8 +17,8 @@ def keep_documents(documents: DataFrame, decisions: DataFrame, stays: Column, id
 
     Of rows that share an id, the one with the smallest hash is taken. That step is planned only if there are any.
     """
-    verdicts = decisions.groupBy("doc_id").agg(F.bool_or(stays).alias("stays"), F.count("*").alias("n_rows"))
-    staying = materialize(verdicts.where("stays"), "staying")
+    per_id = decisions.groupBy("doc_id").agg(F.bool_or(stays).alias("stays"), F.count("*").alias("n_rows"))
+    staying = materialize(per_id.where("stays"), "staying")
     kept = attach(_boxed(documents, id_col), staying, "doc_id", "left_semi")
     if not staying.where("n_rows > 1").isEmpty():
         kept = kept.groupBy("doc_id").agg(F.min_by("document", F.xxhash64(F.to_json("document"))).alias("document"))

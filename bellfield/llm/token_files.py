@@ -61,7 +61,7 @@ def _blocks(path: str) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
 
 
 def _ids_by_frequency(texts: DataFrame, encoder: Broadcast) -> np.ndarray:
-    """The ids of the whole corpus, most frequent first. Tasks and driver hold one count per vocabulary entry."""
+    """The ids of the whole corpus, most frequent first. All that is gathered is one count per vocabulary entry."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros(0, dtype=np.int64)

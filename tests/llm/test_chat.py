@@ -60,7 +60,7 @@ def test_conversations_read_back_whole(spark, uncoalesced, block_turns):
     conversations = {
         1: ([(0, "system", "s"), (1, "user", forged), (2, "assistant", forged + "🙂")], 0, True),
         2: ([(0, "assistant", None), (1, "user", ""), (1, "user", ""), (5, "system", "late")], 3, False),
-        3: ([(0, "user", "a"), (1, None, "b"), (2, "assistant", "c"), (2, "critic", "d"), (None, "user", "e")], 2, False),
+        3: ([(0, "user", "a"), (1, None, "b"), (2, "assistant", "c"), (2, "ref", "d"), (None, "user", "e")], 2, False),
         4: ([(n, ("user", "assistant")[n % 2], f"turn {n}") for n in range(3000)], 0, True),
         None: ([(0, "user", "x" * 5_000_000), (1, "assistant", "y")], 0, True),
     }

@@ -24,7 +24,8 @@ def test_rates_are_exponential_tilts_that_meet_the_targets(spark):
     rows = [(n, ("hot", "hot", "hot", "up", "full", "none")[n % 6], size) for n, size in enumerate(sizes)]
     settings = {"weights": {"hot": 1, "up": 2, "full": 9}, "budget": 0.7, "size": F.col("tokens"), "stratum_size": 200}
     mix = mix_sources(table(spark, rows, SIZED), **settings)
-    assert tuples(mix, "doc_id", "copies") == tuples(mix_sources(table(spark, rows, SIZED, 7), **settings), "doc_id", "copies")
+    rerun = mix_sources(table(spark, rows, SIZED, partitions=7), **settings)
+    assert tuples(mix, "doc_id", "copies") == tuples(rerun, "doc_id", "copies")
     sources = dict(iter(mix.where("size > 0").toArrow().to_pandas().groupby("source")))
     assert sum(rows.target.iloc[0] for rows in sources.values()) == pytest.approx(0.7 * sum(sizes))
     assert set(sources["full"].copies) == {2} and set(sources["none"].copies) == {0}

@@ -65,7 +65,8 @@ def test_documents_are_grouped_as_by_comparing_all_pairs(spark):
 def test_chains_and_crowds_lose_no_link(spark, max_distance, slice_size):
     draw, fingerprints = np.random.default_rng(1), [2**63 + 12345]
     for _ in range(200):
-        fingerprints.append(fingerprints[-1] ^ sum(1 << int(bit) for bit in draw.choice(64, draw.integers(1, 5), False)))
+        flipped = draw.choice(64, draw.integers(1, 5), replace=False)
+        fingerprints.append(fingerprints[-1] ^ sum(1 << int(bit) for bit in flipped))
     fingerprints += [99 ^ sum(1 << int(bit) for bit in draw.choice(26, 5, False)) for _ in range(300)]
     rows = list(zip(draw.permutation(len(fingerprints)).tolist(), map(signed, fingerprints)))
     grouped = group_fingerprints(table(spark, rows, "doc_id long, fingerprint long"), max_distance, slice_size)
