@@ -53,10 +53,11 @@ def fit_requested(settings: DataFrame, rows: DataFrame, template: GaussianNetwor
     def fit_wave(cached: Samples, wave: tuple[tuple[int, Row], ...]) -> DataFrame:
         recipes, outcomes = {}, []
         for number, setting in wave:
+            name = setting.setting_name
             try:
-                recipes[setting.setting_name] = _stored_recipe(spark, template, setting, f"{folder}/estimators/{number}")
+                recipes[name] = _stored_recipe(spark, template, setting, f"{folder}/estimators/{number}")
             except InvalidSettings as reason:
-                outcomes.append(_without_fit(setting.setting_name, "invalid", reason))
+                outcomes.append(_without_fit(name, "invalid", reason))
         outcomes += map(_outcome, recipes, recipes.values(), train_each(cached, list(recipes.values())))
         return table_of_rows(spark, OUTCOME_FIELDS, outcomes)
 

@@ -18,7 +18,7 @@ from bellfield.operators.samples import Samples
 CANDIDATES_PER_CENTER = 16
 MAX_SPARE_CANDIDATES = 8192
 SETTLING_STEPS = 30
-# A round of picking adds one centre for so many that are already chosen, so rounds grow with the logarithm of the count.
+# A round of picking adds one centre for so many already chosen, so rounds grow with the logarithm of the count.
 CHOSEN_PER_PICK = 32
 
 # Group number, hash and position of the points drawn, sorted by the first two.

@@ -613,7 +613,8 @@ def test_repair_survey_heights(spark, run, tables):
     usable = covered & np.isfinite(z)
     misses = np.abs(z - units.refit(points[usable], z[usable]).predict(points))
     kept = usable & (misses <= 3 * rmse(misses[usable]))
-    reasons = {"no_position": ~np.isfinite(points).all(axis=1), "uncovered": ~covered, "filled": ~usable, "spike": ~kept}
+    located = np.isfinite(points).all(axis=1)
+    reasons = {"no_position": ~located, "uncovered": ~covered, "filled": ~usable, "spike": ~kept}
     assert result["status"].to_pylist() == np.select(list(reasons.values()), list(reasons), "kept").tolist()
     heights = np.select([kept, covered], [z, units.refit(points[kept], z[kept]).predict(points)], np.nan)
     assert column(result, "height") == close(heights)
@@ -640,7 +641,7 @@ def test_resample_tiled_surface(spark, run, tables):
 
     targets = tables.query("FROM resample_points ORDER BY target_id")
     for row, point in zip(result.to_pylist(), stacked(targets, "x", "y"), strict=True):
-        parts = np.array([(tiles[tile].predict(point[None])[0], share) for tile, share in shares(point) if tile in tiles])
+        parts = np.array([(tiles[at].predict(point[None])[0], share) for at, share in shares(point) if at in tiles])
         assert row["n_tiles"] == len(parts)
         assert row["prediction"] == (close(np.average(parts[:, 0], weights=parts[:, 1])) if len(parts) else None)
     assert set(map(tuple, written(spark, "resample-tiled-surface", "tiles")["midpoint"].to_pylist())) == set(tiles)
@@ -669,8 +670,8 @@ def test_select_feature_columns(spark, run, tables):
 
 
 def test_feature_response_curves(run, tables):
-    result, (points, *_) = run(evaluation.feature_response_curves, "feature_no", "step_no"), tables.vectors(labeled=False)
-    model, expected = tables.model("vector"), []
+    result = run(evaluation.feature_response_curves, "feature_no", "step_no")
+    (points, *_), model, expected = tables.vectors(labeled=False), tables.model("vector"), []
     for feature, step in product(range(8), range(21)):
         value = points[:, feature].min() + step * np.ptp(points[:, feature]) / 20
         predictions = model.predict(np.where(np.arange(8) == feature, value, points))
@@ -681,7 +682,7 @@ def test_feature_response_curves(run, tables):
 def test_resample_grids_sets_invalid_requests_aside(spark, run, tables):
     scored = set(run(grids.resample_grids)["grid_id"].to_pylist())
     invalid = tables.query("""FROM grid_requests
-        WHERE (isfinite(x0) AND isfinite(y0) AND isfinite(spacing) AND spacing > 0 AND nx > 0 AND ny > 0) IS NOT TRUE""")
+        WHERE (isfinite(x0 + y0 + spacing) AND spacing > 0 AND nx > 0 AND ny > 0) IS NOT TRUE""")
     set_aside = written(spark, "resample-grids", "quarantine")
     assert_same_rows(set_aside.drop_columns("status"), invalid)
     assert "ok" not in set_aside["status"].to_pylist() and scored.isdisjoint(invalid["grid_id"].to_pylist())

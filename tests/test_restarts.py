@@ -196,8 +196,8 @@ def run_on_dirty_rows(spark, tmp_path):
         for rows in (dirty, [*dirty, (0.0, [0.0, 0.0], 103.0), (0.0, [2.0, 0.0], 103.0)]):
             x, features, z = map(list, zip(*rows))
             ids, ones, times = np.arange(len(rows)), np.ones(len(rows), int), [datetime(2025, 3, 1)] * len(rows)
-            columns = {"point_id": ids, "target_id": ids, "survey_id": ones, "measured_at": times, "requested_at": times}
-            stream = deliver(spark, tmp_path, x=x, y=ones * 1.0, features=features, z=z, **columns)
+            columns = {"point_id": ids, "target_id": ids, "measured_at": times, "requested_at": times}
+            stream = deliver(spark, tmp_path, survey_id=ones, x=x, y=ones * 1.0, features=features, z=z, **columns)
             build(stream).start(str(tmp_path / "checkpoint")).awaitTermination()
 
     return run
