@@ -77,5 +77,5 @@ def describe_exported_models(
         return table.select(F.lit(row.model_name).alias("model_name"), "*")
 
     waves = _in_waves(_read_metadata(spark, folder).select("model_name"), described)
-    tables = (reduce(DataFrame.union, wave).coalesce(1) for wave in waves)
+    tables = (reduce(DataFrame.union, wave) for wave in waves)
     return write_in_waves(spark, tables, f"model_name string, {schema}", new_folder(spark, "described-models"))

@@ -6,19 +6,18 @@ a table, and meet the points by a join on the tile's key.
 """
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import product
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bellfield.errors import InvalidSettings
-from bellfield.functions.columns import assemble, is_finite, named
+from bellfield.functions.columns import is_finite, named
+from bellfield.operators.features import with_features
 from bellfield.operators.per_group import fit_around_centers
-from bellfield.operators.stored_networks import own_prediction
+from bellfield.operators.stored_networks import unfold_units
 
 # A tile's key holds its two lattice numbers, so each must stay within 32 bits.
 _KEY_BASE = 1 << 32
@@ -46,19 +45,19 @@ class Tiling:
         if not (0 < self.spacing < math.inf and self.units_per_side >= 1):
             raise InvalidSettings("tiles need a finite, positive spacing and at least one unit")
 
-    def shares(self) -> Column:
-        """For a row's x and y, an array of each ``tile`` that has a positive ``share``; null unless they are finite."""
-
-        def neighbours(axis: str) -> Iterator[tuple[Column, Column]]:
-            for step in (F.floor(F.col(axis) / self.spacing) + beyond for beyond in (0, 1)):
-                yield step, F.greatest(F.lit(0.0), 1 - F.abs(F.col(axis) - step * self.spacing) / self.spacing)
-
-        corners = [
-            F.struct((i * _KEY_BASE + j).alias("tile"), (along_x * along_y).alias("share"))
-            for (i, along_x), (j, along_y) in product(neighbours("x"), neighbours("y"))
-        ]
+    def with_shares(self, points: DataFrame) -> DataFrame:
+        """One row per point and ``tile`` with a positive ``share`` of it; the tile is null if x or y is not finite."""
         in_range = (F.abs("x") < _MAX_STEPS * self.spacing) & (F.abs("y") < _MAX_STEPS * self.spacing)
-        return F.when(in_range, F.filter(F.array(*corners), lambda corner: corner["share"] > 0))
+        corners = points.withColumn("corner", F.explode_outer(F.when(in_range, F.lit([0, 1, 2, 3]))))
+        steps = {
+            axis: F.floor(F.col(axis) / self.spacing) + F.getbit("corner", F.lit(bit)) for bit, axis in enumerate("xy")
+        }
+        along_x, along_y = (
+            F.greatest(F.lit(0.0), 1 - F.abs(F.col(axis) - step * self.spacing) / self.spacing)
+            for axis, step in steps.items()
+        )
+        shared = corners.withColumns({"tile": steps["x"] * _KEY_BASE + steps["y"], "share": along_x * along_y})
+        return shared.where("share > 0 OR corner IS NULL").drop("corner")
 
     def fit(self, samples: DataFrame, limit: int | None = None) -> DataFrame:
         """From rows of x, y and z: ``tile``, ``midpoint`` and the network's fields for each tile that can be fitted.
@@ -66,9 +65,8 @@ class Tiling:
         A tile fits all finite rows that it has a share of, around their mean height. It is left out if they are
         fewer than ``min_points`` or all lie on its centres. No task receives over ``limit`` rows of one tile.
         """
-        members = samples.where(is_finite("x", "y", "z")).select(
-            F.inline(self.shares()), assemble(["x", "y"]).alias("features"), F.col("z").alias("label")
-        )
+        usable = samples.where(is_finite("x", "y", "z")).selectExpr("x", "y", "z AS label")
+        members = with_features(self.with_shares(usable), ["x", "y"])
         centers_of = partial(_centers, self.spacing, self.units_per_side)
         networks = fit_around_centers(members, "tile", centers_of, self.width_factor, self.min_points, 2, limit)
         column = f"shiftright(tile + {_KEY_BASE // 2}L, 32)"
@@ -79,7 +77,8 @@ class Tiling:
 
     def blend(self, targets: DataFrame, identity: str, tiles: DataFrame) -> DataFrame:
         """Per unique ``identity``: ``n_tiles`` with a share of its x and y, and their share-weighted ``prediction``."""
-        networks = tiles.selectExpr("tile", "struct(intercept, centers, sigma, coefficients) AS network")
-        matched = targets.select(identity, "x", "y", F.inline_outer(self.shares())).join(networks, "tile", "left")
-        totals = named(n_tiles="int(count(own))", prediction="sum(share * own) / sum(if(own IS NULL, NULL, share))")
-        return matched.withColumn("own", own_prediction("network", ["x", "y"])).groupBy(identity).agg(*totals)
+        terms = self.with_shares(targets.select(identity, "x", "y")).join(unfold_units(tiles), "tile", "left")
+        sq_dist = "(x - center[0]) * (x - center[0]) + (y - center[1]) * (y - center[1])"
+        term = f"if(unit_id = 0, intercept, 0d) + weight * exp(-({sq_dist}) / (sigma * sigma))"
+        blended = f"sum(share * ({term})) / sum(if(unit_id = 0, share, NULL))"
+        return terms.groupBy(identity).agg(*named(n_tiles="int(count_if(unit_id = 0))", prediction=blended))

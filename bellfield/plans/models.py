@@ -65,7 +65,7 @@ def import_vector_models(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Save the sound named networks with ML vectors as centres, load them, and predict at each of their centres."""
 
     def describe(model: GaussianNetworkModel) -> DataFrame:
-        units = model.unitTable(spark).selectExpr("*", f"{model.numFeatures:d} AS n_features")
+        units = model.unitTable(spark).coalesce(1).selectExpr("*", f"{model.numFeatures:d} AS n_features")
         return model.setFeaturesCol("center").setPredictionCol("prediction").setMaxError(0.0).transform(units)
 
     folder = new_folder(spark, "import-vector-models")
