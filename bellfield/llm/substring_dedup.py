@@ -58,7 +58,8 @@ def anchored_runs(data: np.ndarray, offsets: np.ndarray, window: int, gram: int)
     """Divide the windows of consecutive texts into runs with one anchor, a bounded stretch at a time.
 
     Yields each run's text number, first position in ``data``, window count and anchor, and whether the anchor's
-    string may occur more than once in the run, which is the only way for a run to repeat its own windows.
+    string may occur more than once in the run, which is the only way for a run to repeat its own windows. The endless
+    runs of periodic text are cut, so that no excerpt is longer than two windows.
     """
     for base in range(0, len(data) - window + 1, HASHED_BYTES):
         stretch = data[base : base + HASHED_BYTES + window - 1]
@@ -70,8 +71,10 @@ def anchored_runs(data: np.ndarray, offsets: np.ndarray, window: int, gram: int)
         rows = np.searchsorted(offsets, base + firsts, side="right") - 1
         counts = np.minimum(np.diff(firsts, append=len(anchors)), offsets[rows + 1] - window + 1 - base - firsts)
         recurs = np.logical_or.reduceat((hashes[window - gram :] == anchors) & ~opens, firsts)
-        whole = counts > 0
-        yield rows[whole], base + firsts[whole], counts[whole], anchors[firsts[whole]], recurs[whole]
+        n_parts = np.maximum(-(-counts // window), 0)
+        runs, skipped = np.repeat(np.arange(len(firsts)), n_parts), window * ranges(np.zeros_like(n_parts), n_parts)
+        counts = np.minimum(counts[runs] - skipped, window)
+        yield rows[runs], base + firsts[runs] + skipped, counts, anchors[firsts[runs]], recurs[runs]
 
 
 def _candidate_runs(texts: DataFrame, window: int, gram: int, keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
@@ -200,7 +203,8 @@ def remove_repeated_passages(
     together, and does not change the result.
 
     Null, empty and short texts stay as they are, null as empty. Rows that share an id are separate documents, so a
-    repeated row is a repeat. Rows without an id take no part, and an empty table gives no rows.
+    repeated row is a repeat. Rows without an id take no part, and an empty table gives no rows. Texts of any length
+    are taken whole, and other columns are ignored.
     """
     if min_length < 1 or crowd < 1:
         raise InvalidSettings("min_length and crowd must be at least 1")

@@ -58,6 +58,7 @@ def test_runs_cover_each_window_once_and_equal_windows_share_their_anchor(texts,
     data, offsets = b"".join(texts), np.cumsum([0, *map(len, texts)])
     covered, anchor_of = [], {}
     for _, firsts, counts, anchors, _ in anchored_runs(np.frombuffer(data, np.uint8), offsets, 20, gram):
+        assert (counts <= 20).all()
         for first, count, anchor in zip(firsts, counts, anchors):
             covered += range(first, first + count)
             assert all(anchor_of.setdefault(data[at : at + 20], anchor) == anchor for at in range(first, first + count))
