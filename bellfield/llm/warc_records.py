@@ -7,6 +7,8 @@ from typing import BinaryIO
 from bellfield.errors import InvalidInput
 
 MAX_LINE_BYTES = 1 << 20
+# The largest binary value that Spark can hold. A record that claims more counts as damage.
+MAX_BLOCK_BYTES = (1 << 31) - 1
 _BLANK_LINE = b"\r\n\r\n"
 _RESPONSE_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nTransfer-Encoding: chunked\r\n\r\n"
 _CHUNKED = re.compile(rb"^transfer-encoding:[^\r\n]*chunked", re.IGNORECASE | re.MULTILINE)
@@ -37,7 +39,7 @@ def parse_records(stream: BinaryIO) -> Iterator[tuple[dict[str, str], bytes]]:
                 name, _, value = line.partition(":")
                 fields[name := name.lower()] = value.strip()
         length = number_in(fields, "content-length")
-        if length is None or length < 0 or len(block := stream.read(length)) < length:
+        if length is None or not 0 <= length <= MAX_BLOCK_BYTES or len(block := stream.read(length)) < length:
             raise BrokenRecord("broken_file")
         yield fields, block
 
