@@ -148,7 +148,7 @@ def format_conversations(
 
     Null texts and roles are empty, and bytes that are not UTF-8 become U+FFFD. Turns without a number come last; ties
     are ordered by role and text, and repeated rows each count. Rows without a conversation id form one conversation.
-    An empty table gives no rows.
+    An empty table gives no rows. Texts of any length are taken whole, and other columns are ignored.
     """
     if block_turns < 1:
         raise InvalidSettings("a block must hold at least one turn")

@@ -160,7 +160,8 @@ def mix_sources(
 
     Returns per row: ``doc_id``, ``source``, ``size``, ``source_size``, ``target``, ``rate``, ``copies`` and ``taken``.
     Null is a source like any other. A null or negative size is 0, and a row without tokens has one copy. Repeated
-    rows each count and get a row; rows without an id are left out. An empty table gives no rows.
+    rows each count and get a row; rows without an id are left out. An empty table gives no rows. Ties in rounding
+    go to the smaller id. Texts of any length are counted whole, and other columns are ignored.
     """
     if not 0 <= budget < math.inf or max_copies < 1 or stratum_size < 1:
         raise InvalidSettings("budget must be finite and not negative, max_copies and stratum_size at least 1")

@@ -129,7 +129,8 @@ def pack_documents(
     No lot needs more sequences than best-fit decreasing would give it.
 
     A null or empty text is one token. Rows that repeat an id are each packed, as a mix with copies needs; rows
-    without an id are left out. An empty table gives no rows.
+    without an id are left out. An empty table gives no rows. Pieces of equal length are interchangeable.
+    Texts of any length are taken whole, and other columns are ignored.
     """
     if capacity < 1:
         raise InvalidSettings("a sequence must hold at least one token")

@@ -130,7 +130,8 @@ def near_duplicates(
     """Per row: ``doc_id``, the ``fingerprint`` of its whole text and the smallest id of its group, ``component_id``.
 
     Null, empty and blank texts have fingerprint zero and link like any other. Rows that repeat an id each get their
-    own row; rows without an id are left out. An empty table gives no rows.
+    own row; rows without an id are left out. An empty table gives no rows. A tied bit is 0.
+    Texts of any length are taken whole, and other columns are ignored.
     """
     if shingle < 1:
         raise InvalidSettings("a shingle needs at least one word")

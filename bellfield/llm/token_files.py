@@ -83,6 +83,7 @@ def write_token_files(
     One pass counts ids and a second one writes them, so the ids are never stored in a wider form. A null or empty
     text is just the end id. Rows that share an id are all written, in the order of their texts; rows without an id
     are left out. An empty table gives a dataset without shards.
+    Texts of any length are taken whole, and other columns are ignored.
     """
     spark = documents.sparkSession
     encoder = shared_encoder(spark, tokenizer_file, end_id)

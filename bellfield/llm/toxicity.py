@@ -33,7 +33,10 @@ def _sigmoid(log_odds: np.ndarray) -> np.ndarray:
 
 
 def toxicity(text_col: str, lexicon: Lexicon = Lexicon()) -> Column:
-    """The probability, from 0 to 1, that a whole text is toxic. Null and empty texts get that of the bias alone."""
+    """The probability, from 0 to 1, that a whole text of any length is toxic.
+
+    Null and empty texts get that of the bias alone. No other row or column has a say, so repeated rows score alike.
+    """
 
     @F.arrow_udf("double")
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

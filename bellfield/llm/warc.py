@@ -108,6 +108,7 @@ def write_warc(
     Of equal payloads of at least ``min_revisit_bytes``, the one with the smallest id is a response and the others
     revisit it; so does a repeated row. The id is kept in the extension field ``WARC-Page-ID``. A null payload is empty,
     a null URL is ``about:blank``, and rows without an id are left out. An empty table gives no archives.
+    Payloads of any length are written whole, and other columns are ignored.
     """
     spark = pages.sparkSession
     folder, date = claim_folder(spark, folder), datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
