@@ -1,9 +1,9 @@
 """From raw documents to packed training sequences: drop toxic texts and copies, mix the sources, and pack.
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of tables. All but the
-last return the columns that they were given. Documents are told apart by ``doc_id``: rows without one do not pass
-deduplication, and rows that share one leave it as a single row. A null text is the empty text, and an empty table
-stays empty.
+last return the columns that they were given, whatever their names. Documents are told apart by ``doc_id``: rows
+without one do not pass deduplication, and rows that share one leave it as a single row. A null text is the empty text,
+a null source is a source, texts of any length are taken whole, and an empty table stays empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession
