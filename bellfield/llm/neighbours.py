@@ -8,25 +8,31 @@ lost. The tiles' sorted lists are then merged by heaps, a bounded number at a ti
 
 import heapq
 from collections.abc import Iterator
-from itertools import islice
+from functools import reduce
+from itertools import groupby, islice
+from operator import itemgetter
 from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from bellfield.errors import InvalidSettings
 from bellfield.llm.batches import offsets_of, ranges
+from bellfield.llm.frames import map_rows
 from bellfield.parallelism import task_count
 from bellfield.sources.storage import materialize
 
-STRIP_CELLS = 1 << 18
+STRIP_CELLS = 1 << 19
+GROUPS_PER_NEIGHBOUR = 8
 # Single precision adds up to this many products of 8-bit codes without rounding.
 _EXACT_TERMS = 1024
-_ROUNDING_SLACK = 1e-9
+# The intervals are worked out in single precision too, and widened by more than that can cost.
+_ROUNDING_SLACK = 1e-5
+_UNDERFLOW_SLACK = 1e-30
 _BLOCKS = "dimension int, block long, ids binary, vectors binary, codes binary, measures binary"
-_LISTS = "dimension int, query_block long, block long, query_id long, ids array<long>, scores array<double>"
+_LISTS = "query_id long, ids array<long>, scores array<double>, heap long"
 _TILE = ["dimension", "query_block", "block"]
 
 
@@ -52,27 +58,32 @@ class Block(NamedTuple):
         ids, vectors, codes, measures = (row[name][0].as_buffer() for name in cls._fields)
         ids = np.frombuffer(ids, np.int64)
         kinds = (f"f{len(vectors) // len(codes)}", np.int8, np.float64)
-        return cls(ids, *(np.frombuffer(*pair).reshape(len(ids), -1) for pair in zip((vectors, codes, measures), kinds)))
+        matrices = map(np.frombuffer, (vectors, codes, measures), kinds)
+        return cls(ids, *(matrix.reshape(len(ids), -1) for matrix in matrices))
 
     def rows(self, chosen: slice) -> Self:
         return type(self)(*(part[chosen] for part in self))
 
 
 def survivors(queries: Block, candidates: Block, k: int, exclude_self: bool) -> tuple[np.ndarray, np.ndarray]:
-    """The query and candidate numbers of all pairs that the 8-bit product cannot rule out of a query's best ``k``."""
-    products = np.zeros((len(queries.ids), len(candidates.ids)))
-    for first in range(0, queries.codes.shape[1], _EXACT_TERMS):
-        terms = slice(first, first + _EXACT_TERMS)
-        products += np.matmul(queries.codes[:, terms], candidates.codes[:, terms].T, dtype=np.float32)
-    scales, lengths, errors = candidates.measures.T
-    margins = queries.measures[:, 1:] @ np.stack([errors, lengths + errors])
-    allowed = queries.ids[:, None] != candidates.ids if exclude_self else np.ones(products.shape, dtype=bool)
-    if k >= len(candidates.ids):
-        return np.nonzero(allowed)
-    scales = scales / scales.max()
-    lower_ends = np.where(allowed, (products - margins) * scales, -np.inf)
-    thresholds = np.partition(lower_ends, -k, axis=1)[:, [-k]]
-    return np.nonzero(allowed & ((products + margins) * scales >= thresholds))
+    """The query and candidate numbers of all pairs that the 8-bit product cannot rule out of a query's best ``k``.
+
+    The bar is the ``k``-th highest among the highest lower ends of several groups of candidates. At least ``k``
+    candidates reach it, and it is much cheaper to find than the ``k``-th highest of all.
+    """
+    terms = (slice(first, first + _EXACT_TERMS) for first in range(0, queries.codes.shape[1], _EXACT_TERMS))
+    parts = (np.matmul(queries.codes[:, some], candidates.codes[:, some].T, dtype=np.float32) for some in terms)
+    products, (scales, lengths, errors) = reduce(np.add, parts), candidates.measures.T
+    margins = np.matmul(queries.measures[:, 1:], np.stack([errors, lengths + errors]), dtype=np.float32)
+    scales = (scales / scales.max()).astype(np.float32)
+    lower_ends, upper_ends = (products - margins) * scales, (products + margins) * scales
+    if exclude_self:
+        _, *own = np.intersect1d(queries.ids, candidates.ids, assume_unique=True, return_indices=True)
+        lower_ends[*own], upper_ends[*own] = -np.inf, np.nan
+    n_groups = min(len(scales), GROUPS_PER_NEIGHBOUR * k)
+    highest = lower_ends[:, : len(scales) // n_groups * n_groups].reshape(len(products), -1, n_groups).max(axis=1)
+    bars = np.partition(highest, -k, axis=1)[:, [-k]] - _UNDERFLOW_SLACK if k <= n_groups else -np.inf
+    return np.divmod(np.flatnonzero(upper_ends >= bars), len(scales))
 
 
 def _best_in_tile(queries: Block, candidates: Block, k: int, exclude_self: bool) -> Iterator[pa.RecordBatch]:
@@ -94,24 +105,16 @@ def _best_in_tile(queries: Block, candidates: Block, k: int, exclude_self: bool)
         yield pa.record_batch([strip.ids, *lists], ["query_id", "ids", "scores"])
 
 
-def _addressed(lists: pa.Table, origin: pa.Table, fan_in: int) -> pa.Table:
-    """Per-query lists, sent to the merge that takes those of ``fan_in`` neighbouring blocks."""
-    dimension, query_block, block = (origin[name][0] for name in _TILE)
-    address = (dimension, query_block, pa.scalar(block.as_py() // fan_in))
-    return pa.table([*(pa.repeat(part, len(lists)) for part in address), *lists.columns], _TILE + lists.column_names)
+def _merge_lists(lists: DataFrame, k: int, fan_in: int) -> DataFrame:
+    """Merge each query's sorted lists that share a ``heap``, and assign the result to a heap of the next level."""
 
+    def merge(rows: Iterator[tuple]) -> Iterator[tuple]:
+        for (query_id, heap), own in groupby(rows, itemgetter(0, 3)):
+            pairs = (zip(ids, scores) for _, ids, scores, _ in own)
+            best = list(islice(heapq.merge(*pairs, key=lambda pair: (-pair[1], pair[0])), k))
+            yield query_id, [vec_id for vec_id, _ in best], [score for _, score in best], heap // fan_in
 
-def _merge_lists(lists: pa.Table, k: int) -> pa.Table:
-    """One list per query, from a table in which every query has the same number of sorted lists."""
-    lists = lists.sort_by("query_id")
-    query_ids = lists["query_id"].unique()
-    per_query, ids, scores = len(lists) // len(query_ids), [], []
-    for first in range(0, len(lists), per_query):
-        own = (lists[name][first : first + per_query].to_pylist() for name in ("scores", "ids"))
-        best = list(islice(heapq.merge(*map(zip, *own), key=lambda pair: (-pair[0], pair[1])), k))
-        scores.append([score for score, _ in best])
-        ids.append([vec_id for _, vec_id in best])
-    return pa.table([query_ids, ids, scores], schema=lists.select(["query_id", "ids", "scores"]).schema)
+    return map_rows(lists.repartition("query_id", "heap").sortWithinPartitions("query_id", "heap"), merge, _LISTS)
 
 
 def _usable(rows: DataFrame, id_col: str, vector_col: str) -> DataFrame:
@@ -165,20 +168,17 @@ def nearest_by_inner_product(
     query_blocks, n_query_blocks, _ = _in_blocks(_usable(queries, id_col, vector_col), block_size)
     blocks, n_blocks, n_lists = _in_blocks(_usable(candidates, id_col, vector_col), block_size)
 
-    def per_tile(side: DataFrame, other: str, count: Column):
+    def per_tile(side: DataFrame, other: str, count: Column) -> GroupedData:
         copies = side.withColumn(other, F.explode(F.sequence(F.lit(0), count - 1)))
         return copies.repartition(n_tasks, *_TILE).groupBy(*_TILE)
 
     def search(left: pa.Table, right: pa.Table) -> pa.Table:
-        strips = _best_in_tile(Block.unpack(left), Block.unpack(right), k, exclude_self)
-        return _addressed(pa.Table.from_batches(strips), right, fan_in)
-
-    def merge(received: pa.Table) -> pa.Table:
-        return _addressed(_merge_lists(received, k), received, fan_in)
+        found = pa.Table.from_batches(_best_in_tile(Block.unpack(left), Block.unpack(right), k, exclude_self))
+        return found.append_column("heap", pa.repeat(right["block"][0].as_py() // fan_in, len(found)))
 
     left = per_tile(query_blocks.withColumnRenamed("block", "query_block"), "block", n_blocks)
     lists = left.cogroup(per_tile(blocks, "query_block", n_query_blocks)).applyInArrow(search, _LISTS)
     while n_lists > 1:
-        lists, n_lists = lists.groupBy(*_TILE).applyInArrow(merge, _LISTS), -(-n_lists // fan_in)
+        lists, n_lists = _merge_lists(lists, k, fan_in), -(-n_lists // fan_in)
     ranked = lists.select("query_id", F.posexplode(F.arrays_zip("ids", "scores")))
     return ranked.selectExpr("query_id", "pos + 1 AS rank", "col.ids AS vec_id", "col.scores AS score")
