@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from bellfield.errors import InvalidInput, InvalidSettings
 from bellfield.llm.batches import cut_bytes, flat_bytes, opens_run
-from bellfield.llm.frames import ROW, attach, id_and_text, map_rows, shuffles_released, spread, versioned
-from bellfield.sources.storage import materialize
+from bellfield.llm.frames import ROW, attach_stored, id_and_text, map_rows, shuffles_released, spread, versioned
+from bellfield.sources.storage import materialize, scratch_tables
 
 # The witness is a second, unrelated hash of the text. The rank is the id, or its complement if the largest stays.
 ENTRY = np.dtype([("digest", "S32"), ("witness", "<i8"), ("rank", "<i8"), ("count", "<i8")])
@@ -91,12 +91,13 @@ def _groups_of_copies(digests: DataFrame, fan_in: int, run_size: int) -> DataFra
 
 def require_equal_texts(texts: DataFrame, copies: DataFrame, normalise: Callable[[bytes], bytes]) -> None:
     """Check byte by byte that each group holds a single text. Copies collapse within tasks before they meet."""
-    members = attach(texts, copies.select(*ROW, "digest").distinct(), ROW).select("digest", "text")
-    members = map_rows(
-        members, lambda rows: ((digest, normalise(text)) for digest, text in rows), "digest binary, text binary"
-    )
-    if not members.distinct().groupBy("digest").count().where("count > 1").isEmpty():
-        raise InvalidInput(_COLLISION)
+    with scratch_tables(texts.sparkSession, "copies") as keep:
+        members = attach_stored(texts, keep(copies.select(*ROW, "digest").distinct()), ROW).select("digest", "text")
+        members = map_rows(
+            members, lambda rows: ((digest, normalise(text)) for digest, text in rows), "digest binary, text binary"
+        )
+        if not members.distinct().groupBy("digest").count().where("count > 1").isEmpty():
+            raise InvalidInput(_COLLISION)
 
 
 def exact_duplicates(
@@ -113,7 +114,7 @@ def exact_duplicates(
 
     Returns per row: ``doc_id``, ``keep_id`` (the group's smallest or largest id), ``group_size``, ``kept`` and
     ``text_sha256``. Every merge verifies digests against a second hash, and ``compare_texts`` finally compares the
-    copies themselves, at the price of one shuffle of the texts. A collision raises instead of losing a document.
+    copies themselves, at the price of a join with the texts. A collision raises instead of losing a document.
 
     A null text is the empty text. Repeated rows each count and each get a row, all ``kept`` if their id is. Rows
     without an id are left out, and an empty table gives no rows.

@@ -12,6 +12,8 @@ from bellfield.llm.batches import each_row, in_batches
 
 ROW = ["doc_id", "version"]
 SMALL_BYTES_PER_CORE = 2 << 20
+# Rows of at most a hundred bytes each.
+MAX_BROADCAST_ROWS = 500_000
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -43,6 +45,13 @@ def attach(texts: DataFrame, facts: DataFrame, on: str | list[str], how: str = "
     return texts.join(facts.hint("shuffle_hash"), on, how)
 
 
+def attach_stored(texts: DataFrame, facts: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
+    """Like ``attach``, for a stored table of ids and digests. If it counts few enough rows, the texts do not move."""
+    if facts.count() <= MAX_BROADCAST_ROWS:
+        return texts.join(F.broadcast(facts), on, how)
+    return attach(texts, facts, on, how)
+
+
 def map_rows(rows: DataFrame, step: Callable[[Iterator[tuple]], Iterable[tuple]], schema: str) -> DataFrame:
     """Stream each partition, in its order, through a generator of tuples. Rows travel in Arrow batches."""
     struct = StructType.fromDDL(schema)
