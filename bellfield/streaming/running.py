@@ -1,8 +1,7 @@
 """Starting the stream jobs, and replaying a table through one as a series of deliveries."""
 
 import threading
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 from typing import Literal
 
@@ -12,6 +11,7 @@ from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from pyspark.sql.types import StructType
 
 from bellfield.functions.columns import quoted
+from bellfield.settings import overriding
 from bellfield.sources.storage import Location, scratch_folder
 from bellfield.sources.text_files import export_lines
 
@@ -24,23 +24,6 @@ _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProv
 _starting = threading.Lock()
 
 
-@contextmanager
-def _overriding(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Change session settings just while a stream starts, which is when it copies them."""
-    with _starting:
-        before = {name: spark.conf.get(name, None) for name in settings}
-        try:
-            for name, value in settings.items():
-                spark.conf.set(name, value)
-            yield
-        finally:
-            for name, value in before.items():
-                if value is None:
-                    spark.conf.unset(name)
-                else:
-                    spark.conf.set(name, value)
-
-
 @dataclass
 class StreamJob:
     """A streaming DataFrame and what to do with each of its batches.
@@ -68,7 +51,8 @@ class StreamJob:
         }
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.rows.writeStream.outputMode(self.output_mode).foreachBatch(self.handle).trigger(**trigger)
-        with _overriding(spark, settings[self.state]):
+        # A stream copies the session's settings when it starts.
+        with _starting, overriding(spark, settings[self.state]):
             return writer.start(checkpointLocation=checkpoint_path)
 
 
