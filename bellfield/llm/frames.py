@@ -1,7 +1,7 @@
 """DataFrame steps that the corpus operators share."""
 
 from collections.abc import Callable, Iterable, Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,12 +9,12 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from bellfield.llm.batches import each_row, in_batches
+from bellfield.settings import overriding
 
 ROW = ["doc_id", "version"]
 SMALL_BYTES_PER_CORE = 2 << 20
 # Rows of at most a hundred bytes each.
 MAX_BROADCAST_ROWS = 500_000
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def utf8(column: str) -> Column:
@@ -59,12 +59,6 @@ def map_rows(rows: DataFrame, step: Callable[[Iterator[tuple]], Iterable[tuple]]
     return rows.mapInArrow(lambda batches: in_batches(step(each_row(batches)), arrow_schema), struct)
 
 
-@contextmanager
-def shuffles_released(spark: SparkSession) -> Iterator[None]:
+def shuffles_released(spark: SparkSession) -> AbstractContextManager:
     """Have Spark free the shuffle files of each action in the ``with`` statement as soon as it ends."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+    return overriding(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})

@@ -64,46 +64,50 @@ def _rate(max_copies: int) -> Column:
     return F.least(F.exp(exponent), F.lit(float(max_copies)))
 
 
+def _with_source_facts(rows: DataFrame, facts: DataFrame) -> DataFrame:
+    facts = facts.withColumnRenamed("source", "known_source")
+    return rows.join(F.broadcast(facts), F.col("source").eqNullSafe(F.col("known_source"))).drop("known_source")
+
+
+def _expected_tokens(
+    histogram: DataFrame, sources: np.ndarray, tilts: np.ndarray, max_copies: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Per source, the tokens that its tilt would take and their derivative by the tilt, in one aggregation."""
+    fields = "number long, source string, tilt double"
+    trial = table_of_columns(histogram.sparkSession, fields, number=range(len(tilts)), source=sources, tilt=tilts)
+    tokens = F.col("count") * F.col("size") * _rate(max_copies)
+    slope = F.when(F.col("tilt") * F.col("size") <= math.log(max_copies), tokens * F.col("size")).otherwise(0.0)
+    sums = _with_source_facts(histogram, trial).groupBy("number").agg(F.sum(tokens), F.sum(slope))
+    _, expected, slopes = sums.toArrow().sort_by("number").columns
+    return expected.to_numpy(), slopes.to_numpy()
+
+
 def _solve_tilts(
-    histogram: DataFrame, sources: list[str | None], sizes: np.ndarray, targets: np.ndarray, max_copies: int
+    histogram: DataFrame, sources: np.ndarray, sizes: np.ndarray, targets: np.ndarray, max_copies: int
 ) -> np.ndarray:
     """The tilts at which the dual's gradient, expected tokens less target, vanishes.
 
-    Newton steps are taken on the logarithm of the expected tokens, where the curve is nearly straight. A step
-    that leaves the interval known to hold the root is replaced by that interval's midpoint.
+    Newton steps are taken on the logarithm of the expected tokens, where the curve is nearly straight. The root lies
+    between 0 and the tilt that one-token documents would need; a step that leaves what remains of that interval is
+    replaced by its midpoint. A source that gives nothing, or all that it can, has an infinite tilt.
     """
-    solving = (targets > 0) & (targets < max_copies * sizes)
-    tilts = np.where(solving, 0.0, np.where(targets > 0, np.inf, -np.inf))
-    at_unit_size = np.log(np.divide(targets, sizes, out=np.ones(len(sizes)), where=solving))
-    low, high = np.minimum(at_unit_size, 0), np.maximum(at_unit_size, 0)
-    tokens = F.col("count") * F.col("size") * _rate(max_copies)
-    slope = F.when(F.col("tilt") * F.col("size") <= math.log(max_copies), tokens * F.col("size")).otherwise(0.0)
+    tilts = np.where(targets > 0, np.inf, -np.inf)
+    unsolved = np.flatnonzero((targets > 0) & (targets < max_copies * sizes))
+    tilts[unsolved] = 0.0
+    low, high = np.sort([tilts[unsolved], np.log(targets[unsolved] / sizes[unsolved])], axis=0)
     for _ in range(MAX_STEPS):
-        if not solving.any():
+        if not len(unsolved):
             return tilts
-        numbers = np.flatnonzero(solving)
-        trial = table_of_columns(
-            histogram.sparkSession,
-            "number long, source string, tilt double",
-            number=numbers,
-            source=[sources[number] for number in numbers],
-            tilt=tilts[numbers],
-        )
-        sums = _with_source_facts(histogram, trial).groupBy("number").agg(F.sum(tokens), F.sum(slope))
-        _, expected, slopes = (column.to_numpy() for column in sums.toArrow().sort_by("number").columns)
-        now, excess = tilts[numbers], expected - targets[numbers]
-        solving[numbers] = np.abs(excess) > np.maximum(0.01, 1e-6 * targets[numbers])
-        low[numbers], high[numbers] = np.where(excess < 0, now, low[numbers]), np.where(excess > 0, now, high[numbers])
+        now, wanted = tilts[unsolved], targets[unsolved]
+        expected, slopes = _expected_tokens(histogram, sources[unsolved], now, max_copies)
+        low, high = np.where(expected < wanted, now, low), np.where(expected > wanted, now, high)
         with np.errstate(divide="ignore", invalid="ignore"):
-            newton = now + np.log(targets[numbers] / expected) * expected / slopes
-        inside = (newton >= low[numbers]) & (newton <= high[numbers])
-        tilts[numbers] = np.where(solving[numbers], np.where(inside, newton, (low + high)[numbers] / 2), now)
-    raise NotConverged(f"the rates of {solving.sum()} sources had not settled after {MAX_STEPS} steps")
-
-
-def _with_source_facts(rows: DataFrame, facts: DataFrame) -> DataFrame:
-    facts = facts.withColumnRenamed("source", "known_source")
-    return rows.join(F.broadcast(facts), F.col("source").eqNullSafe(F.col("known_source"))).drop("known_source")
+            newton = now + np.log(wanted / expected) * expected / slopes
+        stepped = np.where((low <= newton) & (newton <= high), newton, (low + high) / 2)
+        off = ~np.isclose(expected, wanted, rtol=1e-6, atol=0.01)
+        unsolved, low, high = unsolved[off], low[off], high[off]
+        tilts[unsolved] = stepped[off]
+    raise NotConverged(f"the rates of {len(unsolved)} sources had not settled after {MAX_STEPS} steps")
 
 
 def round_rates(rates: np.ndarray, sizes: np.ndarray, draws: np.ndarray) -> np.ndarray:
@@ -181,7 +185,7 @@ def mix_sources(
         if len(shares) != len(sources) or not (np.isfinite(shares) & (shares >= 0)).all():
             raise InvalidSettings("each source needs a finite weight that is not negative")
         targets = share_budget(budget * sizes.sum(), shares, max_copies * sizes.astype(float))
-        tilts = _solve_tilts(histogram, sources, sizes, targets, max_copies)
+        tilts = _solve_tilts(histogram, np.array(sources, dtype=object), sizes, targets, max_copies)
     facts = table_of_columns(
         spark,
         "source string, source_size long, target double, tilt double, n_strata long",
