@@ -3,13 +3,14 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bellfield.llm.frames import attach
+from bellfield.llm.frames import attach_stored
 from bellfield.sources.storage import materialize
 
 
 def _boxed(documents: DataFrame, id_col: str) -> DataFrame:
-    """The id beside the whole ``document`` as a struct, where no name can clash."""
-    return documents.select(F.col(id_col).cast("long").alias("doc_id"), F.struct("*").alias("document"))
+    """Each id that is not null beside its whole ``document`` as a struct, where no name can clash."""
+    boxed = documents.select(F.col(id_col).cast("long").alias("doc_id"), F.struct("*").alias("document"))
+    return boxed.where(F.col("doc_id").isNotNull())
 
 
 def keep_documents(documents: DataFrame, decisions: DataFrame, stays: Column, id_col: str = "doc_id") -> DataFrame:
@@ -18,9 +19,10 @@ def keep_documents(documents: DataFrame, decisions: DataFrame, stays: Column, id
     Of rows that share an id, the one with the smallest hash is taken. That step is planned only if there are any.
     """
     per_id = decisions.groupBy("doc_id").agg(F.bool_or(stays).alias("stays"), F.count("*").alias("n_rows"))
-    staying = materialize(per_id.where("stays"), "staying")
-    kept = attach(_boxed(documents, id_col), staying, "doc_id", "left_semi")
-    if not staying.where("n_rows > 1").isEmpty():
+    exceptions = materialize(per_id.where("NOT stays <=> true OR n_rows > 1"), "dropped")
+    dropped = exceptions.where("NOT stays <=> true").select("doc_id")
+    kept = attach_stored(_boxed(documents, id_col), dropped, "doc_id", "left_anti")
+    if not exceptions.where("stays").isEmpty():
         kept = kept.groupBy("doc_id").agg(F.min_by("document", F.xxhash64(F.to_json("document"))).alias("document"))
     return kept.select("document.*")
 
@@ -28,5 +30,6 @@ def keep_documents(documents: DataFrame, decisions: DataFrame, stays: Column, id
 def repeat_documents(documents: DataFrame, mix: DataFrame, id_col: str = "doc_id") -> DataFrame:
     """Each row as many times as the ``copies`` of its id say. Rows that share an id get their rounded mean."""
     copies = mix.groupBy("doc_id").agg(F.round(F.avg("copies")).cast("int").alias("copies"))
-    counted = attach(_boxed(documents, id_col), copies, "doc_id")
+    changed = materialize(copies.where("copies != 1"), "copies")
+    counted = attach_stored(_boxed(documents, id_col), changed, "doc_id", "left").fillna({"copies": 1})
     return counted.select("document", F.explode(F.array_repeat(F.lit(0), "copies"))).select("document.*")

@@ -7,11 +7,14 @@ from collections import Counter
 import duckdb
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
-from bellfield.llm import queries
+from bellfield.llm import frames, queries
+from bellfield.llm.selection import keep_documents, repeat_documents
 from bellfield.sources.storage import materialize
 from tests.llm.corpus import in_order, prose, table, tuples
+from tests.support import plan_of
 
 DOCUMENTS = "doc_id long, text string, source string"
 
@@ -52,6 +55,18 @@ def test_each_stage_drops_or_repeats_just_what_it_should(spark, tmp_path):
     assert Counter(row.doc_id for row in corpus_pipeline.run(spark, folder).where("piece = 0").collect()) == mixed
 
 
+@pytest.mark.parametrize(("limit", "join"), [(100, "BroadcastHashJoin"), (0, "ShuffledHashJoin")])
+def test_decisions_are_broadcast_only_while_they_are_few(spark, monkeypatch, capsys, limit, join):
+    monkeypatch.setattr(frames, "MAX_BROADCAST_ROWS", limit)
+    documents = table(spark, [(0, "a"), (1, None), (2, "c"), (2, "c"), (None, "d")])
+    decisions = documents.selectExpr("doc_id", "doc_id AS copies").dropna()
+    kept, repeated = keep_documents(documents, decisions, F.col("copies") > 0), repeat_documents(documents, decisions)
+    assert tuples(kept, "doc_id", "text") == [(1, None), (2, "c")]
+    assert tuples(repeated, "doc_id", "text") == [(1, None), *[(2, "c")] * 4]
+    assert kept.columns == repeated.columns == documents.columns
+    assert join in plan_of(kept, capsys) and join in plan_of(repeated, capsys)
+
+
 def test_an_empty_corpus_passes_every_stage(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_tables(spark, tmp_path, [])).collect() == []
 
