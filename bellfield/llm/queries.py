@@ -16,15 +16,23 @@ from bellfield.llm.packing import pack_documents
 from bellfield.llm.simhash import near_duplicates
 from bellfield.llm.substring_dedup import remove_repeated_passages
 from bellfield.llm.token_files import read_token_files, write_token_files
-from bellfield.llm.tokenizing import vocabulary_file
+from bellfield.llm.tokenizing import TEXT_BYTES_PER_CALL, vocabulary_file
 from bellfield.llm.toxicity import fit_lexicon, toxicity
 from bellfield.llm.warc import Layout, read_warc, resolve_revisits, write_warc
 from bellfield.sources.storage import new_folder
 
 TOXIC_FROM = 0.5
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def read_corpus_table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
+    """A table of the folder. Unless the session sets a limit itself, Arrow batches are limited to a few megabytes.
+
+    Ten thousand texts in one batch cost an executor hundreds of megabytes outside its heap. The limit stays in force,
+    because Spark looks it up only when a result is computed.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, TEXT_BYTES_PER_CALL)
     return spark.read.parquet(f"{sf_dir}/{name}.parquet")
 
 

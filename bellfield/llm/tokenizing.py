@@ -18,10 +18,12 @@ from tokenizers import Tokenizer
 
 from bellfield.llm.batches import cut_bytes, flat_bytes
 
-TEXT_BYTES_PER_CALL = 4 << 20
-MEMO_BYTES = 64 << 20
+TEXT_BYTES_PER_CALL = 2 << 20
+MEMO_BYTES = 48 << 20
+MEMO_CHUNKS = 256
 WORDS_PER_CALL = 128
 _MARK = "0"
+_MEMO = pa.schema({"word": pa.binary(), "ids": pa.large_list(pa.uint32())})
 
 # Pre-tokenizers that start a new word wherever ``word_starts`` does, and normalizers that never look across such a
 # place. They are those of byte-level BPE, and of BPE with word ends.
@@ -86,8 +88,7 @@ class TextEncoder:
         self._definition = definition
         self._wordwise = encodes_word_by_word(json.loads(definition))
         self._tokenizer: Tokenizer | None = None
-        self._words = pa.array([], pa.binary())
-        self._ids = pa.array([], pa.large_list(pa.uint32()))
+        self._memo = _MEMO.empty_table()
 
     @property
     def tokenizer(self) -> Tokenizer:
@@ -102,6 +103,8 @@ class TextEncoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, end to end, and the offsets of the texts among them."""
+        # Arrow would otherwise hold on to more memory from earlier calls than the memo itself takes.
+        pa.default_memory_pool().release_unused()
         data, offsets = flat_bytes(texts)
         starts = word_starts(data) if self._wordwise else np.zeros(len(data) + 1, dtype=bool)
         starts[offsets] = True
@@ -112,29 +115,31 @@ class TextEncoder:
         return np.insert(encoded.values.to_numpy(), bounds[1:], self.end_id), bounds + np.arange(len(bounds))
 
     def _look_up(self, words: pa.Array) -> pa.Array:
-        """The id lists of distinct words. When the memo is full, it keeps its older, more common half."""
-        while self._words.nbytes + self._ids.nbytes > MEMO_BYTES:
-            self._words, self._ids = self._words[: len(self._words) // 2], self._ids[: len(self._ids) // 2]
-        found = pc.index_in(self._words, words).fill_null(-1).to_numpy()
-        known = np.flatnonzero(found >= 0)
-        slots = np.full(len(words), -1)
-        slots[found[known]] = known
-        if len(new := np.flatnonzero(slots < 0)):
-            slots[new] = len(self._words) + np.arange(len(new))
-            unseen = words.take(new)
-            ids = pa.concat_arrays([self._ids, self._tokenize(unseen)])
-            self._words, self._ids = pa.concat_arrays([self._words, unseen]), ids
-        return self._ids.take(slots)
+        """The id lists of distinct words."""
+        places = pc.index_in(self._memo["word"], words)
+        known, lists = places.drop_null().to_numpy(), self._memo["ids"].filter(places.is_valid()).chunks
+        new = np.delete(np.arange(len(words)), known)
+        unseen = words.take(new)
+        lists.append(self._tokenize(unseen))
+        self._remember(pa.table([unseen, lists[-1]], schema=_MEMO))
+        return pa.concat_arrays(lists).take(np.argsort(np.concatenate([known, new])))
+
+    def _remember(self, entries: pa.Table) -> None:
+        """Append to the memo without copying it. When it is full, it keeps its older, more common half."""
+        memo = pa.concat_tables([self._memo, entries])
+        while memo.nbytes > MEMO_BYTES:
+            memo = memo[: len(memo) // 2]
+        self._memo = memo.combine_chunks() if memo["word"].num_chunks > MEMO_CHUNKS else memo
 
     def _tokenize(self, words: pa.Array) -> pa.Array:
         texts = np.array([word.decode(errors="replace") for word in words.to_pylist()], dtype=object)
-        plain = np.array([self._wordwise and text.lstrip(" \n").isalpha() for text in texts])
+        plain = np.array([self._wordwise and text.lstrip(" \n").isalpha() for text in texts], dtype=bool)
         lists = pa.concat_arrays([self._tokenize_joined(texts[plain]), self._tokenize_each(texts[~plain])])
         return lists.take(np.argsort(np.concatenate([np.flatnonzero(plain), np.flatnonzero(~plain)])))
 
     def _tokenize_each(self, texts: Iterable[str]) -> pa.Array:
         ids = [self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids for text in texts]
-        return pa.array(ids, self._ids.type)
+        return pa.array(ids, _MEMO.field("ids").type)
 
     def _tokenize_joined(self, words: np.ndarray) -> pa.Array:
         """Words of letters cost half as much in one text, where a digit after each is a token that marks its end."""
