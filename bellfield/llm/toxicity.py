@@ -87,7 +87,10 @@ def _without_near_copies(examples: DataFrame) -> DataFrame:
 
 
 def _telling_terms(examples: DataFrame, max_terms: int) -> list[str]:
-    """The words and stems that most clearly belong to the toxic examples."""
+    """The words and stems that most clearly belong to the toxic examples.
+
+    Of terms that cover the same words only the narrowest stays, so that "pathetic" does not make "path" toxic.
+    """
 
     def count(rows: Iterator[tuple]) -> Iterator[tuple]:
         while True:
@@ -105,9 +108,12 @@ def _telling_terms(examples: DataFrame, max_terms: int) -> list[str]:
     words = map_rows(spread(examples.select("toxic", "words")), count, "word string, toxic long, clean long")
     stems = (F.when(F.length("word") >= n, F.concat(F.left("word", F.lit(n)), F.lit("*"))) for n in STEM_LENGTHS)
     terms = words.groupBy("word").agg(*sums).withColumn("term", F.explode(F.array("word", *stems)))
-    terms = terms.where(F.length("term") <= MAX_TERM_LENGTH).groupBy("term").agg(*sums)
+    covered = F.bit_xor(F.xxhash64("word")).alias("covered")
+    terms = terms.where(F.length("term") <= MAX_TERM_LENGTH).groupBy("term").agg(*sums, covered)
     lift = F.col("toxic") / (F.col("clean") + 1) * (totals.get(False, 1) / totals.get(True, 1))
+    narrowness = F.struct(~F.col("term").endswith("*"), F.length("term"))
     telling = terms.where((F.col("toxic") >= MIN_SUPPORT) & (lift >= MIN_LIFT))
+    telling = telling.groupBy("covered", "toxic", "clean").agg(F.max_by("term", narrowness).alias("term"))
     return [row.term for row in telling.orderBy(-F.col("toxic") * F.log(lift), "term").take(max_terms)]
 
 
