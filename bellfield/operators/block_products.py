@@ -63,12 +63,12 @@ class BlockLayout:
 
 
 class BlockFactor:
-    """Solves equations with the products in ``flat``, which it overwrites by their Cholesky factor."""
+    """Solves equations with the products in ``flat`` plus ``diagonal``. Their Cholesky factor overwrites ``flat``."""
 
-    def __init__(self, layout: BlockLayout, flat: np.ndarray) -> None:
+    def __init__(self, layout: BlockLayout, flat: np.ndarray, diagonal: float = 0.0) -> None:
         self._layout, self._strips = layout, layout.strips(flat)
         size, firsts = layout.size, layout.firsts
-        ridge = RIDGE * (max(strip.sum(axis=1).max() for strip in self._strips) or 1.0) * np.eye(size)
+        ridge = (diagonal + RIDGE * (max(strip.sum(axis=1).max() for strip in self._strips) or 1.0)) * np.eye(size)
         for group, strip in enumerate(self._strips):
             for other in range(firsts[group], group + 1):
                 above, shared = self._strips[other], (other - max(firsts[group], firsts[other])) * size

@@ -8,29 +8,42 @@ import numpy as np
 
 from bellfield.functions.blocks import Block
 from bellfield.functions.kernels import nearest
+from bellfield.functions.scoring import prediction
 from bellfield.network import Network
 from bellfield.operators.clusters import measure_center_sets, measure_clusters
 from bellfield.operators.least_squares import Designs, Problem, factorize, sum_products
 from bellfield.operators.samples import Samples
-from bellfield.operators.training import Fit, fit_weights
+from bellfield.operators.training import Fit, fit_weights, solvable_directly
 from bellfield.operators.units import Units
 
 # Unit, squared distance, tag and position of one member per unit.
 Members = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
 
 
+def _fit_in_turn(samples: Samples, levels: Sequence[Units]) -> list[Fit]:
+    """Fit one level after the other, each to the labels less the predictions of those before it."""
+    fits, rows = fit_weights(samples, levels[:1]), samples.rows
+    for units in levels[1:]:
+        so_far = prediction(rows["features"], combine([fit.network for fit in fits]))
+        left_over = rows.withColumn("label", rows["label"] - so_far)
+        fits += fit_weights(Samples(left_over, label="label", dimension=samples.dimension), [units])
+    return fits
+
+
 def fit_levels(samples: Samples, center_sets: Sequence[np.ndarray], width_factor: float) -> list[Fit]:
     """Fit each set of centres to what the earlier sets left over; a fit's error includes those earlier levels.
 
     All levels' activations are summed up jointly, so any number of levels takes two passes, or three if one
-    of them is ill-conditioned.
+    of them is ill-conditioned. Levels with too many units for that get the same weights in passes of their own.
     """
     levels = [Units.of(clusters, width_factor) for clusters in measure_center_sets(samples, center_sets)]
+    ends = np.cumsum([units.n_units for units in levels])
+    if not solvable_directly(ends[-1]):
+        return _fit_in_turn(samples, levels)
 
     def matrices(block: Block) -> Iterator[np.ndarray]:
         yield np.column_stack([*(units.activations(block.points) for units in levels), block.labels])
 
-    ends = np.cumsum([units.n_units for units in levels])
     designs = Designs([int(ends[-1])], matrices)
     [(n_rows, products)] = sum_products(samples, designs)
     triangle = cache(lambda: factorize(samples, designs)[0].triangle)

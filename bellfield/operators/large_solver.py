@@ -73,23 +73,24 @@ def _project(
     return samples.reduce(summarize, summary_bytes=8 * n_values * network.n_units)
 
 
-def _preconditioner(samples: Samples, network: Network, trust: Trust | None) -> BlockFactor:
+def _preconditioner(samples: Samples, network: Network, trust: Trust | None, penalty: float) -> BlockFactor:
     layout = BlockLayout.of(network.centers, network.sigma)
 
-    def summarize(block: Block) -> np.ndarray:
+    def summarize(block: Block) -> tuple[int, np.ndarray]:
         products = np.zeros(layout.ends[-1])
         strips = layout.strips(products)
         for activations, _, units, counts in _tiles(block, network, trust, PRODUCT_TILE_ROWS):
             layout.add_products(strips, activations * np.sqrt(counts)[:, None], units)
-        return products
+        return block.n_rows, products
 
-    return BlockFactor(layout, samples.reduce(summarize, summary_bytes=8 * int(layout.ends[-1])))
+    n_rows, products = samples.reduce(summarize, summary_bytes=8 * int(layout.ends[-1]))
+    return BlockFactor(layout, products, penalty * n_rows)
 
 
 def minimize_error(
-    samples: Samples, units: Network, tolerance: float = WEIGHT_TOL, trust: Trust | None = None
+    samples: Samples, units: Network, tolerance: float = WEIGHT_TOL, trust: Trust | None = None, penalty: float = 0.0
 ) -> IterativeFit:
-    """The least squares weights for the units of a network, without an intercept.
+    """The weights, without an intercept, that minimise the mean squared error plus ``penalty`` times their squares.
 
     Steps end once the last few together moved the predictions by at most ``tolerance`` times the labels' root mean
     square, and the next one promises no more. A fit that does not get there raises ``NotConverged``.
@@ -101,10 +102,13 @@ def minimize_error(
         return [labels - activations @ weights[ids], activations @ direction[ids], labels]
 
     with samples.cached() as cached:
-        factor = _preconditioner(cached, units, trust)
+        factor = _preconditioner(cached, units, trust, penalty)
         for n_steps in range(MAX_STEPS + 1):
-            n_rows, (slope, bend, _), (error, curvature, label_squares) = _project(cached, units, 3, probe, trust)
+            n_rows, (pull, bend, _), (error, moves, label_squares) = _project(cached, units, 3, probe, trust)
+            slope, bend = pull - penalty * n_rows * weights, bend + penalty * n_rows * direction
+            curvature = moves + penalty * n_rows * direction @ direction
             step = slope @ direction / curvature if curvature else 0.0
+            error += step * (step * moves - 2 * pull @ direction)
             gains.append(step * step * curvature)
             weights, slope = weights + step * direction, slope - step * bend
             history.append((direction, bend / (curvature or 1.0)))
@@ -112,8 +116,7 @@ def minimize_error(
             promise = slope @ direction
             unsettled = promise + sum(gains[-max(SETTLED_STEPS, n_steps // 10) :])
             if promise <= 0 or unsettled <= tolerance**2 * label_squares:
-                rmse = float(np.sqrt(max(error - gains[-1], 0.0) / n_rows))
-                return IterativeFit(units.with_weights(weights), rmse, n_steps)
+                return IterativeFit(units.with_weights(weights), float(np.sqrt(max(error, 0.0) / n_rows)), n_steps)
             for earlier, scaled_bend in history:
                 direction = direction - earlier * (direction @ scaled_bend)
     raise NotConverged(

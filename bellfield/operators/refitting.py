@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame
 from bellfield.errors import InvalidSettings
 from bellfield.network import Network
 from bellfield.operators.clusters import measure_clusters
-from bellfield.operators.large_solver import WEIGHT_TOL
+from bellfield.operators.large_solver import WEIGHT_TOL, minimize_error
 from bellfield.operators.least_squares import RANK_TOLERANCE, Trust, activation_designs, factorize, shrink, sum_products
 from bellfield.operators.samples import Samples
-from bellfield.operators.training import WeightSolver
+from bellfield.operators.training import WeightSolver, solvable_directly
 from bellfield.operators.units import Units
 from bellfield.sources.tables import table_of_columns, table_of_rows
 
@@ -89,16 +89,25 @@ def select_units(samples: Samples, network: Network, n_steps: int) -> DataFrame:
 def ridge_path(
     samples: Samples, centers: np.ndarray, width_factor: float, penalties: Sequence[float]
 ) -> DataFrame:
-    """Training error and weight length per penalty on the squared weights; two passes for all penalties."""
+    """Training error and weight length per penalty on the squared weights.
+
+    All penalties share two passes. Units too many for a direct solution iterate to the same weights, once per penalty.
+    """
     units = Units.of(measure_clusters(samples, centers), width_factor)
-    [problem] = factorize(samples, activation_designs([units]))
-    solutions = [problem.weights(penalty) for penalty in penalties]
+    if solvable_directly(units.n_units):
+        [problem] = factorize(samples, activation_designs([units]))
+        solutions = [(weights, problem.rmse(weights)) for weights in map(problem.weights, penalties)]
+    else:
+        with samples.cached() as cached:
+            unweighted = units.with_weights(np.zeros(units.n_units))
+            fits = (minimize_error(cached, unweighted, penalty=penalty) for penalty in penalties)
+            solutions = [(fit.network.weights, fit.rmse) for fit in fits]
     return table_of_columns(
         samples.spark,
         "penalty double, train_rmse double, weight_norm double",
         penalty=penalties,
-        train_rmse=[problem.rmse(weights) for weights in solutions],
-        weight_norm=np.linalg.norm(solutions, axis=1),
+        train_rmse=[rmse for _, rmse in solutions],
+        weight_norm=[np.linalg.norm(weights) for weights, _ in solutions],
     )
 
 

@@ -55,6 +55,11 @@ class Fit:
         )
 
 
+def solvable_directly(n_units: int) -> bool:
+    """Whether the whole weight problem of so many units fits into a task."""
+    return n_units <= MAX_DIRECT_UNITS
+
+
 class WeightSolver:
     """Least squares weights for several sets of units on the same rows, without intercept or penalty.
 
@@ -64,7 +69,7 @@ class WeightSolver:
 
     def __init__(self, samples: Samples, unit_sets: Sequence[Units | Network], trust: Trust | None = None) -> None:
         self._samples, self._trust, self._solved = samples, trust, {}
-        waiting = [units for units in unit_sets if units.n_units <= MAX_DIRECT_UNITS]
+        waiting = [units for units in unit_sets if solvable_directly(units.n_units)]
         while waiting:
             n_together = np.count_nonzero(np.cumsum([units.n_units**2 for units in waiting]) <= MAX_DIRECT_UNITS**2)
             together, waiting = waiting[:n_together], waiting[n_together:]

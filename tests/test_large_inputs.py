@@ -16,6 +16,7 @@ from bellfield.operators import (
     group_offsets,
     hot_groups,
     large_solver,
+    least_squares,
     medians,
     per_group,
     samples,
@@ -25,8 +26,9 @@ from bellfield.operators import (
 from bellfield.operators.as_of import Timeline, join_as_of
 from bellfield.operators.fine_tuning import fine_tune
 from bellfield.operators.groups import estimate_locations, top_per_group
+from bellfield.operators.growth import fit_levels
 from bellfield.operators.large_solver import solve_iteratively
-from bellfield.operators.refitting import refit_robustly
+from bellfield.operators.refitting import refit_robustly, ridge_path
 from bellfield.operators.samples import Samples
 from bellfield.operators.tiles import Tiling
 from tests import brute_force
@@ -213,6 +215,26 @@ def test_large_robust_refits_equal_direct_ones_even_with_twin_and_unreached_unit
         assert large.weights == close(expected.weights, rel=1e-2, abs=1e-6)
 
 
+def test_large_ridge_paths_equal_direct_ones(spark, monkeypatch):
+    points, labels, centers = rough_surface(40)
+    source, penalties = Samples(frame(spark, 1, features=points, label=labels), label="label"), [0.0, 1e-5, 1.0]
+    direct = ridge_path(source, centers, 5.0, penalties).collect()
+    monkeypatch.setattr(training, "MAX_DIRECT_UNITS", 10)
+    monkeypatch.setattr(least_squares, "MAX_DIRECT_UNITS", 10)
+    assert np.array(ridge_path(source, centers, 5.0, penalties).collect()) == close(np.array(direct))
+
+
+def test_large_levels_equal_jointly_summed_ones(spark, monkeypatch):
+    points, labels, centers = rough_surface(40)
+    source = Samples(frame(spark, 1, features=points, label=labels), label="label")
+    center_sets = [centers[:4], centers[4:13], centers]
+    joint = fit_levels(source, center_sets, 3.0)
+    monkeypatch.setattr(training, "MAX_DIRECT_UNITS", 10)
+    monkeypatch.setattr(least_squares, "MAX_DIRECT_UNITS", 10)
+    for large, expected in zip(fit_levels(source, center_sets, 3.0), joint, strict=True):
+        assert large.network.weights == close(expected.network.weights) and large.rmse == close(expected.rmse)
+
+
 @pytest.mark.parametrize("settings", [{"numGauss": 3, "maxIter": 2}, {"initialCenters": [[1.0], [9.0]], "maxIter": 0}])
 def test_a_fit_computes_a_shuffled_input_once(spark, settings):
     n_computed = spark.sparkContext.accumulator(0)
