@@ -2,7 +2,7 @@
 
 Rounds of the large-star and small-star steps (Kiveris et al., 2014) flatten every component into a star around its
 smallest node. Between rounds each task also flattens the edges that it happens to hold, which saves most rounds.
-A hub's edges are never gathered: minima are aggregated map-side first, and Spark splits skewed joins.
+A hub's edges are never gathered: minima are aggregated map-side first, and joins on a hub are salted.
 """
 
 from collections.abc import Iterator
@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bellfield.llm.frames import join_evenly
 from bellfield.sources.storage import materialize, scratch_tables
 
 EDGES = "node long, root long"
@@ -59,13 +60,13 @@ def _lowest_roots(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Point every edge at its root's own lowest root."""
     above = _lowest_roots(edges).withColumnRenamed("node", "root")
-    return edges.join(above, "root", "left").select("node", F.coalesce("lowest", "root").alias("root"))
+    return join_evenly(edges, above, "root", "left").select("node", F.coalesce("lowest", "root").alias("root"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Point every node and all its roots at the lowest of them."""
     lowest = _lowest_roots(edges)
-    others = edges.join(lowest, "node").where("root != lowest").select("root", "lowest")
+    others = join_evenly(edges, lowest, "node").where("root != lowest").select("root", "lowest")
     return lowest.union(others).toDF("node", "root").distinct()
 
 

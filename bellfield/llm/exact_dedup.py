@@ -18,7 +18,16 @@ from pyspark.sql import functions as F
 
 from bellfield.errors import InvalidInput, InvalidSettings
 from bellfield.llm.batches import cut_bytes, flat_bytes, opens_run
-from bellfield.llm.frames import ROW, attach_stored, id_and_text, map_rows, shuffles_released, spread, versioned
+from bellfield.llm.frames import (
+    ROW,
+    attach_stored,
+    id_and_text,
+    join_evenly,
+    map_rows,
+    shuffles_released,
+    spread,
+    versioned,
+)
 from bellfield.sources.storage import materialize, scratch_tables
 
 # The witness is a second, unrelated hash of the text. The rank is the id, or its complement if the largest stays.
@@ -134,10 +143,11 @@ def exact_duplicates(
         digests = materialize(digests, "digests")
         ranked = digests.select("digest", "witness", ranking("doc_id").alias("rank"))
         groups = materialize(_groups_of_copies(ranked, fan_in, run_size), "copies")
+        grouped = join_evenly(digests, groups, "digest", "left")
         if compare_texts:
-            require_equal_texts(texts, digests.join(groups, "digest", "left_semi"), normalise)
+            require_equal_texts(texts, grouped.where("group_size > 1"), normalise)
     keep_id = F.coalesce(ranking("rank"), "doc_id")
-    return digests.join(groups, "digest", "left").select(
+    return grouped.select(
         "doc_id",
         keep_id.alias("keep_id"),
         F.coalesce("group_size", F.lit(1)).alias("group_size"),

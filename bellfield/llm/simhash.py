@@ -14,7 +14,7 @@ from bellfield.errors import InvalidSettings
 from bellfield.llm import golay
 from bellfield.llm.batches import opens_run, whole_groups
 from bellfield.llm.components import EDGES, connected_components, local_stars
-from bellfield.llm.frames import id_and_text, map_rows, shuffles_released, spread
+from bellfield.llm.frames import id_and_text, join_evenly, map_rows, shuffles_released, spread
 from bellfield.parallelism import task_count
 from bellfield.sources.storage import materialize, scratch_tables
 
@@ -110,11 +110,12 @@ def group_fingerprints(documents: DataFrame, max_distance: int = 3, slice_size:
         buckets = _buckets(spread(distinct.select("fingerprint")), slice_size, keep)
         links = buckets.repartition(task_count(spark), "bucket").sortWithinPartitions("bucket").mapInArrow(link, EDGES)
         roots = connected_components(links.distinct()).withColumnRenamed("node", "fingerprint")
-        members = distinct.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
+        members = distinct.join(roots, "fingerprint", "left")
+        members = keep(members.withColumn("root", F.coalesce("root", "fingerprint")))
         names = members.groupBy("root").agg(F.min("first").alias("component_id"), F.sum("n").alias("size"))
-        named = members.join(names.where("size > 1"), "root").select("fingerprint", "component_id")
+        named = join_evenly(members, names.where("size > 1"), "root").select("fingerprint", "component_id")
         named = materialize(named, "near-duplicates")
-    return documents.join(named, "fingerprint", "left").select(
+    return join_evenly(documents.select("doc_id", "fingerprint"), named, "fingerprint", "left").select(
         "doc_id", "fingerprint", F.coalesce("component_id", "doc_id").alias("component_id")
     )
 

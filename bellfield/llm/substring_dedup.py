@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from bellfield.errors import InvalidSettings
 from bellfield.llm.batches import by_bytes, cut_bytes, flat_bytes, offsets_of, opens_run, ranges, whole_groups
-from bellfield.llm.frames import ROW, attach, id_and_text, shuffles_released, spread, versioned
+from bellfield.llm.frames import ROW, attach, id_and_text, join_evenly, shuffles_released, spread, versioned
 from bellfield.llm.suffix_sort import repeated_starts
 from bellfield.parallelism import task_count
 from bellfield.sources.storage import materialize, scratch_tables
@@ -91,7 +91,7 @@ def _candidate_runs(texts: DataFrame, window: int, gram: int, keep: Callable[[Da
     schema = "doc_id long, version long, start long, n_windows long, anchor long, recurs boolean"
     runs = keep(spread(texts).mapInArrow(describe, schema))
     uses = runs.groupBy("anchor").agg(F.sum(1 + F.col("recurs").cast("int")).alias("uses"))
-    shared = attach(runs, uses.where("uses > 1"), "anchor", "left_semi")
+    shared = join_evenly(runs, uses.where("uses > 1"), "anchor", "left_semi", by_hash=True)
     return shared.groupBy(*ROW).agg(F.collect_set(F.struct("start", "n_windows", "anchor")).alias("runs"))
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bellfield.errors import InvalidSettings
-from bellfield.llm.frames import attach, map_rows, shuffles_released, utf8
+from bellfield.llm.frames import attach, join_evenly, map_rows, shuffles_released, utf8
 from bellfield.llm.shard_files import claim_folder, open_shard, write_shard
 from bellfield.llm.warc_records import BrokenRecord, http_payload, http_response, number_in, parse_records, record_bytes
 from bellfield.parallelism import task_count
@@ -127,7 +127,7 @@ def write_warc(
     with shuffles_released(spark), scratch_tables(spark, "warc") as keep:
         digests = keep(pages.where(F.length("payload") >= layout.min_revisit_bytes).select("page_id", "digest"))
         groups = digests.groupBy("digest").agg(F.min("page_id").alias("original"), F.count("*").alias("size"))
-        copies = digests.join(groups.where("size > 1").drop("size"), "digest").distinct()
+        copies = join_evenly(digests, groups.where("size > 1").drop("size"), "digest").distinct()
         key = ["page_id", "digest"]
         planned = attach(pages.repartition(task_count(spark), *key), copies, key, "left")
         map_rows(planned.sortWithinPartitions(*key, "url"), write, "file string").count()
@@ -235,7 +235,7 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
         F.col("record_id").alias("refers_to_record"), F.struct("page_id", *borrowed).alias("response")
     )
     responses = responses.join(revisits.select("refers_to_record").distinct(), "refers_to_record", "left_semi")
-    linked = revisits.join(responses.dropDuplicates(["refers_to_record"]), "refers_to_record", "left")
+    linked = join_evenly(revisits, responses.dropDuplicates(["refers_to_record"]), "refers_to_record", "left")
     found = F.coalesce("payload_digest", "response.payload_digest") == F.col("response.payload_digest")
     resolved = linked.withColumns(
         {name: F.when(found, F.col("response")[name]) for name in borrowed}
