@@ -16,11 +16,11 @@ ROW = ["doc_id", "version"]
 SMALL_BYTES_PER_CORE = 2 << 20
 # Rows of at most a hundred bytes each.
 MAX_BROADCAST_ROWS = 500_000
-# A crowded key gets a salt for so many of its rows, of which a sample holds about so many.
+# A key gets a salt for every so many of its rows, of which a sample holds about so many.
 ROWS_PER_SALT = 2048
 SAMPLED_PER_SALT = 16
 # A key that is not among this many largest holds too small a share of the rows to matter.
-MAX_CROWDED_KEYS = 20_000
+MAX_SALTED_KEYS = 10_000
 
 
 def utf8(column: str) -> Column:
@@ -58,14 +58,13 @@ def attach_stored(texts: DataFrame, facts: DataFrame, on: str | list[str], how:
     return attach(texts, facts, on, how)
 
 
-def _crowded_keys(rows: DataFrame, key: str) -> DataFrame | None:
-    """Each key that a sample shows to be a ``crowd``, with the ``n_salts`` that it needs; None if there are none."""
-    spark, stride = rows.sparkSession, max(1, ROWS_PER_SALT // SAMPLED_PER_SALT)
+def _commonest_keys(rows: DataFrame, key: str) -> DataFrame:
+    """The keys that are most ``common`` in a sample, with the ``n_salts`` that each needs. Every run finds the same."""
+    stride, most_salts = max(1, ROWS_PER_SALT // SAMPLED_PER_SALT), 4 * task_count(rows.sparkSession)
     sample = rows.where(F.pmod(F.xxhash64(F.lit("sample"), *rows.columns), F.lit(stride)) == 0)
-    sizes = sample.groupBy(F.col(key).alias("crowd")).agg(F.floor(F.count("*") * stride / ROWS_PER_SALT).alias("n"))
-    largest = sizes.where("n > 1").orderBy(F.desc("n")).limit(MAX_CROWDED_KEYS)
-    crowds = largest.select("crowd", F.least("n", F.lit(4 * task_count(spark))).alias("n_salts")).toArrow()
-    return spark.createDataFrame(crowds) if len(crowds) else None
+    sizes = sample.groupBy(F.col(key).alias("common")).count()
+    n_salts = F.least(F.ceil(F.col("count") * stride / ROWS_PER_SALT), F.lit(most_salts))
+    return sizes.orderBy(F.desc("count"), "common").limit(MAX_SALTED_KEYS).select("common", n_salts.alias("n_salts"))
 
 
 def join_evenly(rows: DataFrame, facts: DataFrame, key: str, how: str = "inner", by_hash: bool = False) -> DataFrame:
@@ -75,17 +74,15 @@ def join_evenly(rows: DataFrame, facts: DataFrame, key: str, how: str = "inner",
     a join that shares its partitioning with an aggregation. ``how`` is inner, left, left_semi or left_anti, and
     ``by_hash`` avoids sorting the rows. The sample that finds the crowds decides the layout alone, never the result.
     """
-    on = [key]
-    if (crowds := _crowded_keys(rows, key)) is not None:
-        n_salts, on = F.coalesce("n_salts", F.lit(1)), [key, "salt"]
+    commonest, n_salts = F.broadcast(_commonest_keys(rows, key)), F.coalesce("n_salts", F.lit(1))
 
-        def salted(side: DataFrame, salt: Column) -> DataFrame:
-            sized = side.join(F.broadcast(crowds), F.col(key).eqNullSafe(F.col("crowd")), "left")
-            return sized.select(*side.columns, salt.alias("salt"))
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        sized = side.join(commonest, F.col(key).eqNullSafe(F.col("common")), "left")
+        return sized.select(*side.columns, salt.alias("salt"))
 
-        rows = salted(rows, F.pmod(F.xxhash64(*rows.columns), n_salts))
-        facts = salted(facts, F.explode(F.sequence(F.lit(0), n_salts - 1)))
-    return (attach(rows, facts, on, how) if by_hash else rows.join(facts, on, how)).drop("salt")
+    dealt = salted(rows, F.pmod(F.xxhash64(*rows.columns), n_salts))
+    copied = salted(facts, F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    return dealt.join(copied.hint("shuffle_hash") if by_hash else copied, [key, "salt"], how).drop("salt")
 
 
 def map_rows(rows: DataFrame, step: Callable[[Iterator[tuple]], Iterable[tuple]], schema: str) -> DataFrame:

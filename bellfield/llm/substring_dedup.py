@@ -163,7 +163,7 @@ def _repeats_in(excerpts: DataFrame, window: int) -> DataFrame:
     blocks = distinct.repartition(task_count(excerpts.sparkSession), "anchor").sortWithinPartitions("anchor")
     found = blocks.select("*", digest).mapInArrow(search, "digest binary, low long, high long")
     span = F.struct((F.col("start") + F.col("low")).alias("start"), (F.col("start") + F.col("high")).alias("end"))
-    located = attach(excerpts.select(*ROW, "start", digest), found, "digest")
+    located = join_evenly(excerpts.select(*ROW, "start", digest), found, "digest", by_hash=True)
     return located.groupBy(*ROW).agg(F.collect_set(span).alias("spans"))
 
 
