@@ -3,11 +3,15 @@
 Queries and candidates are packed into blocks of bounded size, and each pair of blocks is one tile of the product
 matrix. A tile is multiplied in 8-bit codes. The known rounding errors give every pair an interval, and only pairs whose
 interval reaches the query's ``k`` best lower ends are recomputed from the original vectors. So no true neighbour is
-lost. The tiles' sorted lists are then merged by heaps, a bounded number at a time.
+lost.
+
+A task takes a *band* of query blocks and a band of candidate blocks, so a block is shuffled once per band of the other
+side, not once per tile. What a query has found in earlier tiles raises the bar for later ones. The tasks' sorted lists
+are then merged by heaps, a bounded number at a time.
 """
 
 import heapq
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping, Sequence
 from functools import reduce
 from itertools import groupby, islice
 from operator import itemgetter
@@ -19,11 +23,16 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from bellfield.errors import InvalidSettings
-from bellfield.llm.batches import offsets_of, ranges
+from bellfield.llm.batches import offsets_of
 from bellfield.llm.frames import map_rows
 from bellfield.parallelism import task_count
 from bellfield.sources.storage import materialize
 
+BAND_BYTES = 32 << 20
+# A component takes at most eight bytes and its code; a vector also has an id and three measures.
+_COMPONENT_BYTES, _VECTOR_BYTES = 9, 32
+# Pairs of bands reach tasks by hash, so each task should get several for the work to come out even.
+PAIRS_PER_TASK = 2
 STRIP_CELLS = 1 << 19
 GROUPS_PER_NEIGHBOUR = 8
 # Single precision adds up to this many products of 8-bit codes without rounding.
@@ -33,7 +42,7 @@ _ROUNDING_SLACK = 1e-5
 _UNDERFLOW_SLACK = 1e-30
 _BLOCKS = "dimension int, block long, ids binary, vectors binary, codes binary, measures binary"
 _LISTS = "query_id long, ids array<long>, scores array<double>, heap long"
-_TILE = ["dimension", "query_block", "block"]
+_TASK = ["dimension", "query_band", "band"]
 
 
 class Block(NamedTuple):
@@ -54,8 +63,8 @@ class Block(NamedTuple):
         return cls(ids, vectors, codes.astype(np.int8), np.column_stack([peaks, lengths, errors]))
 
     @classmethod
-    def unpack(cls, row: pa.Table) -> Self:
-        ids, vectors, codes, measures = (row[name][0].as_buffer() for name in cls._fields)
+    def unpack(cls, band: pa.Table, row: int) -> Self:
+        ids, vectors, codes, measures = (band[name][row].as_buffer() for name in cls._fields)
         ids = np.frombuffer(ids, np.int64)
         kinds = (f"f{len(vectors) // len(codes)}", np.int8, np.float64)
         matrices = map(np.frombuffer, (vectors, codes, measures), kinds)
@@ -65,16 +74,46 @@ class Block(NamedTuple):
         return type(self)(*(part[chosen] for part in self))
 
 
-def survivors(queries: Block, candidates: Block, k: int, exclude_self: bool) -> tuple[np.ndarray, np.ndarray]:
+class Leaders:
+    """The best ``k`` candidates so far of each query of a block, best first. Places beyond ``counts`` are vacant."""
+
+    def __init__(self, n_queries: int, k: int) -> None:
+        self.ids, self.scores = np.zeros((n_queries, k), np.int64), np.full((n_queries, k), -np.inf)
+        self.counts, self._places = np.zeros(n_queries, np.int64), np.arange(k)
+
+    def offer(self, rows: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> None:
+        """Let scored candidates compete for the places of the queries with these numbers."""
+        touched, owners, offers = np.unique(rows, return_inverse=True, return_counts=True)
+        held = self._places < self.counts[touched, None]
+        ids, scores = np.append(self.ids[touched][held], ids), np.append(self.scores[touched][held], scores)
+        order = np.lexsort((ids, -scores, np.append(held.nonzero()[0], owners)))
+        contenders = self.counts[touched] + offers
+        owners, places = np.nonzero(self._places < contenders[:, None])
+        winners = order[offsets_of(contenders)[owners] + places]
+        self.ids[touched[owners], places], self.scores[touched[owners], places] = ids[winners], scores[winners]
+        self.counts[touched] = np.minimum(contenders, len(self._places))
+
+    def lists(self, query_ids: np.ndarray) -> pa.RecordBatch:
+        held, offsets = self._places < self.counts[:, None], offsets_of(self.counts).astype(np.int32)
+        lists = (pa.ListArray.from_arrays(offsets, values[held]) for values in (self.ids, self.scores))
+        return pa.record_batch([query_ids, *lists], ["query_id", "ids", "scores"])
+
+
+def survivors(
+    queries: Block, candidates: Block, k: int, exclude_self: bool, to_beat: np.ndarray | float = -np.inf
+) -> tuple[np.ndarray, np.ndarray]:
     """The query and candidate numbers of all pairs that the 8-bit product cannot rule out of a query's best ``k``.
 
     The bar is the ``k``-th highest among the highest lower ends of several groups of candidates. At least ``k``
-    candidates reach it, and it is much cheaper to find than the ``k``-th highest of all.
+    candidates reach it, and it is much cheaper to find than the ``k``-th highest of all. It is raised to the score
+    ``to_beat``, which ``k`` candidates of other tiles are known to reach.
     """
     terms = (slice(first, first + _EXACT_TERMS) for first in range(0, queries.codes.shape[1], _EXACT_TERMS))
     parts = (np.matmul(queries.codes[:, some], candidates.codes[:, some].T, dtype=np.float32) for some in terms)
     products, (scales, lengths, errors) = reduce(np.add, parts), candidates.measures.T
     margins = np.matmul(queries.measures[:, 1:], np.stack([errors, lengths + errors]), dtype=np.float32)
+    with np.errstate(over="ignore"):
+        reached = (to_beat / queries.measures[:, 0] / scales.max() * 127**2).astype(np.float32)
     scales = (scales / scales.max()).astype(np.float32)
     lower_ends, upper_ends = (products - margins) * scales, (products + margins) * scales
     if exclude_self:
@@ -82,27 +121,25 @@ def survivors(queries: Block, candidates: Block, k: int, exclude_self: bool) ->
         lower_ends[*own], upper_ends[*own] = -np.inf, np.nan
     n_groups = min(len(scales), GROUPS_PER_NEIGHBOUR * k)
     highest = lower_ends[:, : len(scales) // n_groups * n_groups].reshape(len(products), -1, n_groups).max(axis=1)
-    bars = np.partition(highest, -k, axis=1)[:, [-k]] - _UNDERFLOW_SLACK if k <= n_groups else -np.inf
-    return np.divmod(np.flatnonzero(upper_ends >= bars), len(scales))
-
-
-def _best_in_tile(queries: Block, candidates: Block, k: int, exclude_self: bool) -> Iterator[pa.RecordBatch]:
-    """Each query's best candidates of one tile, in strips. Sums run left to right, so equal vectors tie exactly."""
-    by_dimension = np.ascontiguousarray(candidates.vectors.T, dtype=np.float64)
-    candidates = candidates._replace(codes=candidates.codes.astype(np.float32))
-    height = max(1, STRIP_CELLS // len(candidates.ids))
-    for first in range(0, len(queries.ids), height):
-        strip = queries.rows(slice(first, first + height))
-        rows, columns = survivors(strip, candidates, k, exclude_self)
-        scores = np.zeros(len(rows))
-        for query_values, candidate_values in zip(strip.vectors.T, by_dimension):
-            scores += query_values[rows] * candidate_values[columns]
-        found = np.bincount(rows, minlength=len(strip.ids))
-        kept = np.minimum(found, k)
-        best = np.lexsort((candidates.ids[columns], -scores, rows))[ranges(offsets_of(found)[:-1], kept)]
-        offsets = offsets_of(kept).astype(np.int32)
-        lists = (pa.ListArray.from_arrays(offsets, values[best]) for values in (candidates.ids[columns], scores))
-        yield pa.record_batch([strip.ids, *lists], ["query_id", "ids", "scores"])
+    bars = np.fmax(reached, np.partition(highest, -k, axis=1)[:, -k] if k <= n_groups else -np.inf)
+    return np.divmod(np.flatnonzero(upper_ends >= bars[:, None] - _UNDERFLOW_SLACK), len(scales))
+
+
+def best_in_band(queries: Block, band: Sequence[Block], k: int, exclude_self: bool) -> pa.RecordBatch:
+    """Each query's best candidates of several tiles, in strips. Sums run left to right, so equal vectors tie."""
+    leaders = Leaders(len(queries.ids), min(k, sum(len(block.ids) for block in band)))
+    for block in band:
+        by_dimension = np.ascontiguousarray(block.vectors.T, dtype=np.float64)
+        candidates = block._replace(codes=block.codes.astype(np.float32))
+        height = max(1, STRIP_CELLS // len(block.ids))
+        for first in range(0, len(queries.ids), height):
+            strip, to_beat = queries.rows(slice(first, first + height)), leaders.scores[first : first + height, -1]
+            rows, columns = survivors(strip, candidates, k, exclude_self, to_beat)
+            scores = np.zeros(len(rows))
+            for query_values, candidate_values in zip(strip.vectors.T, by_dimension):
+                scores += query_values[rows] * candidate_values[columns]
+            leaders.offer(first + rows, block.ids[columns], scores)
+    return leaders.lists(queries.ids)
 
 
 def _merge_lists(lists: DataFrame, k: int, fan_in: int) -> DataFrame:
@@ -126,12 +163,16 @@ def _usable(rows: DataFrame, id_col: str, vector_col: str) -> DataFrame:
     return rows.where(F.col("id").isNotNull() & sound).groupBy("id").agg(F.min("vector").alias("vector"))
 
 
-def _in_blocks(rows: DataFrame, block_size: int) -> tuple[DataFrame, Column, int]:
-    """Quantised blocks of one dimension each, the number of blocks by ``dimension``, and the largest such number."""
+def _by_dimension(counts: Mapping[int, int]) -> Column:
+    """The count for a row's ``dimension``, or null if there is none."""
+    table = F.create_map(*(F.lit(number) for pair in {0: 1, **counts}.items() for number in pair))
+    return F.try_element_at(table, F.col("dimension")).cast("long")
+
+
+def _in_blocks(rows: DataFrame, block_size: int) -> tuple[DataFrame, dict[int, int]]:
+    """Quantised blocks of one dimension each, and how many each dimension has."""
     rows = materialize(rows.withColumn("dimension", F.size("vector")), "vectors")
-    counts = {dimension: -(-count // block_size) for dimension, count in rows.groupBy("dimension").count().collect()}
-    n_blocks = F.create_map(*(F.lit(number) for pair in ({0: 1} | counts).items() for number in pair))
-    n_blocks = F.try_element_at(n_blocks, F.col("dimension")).cast("long")
+    n_blocks = {dimension: -(-count // block_size) for dimension, count in rows.groupBy("dimension").count().collect()}
 
     def pack(members: pa.Table) -> pa.Table:
         vectors = members["vector"].combine_chunks().flatten().to_numpy().reshape(len(members), -1)
@@ -139,8 +180,19 @@ def _in_blocks(rows: DataFrame, block_size: int) -> tuple[DataFrame, Column, int
         address = {name: members[name][:1] for name in ("dimension", "block")}
         return pa.table(address | {name: [part.tobytes()] for name, part in parts.items()})
 
-    numbered = rows.withColumn("block", F.pmod(F.xxhash64("id"), n_blocks))
-    return numbered.groupBy("dimension", "block").applyInArrow(pack, _BLOCKS), n_blocks, max(counts.values(), default=1)
+    numbered = rows.withColumn("block", F.pmod(F.xxhash64("id"), _by_dimension(n_blocks)))
+    return numbered.groupBy("dimension", "block").applyInArrow(pack, _BLOCKS), n_blocks
+
+
+def plan_bands(n_query_blocks: int, n_blocks: int, block_bytes: int, n_pairs: int) -> tuple[int, int]:
+    """How many bands of queries and of candidates to make: enough for ``n_pairs``, and within ``BAND_BYTES``.
+
+    Each side is shuffled once per band of the other, which costs least when the bands of both are equally long.
+    """
+    even = round((n_query_blocks * n_blocks / n_pairs) ** 0.5)
+    length = max(1, min(BAND_BYTES // block_bytes, even))
+    n_query_bands = -(-n_query_blocks // length)
+    return n_query_bands, min(n_blocks, max(-(-n_blocks // length), -(-n_pairs // n_query_bands)))
 
 
 def nearest_by_inner_product(
@@ -165,19 +217,26 @@ def nearest_by_inner_product(
     if k < 1 or block_size < 1 or fan_in < 2:
         raise InvalidSettings("k and block_size must be at least 1, and fan_in at least 2")
     n_tasks = task_count(queries.sparkSession)
-    query_blocks, n_query_blocks, _ = _in_blocks(_usable(queries, id_col, vector_col), block_size)
-    blocks, n_blocks, n_lists = _in_blocks(_usable(candidates, id_col, vector_col), block_size)
-
-    def per_tile(side: DataFrame, other: str, count: Column) -> GroupedData:
-        copies = side.withColumn(other, F.explode(F.sequence(F.lit(0), count - 1)))
-        return copies.repartition(n_tasks, *_TILE).groupBy(*_TILE)
+    query_blocks, n_query_blocks = _in_blocks(_usable(queries, id_col, vector_col), block_size)
+    blocks, n_blocks = _in_blocks(_usable(candidates, id_col, vector_col), block_size)
+    n_bands = {"query_band": {}, "band": {}}
+    for dimension in n_query_blocks.keys() & n_blocks.keys():
+        block_bytes = block_size * (dimension * _COMPONENT_BYTES + _VECTOR_BYTES)
+        plan = plan_bands(n_query_blocks[dimension], n_blocks[dimension], block_bytes, PAIRS_PER_TASK * n_tasks)
+        n_bands["query_band"][dimension], n_bands["band"][dimension] = plan
+
+    def per_task(side: DataFrame, own: str, other: str) -> GroupedData:
+        banded = side.withColumn(own, F.col("block") % _by_dimension(n_bands[own]))
+        copies = banded.withColumn(other, F.explode(F.sequence(F.lit(0), _by_dimension(n_bands[other]) - 1)))
+        return copies.repartition(n_tasks, *_TASK).groupBy(*_TASK)
 
     def search(left: pa.Table, right: pa.Table) -> pa.Table:
-        found = pa.Table.from_batches(_best_in_tile(Block.unpack(left), Block.unpack(right), k, exclude_self))
-        return found.append_column("heap", pa.repeat(right["block"][0].as_py() // fan_in, len(found)))
+        asking, band = ([Block.unpack(side, row) for row in range(len(side))] for side in (left, right))
+        found = pa.Table.from_batches(best_in_band(block, band, k, exclude_self) for block in asking)
+        return found.append_column("heap", pa.repeat(right["band"][0].as_py() // fan_in, len(found)))
 
-    left = per_tile(query_blocks.withColumnRenamed("block", "query_block"), "block", n_blocks)
-    lists = left.cogroup(per_tile(blocks, "query_block", n_query_blocks)).applyInArrow(search, _LISTS)
+    tasks = per_task(query_blocks, "query_band", "band").cogroup(per_task(blocks, "band", "query_band"))
+    lists, n_lists = tasks.applyInArrow(search, _LISTS), max(n_bands["band"].values(), default=1)
     while n_lists > 1:
         lists, n_lists = _merge_lists(lists, k, fan_in), -(-n_lists // fan_in)
     ranked = lists.select("query_id", F.posexplode(F.arrays_zip("ids", "scores")))

@@ -5,8 +5,10 @@ from functools import reduce
 
 import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
-from bellfield.llm.neighbours import Block, nearest_by_inner_product, survivors
+from bellfield.llm.neighbours import BAND_BYTES, Block, best_in_band, nearest_by_inner_product, plan_bands, survivors
 from tests.llm.corpus import in_order, table, tuples
 
 VECTORS = "vec_id long, embedding array<{}>"
@@ -50,6 +52,27 @@ def test_the_bounds_rule_out_most_pairs_and_no_true_neighbour(dimension, share_l
     assert len(pairs) < share_left * 30 * 2000
 
 
+@settings(max_examples=150, deadline=None, database=None)
+@given(st.integers(0, 10**6), st.integers(1, 6), st.integers(1, 30), st.integers(1, 9), st.booleans())
+def test_the_bar_of_earlier_tiles_loses_no_neighbour_and_no_tie(seed, dimension, k, n_blocks, coarse):
+    draw = np.random.default_rng(seed)
+    vectors = draw.choice([-2.0, -1, 1, 3], (90, dimension)) if coarse else draw.normal(size=(90, dimension))
+    vectors, ids = vectors * draw.choice([1e-60, 0.1, 1, 1, 1e50], (90, 1)), draw.permutation(90)
+    everyone = Block.quantise(ids, vectors)
+    band = [everyone.rows(slice(first, None, n_blocks)) for first in range(n_blocks)]
+    lists = best_in_band(everyone.rows(ids % 20 == 0), band, k, exclude_self=True).to_pylist()
+    found = [(row["query_id"], n, *pair) for row in lists for n, pair in enumerate(zip(row["ids"], row["scores"]), 1)]
+    assert in_order(found) == by_brute_force(list(zip(ids.tolist(), vectors.tolist())), k)
+
+
+@pytest.mark.parametrize(("n_query_blocks", "n_blocks"), [(1, 1), (1, 25), (3, 60), (1500, 30_000), (900, 2)])
+def test_bands_are_bounded_and_as_few_as_the_cluster_allows(n_query_blocks, n_blocks):
+    n_query_bands, n_bands = plan_bands(n_query_blocks, n_blocks, BAND_BYTES // 10, n_pairs=24)
+    assert max(math.ceil(n_query_blocks / n_query_bands), math.ceil(n_blocks / n_bands)) <= 10
+    needed = max(min(24, n_query_blocks * n_blocks), math.ceil(n_query_blocks / 10) * math.ceil(n_blocks / 10))
+    assert needed <= n_query_bands * n_bands <= 2 * needed
+
+
 @pytest.mark.parametrize("rows", [[], [(0, [1.0])]])
 def test_no_candidates_give_no_rows(spark, rows):
     frame = table(spark, rows, VECTORS.format("float"))
