@@ -57,12 +57,15 @@ def resample_pending_files(
     """Resample the files that the manifest does not list yet, at most ``max_files``; returns how many.
 
     Heights go to ``<output_path>/predictions/file_name=<name>`` and totals to ``<output_path>/manifest``.
+    Files are taken bundle by bundle, so that a wave reads only the bundles of its own files.
     """
     require_separate(spark, targets=targets_path, output=output_path)
-    pending = list_files(spark, targets_path).join(read_manifest(spark, output_path), "file_name", "left_anti")
-    names = (row.file_name for row in pending.toLocalIterator())
-    lines, n_finished = read_lines(spark, targets_path), 0
-    for wave in batched(islice(names, max_files), files_per_wave):
-        _finish_wave(lines, wave, surface, output_path)
+    files = list_files(spark, targets_path, with_bundle=True)
+    pending = files.join(read_manifest(spark, output_path), "file_name", "left_anti").orderBy("bundle", "file_name")
+    lines, n_finished = read_lines(spark, targets_path, with_bundle=True), 0
+    for wave in batched(islice(pending.toLocalIterator(), max_files), files_per_wave):
+        names, bundles = zip(*wave)
+        needed = F.col("bundle").isNull() | F.col("bundle").isin(*set(bundles))
+        _finish_wave(lines.where(needed).drop("bundle"), names, surface, output_path)
         n_finished += len(wave)
     return n_finished

@@ -2,34 +2,78 @@
 
 A folder holds either plain files, or files in pieces: ``file_name=<name>/piece=<n>/...``. Pieces let many
 tasks write one long file. Plain files may lie in subfolders, and are named by their path within the folder.
+
+Beside pieces, short files share bundles, since creating, listing and opening a short file costs far more than its
+lines do. A bundle, ``file_name=<number>/piece=bundle/...``, is a text file of whole files, one after another. Each
+line stands behind its file's URL-encoded name and a tab, and a ``>`` before the name shows where a file begins.
 """
 
+import math
 import re
 from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bellfield.parallelism import task_count
 from bellfield.sources.storage import Location
 
 LINES_PER_PIECE = 100_000
-_PIECE_FIELDS = "file_name string, piece bigint"
+_PIECE_FIELDS = "file_name string, piece string"
+_BUNDLE = "bundle"
+_IS_BUNDLE = f"piece <=> '{_BUNDLE}'"
+_NO_BUNDLE = "string(NULL) AS bundle"
+
+# SQL for the parts of a bundle's line. As in a file of its own, a byte order mark at the start is not text.
+_BEGINS_FILE = "startswith(value, '>')"
+_ENCODED_NAME = rf"substr(substring_index(value, '\t', 1), if({_BEGINS_FILE}, 2, 1))"
+_HAS_ORDER_MARK = rf"{_BEGINS_FILE} AND substr(value, instr(value, '\t') + 1, 1) = '\ufeff'"
+_BUNDLED_TEXT = rf"substr(value, instr(value, '\t') + if({_HAS_ORDER_MARK}, 2, 1))"
+
+
+def _bundle_line(begins_file: Column) -> Column:
+    """A row's text as a bundle holds it. A line break inside the text starts another line of the same file."""
+    label = r"coalesce(url_encode(file_name), '') || '\t'"
+    text = rf"""if(contains(raw_line, '\n') OR contains(raw_line, '\r'),
+        regexp_replace(raw_line, r'\r?\n|\r(?!\z)', '\n' || {label}), coalesce(raw_line, ''))"""
+    return F.concat(F.when(begins_file, ">").otherwise(""), F.expr(label), F.expr(text))
 
 
 def export_lines(
     lines: DataFrame, folder: str, lines_per_piece: int = LINES_PER_PIECE, under: Sequence[str] = ()
 ) -> None:
-    """Write a table of ``file_name``, ``line_no`` and ``raw_line`` to a new folder as files in pieces.
+    """Write a table of ``file_name``, ``line_no`` and ``raw_line`` to a new folder as text files.
 
-    Columns named in ``under`` become folders above the files.
+    Files of more than ``lines_per_piece`` lines are cut into pieces, and the others share bundles of about that
+    length. Columns named in ``under`` become folders above the files. The table is read twice more to count its
+    lines, so persist one that is costly to compute.
     """
-    folders = [*under, "file_name", "piece"]
-    pieces = lines.selectExpr("*", f"(line_no - 1) DIV {lines_per_piece:d} AS piece")
-    ordered = pieces.repartition(task_count(lines.sparkSession), *folders).sortWithinPartitions(*folders, "line_no")
-    ordered.select(*folders, "raw_line").write.partitionBy(*folders).text(folder)
+    spark = lines.sparkSession
+    n_bundles = max(spark.sparkContext.defaultParallelism, math.ceil(lines.count() / lines_per_piece))
+    lengths = lines.groupBy(F.col("file_name").alias("long_name")).count()
+    long_files = lengths.where(f"count > {lines_per_piece:d}").selectExpr("long_name", "true AS is_long")
+    piece = f"(line_no - 1) DIV {lines_per_piece:d}"
+    placed = lines.join(F.broadcast(long_files), F.expr("file_name <=> long_name"), "left").selectExpr(
+        *under,
+        f"if(is_long, string(file_name), string(pmod(xxhash64(file_name), {n_bundles:d}))) AS holder",
+        f"if(is_long, string({piece}), '{_BUNDLE}') AS piece",
+        "file_name",
+        "line_no",
+        "raw_line",
+    )
+    folders = [*under, "holder", "piece"]
+    place_in_file = F.row_number().over(Window.partitionBy(*folders, "file_name").orderBy("line_no"))
+    bundled = _bundle_line((place_in_file == 1) & F.expr(f"{piece} = 0"))
+    (
+        placed.repartition(task_count(spark), *folders)
+        .withColumn("value", F.when(F.expr(_IS_BUNDLE), bundled).otherwise(F.col("raw_line")))
+        .sortWithinPartitions(*folders, "file_name", "line_no")
+        .selectExpr(*under, "holder AS file_name", "piece", "value")
+        .write.partitionBy(*under, "file_name", "piece")
+        .text(folder)
+    )
 
 
 def _is_in_pieces(spark: SparkSession, path: str) -> bool:
@@ -60,37 +104,81 @@ def _starts_run(split: Column) -> Column:
     return F.arrow_udf(changes, "boolean").asNondeterministic()(split)
 
 
-def _scan(spark: SparkSession, path: str) -> DataFrame:
-    """Lines with the ``split`` that they are read from, and whether that split ``opens_file``."""
+def _unbundled(text: DataFrame) -> DataFrame:
+    """The lines of the bundles among some pieces, with their ``bundle`` and whether each ``begins_file``."""
+    return text.where(_IS_BUNDLE).selectExpr(
+        f"url_decode(nullif({_ENCODED_NAME}, '')) AS file_name",
+        f"{_BUNDLED_TEXT} AS raw_line",
+        "file_name AS bundle",
+        f"{_BEGINS_FILE} AS begins_file",
+    )
+
+
+def _read_pieces(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(f"value string, {_PIECE_FIELDS}").text(path)
+
+
+def _scan(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame | None]:
+    """The lines of files that are stored on their own, and those in bundles if the folder can hold any.
+
+    The former come with the ``split`` that they are read from, and whether that split ``opens_file``.
+    """
     if _is_in_pieces(spark, path):
-        text, name, piece = spark.read.schema(f"value string, {_PIECE_FIELDS}").text(path), "file_name", "piece"
+        pieces = _read_pieces(spark, path)
+        text, bundled, name, piece = pieces.where(f"NOT {_IS_BUNDLE}"), _unbundled(pieces), "file_name", "piece"
     else:
-        text, name, piece = spark.read.text(path, recursiveFileLookup=True), _plain_name(spark, path), "0"
-    return text.selectExpr(
+        text, bundled = spark.read.text(path, recursiveFileLookup=True), None
+        name, piece = _plain_name(spark, path), "'0'"
+    separate = text.selectExpr(
         name,
         "value AS raw_line",
+        _NO_BUNDLE,
         "xxhash64(_metadata.file_path, _metadata.file_block_start) AS split",
-        f"_metadata.file_block_start = 0 AND {piece} = 0 AS opens_file",
+        f"_metadata.file_block_start = 0 AND {piece} = '0' AS opens_file",
     )
+    return separate, bundled
+
 
+def read_lines(spark: SparkSession, path: str, with_bundle: bool = False) -> DataFrame:
+    """Every line under ``path``, untrimmed.
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Every line under ``path``, untrimmed."""
-    return _scan(spark, path).select("file_name", "raw_line")
+    ``with_bundle`` adds the ``bundle`` that holds the line, or null. A filter on it leaves other bundles unread.
+    """
+    columns = ["file_name", "raw_line", *(["bundle"] if with_bundle else [])]
+    separate, bundled = _scan(spark, path)
+    return separate.select(columns) if bundled is None else separate.select(columns).union(bundled.select(columns))
 
 
 def split_off_headers(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
     """The first line of each file under ``path``, and all other lines. Nothing is shuffled."""
-    lines, is_first = _scan(spark, path), _starts_run(F.col("split"))
-    headers = lines.where("opens_file").withColumn("is_first", is_first).where("is_first")
-    body = lines.withColumn("is_first", is_first).where("NOT (is_first AND opens_file)")
-    return headers.select("file_name", "raw_line"), body.select("file_name", "raw_line")
+    (lines, bundled), is_first, columns = _scan(spark, path), _starts_run(F.col("split")), ["file_name", "raw_line"]
+    headers = lines.where("opens_file").withColumn("is_first", is_first).where("is_first").select(columns)
+    body = lines.withColumn("is_first", is_first).where("NOT (is_first AND opens_file)").select(columns)
+    if bundled is not None:
+        headers = headers.union(bundled.where("begins_file").select(columns))
+        body = body.union(bundled.where("NOT begins_file").select(columns))
+    return headers, body
+
 
+def list_files(spark: SparkSession, path: str, with_bundle: bool = False) -> DataFrame:
+    """The ``file_name`` of each non-empty file under ``path``. No content is read except that of bundles.
 
-def list_files(spark: SparkSession, path: str) -> DataFrame:
-    """The ``file_name`` of each non-empty file under ``path``, without reading any content."""
+    ``with_bundle`` adds the ``bundle`` that holds the file, or null.
+    """
     reader = spark.read.format("binaryFile")
     if _is_in_pieces(spark, path):
         fields = f"path string, modificationTime timestamp, length bigint, content binary, {_PIECE_FIELDS}"
-        return reader.schema(fields).load(path).select("file_name").distinct()
-    return reader.load(path, recursiveFileLookup=True).selectExpr(_plain_name(spark, path)).distinct()
+        separate = reader.schema(fields).load(path).where(f"NOT {_IS_BUNDLE}").selectExpr("file_name", _NO_BUNDLE)
+        files = separate.union(_unbundled(_read_pieces(spark, path)).select("file_name", "bundle"))
+    else:
+        files = reader.load(path, recursiveFileLookup=True).selectExpr(_plain_name(spark, path), _NO_BUNDLE)
+    return (files if with_bundle else files.drop("bundle")).distinct()
+
+
+def lines_with_paths(text: DataFrame) -> DataFrame:
+    """The ``file_path`` and ``raw_line`` of a text scan or stream. A bundled file's path is ``<bundle>#<name>``."""
+    in_bundle = f"contains(_metadata.file_path, '/piece={_BUNDLE}/')"
+    return text.selectExpr(
+        f"if({in_bundle}, _metadata.file_path || '#' || {_ENCODED_NAME}, _metadata.file_path) AS file_path",
+        f"if({in_bundle}, {_BUNDLED_TEXT}, value) AS raw_line",
+    )

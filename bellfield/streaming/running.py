@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from bellfield.functions.columns import quoted
 from bellfield.settings import overriding
 from bellfield.sources.storage import Location, scratch_folder
-from bellfield.sources.text_files import export_lines
+from bellfield.sources.text_files import export_lines, lines_with_paths
 
 N_DELIVERIES = 3
 BATCH_BYTES_PER_CORE = 128 << 20
@@ -64,8 +64,7 @@ def _bounded_reader(spark: SparkSession, max_bytes_per_batch: int | None) -> Dat
 
 def watch_lines(spark: SparkSession, folder: str, max_bytes_per_batch: int | None = None) -> DataFrame:
     """A stream of ``file_path`` and ``raw_line`` from the text files that appear anywhere under a folder."""
-    lines = _bounded_reader(spark, max_bytes_per_batch).text(folder)
-    return lines.selectExpr("_metadata.file_path", "value AS raw_line")
+    return lines_with_paths(_bounded_reader(spark, max_bytes_per_batch).text(folder))
 
 
 def watch_table(

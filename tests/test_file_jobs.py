@@ -18,6 +18,7 @@ from bellfield.sources.point_files import (
     write_predictions,
 )
 from bellfield.sources.text_files import export_lines, list_files, read_lines, split_off_headers
+from bellfield.streaming.running import StreamJob, replay_files
 from tests import brute_force
 from tests.support import close, frame, plan_of, snapshot
 
@@ -108,6 +109,66 @@ def test_a_long_file_is_exported_in_ordered_pieces(spark, tmp_path):
     assert sorted(body.collect()) == sorted(("01", f" {number}") for number in range(2, 26))
 
 
+def short_files(spark, n_files):
+    """Files named f0, f1, ... of three lines each, which hold the file's number and their own."""
+    numbered = spark.range(3 * n_files).selectExpr("id DIV 3 AS file", "id % 3 + 1 AS line_no")
+    return numbered.selectExpr("'f' || file AS file_name", "line_no", "file || ' ' || line_no AS raw_line")
+
+
+def test_many_short_files_share_a_few_stored_files_and_tasks(spark, tmp_path):
+    folder, n_cores = tmp_path / "files", spark.sparkContext.defaultParallelism
+    export_lines(short_files(spark, 200), str(folder))
+    assert len(list(folder.rglob("part-*"))) <= n_cores
+    headers, body = split_off_headers(spark, str(folder))
+    assert body.rdd.getNumPartitions() <= n_cores
+    assert sorted(headers.collect()) == sorted((f"f{file}", f"{file} 1") for file in range(200))
+    assert sorted(body.collect()) == sorted((f"f{file}", f"{file} {line}") for file in range(200) for line in (2, 3))
+
+
+def test_bundles_and_pieces_read_like_plain_files(spark, tmp_path, tiny_splits):
+    files = {
+        "0": [f"long {number}" for number in range(700)],
+        "1": ["spans splits"] * 600,
+        ">a+b\tc%$é.txt": ["\ufeffz x y", "\ufeff1", ">1\tx", "\t", "", None, " 1  2 "],
+        "breaks": ["a\nb", "c\r\nd\re", "f\r", "g\n"],
+        "blank": [""],
+    }
+    rows = [(name, number, text) for name, texts in files.items() for number, text in enumerate(texts, 1)]
+    rows += [("twice", 1, "x y z"), ("twice", 1, "x y z"), ("late", 5, "first"), ("late", 900, "second")]
+    files |= {"twice": ["x y z"] * 2, "late": ["first", "second"]}
+    contents = {name: "".join(f"{text or ''}\n" for text in texts) for name, texts in files.items()}
+    plain, exported = write_files(tmp_path / "plain", **contents), str(tmp_path / "exported")
+    lines = spark.createDataFrame(rows[::-1], "file_name string, line_no bigint, raw_line string")
+    export_lines(lines, exported, lines_per_piece=600)
+
+    def readings(path):
+        tables = list_files(spark, path), read_lines(spark, path), *split_off_headers(spark, path)
+        return [sorted(table.collect()) for table in tables]
+
+    assert readings(exported) == readings(plain)
+    assert list_files(spark, exported, with_bundle=True).where("bundle IS NULL").collect() == [("0", None)]
+
+
+def test_a_wave_reads_only_the_bundles_of_its_files(spark, tmp_path, monkeypatch):
+    targets, waves = str(tmp_path / "targets"), []
+    export_lines(short_files(spark, 40), targets, lines_per_piece=12)
+
+    def record(lines, names, *_):
+        waves.append((set(names), {row.file_name for row in lines.collect()}))
+
+    monkeypatch.setattr(resumable, "_finish_wave", record)
+    assert resample_pending_files(spark, SURFACE, targets, str(tmp_path / "output"), files_per_wave=10) == 40
+    assert all(names <= offered for names, offered in waves)
+    assert sum(len(offered) for _, offered in waves) < 2 * 40
+
+
+def test_streamed_lines_of_bundles_keep_their_text_and_name_their_file(spark):
+    seen = []
+    replay_files(short_files(spark, 20), lambda lines: StreamJob(lines, lambda batch, _: seen.extend(batch.collect())))
+    expected = [(f"f{file}", f"{file} {line}") for file in range(20) for line in (1, 2, 3)]
+    assert sorted((path.rpartition("#")[2], text) for path, text in seen) == sorted(expected)
+
+
 def test_clean_files_are_read_with_names_and_inferred_types(spark, tmp_path):
     write_files(tmp_path, named="z note x\n1.5 a 2\n", three="1 2.5 3\n", two="1 2\n", gap="1  2\n")
     rows = {file.name: read_delimited(spark, str(file), header=file.name == "named") for file in tmp_path.iterdir()}
