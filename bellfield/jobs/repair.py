repair_survey_heights: store the points once, by status

Symptom: A repair made seven passes over the points and wrote two full scratch copies of them.
Evidence: 16,558,080 rows read for 2,400,000 points; one stage rewrote 2,351,030 rows only to mark spikes, and the quarantine scanned every point for its few rejects.
Fix: Keep one scratch table with a folder per status, so each step reads only its own rows. The second fit leaves spikes out using the activations it computes anyway, and spikes are marked as the repaired table is written.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 736 -> 674 s, shuffle 0.77 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 3.10 -> 2.08 GB, longest task 18 -> 15 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 2861 -> 2427 s, shuffle 4.63 -> 4.63 GB, spill 0.00 -> 0.00 GB, read 20.86 -> 13.90 GB, longest task 21 -> 20 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 736 -> 592 s, shuffle 0.77 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 3.09 -> 2.08 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -1,30 +1,54 @@
 """Turning raw height samples into a repaired table."""
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bellfield.errors import NoRows
+from bellfield.functions.batches import with_nulls
 from bellfield.functions.columns import assemble, is_finite
-from bellfield.functions.scoring import most_active_unit, prediction
+from bellfield.functions.scoring import most_active_unit, per_point, prediction
 from bellfield.network import Network
+from bellfield.operators.least_squares import Trust
 from bellfield.operators.samples import Samples
 from bellfield.operators.training import WeightSolver
 from bellfield.sources.storage import overwrite_table, require_separate, scratch_tables
 
 
-def _refit(points: DataFrame, units: Network) -> tuple[Network, float]:
+def _refit(points: DataFrame, units: Network, trust: Trust | None = None) -> tuple[Network, float]:
     """The least squares surface and its RMSE. Without points, the shortest weights are all zero."""
     samples = Samples(points.select(assemble(["x", "y"]).alias("features"), "z"), label="z", dimension=2)
     try:
-        return WeightSolver(samples, [units]).solve(units)
+        return WeightSolver(samples, [units], trust).solve(units)
     except NoRows:
         return units.with_weights(np.zeros(units.n_units)), 0.0
 
 
-def _height(surface: Network, wanted: Column) -> Column:
-    """The surface's height in the wanted rows. The others are not evaluated, and get null."""
-    return prediction(F.when(wanted, assemble(["x", "y"])), surface)
+def _without_spikes(rough: Network, max_miss: float) -> Trust:
+    """Leave spikes out of a fit of the same units. The activations of that fit also give the rough heights."""
+
+    def trust(activations: np.ndarray, z: np.ndarray, unit_ids: np.ndarray | slice) -> np.ndarray:
+        # Summed as in ``Network.predict``, so that rounding picks the same spikes as ``_spike_height``.
+        is_spike = np.abs(z - np.einsum("ij,j->i", activations, rough.weights[unit_ids])) > max_miss
+        return np.where(is_spike, 0.0, 1.0)
+
+    return trust
+
+
+def _height(surface: Network) -> Column:
+    return prediction(assemble(["x", "y"]), surface)
+
+
+def _spike_height(surface: Network, rough: Network, max_miss: float) -> Column:
+    """The surface's height where ``rough`` misses z by over ``max_miss``, and null elsewhere."""
+
+    def compute(rows: np.ndarray) -> pa.Array:
+        points, z = rows[:, :2], rows[:, 2]
+        is_spike = np.abs(z - rough.predict(points)) > max_miss
+        return with_nulls(pa.array(surface.predict(points[is_spike])), is_spike)
+
+    return per_point(assemble(["x", "y", "z"]), 3, "double", compute)
 
 
 def repair_heights(
@@ -46,13 +70,15 @@ def repair_heights(
         .when(~is_finite("z"), "filled")
         .otherwise("kept")
     )
-    with scratch_tables(spark, "repair") as keep:
+    with scratch_tables(spark, "repair", partition_by="status") as keep:
         sorted_out = keep(points.dropDuplicates(["point_id"]).withColumn("status", first_look))
-        covered = status.isin("filled", "kept")
-        rough, rmse = _refit(sorted_out.where(status == "kept"), units)
-        is_spike = F.abs(F.col("z") - _height(rough, status == "kept")) > spike_rmses * rmse
-        judged = keep(sorted_out.where(covered).withColumn("status", F.when(is_spike, "spike").otherwise(status)))
-        surface, _ = _refit(judged.where(status == "kept"), units)
-        repaired = judged.withColumn("height", F.coalesce(_height(surface, status != "kept"), "z"))
-        rejected = sorted_out.where(~covered).withColumn("height", F.lit(None).cast("double"))
+        measured, gaps = sorted_out.where(status == "kept"), sorted_out.where(status == "filled")
+        rough, rmse = _refit(measured, units)
+        max_miss = spike_rmses * rmse
+        surface, _ = _refit(measured, units, _without_spikes(rough, max_miss))
+        judged = measured.withColumn("height", _spike_height(surface, rough, max_miss))
+        judged = judged.withColumn("status", F.when(F.isnotnull("height"), "spike").otherwise(status))
+        filled = gaps.withColumn("height", _height(surface))
+        repaired = judged.union(filled).withColumn("height", F.coalesce("height", "z"))
+        rejected = sorted_out.where(~status.isin("filled", "kept")).withColumn("height", F.lit(None).cast("double"))
         return overwrite_table(repaired, repaired_path).union(overwrite_table(rejected, quarantine_path))

@@ -12,6 +12,11 @@ from typing import Any, Self
 from pyspark.sql import DataFrame, SparkSession
 
 from bellfield.errors import InvalidSettings
+from bellfield.functions.columns import quoted
+from bellfield.settings import overriding
+
+# A task that writes to fewer folders than this keeps a file open in each, and need not sort its rows.
+MAX_OPEN_FILES = 8
 
 
 @functools.cache
@@ -43,6 +48,12 @@ def overwrite_table(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def _overwrite_partitioned(rows: DataFrame, path: str, column: str) -> DataFrame:
+    with overriding(rows.sparkSession, {"spark.sql.maxConcurrentOutputFileWriters": str(MAX_OPEN_FILES)}):
+        rows.write.parquet(path, mode="overwrite", partitionBy=column)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*map(quoted, rows.columns))
+
+
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute rows once into shared storage, where losing an executor cannot lose or change them."""
     return overwrite_table(rows, new_folder(rows.sparkSession, purpose))
@@ -59,11 +70,17 @@ def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
 
 
 @contextmanager
-def scratch_tables(spark: SparkSession, purpose: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """Like ``materialize``, for tables that nothing reads after the ``with`` statement."""
+def scratch_tables(
+    spark: SparkSession, purpose: str, partition_by: str | None = None
+) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Like ``materialize``, for tables that nothing reads after the ``with`` statement.
+
+    ``partition_by`` names a column with a few values. Each gets a folder, so that its rows can be read alone.
+    """
+    write = functools.partial(_overwrite_partitioned, column=partition_by) if partition_by else overwrite_table
     with scratch_folder(spark, purpose) as folder:
         numbers = count()
-        yield lambda rows: overwrite_table(rows, f"{folder}/{next(numbers)}")
+        yield lambda rows: write(rows, f"{folder}/{next(numbers)}")
 
 
 @contextmanager
