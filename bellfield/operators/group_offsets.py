survey_height_offsets: set large surveys apart after summing, not before

Symptom: One very large survey made the fit scan all points an extra time, and every survey's means were shuffled and centred again even when already complete.
Evidence: 9,826,511 rows read for 2,400,000 points, in four scans; the second centring stage read 50 MB of shuffle for 29,925 means of 29,921 surveys.
Fix: Shuffle the points in one scan, dealing large surveys out in small parts, and merge only those surveys' means afterwards. Without a large survey the merge is skipped.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 640 -> 768 s, shuffle 0.97 -> 0.56 GB, spill 0.00 -> 0.00 GB, read 3.41 -> 3.61 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 68 -> 235 MB; at 6 GB of input CPU 4104 -> 3047 s, shuffle 10.30 -> 7.85 GB, spill 0.00 -> 0.00 GB, read 20.62 -> 20.21 GB, longest task 20 -> 10 s, peak JVM execution memory of a task 269 -> 369 MB; with hot keys, at 1 GB of input CPU 1060 -> 738 s, shuffle 0.89 -> 0.58 GB, spill 0.00 -> 0.00 GB, read 3.81 -> 3.63 GB, longest task 14 -> 5 s, peak JVM execution memory of a task 84 -> 235 MB.

@@ -18,7 +18,7 @@ from bellfield.functions.batches import to_lists
 from bellfield.functions.blocks import Block, read_blocks
 from bellfield.functions.scoring import per_point
 from bellfield.network import Network
-from bellfield.operators.hot_groups import find_hot_groups
+from bellfield.operators.hot_groups import HotGroups, find_hot_groups
 from bellfield.operators.least_squares import Designs, factorize
 from bellfield.operators.samples import Samples
 from bellfield.parallelism import task_count
@@ -72,6 +72,14 @@ def _centred(rows: DataFrame, dimension: int, expand: Callable[[Block], tuple[np
     return rows.sortWithinPartitions("tag").mapInArrow(reduce, _PARTS)
 
 
+def _dealt_out(rows: DataFrame, hot: HotGroups) -> DataFrame:
+    """Shuffle the rows in one scan, ordinary groups whole and hot ones in parts of about one step's rows."""
+    # The part is null for ordinary groups, and the same again when a task is redone. The partition spreads equal rows.
+    part = F.expr(f"pmod(xxhash64(features, label, spark_partition_id()), ceil(n_rows / {ROWS_PER_STEP}))")
+    # Each kind of group brings its own number of tasks, so that hot rows do not add to what a task has to sort.
+    return hot.join(rows, hot.sizes, "left").repartition(2 * task_count(rows.sparkSession), "tag", part).drop("n_rows")
+
+
 def fit_group_offsets(
     rows: DataFrame,
     key: str,
@@ -83,29 +91,29 @@ def fit_group_offsets(
     """Refit the weights of ``network`` on finite rows, with an offset for each non-null integer key.
 
     The largest group, or the lowest key among equals, is the anchor and has offset 0. Of several solutions, the one
-    with the shortest weights is taken. Groups of over ``limit`` rows are summed up where they lie, not shuffled.
+    with the shortest weights is taken. Groups of over ``limit`` rows are summed up in parts, by many tasks.
     """
     spark, width = rows.sparkSession, network.n_units + 1
     keyed = Samples(rows, features, label, tag=key).rows.where("tag IS NOT NULL")
-    if hot := find_hot_groups(keyed, "tag", limit):
-        ordinary, large = hot.split(keyed)
-        together = ordinary.repartition(task_count(spark), "tag").unionByName(large.coalesce(task_count(spark)))
-    else:
-        together = keyed.repartition(task_count(spark), "tag")
+    hot = find_hot_groups(keyed, "tag", limit)
+    together = _dealt_out(keyed, hot) if hot else keyed.repartition(task_count(spark), "tag")
 
     def with_activations(block: Block) -> tuple[np.ndarray, np.ndarray]:
         return np.column_stack([network.activations(block.points), block.labels]), np.ones(len(block.points))
 
     with scratch_tables(spark, "group-offsets") as keep:
         parts = keep(_centred(together, network.dimension, with_activations))
-        by_group = parts.where("tag IS NOT NULL").repartition("tag")
-        merged = keep(_centred(by_group, width, lambda block: (block.points, block.labels)))
-        means = merged.where("tag IS NOT NULL")
+        if hot:
+            finished, divided = hot.split(parts)
+            merged = _centred(divided.repartition("tag"), width, lambda block: (block.points, block.labels))
+            parts = keep(finished.unionByName(merged))
+        means = parts.where("tag IS NOT NULL")
         n_rows, anchor = means.selectExpr("sum(label)", "min(struct(-label, tag)).tag").first()
         if anchor is None:
             raise NoRows
-        anchor_row = means.where(F.col("tag") == anchor).selectExpr("transform(features, mean -> mean * sqrt(label))")
-        centred = parts.union(merged).where("tag IS NULL").select("features").union(anchor_row)
+        # The anchor has no offset to take up its mean, so that mean joins the centred rows, whose label is 1.
+        centred = parts.where(F.isnull("tag") | (F.col("tag") == anchor))
+        centred = centred.selectExpr("transform(features, value -> value * sqrt(label)) AS features")
         [problem] = factorize(Samples(centred, dimension=width), Designs([width - 1], lambda block: [block.points]))
         weights = problem.weights()
         mean_residual = per_point("features", width, "double", lambda mean: pa.array(mean @ np.append(-weights, 1.0)))

@@ -4,14 +4,17 @@ from unittest.mock import Mock, create_autospec
 
 import numpy as np
 import pytest
+from pyspark.errors import PythonException
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from bellfield import Network
+from bellfield.errors import NoRows
 from bellfield.jobs import repair
-from bellfield.operators import least_squares, training
+from bellfield.operators import group_offsets, hot_groups, least_squares, training
 from bellfield.sources.tables import table_of_rows
 from tests import brute_force
-from tests.support import close, plan_of
+from tests.support import close, frame, plan_of
 
 UNITS = Network([[0.2, 0.2], [0.2, 0.8], [0.8, 0.2], [0.8, 0.8]], [0.7] * 4, np.zeros(4))
 MODEL = brute_force.Model(UNITS.centers, UNITS.sigma)
@@ -69,3 +72,56 @@ def test_a_repair_without_heights_to_fit_fills_in_zeros(spark, tmp_path):
     assert repaired(spark, tmp_path, gap + spikes, spike_rmses=0.5) == expected
     assert repaired(spark, tmp_path, gap) == expected[:1]
     assert repaired(spark, tmp_path, []) == []
+
+
+@pytest.mark.parametrize(("limit", "merged_keys"), [(None, []), (200, [{0}])])
+def test_offsets_take_two_scans_and_merge_only_hot_groups(spark, monkeypatch, limit, merged_keys):
+    n_read, centred, centred_again = spark.sparkContext.accumulator(0), group_offsets._centred, []
+
+    def count(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    def watched(rows, dimension, expand):
+        if dimension > UNITS.dimension:
+            centred_again.append({row.tag for row in rows.collect()})
+        return centred(rows, dimension, expand)
+
+    monkeypatch.setattr(group_offsets, "_centred", watched)
+    rows = frame(spark, k=np.repeat([0, 1, 2, 3], [600, 100, 100, 100]), features=POINTS, label=HEIGHTS)
+    group_offsets.fit_group_offsets(rows.mapInArrow(count, rows.schema), "k", UNITS, limit=limit)
+    assert (n_read.value, centred_again) == (2 * len(POINTS), merged_keys)
+
+
+@pytest.mark.parametrize("label", ["double(id)", "1d"])
+def test_a_hot_group_is_dealt_over_the_tasks_even_if_its_rows_are_equal(spark, monkeypatch, label):
+    monkeypatch.setattr(group_offsets, "ROWS_PER_STEP", 50)
+    rows = spark.range(6000, numPartitions=24)
+    rows = rows.selectExpr("array(1d) AS features", f"{label} AS label", "if(id % 4 = 0, id % 400, -1) AS tag")
+    dealt = group_offsets._dealt_out(rows, hot_groups.find_hot_groups(rows, "tag", 100))
+    tags, tasks = np.array(dealt.select("tag", F.spark_partition_id()).collect()).T
+    assert len(tags) == 6000 and np.bincount(tasks).max() < 2000
+    assert all(len(set(tasks[tags == tag])) == 1 for tag in range(0, 400, 4))
+
+
+@pytest.mark.parametrize(("limit", "max_broadcast"), [(None, 9), (200, 9), (1, 0)])
+def test_offsets_skip_null_keys_and_count_every_repeat(spark, monkeypatch, limit, max_broadcast):
+    monkeypatch.setattr(group_offsets, "ROWS_PER_STEP", 50)
+    monkeypatch.setattr(hot_groups, "MAX_BROADCAST_GROUPS", max_broadcast)
+    used, owner = np.r_[:400, [399] * 300], np.repeat([0, 1, 2], [2, 198, 500])
+    points, z = POINTS[used], HEIGHTS[used] + 25 * owner
+    keys = [*owner.tolist(), *[None] * len(POINTS)]
+    rows = frame(spark, k=keys, features=np.vstack([points, POINTS]), label=np.r_[z, -HEIGHTS])
+    fit = group_offsets.fit_group_offsets(rows, "k", UNITS, limit=limit)
+    offsets, error = brute_force.group_offsets(MODEL.design(points), z, owner)
+    expected = [(0, 2, False, close(offsets[0])), (1, 198, False, close(offsets[1])), (2, 500, True, 0)]
+    assert sorted(fit.offsets.collect()) == expected and fit.rmse == close(error)
+
+
+def test_offsets_refuse_no_rows_and_missing_labels(spark):
+    rows = frame(spark, k=[1, 1, None], features=POINTS[:3], label=[1.0, None, 2.0])
+    with pytest.raises(NoRows):
+        group_offsets.fit_group_offsets(rows.where("k IS NULL"), "k", UNITS)
+    with pytest.raises(PythonException, match="a label is null"):
+        group_offsets.fit_group_offsets(rows, "k", UNITS, limit=1)
