@@ -78,29 +78,42 @@ def _cluster(run: Pass, centers: np.ndarray, wanted: np.ndarray, search: CenterS
         moves_left = np.where(moving & (clusters.shift > search.tol), moves_left - 1, 0)
 
 
-def _products(
+def _columns(
     clusters: Clusters, sigma: np.ndarray, intercepts: np.ndarray, weights: np.ndarray, block: Block
-) -> np.ndarray:
-    """Per group, the totals of all products among its units' activations and its residual."""
+) -> list[np.ndarray]:
+    """The rows' activations of each unit of their own group, and last their residuals."""
     groups = block.tags
     activations = gaussian(_own_distances(clusters.centers, block), sigma[groups]) * (clusters.counts > 0)[groups]
     residual = block.labels - intercepts[groups] - np.einsum("ij,ij->i", activations, weights[groups])
-    columns = [*np.ascontiguousarray(activations.T), residual]
+    return [*np.ascontiguousarray(activations.T), residual]
+
+
+def _products(clusters: Clusters, sigma: np.ndarray, intercepts: np.ndarray, block: Block) -> np.ndarray:
+    """Per group, the totals of all products among its units' activations and its residual before any fit."""
+    columns = _columns(clusters, sigma, intercepts, np.zeros_like(sigma), block)
     totals = np.empty((len(sigma), len(columns), len(columns)))
     for a, b in combinations_with_replacement(range(len(columns)), 2):
-        totals[:, a, b] = totals[:, b, a] = np.bincount(groups, columns[a] * columns[b], len(sigma))
+        totals[:, a, b] = totals[:, b, a] = np.bincount(block.tags, columns[a] * columns[b], len(sigma))
     return totals
 
 
+def _residual_products(
+    clusters: Clusters, sigma: np.ndarray, intercepts: np.ndarray, weights: np.ndarray, block: Block
+) -> np.ndarray:
+    """Per group, the totals of each column times the residual: the only products that depend on the weights."""
+    columns = _columns(clusters, sigma, intercepts, weights, block)
+    return np.column_stack([np.bincount(block.tags, column * columns[-1], len(sigma)) for column in columns])
+
+
 def _solve(run: Pass, clusters: Clusters, sigma: np.ndarray, intercepts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Weights and total squared error per group. Fitting the residual again removes rounding errors."""
-    weights = np.zeros_like(sigma)
-    for _ in range(2):
-        totals = run(partial(_products, clusters, sigma, intercepts, weights), add)
-        moments = totals[:, :-1, -1]
-        step = np.einsum("gij,gj->gi", np.linalg.pinv(totals[:, :-1, :-1], hermitian=True), moments)
-        weights = weights + step
-    return weights, np.maximum(totals[:, -1, -1] - (step * moments).sum(axis=1), 0.0)
+    totals = run(partial(_products, clusters, sigma, intercepts), add)
+    inverse = np.linalg.pinv(totals[:, :-1, :-1], hermitian=True)
+    weights = np.einsum("gij,gj->gi", inverse, totals[:, :-1, -1])
+    left_over = run(partial(_residual_products, clusters, sigma, intercepts, weights), add)
+    moments, error = left_over[:, :-1], left_over[:, -1]
+    step = np.einsum("gij,gj->gi", inverse, moments)
+    return weights + step, np.maximum(error - (step * moments).sum(axis=1), 0.0)
 
 
 def _networks(
@@ -210,10 +223,13 @@ def fit_around_centers(
 
     def train(keys: np.ndarray, run: Pass) -> pa.RecordBatch:
         centers = centers_of(keys)
-        clusters = Clusters(centers, *run(partial(_tally_groups, centers), merge_tallies))
+        members, label_sums = run(
+            lambda block: (_tally_groups(centers, block), np.bincount(block.tags, block.labels, len(keys))),
+            lambda left, right: (merge_tallies(left[0], right[0]), left[1] + right[1]),
+        )
+        clusters = Clusters(centers, *members)
         n_points = clusters.counts.sum(axis=1)
-        means = run(lambda block: np.bincount(block.tags, block.labels, len(keys)), add) / n_points
-        return _networks(keys, run, clusters, n_points >= min_points, width_factor, means)
+        return _networks(keys, run, clusters, n_points >= min_points, width_factor, label_sums / n_points)
 
     samples = Samples(rows, label="label", tag=key, dimension=dimension)
     return _fit_groups(samples, train, limit).withColumnRenamed("tag", key)

@@ -12,6 +12,8 @@ from bellfield import Network
 from bellfield.errors import NoRows
 from bellfield.jobs import repair
 from bellfield.operators import group_offsets, hot_groups, least_squares, training
+from bellfield.operators.samples import Samples
+from bellfield.operators.tiles import Tiling
 from bellfield.sources.tables import table_of_rows
 from tests import brute_force
 from tests.support import close, frame, plan_of
@@ -125,3 +127,29 @@ def test_offsets_refuse_no_rows_and_missing_labels(spark):
         group_offsets.fit_group_offsets(rows.where("k IS NULL"), "k", UNITS)
     with pytest.raises(PythonException, match="a label is null"):
         group_offsets.fit_group_offsets(rows, "k", UNITS, limit=1)
+
+
+def test_hot_tiles_take_three_passes_and_sum_up_their_products_once(spark, monkeypatch):
+    reduce, totals = Samples.reduce, []
+
+    def watched(samples, summarize, merge):
+        totals.append(reduce(samples, summarize, merge))
+        return totals[-1]
+
+    monkeypatch.setattr(Samples, "reduce", watched)
+    rows = frame(spark, x=POINTS[:, 0], y=POINTS[:, 1], z=HEIGHTS)
+    assert Tiling(spacing=1.0, units_per_side=4).fit(rows, limit=100).count() == 4
+    assert [total.shape for total in totals[1:]] == [(4, 17, 17), (4, 17)]
+
+
+@pytest.mark.parametrize("limit", [None, 100])
+def test_tiles_count_every_repeat_and_skip_odd_points(spark, limit):
+    used, tiling = np.r_[:300, [0] * 100], Tiling(spacing=1.0, units_per_side=4)
+    points, z = POINTS[used], HEIGHTS[used]
+    odd = [(None, 0.5, 1.0), (0.5, np.nan, 1.0), (0.5, 0.5, None), (0.5, 0.5, np.inf), (9.5, 9.5, 1.0)]
+    samples = table_of_rows(spark, "x double, y double, z double", [*zip(*points.T, z), *odd])
+    targets = frame(spark, i=[0, 1, 2], x=[0.0, None, 9.5], y=[0.0, 0.0, 9.5])
+    tile = brute_force.fit(points, z - z.mean(), np.array([[0.25, 0.25], [0.25, 0.75], [0.75, 0.25], [0.75, 0.75]]))
+    expected = [(0, 1, close(z.mean() + tile.predict(np.zeros((1, 2)))[0])), (1, 0, None), (2, 0, None)]
+    assert sorted(tiling.blend(targets, "i", tiling.fit(samples, limit)).collect()) == expected
+    assert tiling.fit(samples.where("z IS NULL"), limit).collect() == []
