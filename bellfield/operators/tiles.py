@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +19,7 @@ from bellfield.functions.columns import is_finite, named
 from bellfield.operators.features import with_features
 from bellfield.operators.per_group import fit_around_centers
 from bellfield.operators.stored_networks import unfold_units
+from bellfield.sources.storage import materialize, persisted
 
 # A tile's key holds its two lattice numbers, so each must stay within 32 bits.
 _KEY_BASE = 1 << 32
@@ -66,12 +68,15 @@ class Tiling:
         fewer than ``min_points`` or all lie on its centres. No task receives over ``limit`` rows of one tile.
         """
         usable = samples.where(is_finite("x", "y", "z")).selectExpr("x", "y", "z AS label")
-        members = with_features(self.with_shares(usable), ["x", "y"])
         centers_of = partial(_centers, self.spacing, self.units_per_side)
-        networks = fit_around_centers(members, "tile", centers_of, self.width_factor, self.min_points, 2, limit)
+        # Counting the tiles' rows and fitting them share one read. The copy grows with the input, so it stays on disk.
+        with persisted(usable, StorageLevel.DISK_ONLY):
+            members = with_features(self.with_shares(usable), ["x", "y"])
+            networks = fit_around_centers(members, "tile", centers_of, self.width_factor, self.min_points, 2, limit)
+            fitted = materialize(networks.where("status = 'fitted'"), "tile-networks")
         column = f"shiftright(tile + {_KEY_BASE // 2}L, 32)"
         midpoint = ", ".join(f"{float(self.spacing)!r}d * ({n})" for n in (column, f"tile - {column} * {_KEY_BASE}L"))
-        return networks.where("status = 'fitted'").selectExpr(
+        return fitted.selectExpr(
             "tile", f"array({midpoint}) AS midpoint", "intercept", "centers", "sigma", "coefficients"
         )
 

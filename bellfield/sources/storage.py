@@ -9,6 +9,7 @@ from contextlib import contextmanager
 from itertools import count, permutations
 from typing import Any, Self
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from bellfield.errors import InvalidSettings
@@ -84,10 +85,10 @@ def scratch_tables(
 
 
 @contextmanager
-def persisted(rows: DataFrame) -> Iterator[DataFrame]:
+def persisted(rows: DataFrame, level: StorageLevel = StorageLevel.MEMORY_AND_DISK_DESER) -> Iterator[DataFrame]:
     """Keep rows on the executors for the several actions inside the ``with`` statement."""
     try:
-        yield rows.persist()
+        yield rows.persist(level)
     finally:
         rows.unpersist()
 

@@ -24,6 +24,18 @@ POINTS = np.random.default_rng(23).random((900, 2))
 HEIGHTS = MODEL.design(POINTS) @ [40.0, 10.0, 30.0, 20.0] + np.random.default_rng(24).normal(size=len(POINTS))
 
 
+def counted(rows):
+    """The same rows, and a count of how many of them have been read."""
+    n_read = rows.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    return rows.mapInArrow(count, rows.schema), n_read
+
+
 def repaired(spark, folder, rows, **settings):
     points = table_of_rows(spark, "point_id bigint, x double, y double, z double", rows)
     result = repair.repair_heights(points, UNITS, f"{folder}/repaired", f"{folder}/quarantine", **settings)
@@ -78,12 +90,7 @@ def test_a_repair_without_heights_to_fit_fills_in_zeros(spark, tmp_path):
 
 @pytest.mark.parametrize(("limit", "merged_keys"), [(None, []), (200, [{0}])])
 def test_offsets_take_two_scans_and_merge_only_hot_groups(spark, monkeypatch, limit, merged_keys):
-    n_read, centred, centred_again = spark.sparkContext.accumulator(0), group_offsets._centred, []
-
-    def count(batches):
-        for batch in batches:
-            n_read.add(len(batch))
-            yield batch
+    centred, centred_again = group_offsets._centred, []
 
     def watched(rows, dimension, expand):
         if dimension > UNITS.dimension:
@@ -91,8 +98,8 @@ def test_offsets_take_two_scans_and_merge_only_hot_groups(spark, monkeypatch, li
         return centred(rows, dimension, expand)
 
     monkeypatch.setattr(group_offsets, "_centred", watched)
-    rows = frame(spark, k=np.repeat([0, 1, 2, 3], [600, 100, 100, 100]), features=POINTS, label=HEIGHTS)
-    group_offsets.fit_group_offsets(rows.mapInArrow(count, rows.schema), "k", UNITS, limit=limit)
+    rows, n_read = counted(frame(spark, k=np.repeat(range(4), [600, 100, 100, 100]), features=POINTS, label=HEIGHTS))
+    group_offsets.fit_group_offsets(rows, "k", UNITS, limit=limit)
     assert (n_read.value, centred_again) == (2 * len(POINTS), merged_keys)
 
 
@@ -153,3 +160,12 @@ def test_tiles_count_every_repeat_and_skip_odd_points(spark, limit):
     expected = [(0, 1, close(z.mean() + tile.predict(np.zeros((1, 2)))[0])), (1, 0, None), (2, 0, None)]
     assert sorted(tiling.blend(targets, "i", tiling.fit(samples, limit)).collect()) == expected
     assert tiling.fit(samples.where("z IS NULL"), limit).collect() == []
+
+
+@pytest.mark.parametrize("limit", [None, 100])
+def test_tiles_read_their_samples_once_and_release_the_copy(spark, limit):
+    cached_before = set(spark._jsc.getPersistentRDDs())
+    rows, n_read = counted(frame(spark, x=POINTS[:, 0], y=POINTS[:, 1], z=HEIGHTS))
+    assert len(Tiling(spacing=1.0).fit(rows, limit).collect()) == 4
+    assert n_read.value == len(POINTS)
+    assert set(spark._jsc.getPersistentRDDs()) <= cached_before
